@@ -16,9 +16,10 @@ def nan_to_null(value: Column | str) -> Column:
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """Apply `nan_to_null` to every floating-point column."""
+    """Turn NaN into null in every floating-point column."""
     floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: nan_to_null(name) for name in floats}) if floats else rows
+    null = F.lit(None)
+    return rows.withColumns({name: F.nanvl(name, null) for name in floats}) if floats else rows
 
 
 def finite(value: Column) -> Column:

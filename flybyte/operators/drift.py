@@ -9,9 +9,14 @@ from pyspark.sql.types import NumericType
 
 from flybyte.dates import BASELINE_DAYS, MONITOR_DAYS, DateRange, drift_baseline
 from flybyte.functions.kolmogorov import ks_p_value
-from flybyte.functions.values import nan_to_null, week_start
+from flybyte.functions.values import week_start
 from flybyte.operators.calendar import RUN_DATE, WEEK, in_adjacent_weeks
-from flybyte.operators.ordered import SLICE, rows_before, sliced
+from flybyte.operators.distributions import (
+    balanced_cuts,
+    ks_statistics,
+    located_values,
+    with_feature_names,
+)
 from flybyte.schema import (
     APPROACH_DATE,
     FIRST_OBSERVED,
@@ -22,13 +27,17 @@ from flybyte.schema import (
     PREDICTED,
     PROBABILITY,
 )
+from flybyte.sources.scratch import materialize, small_table
 
 # A feature drifts below this p-value, and the data set from this share of drifted features.
 P_VALUE_THRESHOLD = 0.05
 DATASET_DRIFT_SHARE = 0.5
 ALERT_SHARE = 0.5
 
-MIN_SAMPLE_SIZE = 2
+FEATURE_TESTS = (
+    "feature string, n_baseline bigint, n_current bigint, "
+    "ks_stat double, p_value double, drifted boolean"
+)
 
 
 def feature_drift(
@@ -45,7 +54,7 @@ def feature_drift(
     samples = baseline.select(*features, F.lit(False).alias("is_current")).unionByName(
         current.select(*features, F.lit(True).alias("is_current"))
     )
-    return _test_features(samples, (), features, threshold)
+    return _test_features(samples, features, threshold)
 
 
 def dataset_drift(tests: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
@@ -62,7 +71,7 @@ def discovery_drift(objects: DataFrame, cutoff: date | None) -> DataFrame:
     """Test the objects discovered after `cutoff` against those known by then."""
     is_new = F.col(FIRST_OBSERVED) > F.lit(cutoff).cast("date")
     samples = objects.withColumn("is_current", is_new).where(is_new.isNotNull())
-    return _test_features(samples, (), MODEL_FEATURES, P_VALUE_THRESHOLD)
+    return _test_features(samples, MODEL_FEATURES, P_VALUE_THRESHOLD)
 
 
 def drift_per_run_date(history: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -74,100 +83,58 @@ def drift_per_run_date(history: DataFrame, run_dates: Sequence[date]) -> DataFra
     seen = DateRange(drift_baseline(min(run_dates)).first, max(run_dates))
     # An object has at most one row per day, which bounds this window.
     by_object = Window.partitionBy(OBJECT_ID).orderBy(APPROACH_DATE)
-    age = F.datediff(RUN_DATE, APPROACH_DATE)
-    is_latest = F.coalesce(F.col("superseded_on") > F.col(RUN_DATE), F.lit(True))
-    in_baseline = is_latest & age.between(MONITOR_DAYS + 1, MONITOR_DAYS + BASELINE_DAYS)
-    samples = (
+
+    def takes_part(run_date: Column) -> Column:
+        age = F.datediff(run_date, APPROACH_DATE)
+        is_latest = F.coalesce(F.col("superseded_on") > run_date, F.lit(True))
+        return age.between(1, MONITOR_DAYS + F.when(is_latest, BASELINE_DAYS).otherwise(0))
+
+    rows = (
         history.where(seen.contains(APPROACH_DATE))
         .withColumn("superseded_on", F.lead(APPROACH_DATE).over(by_object))
-        .withColumn(RUN_DATE, F.explode(F.lit(sorted(set(run_dates)))))
-        .withColumn("is_current", age.between(1, MONITOR_DAYS))
-        .where(F.col("is_current") | in_baseline)
+        .withColumn("runs", F.filter(F.lit(sorted(set(run_dates))), takes_part))
+    )
+    values = (
+        _located(rows, [APPROACH_DATE, "runs"], MODEL_FEATURES)
+        .withColumn(RUN_DATE, F.explode("runs"))
+        .withColumn("is_current", F.datediff(RUN_DATE, APPROACH_DATE) <= MONITOR_DAYS)
     )
-    return _test_features(samples, [RUN_DATE], MODEL_FEATURES, P_VALUE_THRESHOLD)
+    # The tests are few bytes but their p-values are real work, so they are spread by hand.
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    statistics = ks_statistics(values, [RUN_DATE, "feature"]).repartition(cores)
+    return _with_verdicts(statistics, MODEL_FEATURES, P_VALUE_THRESHOLD)
 
 
 def score_drift(predictions: DataFrame) -> DataFrame:
     """Compare each week's predicted probabilities and hazardous share with the week before."""
-    weekly = predictions.select(
-        week_start(APPROACH_DATE).alias(WEEK), F.col(PROBABILITY).alias("value"), PREDICTED
-    )
-    samples = in_adjacent_weeks(weekly)
+    weekly = predictions.select(week_start(APPROACH_DATE).alias(WEEK), PROBABILITY, PREDICTED)
     sides = {"baseline": ~F.col("is_current"), "current": F.col("is_current")}
-    means = samples.groupBy(WEEK).agg(
+    means = in_adjacent_weeks(weekly).groupBy(WEEK).agg(
         *(
             F.avg(F.when(on_side, F.col(column))).alias(f"{measure}_{side}")
-            for measure, column in (("mean", "value"), ("hazardous", PREDICTED))
+            for measure, column in (("mean", PROBABILITY), ("hazardous", PREDICTED))
             for side, on_side in sides.items()
         )
     )
-    return ks_statistics(samples, [WEEK]).join(means, WEEK)
+    values = located_values(weekly, [WEEK], balanced_cuts(weekly, [PROBABILITY]))
+    return ks_statistics(in_adjacent_weeks(values), [WEEK]).join(means, WEEK)
 
 
-def ks_statistics(samples: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per test, both sample sizes and the greatest gap between the distribution functions.
+def _located(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    narrow = materialize(rows.select(*keep, *features))
+    return located_values(narrow, keep, balanced_cuts(narrow, features))
 
-    `samples` has a `value` and the flag `is_current`; `weight` says how many values a row stands
-    for. `by` names a test by date or feature, so the number of tests is bounded by the calendar
-    and their sizes can be broadcast. Tests with fewer than two values on a side are left out.
-    """
-    count = F.col(weight) if weight else F.lit(1)
-    is_current = F.col("is_current")
-    steps = samples.groupBy(*by, "value").agg(
-        F.sum(F.when(is_current, 0).otherwise(count)).alias("in_baseline"),
-        F.sum(F.when(is_current, count).otherwise(0)).alias("in_current"),
-    )
-    sizes = F.broadcast(
-        steps.groupBy(*by)
-        .agg(F.sum("in_baseline").alias("n_baseline"), F.sum("in_current").alias("n_current"))
-        .where(F.least("n_baseline", "n_current") >= MIN_SAMPLE_SIZE)
-    )
-    # In units of 1 / (n * m) the gap moves by whole numbers, so no error builds up along the way.
-    n, m = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
-    move = F.col("in_baseline") * m - F.col("in_current") * n
-    walk = steps.join(sizes, list(by)).select(*by, "value", move.alias("move"))
-
-    legs = sliced(walk, by, ["value"]).withColumns({"high": F.col("move"), "low": F.col("move")})
-    extremes = _join_legs(_join_legs(legs, [*by, SLICE], "value"), by, SLICE)
-    gap = F.greatest(F.abs("high"), F.abs("low")) / (n * m)
-    return extremes.join(sizes, list(by)).select(
-        *by, "n_baseline", "n_current", gap.alias("ks_stat")
-    )
 
+def _test_features(samples: DataFrame, features: Sequence[str], threshold: float) -> DataFrame:
+    if not features:
+        return small_table(samples.sparkSession, [], FEATURE_TESTS)
+    statistics = ks_statistics(_located(samples, ["is_current"], features), ["feature"])
+    return _with_verdicts(statistics, features, threshold)
 
-def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per non-missing `value`. `feature` is a position, which shuffles lighter than text."""
-    values = F.array(*(F.col(name).cast("double") for name in features)).cast("array<double>")
-    melted = rows.select(*keep, F.posexplode(values).alias("feature", "value"))
-    return melted.where(nan_to_null("value").isNotNull())
 
-
-def feature_name(features: Sequence[str]) -> Column:
-    """The name at the position in the `feature` column."""
-    return F.lit(list(features)).cast("array<string>")[F.col("feature")]
-
-
-def _join_legs(legs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Join consecutive legs of a walk, each given by its net move and its extremes."""
-    start = F.col("start")
-    return (
-        legs.withColumn("start", F.zeroifnull(F.sum("move").over(rows_before(group, [order]))))
-        .groupBy(*group)
-        .agg(
-            F.sum("move").alias("move"),
-            F.max(start + F.col("high")).alias("high"),
-            F.min(start + F.col("low")).alias("low"),
-        )
-    )
-
-
-def _test_features(
-    samples: DataFrame, by: Sequence[str], features: Sequence[str], threshold: float
-) -> DataFrame:
-    values = feature_values(samples, [*by, "is_current"], features)
+def _with_verdicts(statistics: DataFrame, features: Sequence[str], threshold: float) -> DataFrame:
     return (
-        ks_statistics(values, [*by, "feature"])
-        .withColumn("feature", feature_name(features))
+        with_feature_names(statistics, features)
         .withColumn("p_value", ks_p_value("n_baseline", "n_current", "ks_stat"))
         .withColumn("drifted", F.col("p_value") < threshold)
     )

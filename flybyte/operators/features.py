@@ -9,7 +9,13 @@ from flybyte.functions.features import (
     mean_diameter,
     size_distance_ratio,
 )
-from flybyte.functions.values import is_invalid_date, nan_to_null, ratio_or_zero, valid_date
+from flybyte.functions.values import (
+    is_invalid_date,
+    nan_to_null,
+    ratio_or_zero,
+    valid_date,
+    without_nan,
+)
 from flybyte.schema import (
     APPROACH_DATE,
     APPROACH_KEY,
@@ -26,7 +32,7 @@ REQUIRED_COLUMNS = (*APPROACH_KEY, "est_diameter_min_km", "absolute_magnitude_h"
 
 
 def enforce_types(rows: DataFrame) -> DataFrame:
-    """Give the flat columns that `rows` has their stored types. Invalid dates become null."""
+    """Give the flat columns that `rows` has their types. NaN and invalid dates become null."""
     stored_types = {field.name: field.dataType.simpleString() for field in FLAT_ROWS}
     casts = {}
     for name, actual in rows.dtypes:
@@ -35,7 +41,7 @@ def enforce_types(rows: DataFrame) -> DataFrame:
             casts[name] = valid_date(F.col(name))
         elif actual != wanted:
             casts[name] = F.col(name).cast(wanted)
-    return rows.withColumns(casts) if casts else rows
+    return without_nan(rows.withColumns(casts))
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:

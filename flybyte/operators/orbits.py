@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.functions.objects import OBJECT, ORBIT, orbit_columns
+from flybyte.functions.values import nan_to_null
 from flybyte.operators.entries import ENTRY, flatten_entries
 from flybyte.operators.features import enforce_types, feature_rows
 from flybyte.operators.feed import FEED_POSITION, feed_ids
@@ -82,7 +83,7 @@ def orbits_as_of_fetch(feed: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def repair_orbit_gaps(parsed: DataFrame, lookups: DataFrame) -> DataFrame:
     """The parsed rows without a moid that become storable with the newest orbit that has one."""
-    has_moid = F.col("moid_au").isNotNull()
+    has_moid = nan_to_null("moid_au").isNotNull()
     candidates = usable_orbits(lookups).where(has_moid).drop("fetched_at")
     gaps = parsed.where(~has_moid).drop("landed_at", *ORBIT_COLUMNS).distinct()
     repaired = attach_orbits(gaps, keep_last(candidates, [OBJECT_ID], [LOOKUP_ID]), "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flybyte.functions.values import nan_to_null, utc_date, week_start
 from flybyte.operators.calendar import WEEK, in_adjacent_weeks
-from flybyte.operators.drift import ks_statistics
+from flybyte.operators.distributions import ks_of_histograms
 from flybyte.operators.metrics import area_of_tallies
 from flybyte.schema import APPROACH_DATE, LABEL, MODEL_FEATURES, OBJECT_ID, PROBABILITY
 
@@ -42,8 +42,9 @@ def quantile_sketches(
 
 
 def even_shares(n: int) -> Column:
-    """The array 1/n, 2/n, ..., 1."""
-    return F.expr(f"array({', '.join(f'{step / n!r}D' for step in range(1, n + 1))})")
+    """The array 1/n, 2/n, ..., 1, made from one literal so that plans stay small."""
+    shares = ",".join(repr(step / n) for step in range(1, n + 1))
+    return F.split(F.lit(shares), ",").cast("array<double>")
 
 
 def approx_feature_quantiles(
@@ -63,7 +64,7 @@ def approx_weekly_drift(rows: DataFrame, features: Sequence[str] = MODEL_FEATURE
     """Each feature's Kolmogorov-Smirnov statistic against the week before, within 0.01."""
     weekly = rows.withColumn(WEEK, week_start(APPROACH_DATE))
     points = _condense(weekly, [WEEK], features, n_points=128)
-    return ks_statistics(in_adjacent_weeks(points), [WEEK, "feature"], "weight")
+    return ks_of_histograms(in_adjacent_weeks(points), [WEEK, "feature"], "value")
 
 
 def approx_roc_auc(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:

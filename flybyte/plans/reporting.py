@@ -15,14 +15,13 @@ from flybyte.store.registry import ModelRegistry
 NO_MODEL = "—"
 NO_CUTOFF = "unknown"
 
+# The ranges that a report offers by name, as functions of the run date.
+PRESETS = {"today": single_day, "last_7_days": last_days, "all_history": lambda _: ALL_DATES}
+
 
 def preset_ranges(run_date: date) -> dict[str, DateRange]:
-    """The ranges that a report offers by name."""
-    return {
-        "today": single_day(run_date),
-        "last_7_days": last_days(run_date),
-        "all_history": ALL_DATES,
-    }
+    """Every preset's range on a run date."""
+    return {name: dates_on(run_date) for name, dates_on in PRESETS.items()}
 
 
 def dashboard(

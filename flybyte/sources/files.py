@@ -51,7 +51,7 @@ class Location:
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
-        draft = self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f"_{uuid.uuid4().hex}")
+        draft = self._hadoop_path(path.getParent(), f"_{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(value, indent=2, default=str).encode())
@@ -61,5 +61,8 @@ class Location:
             raise OSError(f"could not create {self.path}")
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop_path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _hadoop_path(self, *parts: Any) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(*parts)

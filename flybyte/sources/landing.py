@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 from flybyte.dates import ALL_DATES, DateRange
 from flybyte.operators.catalog import select_pages
 from flybyte.operators.feed import requested_within
-from flybyte.schema import CATALOG_RESPONSES, FEED_RESPONSES, LOOKUP_RESPONSES
+from flybyte.schema import CATALOG_RESPONSES, FEED_RESPONSES
+
+# A line that was itself cut off while landing is skipped.
+JSON_OPTIONS = {"mode": "DROPMALFORMED"}
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -39,15 +42,9 @@ def read_catalog(
     return select_pages(_read(spark, folder, CATALOG_RESPONSES), start_page, max_pages)
 
 
-def read_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed lookup responses."""
-    return _read(spark, folder, LOOKUP_RESPONSES)
-
-
 def _writer(responses: DataFrame) -> DataFrameWriter:
     return responses.write.mode("append").option("timestampFormat", _MICROSECOND_FORMAT)
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read with a declared schema, skipping lines that were themselves cut off while landing."""
-    return spark.read.schema(schema).json(folder, mode="DROPMALFORMED").select(*schema.names)
+    return spark.read.json(folder, schema, **JSON_OPTIONS).select(*schema.names)

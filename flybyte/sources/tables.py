@@ -1,13 +1,18 @@
-"""The input tables: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""The input tables: a folder with one file or subfolder per table.
+
+A table is `<table>.parquet`, or `<table>.json` for responses that were landed as JSON Lines.
+"""
 
 import re
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from flybyte import schema
 from flybyte.functions.values import without_nan
 from flybyte.sources.files import Location
+from flybyte.sources.landing import JSON_OPTIONS
 
 FEED = "feed_responses"
 LOOKUPS = "lookup_responses"
@@ -55,20 +60,26 @@ class InputTables:
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._location(table).path)
-        return _across_all_cores(rows) if "body" in rows.columns else without_nan(rows)
+        rows = self._load(self.spark.read, table, self._location(table).path)
+        return _across_all_cores(rows) if "body" in rows.columns else rows
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which takes up the files there now and those that land later."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source refuses the plain path of a single file; a pattern suits file and folder.
         folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", self._folder.path)
-        return without_nan(reader.parquet(f"{folder}/{{{table}.parquet}}"))
+        return self._load(reader, table, f"{folder}/{{{table}.{self._format(table)}}}")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
+        return without_nan(reader.load(path, self._format(table), SCHEMAS[table], **JSON_OPTIONS))
+
+    def _format(self, table: str) -> str:
+        return "json" if (self._folder / f"{table}.json").exists() else "parquet"
 
     def _location(self, table: str) -> Location:
-        return self._folder / f"{table}.parquet"
+        return self._folder / f"{table}.{self._format(table)}"
 
 
 def _across_all_cores(responses: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,7 @@ class FeatureStore:
         self._layout = layout
 
         tables = self.root / "tables"
-        first_history = history and (lambda: with_derived_features(history()))
+        first_history = history and cache(lambda: with_derived_features(history()))
         self.history = KeyedTable(tables, HISTORY, layout, first_history)
         self.latest = KeyedTable(tables, LATEST, layout, lambda: latest_features(self.history.read()))
         self.predictions = KeyedTable(tables, PREDICTIONS, layout, predictions)

@@ -6,6 +6,8 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,16 @@ from flybyte.dates import ALL_DATES, DateRange
 from flybyte.operators.keyed import keep_last
 from flybyte.schema import DATE, INT, struct_type
 from flybyte.sources.files import Location
+from flybyte.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
 PERIODS = ("year", "month", "day")
 PARTITION = "part"
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_BROADCAST_ROW = 48
 _GIGABYTE = 1 << 30
 
 
@@ -62,6 +68,12 @@ class Layout:
         return cls(period, min(4_096, max(1, math.ceil(gigabytes))))
 
 
+class _BatchSize(NamedTuple):
+    partitions: list[date | int]
+    n_rows: int
+    key_bytes: int
+
+
 class KeyedTable:
     """A table that is created on first use and changed only by upserts, from one writer at a time.
 
@@ -75,12 +87,14 @@ class KeyedTable:
         spec: TableSpec,
         layout: Layout,
         initial: Callable[[], DataFrame] | None = None,
+        broadcast_limit: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self.spec = spec
+        self._broadcast_limit = broadcast_limit
         self._spark = folder.spark
         self._data = folder / f"{spec.name}_v{spec.version}"
         self._description = self._data / "_table.json"
-        self._initial = initial or self._no_rows
+        self._initial = initial or (lambda: small_table(folder.spark, [], spec.schema))
         self._layout = Layout(**self._description.read_json()["layout"]) if self.exists() else layout
 
     def exists(self) -> bool:
@@ -90,7 +104,7 @@ class KeyedTable:
     def create(self) -> None:
         """Write the initial rows, unless the table exists."""
         if not self.exists():
-            self._write(self._partitioned(self._initial()).hint("rebalance", PARTITION))
+            self._write(_in_even_files(self._partitioned(self._initial())))
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows whose event time lies in `dates`. The result is valid until the next upsert."""
@@ -107,7 +121,7 @@ class KeyedTable:
         """The rows of the partitions that the keys of `batch` fall into."""
         if not self.exists():
             return self.read()
-        return self._stored_in(self._rows_per_partition(batch)).drop(PARTITION)
+        return self._stored_in(self._measure(batch).partitions).drop(PARTITION)
 
     def upsert(self, batch: DataFrame) -> int:
         """Add or replace whole rows by key, and return the size of the batch.
@@ -116,22 +130,37 @@ class KeyedTable:
         once every task has succeeded. An empty batch writes nothing. The batch is read more than
         once, so materialize it if it is costly.
         """
-        sizes = self._rows_per_partition(batch)
-        if not sizes:
+        size = self._measure(batch)
+        if not size.n_rows:
             log.warning("%s: empty batch, nothing written", self.spec.name)
             return 0
-        stored = self._stored_in(sizes) if self.exists() else self._partitioned(self._initial())
-        candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(
-            self._partitioned(batch).withColumn("_incoming", F.lit(True))
-        )
-        # One shuffle both merges the keys and lays out the files: ranges share a crowded period
-        # among many tasks, and sorting by date lets range reads skip row groups.
-        key = (PARTITION, *sorted(self.spec.key, key=lambda name: name != self.spec.event_time))
+        if self.exists():
+            stored = self._stored_in(size.partitions)
+        else:
+            stored = self._partitioned(self._initial())
+        merge = self._merge_few if size.key_bytes <= self._broadcast_limit else self._merge_many
+        self._write(merge(stored, self._partitioned(batch)))
+        log.info("%s: upserted %d rows", self.spec.name, size.n_rows)
+        return size.n_rows
+
+    def _merge_few(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Broadcast the batch's keys, so that only the stored rows that it contests are shuffled."""
+        key = list(self.spec.key)
+        keys = F.broadcast(incoming.select(*key))
+        untouched = stored.join(keys, key, "left_anti")
+        winners = self._winners(_candidates(stored.join(keys, key, "left_semi"), incoming))
+        if self.exists():
+            return untouched.unionByName(_in_even_files(winners))
+        return _in_even_files(untouched.unionByName(winners))
+
+    def _merge_many(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """One shuffle matches the keys and lays out the files, with many for a crowded partition."""
+        ranges = _candidates(stored, incoming).repartitionByRange(PARTITION, *self.spec.key)
+        return self._winners(ranges)
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
         order = (*self.spec.precedence, "_incoming")
-        self._write(keep_last(candidates.repartitionByRange(*key), key, order).drop("_incoming"))
-        n_rows = sum(sizes.values())
-        log.info("%s: upserted %d rows in %d partitions", self.spec.name, n_rows, len(sizes))
-        return n_rows
+        return keep_last(candidates, (PARTITION, *self.spec.key), order).drop("_incoming")
 
     def _is_by_period(self) -> bool:
         return self.spec.event_time in self.spec.key
@@ -155,19 +184,33 @@ class KeyedTable:
             PARTITION, self._partition()
         )
 
-    def _rows_per_partition(self, batch: DataFrame) -> dict:
-        """At most one entry per calendar day or hash bucket."""
-        return dict(batch.groupBy(self._partition()).count().collect())
+    def _measure(self, batch: DataFrame) -> _BatchSize:
+        """Fetches one row per partition, of which there is at most one per day or hash bucket."""
+        key_bytes = F.octet_length(F.concat_ws("", *self.spec.key)) + _BYTES_PER_BROADCAST_ROW
+        has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.key)), True)
+        parts = (
+            batch.groupBy(self._partition().alias(PARTITION))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum(key_bytes).alias("key_bytes"),
+                F.bool_or(has_null_key).alias("has_null_key"),
+            )
+            .collect()
+        )
+        if any(part.has_null_key for part in parts):
+            raise ValueError(f"a row for {self.spec.name} has a null in its key {self.spec.key}")
+        return _BatchSize(
+            partitions=[part[PARTITION] for part in parts],
+            n_rows=sum(part.n_rows for part in parts),
+            key_bytes=sum(part.key_bytes for part in parts),
+        )
 
     def _stored(self) -> DataFrame:
         schema = struct_type(self.spec.schema, **{PARTITION: DATE if self._is_by_period() else INT})
         return self._spark.read.schema(schema).parquet(self._data.path)
 
-    def _stored_in(self, partitions: dict) -> DataFrame:
-        return self._stored().where(F.col(PARTITION).isin(*partitions))
-
-    def _no_rows(self) -> DataFrame:
-        return self._spark.range(0).limit(0).to(self.spec.schema)
+    def _stored_in(self, partitions: list[date | int]) -> DataFrame:
+        return self._stored().where(F.col(PARTITION).isin(partitions))
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -175,3 +218,13 @@ class KeyedTable:
         if not self.exists():
             spec = {**vars(self.spec), "schema": self.spec.schema.simpleString()}
             self._description.create_json({**spec, "layout": asdict(self._layout)})
+
+
+def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    marked = incoming.withColumn("_incoming", F.lit(True))
+    return marked.unionByName(stored.withColumn("_incoming", F.lit(False)))
+
+
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    """Gather each partition's rows; adaptive execution shares a crowded one among many tasks."""
+    return rows.hint("rebalance", PARTITION)

@@ -1,22 +1,20 @@
 """A stream that tracks how far each week's features stray from a fixed baseline.
 
-The baseline's percentiles cut each feature's range into cells, and the stream's state is one count
-per week and cell. Each percentile has a cell to itself, so any other cell holds about 1% of the
-baseline at most. The gap measured between cells is then that close to the true statistic, whatever
-the stream holds.
+200 quantiles of the baseline cut each feature's range into cells, and the stream's state is one count
+per week and cell. Each quantile has a cell to itself, so any other holds about 0.5% of the baseline
+at most. The gap between cells is then that close to the true statistic, whatever the stream holds.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flybyte.functions.values import utc_date, week_start, without_nan
+from flybyte.functions.cells import Cuts
+from flybyte.functions.values import utc_date, week_start
 from flybyte.operators.calendar import WEEK
-from flybyte.operators.drift import feature_name, feature_values, ks_statistics
+from flybyte.operators.distributions import ks_of_histograms, located_values, with_feature_names
 from flybyte.operators.features import feature_rows
 from flybyte.operators.sketches import even_shares, quantile_sketches
 from flybyte.schema import DATE, DOUBLE, LONG, MODEL_FEATURES, STRING, struct_type
@@ -36,8 +34,7 @@ WEEKLY_DRIFT = TableSpec(
 )
 
 _BASELINE = "drift_stream_baseline"
-
-Cuts = Mapping[str, Sequence[float]]
+_N_CUTS = 200
 
 
 def stream_drift(
@@ -55,34 +52,27 @@ def stream_drift(
         weeks = F.lit(current.agg(F.collect_set(WEEK)).first()[0]).cast("array<date>")
         against = baseline.select("*", F.explode(weeks).alias(WEEK), F.lit(False).alias("is_current"))
         samples = against.unionByName(current.withColumn("is_current", F.lit(True)))
-        statistics = ks_statistics(samples, [WEEK, "feature"], weight="count")
-        return statistics.withColumn("feature", feature_name(MODEL_FEATURES))
+        statistics = ks_of_histograms(samples, [WEEK, "feature"], "cell")
+        return with_feature_names(statistics, MODEL_FEATURES)
 
     upsert = upsert_into(store.table(WEEKLY_DRIFT), compare)
     return start(store, "drift", _cell_counts(arrivals, cuts, [WEEK]), upsert, interval, "complete")
 
 
 def _frozen_baseline(store: FeatureStore) -> tuple[Cuts, DataFrame]:
-    if "cells" in store.runs.runs(_BASELINE):
-        return dict(store.runs.read(_BASELINE, "cuts").collect()), store.runs.read(_BASELINE, "cells")
-    objects = store.latest.read()
-    sketches = quantile_sketches(objects, (), MODEL_FEATURES, even_shares(100), accuracy=2_000)
-    cuts = dict(store.runs.write(_BASELINE, "cuts", sketches.select("feature", "quantiles")).collect())
-    return cuts, store.runs.write(_BASELINE, "cells", _cell_counts(objects, cuts, ()))
+    if "cells" not in store.runs.runs(_BASELINE):
+        objects = materialize(store.latest.read().select(*MODEL_FEATURES))
+        sketches = quantile_sketches(objects, (), MODEL_FEATURES, even_shares(_N_CUTS), 2_000)
+        cuts = _as_cuts(store.runs.write(_BASELINE, "cuts", sketches))
+        return cuts, store.runs.write(_BASELINE, "cells", _cell_counts(objects, cuts, ()))
+    return _as_cuts(store.runs.read(_BASELINE, "cuts")), store.runs.read(_BASELINE, "cells")
+
+
+def _as_cuts(sketches: DataFrame) -> Cuts:
+    quantiles = dict(sketches.select("feature", "quantiles").collect())
+    return {feature: quantiles.get(feature, []) for feature in MODEL_FEATURES}
 
 
 def _cell_counts(rows: DataFrame, cuts: Cuts, by: Sequence[str]) -> DataFrame:
-    """Count the values per `feature` position and cell; the cell's number is the `value`."""
-    cells = [f"{feature}_cell" for feature in MODEL_FEATURES]
-    bucketizer = Bucketizer(
-        splitsArray=[_cell_edges(cuts.get(feature, [0.0])) for feature in MODEL_FEATURES],
-        inputCols=list(MODEL_FEATURES),
-        outputCols=cells,
-    )
-    located = feature_values(bucketizer.transform(without_nan(rows)), by, cells)
-    return located.groupBy(*by, "feature", "value").count()
-
-
-def _cell_edges(cuts: Sequence[float]) -> list[float]:
-    just_above = (math.nextafter(cut, math.inf) for cut in cuts)
-    return sorted({-math.inf, *cuts, *just_above, math.nextafter(math.inf, 0), math.inf})
+    cells = located_values(rows, by, cuts).groupBy(*by, "feature", "cell")
+    return cells.agg(F.count("*").alias("weight"))
