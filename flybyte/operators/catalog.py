@@ -8,7 +8,7 @@ from flybyte.functions.objects import OBJECT, VARIANT
 from flybyte.operators.entries import ENTRY, flatten_entries, rejected_entries
 from flybyte.operators.keyed import keep_first, keep_last
 from flybyte.operators.ordered import with_previous
-from flybyte.operators.responses import DOCUMENT, body_field, distinct_responses, with_documents
+from flybyte.operators.responses import DOCUMENT, body_field, with_documents
 from flybyte.schema import FLAT_COLUMNS, LONG, OBJECT_ID, struct_type
 from flybyte.sources.scratch import materialize
 
@@ -46,8 +46,7 @@ def first_copies(responses: DataFrame) -> DataFrame:
 
 def rejected_catalog_objects(responses: DataFrame) -> DataFrame:
     """The malformed objects of all usable responses, current or not."""
-    documents = with_documents(distinct_responses(responses))
-    return rejected_entries(documents.select("response_id", _explode_listing(VARIANT)))
+    return rejected_entries(with_documents(responses).select("response_id", _explode_listing(VARIANT)))
 
 
 def describe_pages(responses: DataFrame) -> DataFrame:

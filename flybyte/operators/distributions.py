@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from flybyte.functions.cells import Cuts, cell_numbers, holds_one_value
 from flybyte.functions.values import nan_to_null
+from flybyte.operators.keyed import fits_broadcast
 from flybyte.sources.scratch import materialize
 
 MIN_SAMPLE_SIZE = 2
 SIZES = ("n_baseline", "n_current")
 
 _MAX_CUTS = 20_000
-_MAX_BROADCAST_CELLS = 500_000
 
 
 def balanced_cuts(rows: DataFrame, columns: Sequence[str]) -> Cuts:
@@ -71,7 +71,7 @@ def ks_statistics(values: DataFrame, by: Sequence[str]) -> DataFrame:
         .where(F.col("reach") >= F.col("to_beat"))
     )
     undecided = contenders.where(F.col("reach") > F.col("to_beat")).select(*by, "cell", *SIZES, "start")
-    if undecided.count() <= _MAX_BROADCAST_CELLS:
+    if fits_broadcast(undecided):
         undecided = F.broadcast(undecided)
 
     # The default frame of an ordered window takes in equal values, so they step together.

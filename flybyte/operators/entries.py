@@ -25,7 +25,10 @@ def flatten_entries(
 
 
 def rejected_entries(raw_entries: DataFrame) -> DataFrame:
-    """The entries that `flatten_entries` drops, with id, reason and JSON; `entry` is a variant."""
+    """The distinct entries that `flatten_entries` drops, with id, reason and JSON.
+
+    Here `entry` is still a variant. As in `with_documents`, a generator keeps it from being cast twice.
+    """
     typed = F.col("typed")
     return (
         raw_entries.withColumn("typed", F.explode(F.array(F.col(ENTRY).try_cast(OBJECT))))
@@ -33,4 +36,5 @@ def rejected_entries(raw_entries: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .withColumn("object_json", F.to_json(ENTRY))
         .drop(ENTRY, "typed")
+        .distinct()
     )

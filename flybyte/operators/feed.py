@@ -1,4 +1,7 @@
-"""Feed responses: for a requested date window, the objects that pass by on each day."""
+"""Feed responses: for a requested date window, the objects that pass by on each day.
+
+Bodies are parsed where they are read. Redeliveries are dropped afterwards, from the narrow results.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from flybyte.dates import DateRange
 from flybyte.functions.objects import OBJECT, VARIANT, fault, first_approach, is_hazardous
 from flybyte.operators.entries import ENTRY, flatten_entries, rejected_entries
-from flybyte.operators.responses import (
-    body_field,
-    distinct_responses,
-    is_usable,
-    usable_documents,
-    with_documents,
-)
+from flybyte.operators.responses import body_field, is_usable, usable_documents, with_documents
 from flybyte.schema import OBJECT_ID, STRING, struct_type
 
 # Where an object was listed. Of two copies of an approach, the one listed later is the newer.
@@ -29,6 +26,11 @@ def requested_within(dates: DateRange) -> Column:
 
 def flatten_feed(responses: DataFrame) -> DataFrame:
     """One flat row per well-formed listed object, after its position in the feed."""
+    return flatten_deliveries(responses).distinct()
+
+
+def flatten_deliveries(responses: DataFrame) -> DataFrame:
+    """`flatten_feed` without its shuffle: a response that was delivered twice gives its rows twice."""
     return flatten_entries(_entries(responses, OBJECT), fallback_date=F.col("date_key"))
 
 
@@ -38,7 +40,7 @@ def feed_ids(responses: DataFrame, *keep: str) -> DataFrame:
     `keep` names further columns of the response to carry along.
     """
     ids = _entries(responses, _ID_ONLY, *keep).withColumn(OBJECT_ID, F.col(ENTRY)["id"])
-    return ids.where(F.col(OBJECT_ID).isNotNull()).drop(ENTRY)
+    return ids.where(F.col(OBJECT_ID).isNotNull()).drop(ENTRY).distinct()
 
 
 def rejected_feed_objects(responses: DataFrame) -> DataFrame:
@@ -60,31 +62,26 @@ def describe_feed(responses: DataFrame) -> DataFrame:
 
 def ingest_summary(responses: DataFrame) -> DataFrame:
     """Per request window: responses, objects received and parsed, hazardous and unique ones."""
-    entry, position = F.col(ENTRY), F.col("position")
+    entry, position, parsed_id = F.col(ENTRY), F.col("position"), F.col("parsed_id")
     # A response that lists nothing keeps one row, so the bodies are read only once.
-    entries = with_documents(distinct_responses(responses)).withColumn("usable", is_usable())
-    entries = entries.select(
-        "start_date",
-        "end_date",
-        "usable",
-        F.posexplode_outer(_all_listed(_listing(OBJECT))).alias("position", ENTRY),
+    listed = F.posexplode_outer(_all_listed(_listing(OBJECT))).alias("position", ENTRY)
+    entries = (
+        with_documents(responses)
+        .withColumn("usable", is_usable())
+        .select("response_id", "start_date", "end_date", "usable", listed)
+        .withColumn("parsed_id", F.when(fault(entry, first_approach(entry)).isNull(), entry["id"]))
+        .withColumn("hazardous", is_hazardous(entry) == 1)
+        .drop(ENTRY)
+        .distinct()
     )
     opens_response = F.zeroifnull(position) == 0
-    parsed_id = F.when(fault(entry, first_approach(entry)).isNull(), entry["id"])
-    counts = {
-        "n_responses": opens_response,
-        "n_usable": opens_response & F.col("usable"),
-        "objects_received": position.isNotNull(),
-        "rows_parsed": F.col(OBJECT_ID).isNotNull(),
-        "hazardous_rows": F.col(OBJECT_ID).isNotNull() & (is_hazardous(entry) == 1),
-    }
-    return (
-        entries.withColumn(OBJECT_ID, parsed_id)
-        .groupBy("start_date", "end_date")
-        .agg(
-            *(F.count_if(counted).alias(name) for name, counted in counts.items()),
-            F.count_distinct(OBJECT_ID).alias("unique_objects"),
-        )
+    return entries.groupBy("start_date", "end_date").agg(
+        F.count_if(opens_response).alias("n_responses"),
+        F.count_if(opens_response & F.col("usable")).alias("n_usable"),
+        F.count(position).alias("objects_received"),
+        F.count(parsed_id).alias("rows_parsed"),
+        F.count_if(parsed_id.isNotNull() & F.col("hazardous")).alias("hazardous_rows"),
+        F.count_distinct(parsed_id).alias("unique_objects"),
     )
 
 
@@ -99,7 +96,7 @@ def _all_listed(listing: Column) -> Column:
 def _entries(responses: DataFrame, entry_type: DataType, *keep: str) -> DataFrame:
     carried = ("response_id", *keep)
     return (
-        with_documents(distinct_responses(responses))
+        with_documents(responses)
         .select(*carried, F.explode(_listing(entry_type)).alias("date_key", "listed"))
         .select(*carried, "date_key", F.posexplode("listed").alias("list_position", ENTRY))
     )

@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+_ROW_OVERHEAD_BYTES = 48
+
 
 def keep_last(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
@@ -34,6 +38,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return hashed_rows.join(hashed_table, ["_hash", key], how).drop("_hash")
 
 
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate: about how much memory these columns would take as a broadcast table."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD_BYTES))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether `rows` is small enough to send to every executor."""
+    return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -80,12 +80,16 @@ def feature_profile(
 
 
 def _counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows are told apart by a 128-bit fingerprint, which is all that has to be shuffled."""
+    columns = [name for name in rows.columns if name not in by]
+    # The hash skips nulls, so where they are goes into it separately.
+    gaps = F.array(*(F.isnull(name) for name in columns))
+    fingerprint = [F.xxhash64(F.lit(half), gaps, *columns) for half in range(2)]
     copies = F.col("_copies")
-    missing = null_cells([name for name in rows.columns if name not in by])
-    totals = zip(_COUNTS, (copies, copies * missing, copies - 1), strict=True)
+    totals = zip(_COUNTS, (copies, copies * F.col("_missing"), copies - 1), strict=True)
     return (
         without_nan(rows)
-        .groupBy(*rows.columns)
+        .groupBy(*by, *fingerprint, null_cells(columns).alias("_missing"))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*by)
         .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in totals))

@@ -16,11 +16,6 @@ HTTP_RATE_LIMITED = 429
 _END_MARK = "end of body"
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop redeliveries, which are exact copies."""
-    return responses.dropDuplicates(["response_id"])
-
-
 def with_documents(responses: DataFrame) -> DataFrame:
     """Replace `body` by the parsed `document`, which is null unless the response is usable.
 

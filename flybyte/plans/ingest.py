@@ -15,10 +15,10 @@ from flybyte.dates import ALL_DATES, DateRange, feed_week, single_day
 from flybyte.errors import EmptyBatchError, InvalidDateError
 from flybyte.operators.catalog import first_copies, select_pages
 from flybyte.operators.features import feature_rows, invalid_date_rows, storable_rows
-from flybyte.operators.feed import FEED_POSITION, flatten_feed, requested_within
+from flybyte.operators.feed import FEED_POSITION, flatten_deliveries, requested_within
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last
-from flybyte.operators.orbits import attach_orbits, newest_orbits
+from flybyte.operators.orbits import attach_orbits, newest_orbits_of
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY, LABEL, OBJECT_ID, ORBIT_COLUMNS
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
@@ -66,9 +66,9 @@ def ingest_feed(
     strict: bool = False,
 ) -> IngestResult:
     """Store the objects of the feed responses requested within `dates`, with looked-up orbits."""
-    flat = materialize(flatten_feed(feed.where(requested_within(dates))))
+    flat = materialize(flatten_deliveries(feed.where(requested_within(dates))))
     set_aside_invalid_dates(store, flat, f"feed_{dates}", strict)
-    rows = feed_feature_rows(flat, newest_orbits(lookups, wanted=flat))
+    rows = feed_feature_rows(flat, newest_orbits_of(flat, lookups))
     return merge_batch(rows, store.add_features)
 
 
@@ -101,17 +101,17 @@ def feed_feature_rows(flat: DataFrame, orbits: DataFrame) -> DataFrame:
     return feature_rows(attach_orbits(newest, orbits, "inner"))
 
 
-def set_aside_invalid_dates(
-    store: FeatureStore, flat: DataFrame, run: str, strict: bool = False
-) -> DataFrame:
-    """Quarantine the rows with an invalid approach date, and if `strict`, stop if there are any."""
-    invalid = store.quarantine.write("invalid_dates", run, invalid_date_rows(flat))
-    if strict and (example := invalid.first()):
-        raise InvalidDateError(
-            f"{invalid.count()} rows have an invalid approach date, "
-            f"such as {example[APPROACH_DATE]!r} of object {example[OBJECT_ID]}"
-        )
-    return invalid
+def set_aside_invalid_dates(store: FeatureStore, flat: DataFrame, run: str, strict: bool = False) -> None:
+    """If any rows have an invalid approach date, quarantine them, and if `strict`, stop."""
+    invalid = invalid_date_rows(flat)
+    example = invalid.first()
+    if example is None:
+        return
+    store.quarantine.write("invalid_dates", run, invalid)
+    problem = f"{run} has invalid approach dates, such as {example[APPROACH_DATE]!r} of {example[OBJECT_ID]}"
+    if strict:
+        raise InvalidDateError(problem)
+    log.warning("%s; those rows are set aside", problem)
 
 
 def merge_batch(rows: DataFrame, upsert: Callable[[DataFrame], int]) -> IngestResult:

@@ -55,6 +55,13 @@ def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_revisions(InputTables(spark, data_dir).parsed)
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the versioned history table from the existing flat rows, and read all of it back."""
+    table = Workspace(spark, data_dir).store.history
+    table.create()
+    return table.read()
+
+
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after merging the parsed log into it."""
     work = Workspace(spark, data_dir)

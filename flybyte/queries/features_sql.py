@@ -12,6 +12,7 @@ from flybyte.queries.shared_sql import (
     LATEST,
     NEWEST_PARSED,
     PARSED,
+    STORED,
     as_date,
     derived,
     first_by,
@@ -42,7 +43,7 @@ def latest_after(*batches: str) -> str:
 def _merged(batches: tuple[str, ...], key: str, order: str) -> str:
     candidates = " UNION ALL ".join(
         f"SELECT {FLAT}, {turn} AS turn FROM ({rows})"
-        for turn, rows in enumerate(("FROM approach_history", *batches))
+        for turn, rows in enumerate((STORED, *batches))
     )
     return f"SELECT {FEATURE_ROW} FROM ({derived(first_by(candidates, key, order))})"
 
@@ -101,7 +102,7 @@ UPSERT_CHANGE_REPORT = f"""
                 WHEN {_CHANGED_CELLS} > 0 THEN 'update' ELSE 'unchanged' END AS action,
            CASE WHEN kept.moid_au IS NOT NULL THEN {_CHANGED_CELLS} END AS n_changed,
            batch.is_potentially_hazardous <> kept.is_potentially_hazardous AS label_changed
-    FROM ({NEWEST_PARSED}) AS batch LEFT JOIN approach_history AS kept USING ({KEY})"""
+    FROM ({NEWEST_PARSED}) AS batch LEFT JOIN ({STORED}) AS kept USING ({KEY})"""
 
 LABEL_REVISIONS = """
     SELECT asteroid_id, ingest_seq, lag(ingest_seq) OVER by_object AS previous_seq, landed_at,
@@ -111,6 +112,8 @@ LABEL_REVISIONS = """
     WINDOW by_object AS (PARTITION BY asteroid_id ORDER BY ingest_seq)
     QUALIFY old_label <> new_label"""
 
+TABLE_SCAN = f"SELECT {FEATURE_ROW} FROM ({HISTORY})"
+
 HISTORY_UPSERT = history_after(NEWEST_PARSED)
 
 LATEST_PER_OBJECT = latest_after(NEWEST_PARSED)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flybyte.dates import shift
 from flybyte.ml import evaluation, nodes, promotion, scoring
 from flybyte.ml.promotion import PromotionPolicy
+from flybyte.operators.predictions import tag_source
 from flybyte.plans.lifecycle import ingest_and_score_day
 from flybyte.plans.scoring import score_day, score_missed, score_range
 from flybyte.queries import RUN_DATE
-from flybyte.schema import PREDICTION_COLUMNS
+from flybyte.schema import IDENTITY_COLUMNS, PREDICTION_COLUMNS
 from flybyte.sources.tables import InputTables
 from flybyte.store.feature_store import INFERENCE_VIEW
 from flybyte.store.workspace import Workspace
@@ -25,6 +26,13 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(work.store.read_view(INFERENCE_VIEW), work.registry.load_champion())
 
 
+def novelty_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every approach, tagged by whether its object was discovered after the champion's cutoff."""
+    work = Workspace(spark, data_dir)
+    champion = work.registry.champion()
+    return tag_source(work.tables.history.select(*IDENTITY_COLUMNS), champion and champion.training_cutoff)
+
+
 def daily_scoring_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Score and store the run date's approaches, and return them with their features."""
     work = Workspace(spark, data_dir)

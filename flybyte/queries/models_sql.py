@@ -50,6 +50,12 @@ def _dated(rows: str, first: str, last: str) -> str:
 
 BATCH_SCORE = f"SELECT {_SCORED_ROW} FROM ({scored(HISTORY)})"
 
+NOVELTY_TAG = f"""
+    SELECT {", ".join(IDENTITY_COLUMNS)},
+           if(first_observation_date > (SELECT training_cutoff_date FROM model_registry WHERE is_champion),
+              'model_prediction', 'nasa_catalog') AS source
+    FROM approach_history"""
+
 DAILY_SCORING_JOB = f"""
     SELECT {_SCORED_ROW}, source FROM ({scored(_dated(HISTORY, "2025-06-30", "2025-06-30"))})"""
 

@@ -40,6 +40,11 @@ def performance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.performance(weekly, [WEEK, "source"])
 
 
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine metrics of everything that was ever served, whichever model it came from."""
+    return metrics.classification_metrics(_labelled(spark, data_dir))
+
+
 def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine metrics of each model version that has served."""
     return metrics.classification_metrics(_labelled(spark, data_dir), _BY_MODEL)

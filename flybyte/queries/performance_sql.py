@@ -28,6 +28,9 @@ PERFORMANCE_BY_SOURCE = f"""
     SELECT week_start, source, n_evaluated, f1, "precision", recall, roc_auc AS auc
     FROM ({measured(_WEEKLY, "week_start, source")})"""
 
+CLASSIFICATION_METRICS = f"""
+    SELECT * EXCLUDE (whole) FROM ({measured(f"SELECT *, 0 AS whole FROM ({LABELLED})", "whole")})"""
+
 METRICS_BY_MODEL = measured(LABELLED, "model_version")
 
 ROC_CURVE = f"""
@@ -38,8 +41,7 @@ ROC_CURVE = f"""
            false_positives / nullif(sum(1 - is_potentially_hazardous) OVER (), 0)
                AS false_positive_rate,
            true_positives / (true_positives + false_positives) AS "precision",
-           (SELECT roc_auc FROM ({measured(f"SELECT *, 0 AS whole FROM ({LABELLED})", "whole")}))
-               AS roc_auc
+           (SELECT roc_auc FROM ({CLASSIFICATION_METRICS})) AS roc_auc
     FROM ({LABELLED}) WINDOW falling AS (ORDER BY hazard_probability DESC)"""
 
 CALIBRATION_TABLE = f"""

@@ -20,6 +20,11 @@ def dashboard_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return reporting.dashboard(work.store, work.registry, reporting.preset_ranges(run_date))
 
 
+def history_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the stored predictions span, gaps included."""
+    return InputTables(spark, data_dir).predictions.agg(predictions.history_days().alias("history_days"))
+
+
 def risk_leaderboard(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """The predictions ranked by hazard probability and formatted for display."""
     return reporting.leaderboard(Workspace(spark, data_dir).store, dates)

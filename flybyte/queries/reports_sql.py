@@ -2,7 +2,11 @@
 
 from flybyte.queries.shared_sql import first_by
 
-DASHBOARD_REPORT = """
+HISTORY_SPAN = """
+    SELECT coalesce(max(close_approach_date) - min(close_approach_date) + 1, 0)::INTEGER AS history_days
+    FROM stored_predictions"""
+
+DASHBOARD_REPORT = f"""
     SELECT preset, count(asteroid_id) AS total,
            count(*) FILTER (predicted_hazardous = 1) AS hazardous,
            count(*) FILTER (predicted_hazardous = 0) AS safe,
@@ -12,8 +16,7 @@ DASHBOARD_REPORT = """
                        NULL), '—') AS model,
            coalesce((SELECT training_cutoff_date::VARCHAR FROM model_registry WHERE is_champion),
                     'unknown') AS training_cutoff,
-           (SELECT coalesce(max(close_approach_date) - min(close_approach_date) + 1, 0)::INTEGER
-            FROM stored_predictions) AS history_days
+           ({HISTORY_SPAN}) AS history_days
     FROM (VALUES ('today', DATE '2025-06-30', DATE '2025-06-30'),
                  ('last_7_days', DATE '2025-06-23', DATE '2025-06-30'),
                  ('all_history', DATE '-infinity', DATE 'infinity')) AS presets(preset, since, till)

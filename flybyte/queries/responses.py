@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flybyte.dates import feed_week, single_day
 from flybyte.operators import catalog, feed, orbits, responses
+from flybyte.operators.features import enforce_types
 from flybyte.plans.rejects import quarantine_rejected_objects
 from flybyte.queries import RUN_DATE
 from flybyte.schema import FLAT_COLUMNS
@@ -64,6 +65,11 @@ def catalog_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.page_gaps(InputTables(spark, data_dir).catalog)
 
 
+def orbital_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed orbit of every usable lookup, superseded ones too, to follow an orbit's revisions."""
+    return enforce_types(orbits.usable_orbits(InputTables(spark, data_dir).lookups)).distinct()
+
+
 def orbital_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orbit of every object that the feed names; empty where the lookup failed."""
     tables = InputTables(spark, data_dir)

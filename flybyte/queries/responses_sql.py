@@ -80,6 +80,10 @@ CATALOG_PAGE_GAPS = f"""
            count(*) FILTER (page IN (SELECT page_number FROM catalog_responses)) AS n_failed_pages
     FROM absent GROUP BY gap"""
 
+ORBITAL_CAST = f"""
+    SELECT lookup_response_id, looked_up_at AS fetched_at, asteroid_id, {TYPED_ORBIT}
+    FROM ({LOOKED_UP_ORBITS}) WHERE usable"""
+
 ORBITAL_LOOKUP = f"""
     SELECT asteroid_id, n_mentions, lookup_response_id, {TYPED_ORBIT}
     FROM (SELECT asteroid_id, count(*) AS n_mentions FROM ({FEED_IDS}) GROUP BY ALL)

@@ -182,13 +182,15 @@ CURRENT_PAGES = first_by(
 
 CATALOG_ROWS = f"SELECT * FROM ({page_entries(CURRENT_PAGES)}) WHERE reason IS NULL"
 
-PARSED = f"""
-    SELECT * REPLACE ({", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _DOUBLES)})
-    FROM parsed_approaches"""
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _DOUBLES)
+
+PARSED = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM parsed_approaches"
+
+STORED = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM approach_history"
 
 NEWEST_PARSED = first_by(storable(PARSED), KEY, "ingest_seq DESC")
 
-HISTORY = derived("FROM approach_history")
+HISTORY = derived(STORED)
 
 LATEST = first_by(HISTORY, "asteroid_id", "close_approach_date DESC")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
-from flybyte.operators.keyed import keep_last
+from flybyte.operators.keyed import MAX_BROADCAST_BYTES, broadcast_bytes, keep_last
 from flybyte.schema import DATE, INT, struct_type
 from flybyte.sources.files import Location
 from flybyte.sources.scratch import small_table
@@ -24,9 +24,6 @@ log = logging.getLogger(__name__)
 PERIODS = ("year", "month", "day")
 PARTITION = "part"
 
-MAX_BROADCAST_BYTES = 32 << 20
-
-_BYTES_PER_BROADCAST_ROW = 48
 _GIGABYTE = 1 << 30
 
 
@@ -186,13 +183,12 @@ class KeyedTable:
 
     def _measure(self, batch: DataFrame) -> _BatchSize:
         """Fetches one row per partition, of which there is at most one per day or hash bucket."""
-        key_bytes = F.octet_length(F.concat_ws("", *self.spec.key)) + _BYTES_PER_BROADCAST_ROW
         has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.key)), True)
         parts = (
             batch.groupBy(self._partition().alias(PARTITION))
             .agg(
                 F.count("*").alias("n_rows"),
-                F.sum(key_bytes).alias("key_bytes"),
+                broadcast_bytes(self.spec.key).alias("key_bytes"),
                 F.bool_or(has_null_key).alias("has_null_key"),
             )
             .collect()

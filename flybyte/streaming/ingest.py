@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flybyte.ml.scoring import predict
 from flybyte.operators.features import enforce_types, storable_rows, with_derived_features
-from flybyte.operators.feed import FEED_POSITION, flatten_feed
+from flybyte.operators.feed import FEED_POSITION, flatten_deliveries
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last
 from flybyte.operators.orbits import LOOKUP_ID, newest_orbits, usable_orbits
@@ -46,7 +46,7 @@ def stream_feed(
     orbits = materialize(newest_orbits(lookups))
 
     def ingest(responses: DataFrame, batch_id: int) -> None:
-        flat = materialize(flatten_feed(responses))
+        flat = materialize(flatten_deliveries(responses))
         set_aside_invalid_dates(store, flat, f"feed_stream_{batch_id}")
         store.add_features(drop_outdated(store, "feed", feed_feature_rows(flat, orbits), FEED_POSITION))
 

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from flybyte.operators import orbits
+from flybyte.operators import keyed, orbits
 from flybyte.operators.feed import flatten_feed
 from tests.builders import (
     ABSENT,
@@ -57,6 +57,13 @@ def test_the_newest_lookup_overwrites_the_embedded_orbit_even_if_it_failed(looke
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, keyed.MAX_BROADCAST_BYTES])
+def test_only_the_wanted_objects_are_looked_up(looked_up, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
+    wanted = parsed(parsed_row(1, "revised"), parsed_row(2, "revised"), parsed_row(3, "unknown"))
+    assert values(orbits.newest_orbits_of(wanted, looked_up), "asteroid_id", "moid_au") == [("revised", 0.2)]
+
+
 def test_no_named_object_is_lost_to_a_failed_lookup(looked_up):
     listing = feed(feed_response(9, neo("revised"), neo("revised", name=ABSENT), neo("REVISED")))
     found = orbits.orbits_of_feed_objects(listing, looked_up)

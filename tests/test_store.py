@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flybyte.dates import DateRange
+from flybyte.operators.keyed import MAX_BROADCAST_BYTES
 from flybyte.plans.views import create_views
 from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
 from flybyte.sources.files import Location
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
-from flybyte.store.keyed_table import MAX_BROADCAST_BYTES, KeyedTable, Layout, TableSpec
+from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
 
 COLUMNS = struct_type(id=STRING, d=DATE, n=INT)
