@@ -66,3 +66,24 @@ class Location:
 
     def _hadoop_path(self, *parts: Any) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
+class NumberedFiles:
+    """A value that changes over time, as a folder of numbered JSON files. The last one is current."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def last_entry(self) -> dict | None:
+        """The current value, if there is one."""
+        names = self._folder.names()
+        return (self._folder / names[-1]).read_json() if names else None
+
+    def entries(self) -> list[dict]:
+        """All values, oldest first."""
+        return [(self._folder / name).read_json() for name in self._folder.names()]
+
+    def add_entry(self, entry: dict, after: dict | None) -> None:
+        """Make `entry` current. Raises if someone else has added an entry since `after` was read."""
+        number = after["number"] + 1 if after else 0
+        (self._folder / f"{number:010d}.json").create_json({"number": number, **entry})

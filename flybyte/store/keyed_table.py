@@ -1,10 +1,16 @@
-"""Named, versioned Parquet tables that hold one row per key."""
+"""Named, versioned Parquet tables that hold one row per key.
+
+An upsert writes the partitions that it touches to a new folder, and then adds a small index file that
+says where every partition now is. Nothing is overwritten, so a write that fails at any point changes
+nothing, and a DataFrame that was read earlier stays valid.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Container
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
@@ -15,13 +21,13 @@ from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, broadcast_bytes, keep_last
-from flybyte.schema import DATE, INT, struct_type
-from flybyte.sources.files import Location
+from flybyte.sources.files import Location, NumberedFiles
 from flybyte.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
-PERIODS = ("year", "month", "day")
+# A period's number is its date as YYYYMMDD, divided by this.
+PERIODS = {"year": 10_000, "month": 100, "day": 1}
 PARTITION = "part"
 
 _GIGABYTE = 1 << 30
@@ -41,6 +47,11 @@ class TableSpec:
     event_time: str | None = None
     precedence: tuple[str, ...] = ()
 
+    @property
+    def is_keyed_by_time(self) -> bool:
+        """Whether a row keeps its date for good."""
+        return self.event_time in self.key
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,18 +66,33 @@ class Layout:
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS or self.buckets < 1:
-            raise ValueError(f"need a period among {PERIODS} and at least one bucket, got {self}")
+            raise ValueError(f"need a period among {list(PERIODS)} and at least one bucket, got {self}")
 
     @classmethod
     def for_size(cls, n_bytes: int) -> Layout:
         """A layout whose partitions are neither tiny nor huge for a table of this size."""
         gigabytes = n_bytes / _GIGABYTE
         period = "year" if gigabytes < 1 else "month" if gigabytes < 200 else "day"
-        return cls(period, min(4_096, max(1, math.ceil(gigabytes))))
+        return cls(period, min(4_096, max(1, math.ceil(16 * gigabytes))))
+
+    def partition(self, spec: TableSpec) -> Column:
+        """The number of a row's partition."""
+        if not spec.is_keyed_by_time:
+            return F.pmod(F.xxhash64(*spec.key), self.buckets)
+        day = F.col(spec.event_time)
+        return F.floor((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)) / PERIODS[self.period])
+
+    def periods(self, dates: DateRange) -> range:
+        """The numbers of the periods that overlap `dates`."""
+        first, last = (
+            (day.year * 10_000 + day.month * 100 + day.day) // PERIODS[self.period]
+            for day in (dates.first or date.min, dates.last or date.max)
+        )
+        return range(first, last + 1)
 
 
 class _BatchSize(NamedTuple):
-    partitions: list[date | int]
+    partitions: set[int]
     n_rows: int
     key_bytes: int
 
@@ -75,7 +101,7 @@ class KeyedTable:
     """A table that is created on first use and changed only by upserts, from one writer at a time.
 
     Until its first write it reads as `initial`, so existing data is adopted without being copied
-    for jobs that only read it. The layout is fixed by that first write.
+    for jobs that only read it. That first write also fixes the layout.
     """
 
     def __init__(
@@ -87,16 +113,15 @@ class KeyedTable:
         broadcast_limit: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self.spec = spec
+        self._folder = folder / f"{spec.name}_v{spec.version}"
+        self._indexes = NumberedFiles(self._folder / "index")
+        self._first_layout = layout
+        self._initial = initial or self._no_rows
         self._broadcast_limit = broadcast_limit
-        self._spark = folder.spark
-        self._data = folder / f"{spec.name}_v{spec.version}"
-        self._description = self._data / "_table.json"
-        self._initial = initial or (lambda: small_table(folder.spark, [], spec.schema))
-        self._layout = Layout(**self._description.read_json()["layout"]) if self.exists() else layout
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._description.exists()
+        return self._indexes.last_entry() is not None
 
     def create(self) -> None:
         """Write the initial rows, unless the table exists."""
@@ -104,42 +129,37 @@ class KeyedTable:
             self._write(_in_even_files(self._partitioned(self._initial())))
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
-        """The rows whose event time lies in `dates`. The result is valid until the next upsert."""
-        rows = self._stored() if self.exists() else self._initial()
-        if dates != ALL_DATES:
-            if self.spec.event_time is None:
-                raise ValueError(f"{self.spec.name} has no event time")
-            rows = rows.where(dates.contains(self.spec.event_time))
-            if PARTITION in rows.columns and self._is_by_period():
-                rows = rows.where(self._periods_of(dates))
-        return rows.select(*self.spec.schema.names)
+        """The rows whose event time lies in `dates`. Other periods' files are not even listed."""
+        if dates == ALL_DATES:
+            return self._rows_in(None)
+        if self.spec.event_time is None:
+            raise ValueError(f"{self.spec.name} has no event time")
+        periods = self._layout().periods(dates) if self.spec.is_keyed_by_time else None
+        return self._rows_in(periods).where(dates.contains(self.spec.event_time))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The rows of the partitions that the keys of `batch` fall into."""
-        if not self.exists():
-            return self.read()
-        return self._stored_in(self._measure(batch).partitions).drop(PARTITION)
+        return self._rows_in(self._measure(batch).partitions)
 
     def upsert(self, batch: DataFrame) -> int:
         """Add or replace whole rows by key, and return the size of the batch.
 
-        Only the partitions that the batch falls into are rewritten, and Spark swaps them in only
-        once every task has succeeded. An empty batch writes nothing. The batch is read more than
-        once, so materialize it if it is costly.
+        An empty batch writes nothing. The batch is read more than once, so materialize a costly one.
         """
         size = self._measure(batch)
         if not size.n_rows:
             log.warning("%s: empty batch, nothing written", self.spec.name)
             return 0
-        if self.exists():
-            stored = self._stored_in(size.partitions)
-        else:
-            stored = self._partitioned(self._initial())
         merge = self._merge_few if size.key_bytes <= self._broadcast_limit else self._merge_many
-        self._write(merge(stored, self._partitioned(batch)))
+        self._write(merge(self._partitioned(self._rows_in(size.partitions)), self._partitioned(batch)))
         log.info("%s: upserted %d rows", self.spec.name, size.n_rows)
         return size.n_rows
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that upserts have replaced, for a retention job to clear away."""
+        entries = self._indexes.entries()
+        return [(self._folder / old).path for entry in entries for old in entry["replaced"]]
+
     def _merge_few(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """Broadcast the batch's keys, so that only the stored rows that it contests are shuffled."""
         key = list(self.spec.key)
@@ -152,40 +172,17 @@ class KeyedTable:
 
     def _merge_many(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One shuffle matches the keys and lays out the files, with many for a crowded partition."""
-        ranges = _candidates(stored, incoming).repartitionByRange(PARTITION, *self.spec.key)
-        return self._winners(ranges)
+        return self._winners(_candidates(stored, incoming).repartitionByRange(PARTITION, *self.spec.key))
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         order = (*self.spec.precedence, "_incoming")
         return keep_last(candidates, (PARTITION, *self.spec.key), order).drop("_incoming")
 
-    def _is_by_period(self) -> bool:
-        return self.spec.event_time in self.spec.key
-
-    def _period_of(self, day: Column) -> Column:
-        return day if self._layout.period == "day" else F.trunc(day, self._layout.period)
-
-    def _periods_of(self, dates: DateRange) -> Column:
-        up_to_last = DateRange(last=dates.last).contains(PARTITION)
-        if dates.first is None:
-            return up_to_last
-        return up_to_last & (F.col(PARTITION) >= self._period_of(F.lit(dates.first)))
-
-    def _partition(self) -> Column:
-        if self._is_by_period():
-            return self._period_of(F.col(self.spec.event_time))
-        return F.pmod(F.xxhash64(*self.spec.key), self._layout.buckets).cast("int")
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.schema.names).to(self.spec.schema).withColumn(
-            PARTITION, self._partition()
-        )
-
     def _measure(self, batch: DataFrame) -> _BatchSize:
         """Fetches one row per partition, of which there is at most one per day or hash bucket."""
         has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.key)), True)
         parts = (
-            batch.groupBy(self._partition().alias(PARTITION))
+            batch.groupBy(self._layout().partition(self.spec).alias(PARTITION))
             .agg(
                 F.count("*").alias("n_rows"),
                 broadcast_bytes(self.spec.key).alias("key_bytes"),
@@ -196,29 +193,50 @@ class KeyedTable:
         if any(part.has_null_key for part in parts):
             raise ValueError(f"a row for {self.spec.name} has a null in its key {self.spec.key}")
         return _BatchSize(
-            partitions=[part[PARTITION] for part in parts],
+            partitions={part[PARTITION] for part in parts},
             n_rows=sum(part.n_rows for part in parts),
             key_bytes=sum(part.key_bytes for part in parts),
         )
 
-    def _stored(self) -> DataFrame:
-        schema = struct_type(self.spec.schema, **{PARTITION: DATE if self._is_by_period() else INT})
-        return self._spark.read.schema(schema).parquet(self._data.path)
+    def _layout(self) -> Layout:
+        index = self._indexes.last_entry()
+        return Layout(**index["layout"]) if index else self._first_layout
 
-    def _stored_in(self, partitions: list[date | int]) -> DataFrame:
-        return self._stored().where(F.col(PARTITION).isin(partitions))
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*self.spec.schema.names).to(self.spec.schema)
+        return typed.withColumn(PARTITION, self._layout().partition(self.spec))
+
+    def _rows_in(self, partitions: Container[int] | None) -> DataFrame:
+        """The rows of these partitions or of all. Initial rows aren't partitioned and come whole."""
+        index = self._indexes.last_entry()
+        if index is None:
+            return self._initial().select(*self.spec.schema.names)
+        paths = [
+            (self._folder / name).path
+            for number, name in index["partitions"].items()
+            if partitions is None or int(number) in partitions
+        ]
+        return self._folder.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        return small_table(self._folder.spark, [], self.spec.schema)
 
     def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(self._data.path)
-        if not self.exists():
-            spec = {**vars(self.spec), "schema": self.spec.schema.simpleString()}
-            self._description.create_json({**spec, "layout": asdict(self._layout)})
+        index, name = self._indexes.last_entry(), uuid.uuid4().hex
+        rows.write.partitionBy(PARTITION).parquet((self._folder / name).path)
+        earlier = index["partitions"] if index else {}
+        written = {part.partition("=")[2]: f"{name}/{part}" for part in (self._folder / name).names()}
+        entry = {
+            "layout": asdict(self._layout()),
+            "partitions": earlier | written,
+            "replaced": [earlier[number] for number in written if number in earlier],
+        }
+        self._indexes.add_entry(entry, after=index)
 
 
 def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    marked = incoming.withColumn("_incoming", F.lit(True))
-    return marked.unionByName(stored.withColumn("_incoming", F.lit(False)))
+    marked = stored.withColumn("_incoming", F.lit(False))
+    return marked.unionByName(incoming.withColumn("_incoming", F.lit(True)))
 
 
 def _in_even_files(rows: DataFrame) -> DataFrame:

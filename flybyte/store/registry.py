@@ -17,7 +17,7 @@ from flybyte.errors import MissingModelError
 from flybyte.functions.trees import Ensemble
 from flybyte.ml.nodes import build_ensemble, collect_nodes
 from flybyte.schema import MODEL_FEATURES, NODE_ROWS
-from flybyte.sources.files import Location
+from flybyte.sources.files import Location, NumberedFiles
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class ModelRegistry:
     ) -> None:
         self.spark = spark
         self._versions = Location(spark, root) / "models"
-        self._promotions = Location(spark, root) / "promotions"
+        self._promotions = NumberedFiles(Location(spark, root) / "promotions")
         self._adopted_models = models
         self._adopted_nodes = nodes
         self._loaded: dict[str, Model] = {}
@@ -71,8 +71,8 @@ class ModelRegistry:
 
     def champion(self) -> ModelRecord | None:
         """The model in service, if there is one."""
-        if promotions := self._promotions.names():
-            version = (self._promotions / promotions[-1]).read_json()["version"]
+        if promotion := self._promotions.last_entry():
+            version = promotion["version"]
         else:
             version = next((row.model_version for row in self._adopted_rows if row.is_champion), None)
         return next((record for record in self.records() if record.version == version), None)
@@ -147,8 +147,8 @@ class ModelRegistry:
         version = version or next(reversed(versions), None)
         if version not in versions:
             raise MissingModelError(f"there is no model version {version} to promote")
-        entry = self._promotions / f"{len(self._promotions.names()):08d}.json"
-        entry.create_json({"version": version, "promoted_at": datetime.now(UTC)})
+        promotion = {"version": version, "promoted_at": datetime.now(UTC)}
+        self._promotions.add_entry(promotion, after=self._promotions.last_entry())
         log.info("model v%s is now the champion", version)
         return version
 

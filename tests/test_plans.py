@@ -50,8 +50,10 @@ def test_date_filters_and_column_choice_reach_both_scans(spark, tiny_data, plan)
         assert "name:string" not in scan
 
 
-def test_a_view_read_prunes_partitions(spark, tiny_data, plan):
-    assert re.search(r"PartitionFilters: \[.*part#\d+ >= 2025-", plan(features.view_batch_read(spark, tiny_data)))
+def test_a_view_read_skips_other_periods_and_pushes_its_bounds_down(spark, tiny_data, plan):
+    served = features.view_batch_read(spark, tiny_data)
+    assert {name.split("/")[-2] for name in served.inputFiles()} == {"part=2025"}
+    assert "LessThanOrEqual(close_approach_date,2025-06-29)" in plan(served)
 
 
 def test_scoring_is_one_arrow_step_without_a_shuffle(spark, tiny_data, plan):

@@ -65,7 +65,8 @@ def test_an_objects_risk_record():
 
 def test_the_dashboard_names_the_champion_only_for_ranges_with_predictions(store, registry):
     nothing = (0, 0, 0, 0, 0.0, "—")
-    assert values(dashboard(store, registry, preset_ranges(TODAY)))[0] == ("all_history", *nothing, "unknown", 0)
+    at_first = values(dashboard(store, registry, preset_ranges(TODAY)))
+    assert at_first[0] == ("all_history", *nothing, "unknown", 0)
 
     register(registry, cutoff=day(-8))
     store.add_predictions(

@@ -10,7 +10,7 @@ from flybyte.dates import DateRange
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES
 from flybyte.plans.views import create_views
 from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
-from flybyte.sources.files import Location
+from flybyte.sources.files import Location, NumberedFiles
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
 from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
@@ -54,12 +54,30 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
     assert values(target.read()) == values(rows(*expected.values()))
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(open_table, tmp_path):
+def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(open_table, tmp_path):
     target = open_table()
     target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
-    before = files(tmp_path)
-    target.upsert(rows(("b", JUNE, 2)))
-    assert {path.parent.name for path in before & files(tmp_path)} == {"part=2025-05-01"}
+    before, earlier_read = files(tmp_path), target.read()
+    target.upsert(rows(("a", JUNE, 2)))
+    assert {path.parent.name for path in files(tmp_path) - before} == {"part=202506"}
+    assert values(earlier_read, "n") == [1, 1]
+    (old_june,) = {str(path.parent) for path in before if path.parent.name == "part=202506"}
+    assert target.superseded_folders() == [old_june]
+
+
+def test_a_range_read_opens_only_the_periods_it_needs(open_table):
+    target = open_table()
+    target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
+    assert [Path(name).parent.name for name in target.read(DateRange(JUNE)).inputFiles()] == ["part=202506"]
+    assert target.read(DateRange(day(400))).isEmpty()
+
+
+def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
+    shared = NumberedFiles(Location(spark, str(tmp_path)))
+    seen = shared.last_entry()
+    shared.add_entry({"by": "the faster writer"}, after=seen)
+    with pytest.raises(FileExistsError):
+        shared.add_entry({"by": "the slower writer"}, after=seen)
 
 
 def test_an_empty_batch_writes_nothing_and_says_so(open_table, tmp_path, caplog):
@@ -104,7 +122,7 @@ def test_range_reads_include_both_ends(open_table, period):
 
 def test_larger_tables_get_finer_layouts():
     layouts = [Layout.for_size(n_bytes) for n_bytes in (0, 50 << 30, 100 << 40)]
-    assert layouts == [Layout("year", 1), Layout("month", 50), Layout("day", 4_096)]
+    assert layouts == [Layout("year", 1), Layout("month", 800), Layout("day", 4_096)]
 
 
 def test_a_late_earlier_approach_never_replaces_a_later_one(store):
