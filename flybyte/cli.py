@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,17 +26,7 @@ from flybyte.streaming.performance import stream_performance
 
 Command = Callable[[Workspace, Namespace], DataFrame | None]
 
-# Each stream's function, and the inputs that it takes after the store.
-STREAMS = {
-    "feed": (stream_feed, lambda work: [work.tables.stream(FEED), work.tables.lookups]),
-    "latest": (stream_latest, lambda work: [work.tables.stream(PARSED)]),
-    "orbits": (stream_orbits, lambda work: [work.tables.stream(LOOKUPS)]),
-    "scoring": (stream_predictions, lambda work: [work.registry, work.tables.stream(PARSED)]),
-    "quality": (stream_quality, lambda work: [work.tables.stream(PARSED)]),
-    "drift": (stream_drift, lambda work: [work.tables.stream(PARSED)]),
-    "profile": (stream_profile, lambda work: [work.tables.stream(PREDICTIONS)]),
-    "performance": (stream_performance, lambda work: map(work.tables.stream, (PREDICTIONS, PARSED))),
-}
+STREAMS = ("feed", "latest", "orbits", "scoring", "quality", "drift", "profile", "performance")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -103,6 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "5 minutes"; by default catch up and stop')
+    stream.add_argument("--max-files", type=int, help="per batch; the rest wait for the next one")
+    stream.add_argument("--max-delay", help='such as "30 days"; bounds the state of the quality stream')
     return parser
 
 
@@ -194,8 +187,20 @@ def _leaderboard(work: Workspace, args: Namespace) -> DataFrame:
 
 def _stream(work: Workspace, args: Namespace) -> None:
     """Start or resume a stream."""
-    start, inputs = STREAMS[args.name]
-    start(work.store, *inputs(work), interval=args.interval).awaitTermination()
+    store, arriving = work.store, partial(work.tables.stream, max_files_per_batch=args.max_files)
+    starters = {
+        "feed": lambda: stream_feed(store, arriving(FEED), work.tables.lookups, args.interval),
+        "latest": lambda: stream_latest(store, arriving(PARSED), args.interval),
+        "orbits": lambda: stream_orbits(store, arriving(LOOKUPS), args.interval),
+        "scoring": lambda: stream_predictions(store, work.registry, arriving(PARSED), args.interval),
+        "quality": lambda: stream_quality(store, arriving(PARSED), args.interval, args.max_delay),
+        "drift": lambda: stream_drift(store, arriving(PARSED), args.interval),
+        "profile": lambda: stream_profile(store, arriving(PREDICTIONS), args.interval),
+        "performance": lambda: stream_performance(
+            store, arriving(PREDICTIONS), arriving(PARSED), args.interval
+        ),
+    }
+    starters[args.name]().awaitTermination()
 
 
 def _params(args: Namespace) -> BoostingParams:

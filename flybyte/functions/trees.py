@@ -31,10 +31,11 @@ class Split(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """A root, which may itself be a leaf, and the values of the leaves."""
+    """A root, which may itself be a leaf, the values of the leaves and the features split on."""
 
     root: Split | int
     leaves: tuple[float, ...]
+    splits_on: frozenset[str]
 
 
 class Ensemble(NamedTuple):
@@ -43,7 +44,6 @@ class Ensemble(NamedTuple):
     base_margin: float
     trees: tuple[Tree, ...]
     features: tuple[str, ...]
-    used_features: frozenset[str]
 
 
 def margin(ensemble: Ensemble) -> Column:
@@ -65,11 +65,31 @@ def staged_margins(ensemble: Ensemble) -> Column:
     """An array with each row's margin after one tree, after two, and so on."""
 
     def compute(batch: Batch) -> np.ndarray:
-        return ensemble.base_margin + np.cumsum(list(_leaf_values(ensemble, batch)), axis=0)
+        per_tree = [_leaf_values(tree, batch) for tree in ensemble.trees]
+        return ensemble.base_margin + np.cumsum(per_tree, axis=0)
 
     return _over_batches(compute, ensemble.features, "array<double>")
 
 
+def swapped_margins(ensemble: Ensemble, substitutes: Mapping[str, str]) -> Column:
+    """An array with each row's margin as it is, and then with each feature taken from its substitute.
+
+    A swap changes only the trees that split on that feature, so only those are evaluated again.
+    """
+
+    def compute(batch: Batch) -> np.ndarray:
+        own = _margins(ensemble, batch)
+        changes = {feature: np.zeros_like(own) for feature in substitutes}
+        for tree in ensemble.trees:
+            before = _leaf_values(tree, batch)
+            for feature in tree.splits_on.intersection(substitutes):
+                swapped = {**batch, feature: batch[substitutes[feature]]}
+                changes[feature] += _leaf_values(tree, swapped) - before
+        return np.stack([own, *(own + change for change in changes.values())])
+
+    return _over_batches(compute, (*ensemble.features, *substitutes.values()), "array<double>")
+
+
 def _over_batches(
     compute: Callable[[Batch], np.ndarray], features: Sequence[str], result_type: str
 ) -> Column:
@@ -88,17 +108,13 @@ def _over_batches(
 
 
 def _margins(ensemble: Ensemble, batch: Batch) -> np.ndarray:
-    total = np.full(len(batch[ensemble.features[0]]), ensemble.base_margin)
-    for values in _leaf_values(ensemble, batch):
-        total += values
-    return total
+    return sum((_leaf_values(tree, batch) for tree in ensemble.trees), start=ensemble.base_margin)
 
 
-def _leaf_values(ensemble: Ensemble, batch: Batch) -> Iterator[np.ndarray]:
-    n_rows = len(batch[ensemble.features[0]])
-    for root, leaves in ensemble.trees:
-        reached = _leaf_reached(root, batch, np.min_scalar_type(len(leaves)).type)
-        yield np.broadcast_to(np.take(leaves, reached), n_rows)
+def _leaf_values(tree: Tree, batch: Batch) -> np.ndarray:
+    if isinstance(tree.root, int):
+        return np.full_like(next(iter(batch.values())), tree.leaves[tree.root])
+    return np.take(tree.leaves, _leaf_reached(tree.root, batch, np.min_scalar_type(len(tree.leaves)).type))
 
 
 def _leaf_reached(node: Split | int, batch: Batch, position_type: type) -> np.ndarray:

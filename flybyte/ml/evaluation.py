@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flybyte.functions.trees import Ensemble, margin, staged_margins
+from flybyte.functions.trees import Ensemble, staged_margins, swapped_margins
 from flybyte.ml.scoring import require_features, with_scores
 from flybyte.ml.splits import SEED
-from flybyte.operators.metrics import METRIC_COLUMNS, classification_metrics, roc_auc
+from flybyte.operators.metrics import METRIC_COLUMNS, classification_metrics, roc_auc_per_position
 from flybyte.schema import LABEL, OBJECT_ID
-from flybyte.sources.scratch import materialize
+from flybyte.sources.scratch import materialize, small_table
 
 _ROWS_PER_SHUFFLE_CYCLE = 1_000
 
@@ -21,11 +21,11 @@ def evaluate(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
 def validation_curve(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The ROC area on labelled rows after each number of trees."""
     require_features(rows, ensemble.features)
-    staged = rows.select(LABEL, F.posexplode(staged_margins(ensemble)).alias("id", "margin"))
-    areas = roc_auc(staged, ["id"], score="margin")
-    stages = rows.sparkSession.range(len(ensemble.trees), numPartitions=1)
-    return stages.join(areas, "id", "left").select(
-        (F.col("id") + 1).cast("int").alias("n_trees"),
+    labelled = materialize(rows.select(LABEL, *ensemble.features))
+    areas = roc_auc_per_position(labelled, staged_margins(ensemble))
+    stages = rows.sparkSession.range(len(ensemble.trees), numPartitions=1).toDF("position")
+    return stages.join(areas, "position", "left").select(
+        (F.col("position") + 1).cast("int").alias("n_trees"),
         F.zeroifnull(F.col("n_positive") + F.col("n_negative")).alias("n_evaluated"),
         "roc_auc",
     )
@@ -35,30 +35,18 @@ def permutation_importance(objects: DataFrame, ensemble: Ensemble, seed: int = S
     """Per feature, the ROC area that is lost when its values are shuffled among the objects."""
     require_features(objects, ensemble.features)
     features = list(ensemble.features)
-    # Variant -1 shuffles nothing. A feature that no tree uses would score exactly the same.
-    variants = [-1, *(at for at, name in enumerate(features) if name in ensemble.used_features)]
-    swaps = {
-        name: F.when(F.col("variant") == at, F.col("donor")[name]).otherwise(F.col(name))
-        for at, name in enumerate(features)
-    }
-    scored = (
-        _with_donors(materialize(objects.select(OBJECT_ID, LABEL, *features)), features, seed)
-        .withColumn("variant", F.explode(F.lit(variants)))
-        .withColumns(swaps)
-        .withColumn("margin", margin(ensemble))
-    )
-    areas = roc_auc(scored, ["variant"], score="margin").agg(
-        F.map_from_entries(F.collect_list(F.struct("variant", "roc_auc"))).alias("areas")
-    )
-    baseline = F.try_element_at("areas", F.lit(-1))
-    shuffled = F.coalesce(F.try_element_at("areas", "variant"), baseline)
-    return areas.select("areas", F.posexplode(F.lit(features)).alias("variant", "feature")).select(
-        "feature",
-        F.col("variant").isin(variants).alias("is_used"),
-        baseline.alias("baseline_auc"),
-        shuffled.alias("shuffled_auc"),
-        F.when(F.col("variant").isin(variants), baseline - shuffled).otherwise(0.0).alias("auc_drop"),
-    )
+    paired = _with_donors(materialize(objects.select(OBJECT_ID, LABEL, *features)), features, seed)
+    scores = swapped_margins(ensemble, {name: f"donor.{name}" for name in features})
+    areas = dict(roc_auc_per_position(paired, scores).select("position", "roc_auc").collect())
+
+    def line(position: int, feature: str) -> tuple:
+        is_used = any(feature in tree.splits_on for tree in ensemble.trees)
+        return feature, is_used, areas.get(0), areas.get(position)
+
+    lines = [line(position, feature) for position, feature in enumerate(features, start=1)]
+    columns = "feature string, is_used boolean, baseline_auc double, shuffled_auc double"
+    drop = F.when(F.col("is_used"), F.col("baseline_auc") - F.col("shuffled_auc")).otherwise(0.0)
+    return small_table(objects.sparkSession, lines, columns).withColumn("auc_drop", drop)
 
 
 def _with_donors(objects: DataFrame, features: list[str], seed: int) -> DataFrame:

@@ -31,12 +31,7 @@ def build_ensemble(nodes: Sequence[Node], features: Sequence[str], base_margin:
         raise MissingModelError("the model has no trees")
     by_id = {node["node_id"]: node for node in nodes}
     roots = sorted((node["tree_index"], node["node_id"]) for node in nodes if not node["node_depth"])
-    return Ensemble(
-        base_margin=float(base_margin),
-        trees=tuple(_link(root, by_id) for _, root in roots),
-        features=tuple(features),
-        used_features=frozenset(node["feature"] for node in nodes) - {LEAF},
-    )
+    return Ensemble(float(base_margin), tuple(_link(root, by_id) for _, root in roots), tuple(features))
 
 
 def feature_importance(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,15 +52,17 @@ def feature_importance(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _link(root_id: int, by_id: Mapping[int, Node]) -> Tree:
     leaves: list[float] = []
+    splits_on: set[str] = set()
 
     def branch(node_id: int) -> Split | int:
         node = by_id[node_id]
         if node["feature"] == LEAF:
             leaves.append(node["leaf_value"])
             return len(leaves) - 1
+        splits_on.add(node["feature"])
         routes = (node["yes_node"], node["no_node"], node["missing_node"])
         children = {child: branch(child) for child in dict.fromkeys(routes)}
         return Split(node["feature"], node["threshold"], *(children[child] for child in routes))
 
     root = branch(root_id)
-    return Tree(root, tuple(leaves))
+    return Tree(root, tuple(leaves), frozenset(splits_on))

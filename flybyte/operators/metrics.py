@@ -1,10 +1,14 @@
 """Exact measures of a binary classifier, over a whole table or per group."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from flybyte.functions.tallies import PACKED, SLICE_TOTALS, as_matrix, count_wins, pack
 from flybyte.functions.values import ratio_or_zero
 from flybyte.operators.ordered import SLICE, rows_before, sliced, with_running_totals
 from flybyte.schema import LABEL, PREDICTED, PROBABILITY
@@ -19,6 +23,10 @@ OUTCOMES = {
 CONFUSION_COLUMNS = tuple(f"{outcome}s" for outcome in OUTCOMES)
 METRIC_COLUMNS = (*CONFUSION_COLUMNS, "accuracy", "precision", "recall", "f1", "roc_auc")
 
+# Together these bound the random rows that are fetched to place the cuts between slices.
+_MAX_SLICES = 2_000
+_DRAWS_PER_SLICE = 20
+
 
 def outcome_tests(label: str = LABEL, predicted: str = PREDICTED) -> dict[str, Column]:
     """For each outcome, whether a row has it."""
@@ -77,21 +85,30 @@ def roc_auc(
 
 def area_of_tallies(tallies: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """`roc_auc` from `n_positive` and `n_negative` per distinct score. Other counts are summed."""
-    counts = [name for name in tallies.columns if name not in (*by, score)]
-    positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
-
-    def merge(runs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        """Join adjacent runs of scores: each positive also beats the lower runs' negatives."""
-        lower = F.zeroifnull(F.sum(negatives).over(rows_before(group, [order])))
-        return (
-            runs.withColumn("wins", F.col("wins") + positives * lower)
-            .groupBy(*group)
-            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*counts, "wins")))
-        )
+    ties = sliced(tallies, by, [score]).withColumn("wins", _pairs() / 2)
+    return _with_area(_merge_runs(_merge_runs(ties, [*by, SLICE], score), by, SLICE))
+
+
+def roc_auc_per_position(
+    rows: DataFrame, scores: Column, label: str = LABEL, rows_per_slice: int = 2_000_000
+) -> DataFrame:
+    """`roc_auc` for each `position` of an array of scores. `rows` is read more than once.
 
-    ties = sliced(tallies, by, [score]).withColumn("wins", positives * negatives / 2)
-    totals = merge(merge(ties, [*by, SLICE], score), by, SLICE)
-    return totals.select(*by, *counts, F.try_divide("wins", positives * negatives).alias("roc_auc"))
+    With hundreds of scores a row, one shuffled row per score would be the whole cost. So each task
+    tallies its scores and ships them as arrays, cut into ranges of about `rows_per_slice` rows.
+    """
+    n_rows, cuts = rows.count(), None
+    if (n_slices := min(math.ceil(n_rows / rows_per_slice), _MAX_SLICES)) > 1:
+        share = min(1.0, _DRAWS_PER_SLICE * n_slices / n_rows)
+        drawn = as_matrix(rows.sample(share, seed=0).select(scores).toArrow()[0])
+        cuts = np.quantile(drawn, np.arange(1, n_slices) / n_slices, axis=1, method="lower").T
+    slices = (
+        rows.select(F.col(label).alias("label"), scores.alias("scores"))
+        .mapInArrow(lambda batches: pack(cuts, batches), from_arrow_schema(PACKED))
+        .groupBy("position", "slice")
+        .applyInArrow(count_wins, from_arrow_schema(SLICE_TOTALS))
+    )
+    return _with_area(_merge_runs(slices, ["position"], "slice"))
 
 
 def roc_curve(rows: DataFrame, label: str = LABEL, score: str = PROBABILITY) -> DataFrame:
@@ -129,6 +146,26 @@ def calibration(rows: DataFrame, by: Sequence[str] = (), n_bands: int = 10) -> D
     )
 
 
+def _merge_runs(runs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add up adjacent runs of scores. Each positive also wins against the lower runs' negatives."""
+    lower = F.zeroifnull(F.sum("n_negative").over(rows_before(group, [order]))).cast("double")
+    counts = (name for name in runs.columns if name not in (*group, order))
+    return (
+        runs.withColumn("wins", F.col("wins") + F.col("n_positive") * lower)
+        .groupBy(*group)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
+def _pairs() -> Column:
+    """As a double, since billions of rows make more pairs than a long holds."""
+    return F.col("n_positive").cast("double") * F.col("n_negative")
+
+
+def _with_area(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("roc_auc", F.try_divide("wins", _pairs())).drop("wins")
+
+
 def _class_counts(label: str) -> list[Column]:
     return [
         F.count_if(F.col(label) == 1).alias("n_positive"),

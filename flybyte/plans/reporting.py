@@ -30,12 +30,11 @@ def dashboard(
     """Per named range: prediction counts, mean probability, the champion and days of history."""
     champion = registry.champion()
     model = f"v{champion.version}" if champion else NO_MODEL
-    cutoff = champion and champion.training_cutoff
     figures = range_statistics(store.predictions.read(), ranges)
     return figures.select(
         *figures.drop("history_days").columns,
         F.when(F.col("total") > 0, model).otherwise(NO_MODEL).alias("model"),
-        F.lit(str(cutoff or NO_CUTOFF)).alias("training_cutoff"),
+        F.lit(str(registry.champion_cutoff() or NO_CUTOFF)).alias("training_cutoff"),
         "history_days",
     )
 

@@ -29,8 +29,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def novelty_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approach, tagged by whether its object was discovered after the champion's cutoff."""
     work = Workspace(spark, data_dir)
-    champion = work.registry.champion()
-    return tag_source(work.tables.history.select(*IDENTITY_COLUMNS), champion and champion.training_cutoff)
+    return tag_source(work.tables.history.select(*IDENTITY_COLUMNS), work.registry.champion_cutoff())
 
 
 def daily_scoring_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

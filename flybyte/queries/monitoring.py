@@ -61,8 +61,7 @@ def dataset_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def new_discovery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether objects discovered after the champion's cutoff differ from those it could learn."""
     work = Workspace(spark, data_dir)
-    champion = work.registry.champion()
-    return drift.discovery_drift(work.store.latest.read(), champion and champion.training_cutoff)
+    return drift.discovery_drift(work.store.latest.read(), work.registry.champion_cutoff())
 
 
 def drift_backfill(

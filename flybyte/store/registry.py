@@ -77,6 +77,11 @@ class ModelRegistry:
             version = next((row.model_version for row in self._adopted_rows if row.is_champion), None)
         return next((record for record in self.records() if record.version == version), None)
 
+    def champion_cutoff(self) -> date | None:
+        """The last discovery date that the champion could learn from, if both are known."""
+        champion = self.champion()
+        return champion.training_cutoff if champion else None
+
     def require_champion(self) -> ModelRecord:
         """The model in service; it is an error if there is none."""
         if champion := self.champion():

@@ -35,13 +35,14 @@ def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, ca
     land(tmp_path / "data", CATALOG, catalog_response(1, 0, *known))
     land(tmp_path / "data", FEED, feed_response(1, neo("fed")))
     land(tmp_path / "data", LOOKUPS, lookup_response(1, neo("fed")))
-    land(tmp_path / "data", PARSED, parsed_row(1, "streamed", moid_au=0.4))
+    land(tmp_path / "data", PARSED, parsed_row(2, "streamed", moid_au=0.4))
+    land(tmp_path / "data", PARSED, parsed_row(1, "streamed", moid_au=0.01))
 
     run("backfill")
     run("train", "--trees", "1")
     run("ingest", "daily")
     run("score", "daily")
-    run("stream", "scoring")
+    run("stream", "scoring", "--max-files", "1")
     run("--output", str(tmp_path / "board"), "leaderboard", "--preset", "today")
     board = values(spark.read.parquet(str(tmp_path / "board")), "risk_rank", "id", "status")
     assert board == [(1, "fed", "Hazardous"), (2, "streamed", "Safe")]

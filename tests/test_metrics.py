@@ -2,9 +2,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flybyte.dates import DateRange
-from flybyte.operators.metrics import calibration, classification_metrics, roc_auc, roc_curve
+from flybyte.operators.metrics import (
+    calibration,
+    classification_metrics,
+    roc_auc,
+    roc_auc_per_position,
+    roc_curve,
+)
 from flybyte.operators.performance import (
     f1_interval,
     join_labels,
@@ -65,6 +72,18 @@ def test_the_area_matches_a_count_over_all_pairs(scored):
     assert areas == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("rows_per_slice", [40, 10_000])
+def test_areas_per_position_are_exact_however_the_scores_are_sliced(scored, rows_per_slice):
+    score = F.col("hazard_probability")
+    variants = F.array(score, -score, F.floor(score * 3).cast("double"), F.lit(0.0))
+    areas = roc_auc_per_position(labelled(scored), variants, rows_per_slice=rows_per_slice)
+    area = pairwise_auc(row[1:] for row in scored)
+    coarse = pairwise_auc((label, int(score * 3)) for _, label, score in scored)
+    assert dict(values(areas, "position", "roc_auc")) == pytest.approx(
+        {0: area, 1: 1 - area, 2: coarse, 3: 0.5}, abs=1e-12
+    )
+
+
 def test_the_curve_counts_the_rows_at_or_above_each_score(scored):
     def reached(threshold, wanted):
         return sum(label == wanted and score >= threshold for _, label, score in scored)
