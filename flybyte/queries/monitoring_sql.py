@@ -35,11 +35,13 @@ def ks_statistics(samples: str, by: str) -> str:
     SELECT {by}, n_baseline, n_current,
            max(abs(baseline_so_far / n_baseline - current_so_far / n_current)) AS ks_stat
     FROM (SELECT {by},
-                 count(*) FILTER (NOT is_current) OVER whole AS n_baseline,
-                 count(*) FILTER (is_current) OVER whole AS n_current,
-                 count(*) FILTER (NOT is_current) OVER rising AS baseline_so_far,
-                 count(*) FILTER (is_current) OVER rising AS current_so_far
-          FROM ({samples})
+                 (sum(in_baseline) OVER whole)::BIGINT AS n_baseline,
+                 (sum(in_current) OVER whole)::BIGINT AS n_current,
+                 sum(in_baseline) OVER rising AS baseline_so_far,
+                 sum(in_current) OVER rising AS current_so_far
+          FROM (SELECT {by}, value, count(*) FILTER (NOT is_current) AS in_baseline,
+                       count(*) FILTER (is_current) AS in_current
+                FROM ({samples}) GROUP BY ALL)
           WINDOW whole AS (PARTITION BY {by}), rising AS (PARTITION BY {by} ORDER BY value))
     WHERE n_baseline >= 2 AND n_current >= 2
     GROUP BY ALL"""
