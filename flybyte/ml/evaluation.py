@@ -1,9 +1,11 @@
 """How good a fitted model is, tree by tree and feature by feature."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flybyte.functions.trees import Ensemble, staged_margins, swapped_margins
+from flybyte.functions.trees import Ensemble, margins, staged_margins, swapped_margins
 from flybyte.ml.scoring import require_features, with_scores
 from flybyte.ml.splits import SEED
 from flybyte.operators.metrics import METRIC_COLUMNS, classification_metrics, roc_auc_per_position
@@ -18,6 +20,12 @@ def evaluate(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     return classification_metrics(with_scores(rows, ensemble)).select(*METRIC_COLUMNS)
 
 
+def roc_areas(rows: DataFrame, ensembles: Sequence[Ensemble]) -> list[float | None]:
+    """The ROC area of each model on the same labelled rows, scored in one pass."""
+    areas = _areas(rows, margins(ensembles))
+    return [areas.get(position) for position in range(len(ensembles))]
+
+
 def validation_curve(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The ROC area on labelled rows after each number of trees."""
     require_features(rows, ensemble.features)
@@ -36,8 +44,7 @@ def permutation_importance(objects: DataFrame, ensemble: Ensemble, seed: int = S
     require_features(objects, ensemble.features)
     features = list(ensemble.features)
     paired = _with_donors(materialize(objects.select(OBJECT_ID, LABEL, *features)), features, seed)
-    scores = swapped_margins(ensemble, {name: f"donor.{name}" for name in features})
-    areas = dict(roc_auc_per_position(paired, scores).select("position", "roc_auc").collect())
+    areas = _areas(paired, swapped_margins(ensemble, {name: f"donor.{name}" for name in features}))
 
     def line(position: int, feature: str) -> tuple:
         is_used = any(feature in tree.splits_on for tree in ensemble.trees)
@@ -49,6 +56,10 @@ def permutation_importance(objects: DataFrame, ensemble: Ensemble, seed: int = S
     return small_table(objects.sparkSession, lines, columns).withColumn("auc_drop", drop)
 
 
+def _areas(rows: DataFrame, scores: Column) -> dict[int, float | None]:
+    return dict(roc_auc_per_position(rows, scores).select("position", "roc_auc").collect())
+
+
 def _with_donors(objects: DataFrame, features: list[str], seed: int) -> DataFrame:
     """Give each object the features of a random other as `donor`, each being used exactly once.
 

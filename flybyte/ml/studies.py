@@ -5,13 +5,13 @@ Each takes feature rows, one per object, and leaves the registry alone.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flybyte.ml.evaluation import evaluate
+from flybyte.ml.evaluation import evaluate, roc_areas
 from flybyte.ml.nodes import feature_importance
 from flybyte.ml.scoring import with_scores
 from flybyte.ml.splits import TEST, TRAIN, VALIDATION, part, with_fold, with_split
@@ -60,29 +60,28 @@ def search_parameters(
 ) -> SearchResult:
     """Pick depth and rate by validation ROC area, the simpler on a tie, and test only the winner."""
     spark, split = objects.sparkSession, materialize(with_split(objects))
-    grid = list(product(sorted(depths), sorted(learning_rates)))
-
-    def validated(setting: tuple[int, float]) -> tuple[FittedModel, float | None]:
-        depth, rate = setting
-        model = fit(part(split, TRAIN), replace(params, max_depth=depth, learning_rate=rate))
-        return model, _area(part(split, VALIDATION), model)
-
-    results = side_by_side(spark, validated, grid)
-    winner, _ = max(results, key=lambda result: -1 if result[1] is None else result[1])
+    grid = [
+        replace(params, max_depth=depth, learning_rate=rate)
+        for depth, rate in product(sorted(depths), sorted(learning_rates))
+    ]
+    models = side_by_side(spark, partial(fit, part(split, TRAIN)), grid)
+    validated = list(zip(models, _areas(split, VALIDATION, models), strict=True))
+    winner, _ = max(validated, key=lambda result: -1 if result[1] is None else result[1])
     test_metrics = evaluate(part(split, TEST), winner.ensemble).first().asDict()
     n_eligible = split.count()
-    rows = [
-        (depth, rate, params.n_estimators, n_eligible, area, model is winner)
-        for (depth, rate), (model, area) in zip(grid, results, strict=True)
-    ]
+
+    def line(model: FittedModel, area: float | None) -> tuple:
+        setting = model.params.max_depth, model.params.learning_rate, model.params.n_estimators
+        is_best = model is winner
+        return *setting, n_eligible, area, is_best, test_metrics["roc_auc"] if is_best else None
+
     candidates = small_table(
         spark,
-        rows,
+        [line(*result) for result in validated],
         "max_depth int, learning_rate double, n_trees int, n_eligible bigint, "
-        "validation_auc double, is_best boolean",
+        "validation_auc double, is_best boolean, test_auc double",
     )
-    test_auc = F.when(F.col("is_best"), F.lit(test_metrics["roc_auc"]).cast("double"))
-    return SearchResult(candidates.withColumn("test_auc", test_auc), winner, test_metrics)
+    return SearchResult(candidates, winner, test_metrics)
 
 
 def ablate_feature_sets(
@@ -92,40 +91,38 @@ def ablate_feature_sets(
 ) -> DataFrame:
     """The test ROC area of a model fitted on each named set of features."""
     spark, split = objects.sparkSession, materialize(with_split(objects))
+    models = side_by_side(spark, partial(fit, part(split, TRAIN), params), feature_sets.values())
     n_eligible = split.count()
-
-    def tested(name: str) -> tuple:
-        model = fit(part(split, TRAIN), params, feature_sets[name])
-        return name, len(feature_sets[name]), n_eligible, _area(part(split, TEST), model)
-
-    return small_table(
-        spark,
-        side_by_side(spark, tested, feature_sets),
-        "feature_set string, n_features int, n_eligible bigint, test_auc double",
-    )
+    lines = [
+        (name, len(feature_sets[name]), n_eligible, area)
+        for name, area in zip(feature_sets, _areas(split, TEST, models), strict=True)
+    ]
+    return small_table(spark, lines, "feature_set string, n_features int, n_eligible bigint, test_auc double")
 
 
-def eliminate_features(
-    objects: DataFrame, step: int = 3, params: BoostingParams = STUDY_PARAMS
-) -> DataFrame:
+def eliminate_features(objects: DataFrame, step: int = 3, params: BoostingParams = STUDY_PARAMS) -> DataFrame:
     """Refit again and again, each time without the `step` features of least total gain."""
     if step < 1:
         raise ValueError("each refit must drop at least one feature")
     split = materialize(with_split(objects))
-    rows = []
+    models, rankings = [], []
     remaining = list(MODEL_FEATURES)
     while remaining:
-        model = fit(part(split, TRAIN), params, remaining)
-        gains = dict(feature_importance(model.nodes).select("feature", "total_gain").collect())
-        ranked = [name for _, name in sorted((-gains.get(name, 0.0), name) for name in remaining)]
-        rows.append((len(rows), len(ranked), ranked, _area(part(split, VALIDATION), model)))
-        remaining = ranked[:-step]
+        models.append(fit(part(split, TRAIN), params, remaining))
+        rankings.append(_by_falling_gain(models[-1]))
+        remaining = rankings[-1][:-step]
+    results = zip(rankings, _areas(split, VALIDATION, models), strict=True)
     return small_table(
         objects.sparkSession,
-        rows,
+        [(index, len(ranked), ranked, area) for index, (ranked, area) in enumerate(results)],
         "round_index int, n_features int, features array<string>, validation_auc double",
     )
 
 
-def _area(rows: DataFrame, model: FittedModel) -> float | None:
-    return evaluate(rows, model.ensemble).first().roc_auc
+def _by_falling_gain(model: FittedModel) -> list[str]:
+    gains = dict(feature_importance(model.nodes).select("feature", "total_gain").collect())
+    return sorted(model.ensemble.features, key=lambda name: (-gains.get(name, 0.0), name))
+
+
+def _areas(split: DataFrame, name: str, models: Sequence[FittedModel]) -> list[float | None]:
+    return roc_areas(part(split, name), [model.ensemble for model in models])

@@ -48,6 +48,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later join from shuffling all of `table` for a few `keys`, which are read twice.
+
+    If the keys fit a broadcast, the rows without one are dropped; otherwise all rows stay.
+    """
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

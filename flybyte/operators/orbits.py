@@ -8,7 +8,7 @@ from flybyte.functions.values import nan_to_null
 from flybyte.operators.entries import ENTRY, flatten_entries
 from flybyte.operators.features import enforce_types, feature_rows
 from flybyte.operators.feed import FEED_POSITION, feed_ids
-from flybyte.operators.keyed import fits_broadcast, keep_last, look_up
+from flybyte.operators.keyed import keep_last, look_up
 from flybyte.operators.ordered import with_previous
 from flybyte.operators.responses import DOCUMENT, body_field, usable_documents, with_documents
 from flybyte.schema import FEATURE_COLUMNS, OBJECT_ID, ORBIT_COLUMNS
@@ -42,15 +42,7 @@ def newest_orbits(lookups: DataFrame) -> DataFrame:
 
     The choice needs no JSON, so only the newest bodies are parsed.
     """
-    return _orbits(with_documents(_newest(lookups)))
-
-
-def newest_orbits_of(rows: DataFrame, lookups: DataFrame) -> DataFrame:
-    """`newest_orbits` of only the objects in `rows`, which is read more than once."""
-    ids = rows.select(OBJECT_ID)
-    if fits_broadcast(ids):
-        return newest_orbits(lookups.join(F.broadcast(ids), OBJECT_ID, "left_semi"))
-    return _orbits(with_documents(_newest(lookups).join(ids.distinct(), OBJECT_ID, "left_semi")))
+    return _orbits(with_documents(keep_last(lookups.drop("fetched_at"), [OBJECT_ID], ["response_id"])))
 
 
 def attach_orbits(rows: DataFrame, orbits: DataFrame, how: str = "left") -> DataFrame:
@@ -95,10 +87,6 @@ def repair_orbit_gaps(parsed: DataFrame, lookups: DataFrame) -> DataFrame:
     return feature_rows(repaired).select("ingest_seq", LOOKUP_ID, *FEATURE_COLUMNS)
 
 
-def _newest(lookups: DataFrame) -> DataFrame:
-    return keep_last(lookups.drop("fetched_at"), [OBJECT_ID], ["response_id"])
-
-
 def _orbits(documents: DataFrame) -> DataFrame:
     return (
         documents.withColumn("block", body_field("orbital_data", ORBIT))

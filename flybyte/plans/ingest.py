@@ -17,8 +17,8 @@ from flybyte.operators.catalog import first_copies, select_pages
 from flybyte.operators.features import feature_rows, invalid_date_rows, storable_rows
 from flybyte.operators.feed import FEED_POSITION, flatten_deliveries, requested_within
 from flybyte.operators.history import newest_per_approach
-from flybyte.operators.keyed import keep_last
-from flybyte.operators.orbits import attach_orbits, newest_orbits_of
+from flybyte.operators.keyed import keep_last, narrowed
+from flybyte.operators.orbits import attach_orbits, newest_orbits
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY, LABEL, OBJECT_ID, ORBIT_COLUMNS
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
@@ -68,8 +68,8 @@ def ingest_feed(
     """Store the objects of the feed responses requested within `dates`, with looked-up orbits."""
     flat = materialize(flatten_deliveries(feed.where(requested_within(dates))))
     set_aside_invalid_dates(store, flat, f"feed_{dates}", strict)
-    rows = feed_feature_rows(flat, newest_orbits_of(flat, lookups))
-    return merge_batch(rows, store.add_features)
+    orbits = newest_orbits(narrowed(lookups, flat.select(OBJECT_ID)))
+    return merge_batch(feed_feature_rows(flat, orbits), store.add_features)
 
 
 def backfill_catalog(

@@ -84,11 +84,15 @@ def daily_feed_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def weekly_feed_ingest(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, start: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    start: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The latest-per-object table after the weekly ingest."""
     work = Workspace(spark, data_dir)
-    ingest.ingest_week(work.store, work.tables.feed, work.tables.lookups, run_date, start)
+    ingest.ingest_week(work.store, work.tables.feed, work.tables.lookups, run_date, start, strict)
     return work.store.latest.read()
 
 
@@ -103,11 +107,15 @@ def feed_catchup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_backfill(
-    spark: SparkSession, data_dir: str, start_page: int = 0, max_pages: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_page: int = 0,
+    max_pages: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The history table after loading the catalogue."""
     work = Workspace(spark, data_dir)
-    ingest.backfill_catalog(work.store, work.tables.catalog, start_page, max_pages)
+    ingest.backfill_catalog(work.store, work.tables.catalog, start_page, max_pages, strict)
     return work.store.history.read()
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flybyte.dates import feed_week, single_day
+from flybyte.dates import ALL_DATES, DateRange, feed_week, single_day
 from flybyte.operators import catalog, feed, orbits, responses
 from flybyte.operators.features import enforce_types
 from flybyte.plans.rejects import quarantine_rejected_objects
@@ -16,11 +16,13 @@ from flybyte.sources.tables import InputTables
 from flybyte.store.workspace import Workspace
 
 
-def feed_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def feed_scan(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, dates: DateRange = ALL_DATES
+) -> DataFrame:
     """Land the feed as JSON files, and list what each usable response holds and who ingests it."""
     folder = new_folder(spark, "feed")
     landing.land_feed(InputTables(spark, data_dir).feed, folder)
-    return feed.describe_feed(landing.read_feed(spark, folder)).withColumns(
+    return feed.describe_feed(landing.read_feed(spark, folder, dates)).withColumns(
         {
             "in_daily_window": feed.requested_within(single_day(run_date)),
             "in_weekly_window": feed.requested_within(feed_week(run_date)),
@@ -28,11 +30,13 @@ def feed_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     )
 
 
-def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scan(
+    spark: SparkSession, data_dir: str, start_page: int = 0, max_pages: int | None = None
+) -> DataFrame:
     """Land the catalogue as JSON files, and pick the response that stands for each page."""
     folder = new_folder(spark, "catalog")
     landing.land_responses(InputTables(spark, data_dir).catalog, folder)
-    return catalog.describe_pages(landing.read_catalog(spark, folder))
+    return catalog.describe_pages(landing.read_catalog(spark, folder, start_page, max_pages))
 
 
 def feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:

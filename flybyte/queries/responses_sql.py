@@ -15,10 +15,10 @@ from flybyte.queries.shared_sql import (
     derived,
     documents,
     first_by,
-    judged,
     page_entries,
     storable,
     utc_day,
+    with_flat_columns,
 )
 from flybyte.schema import ORBITAL_FEATURES
 
@@ -54,7 +54,7 @@ CATALOG_FLATTEN = f"SELECT page_number, list_position, {FLAT} FROM ({CATALOG_ROW
 _NEWEST_USABLE_LOOKUPS = first_by(
     f"FROM ({documents('lookup_responses')}) WHERE doc IS NOT NULL", "asteroid_id", "response_id DESC"
 )
-_LOOKUP_APPROACHES = judged(f"""
+_LOOKUP_APPROACHES = with_flat_columns(f"""
     SELECT response_id, (place - 1)::INTEGER AS list_position, doc AS obj, ca
     FROM ({_NEWEST_USABLE_LOOKUPS}),
          unnest(json_extract(doc, '$.close_approach_data[*]')) WITH ORDINALITY AS listed(ca, place)""")

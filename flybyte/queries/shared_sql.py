@@ -60,7 +60,7 @@ def orbit_of(json: str) -> str:
     return f"{', '.join(elements)}, {discovered} AS first_observation_date"
 
 
-def judged(entries: str, fallback_date: str = "NULL") -> str:
+def with_flat_columns(entries: str, fallback_date: str = "NULL") -> str:
     """Rows with an object `obj` and an approach `ca`, given flat columns and a `reason` if faulty."""
     diameter = "estimated_diameter.kilometers.estimated_diameter"
     return f"""
@@ -97,8 +97,8 @@ def _flag(key: str) -> str:
 
 
 def page_entries(pages: str) -> str:
-    """The judged objects of catalogue responses."""
-    return judged(f"""
+    """The flattened objects of catalogue responses."""
+    return with_flat_columns(f"""
     SELECT response_id, page_number, (place - 1)::INTEGER AS list_position,
            obj, json_extract(obj, '$.close_approach_data[0]') AS ca
     FROM ({pages}),
@@ -149,7 +149,7 @@ def measured(rows: str, by: str, score: str = "hazard_probability") -> str:
     GROUP BY {by}"""
 
 
-FEED_ENTRIES = judged(
+FEED_ENTRIES = with_flat_columns(
     f"""
     SELECT response_id, start_date, end_date, fetched_at, date_key,
            (place - 1)::INTEGER AS list_position,

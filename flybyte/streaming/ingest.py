@@ -7,7 +7,7 @@ from flybyte.ml.scoring import predict
 from flybyte.operators.features import enforce_types, storable_rows, with_derived_features
 from flybyte.operators.feed import FEED_POSITION, flatten_deliveries
 from flybyte.operators.history import newest_per_approach
-from flybyte.operators.keyed import keep_last
+from flybyte.operators.keyed import keep_last, narrowed
 from flybyte.operators.orbits import LOOKUP_ID, newest_orbits, usable_orbits
 from flybyte.plans.ingest import feed_feature_rows, set_aside_invalid_dates
 from flybyte.schema import (
@@ -48,7 +48,8 @@ def stream_feed(
     def ingest(responses: DataFrame, batch_id: int) -> None:
         flat = materialize(flatten_deliveries(responses))
         set_aside_invalid_dates(store, flat, f"feed_stream_{batch_id}")
-        store.add_features(drop_outdated(store, "feed", feed_feature_rows(flat, orbits), FEED_POSITION))
+        rows = feed_feature_rows(flat, narrowed(orbits, flat.select(OBJECT_ID)))
+        store.add_features(drop_outdated(store, "feed", rows, FEED_POSITION))
 
     return start(store, "feed", feed, ingest, interval)
 

@@ -1,7 +1,7 @@
 """A stream that keeps each model's confusion counts current as predictions and labels arrive.
 
 A stream-to-stream join could neither wait without limit nor take back a revised label. Instead both
-streams fill in one keyed table of outcomes, and only the days that a batch touches are recounted.
+streams fill in one keyed table of outcomes, and only the periods that a batch touches are recounted.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from flybyte.operators.features import enforce_types
+from flybyte.operators.keyed import narrowed
 from flybyte.operators.metrics import CONFUSION_COLUMNS, confusion_counts, with_rates
 from flybyte.schema import (
     APPROACH_DATE,
@@ -61,7 +62,7 @@ def stream_performance(
     def update(events: DataFrame, _: int) -> None:
         changed = materialize(_combine(events))
         if outcomes.exists():
-            earlier = outcomes.read_around(changed).join(changed, list(APPROACH_KEY), "left_semi")
+            earlier = narrowed(outcomes.read_around(changed), changed.select(*APPROACH_KEY))
             changed = materialize(_combine(earlier.unionByName(changed)))
         if outcomes.upsert(changed):
             daily.upsert(materialize(_count_days(outcomes.read_around(changed))))

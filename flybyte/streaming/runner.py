@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flybyte.operators.keyed import narrowed
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
@@ -56,7 +57,8 @@ def drop_outdated(
     ranks = store.table(TableSpec(f"{name}_ranks", 1, schema, APPROACH_KEY, APPROACH_DATE))
     current = materialize(batch)
     if ranks.exists():
-        applied = ranks.read_around(current).select(*key, F.struct(*order).alias("applied"))
+        earlier = narrowed(ranks.read_around(current), current.select(*key))
+        applied = earlier.select(*key, F.struct(*order).alias("applied"))
         is_current = F.coalesce(F.struct(*order) >= F.col("applied"), F.lit(True))
         current = materialize(current.join(applied, key, "left").where(is_current).drop("applied"))
     ranks.upsert(current)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flybyte.operators.keyed import keep_last, look_up
+from flybyte.operators.keyed import keep_last, look_up, narrowed
 from flybyte.operators.ordered import SLICE, sliced
 from flybyte.queries import features, models, performance, reports, responses
 from flybyte.sources.scratch import checkpoint_folder
@@ -83,6 +83,13 @@ def test_a_lookup_join_splits_a_hot_key(spark, plan, configure):
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize(("n_keys", "n_kept"), [(10, 10), (1_000_000, 200)])
+def test_keys_are_broadcast_only_if_they_measure_small(spark, plan, n_keys, n_kept):
+    kept = narrowed(spark.range(-100, 100), spark.range(n_keys))
+    assert kept.count() == n_kept
+    assert ("Broadcast" in plan(kept)) == (n_keys == 10)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_slices_share_one_huge_group_evenly(spark):
     rows = spark.range(40_000).withColumn("key", F.lit("hot"))
