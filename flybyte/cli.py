@@ -69,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--strict", action="store_true", help="stop on invalid approach dates")
     add("quarantine", _quarantine)
     add("create-views", _create_views)
+    add("superseded", _superseded)
 
     train, cold_start = add("train", _train), add("cold-start", _cold_start)
     train.add_argument("--cutoff", type=parse_date, help="by default a week before the last Sunday")
@@ -141,6 +142,12 @@ def _create_views(work: Workspace, _: Namespace) -> DataFrame:
     return views.create_views(work.store)
 
 
+def _superseded(work: Workspace, _: Namespace) -> None:
+    """Print the table folders that upserts have replaced. Nothing is deleted."""
+    for folder in work.store.superseded_folders():
+        print(folder)
+
+
 def _train(work: Workspace, args: Namespace) -> DataFrame:
     """Fit, test and register a model, and decide on its promotion."""
     cutoff = args.cutoff or training_cutoff(last_sunday(args.run_date))

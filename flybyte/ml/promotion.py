@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flybyte.functions.trees import margins
 from flybyte.ml.scoring import class_of, probability_of
-from flybyte.operators.metrics import CONFUSION_COLUMNS, METRIC_COLUMNS, classification_metrics
+from flybyte.operators.metrics import CONFUSION_COLUMNS, METRIC_COLUMNS, RATE_COLUMNS, classification_metrics
 from flybyte.schema import LABEL, PREDICTED, PROBABILITY
 from flybyte.sources.scratch import materialize
 from flybyte.store.registry import Model
@@ -25,8 +25,8 @@ class PromotionPolicy:
     force: bool = False
 
     def __post_init__(self) -> None:
-        if self.metric not in METRIC_COLUMNS:
-            raise ValueError(f"unknown metric {self.metric!r}; choose among {METRIC_COLUMNS}")
+        if self.metric not in RATE_COLUMNS:
+            raise ValueError(f"unknown metric {self.metric!r}; choose among {RATE_COLUMNS}")
 
     def value(self, metrics: Metrics | None) -> float:
         """The deciding metric; 0 if it is missing."""
@@ -52,7 +52,8 @@ def champion_gate(
     return measured.select(
         version,
         version.eqNullSafe(champion_version).alias("is_champion"),
-        *dict.fromkeys((*CONFUSION_COLUMNS, policy.metric)),
+        *CONFUSION_COLUMNS,
+        policy.metric,
         F.lit(champion and champion[policy.metric]).cast("double").alias(f"champion_{policy.metric}"),
         version.isin(approved).alias("promote"),
     )

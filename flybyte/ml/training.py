@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
@@ -23,9 +22,6 @@ from flybyte.ml.splits import SEED
 from flybyte.schema import LABEL, MODEL_FEATURES
 from flybyte.sources.scratch import materialize
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -120,7 +116,7 @@ def fit(
     return FittedModel(ensemble, train.sparkSession.createDataFrame(nodes), params, balance)
 
 
-def side_by_side(
+def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:
     """Run independent fits concurrently: each leaves the cluster idle between its many stages."""

@@ -21,7 +21,8 @@ OUTCOMES = {
     "false_negative": (0, 1),
 }
 CONFUSION_COLUMNS = tuple(f"{outcome}s" for outcome in OUTCOMES)
-METRIC_COLUMNS = (*CONFUSION_COLUMNS, "accuracy", "precision", "recall", "f1", "roc_auc")
+RATE_COLUMNS = ("accuracy", "precision", "recall", "f1", "roc_auc")
+METRIC_COLUMNS = (*CONFUSION_COLUMNS, *RATE_COLUMNS)
 
 # Together these bound the random rows that are fetched to place the cuts between slices.
 _MAX_SLICES = 2_000
@@ -86,7 +87,8 @@ def roc_auc(
 def area_of_tallies(tallies: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """`roc_auc` from `n_positive` and `n_negative` per distinct score. Other counts are summed."""
     ties = sliced(tallies, by, [score]).withColumn("wins", _pairs() / 2)
-    return _with_area(_merge_runs(_merge_runs(ties, [*by, SLICE], score), by, SLICE))
+    one_row_per_slice = _merge_runs(ties, [*by, SLICE], score)
+    return _with_area(_merge_runs(one_row_per_slice, by, SLICE))
 
 
 def roc_auc_per_position(

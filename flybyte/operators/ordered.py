@@ -49,7 +49,7 @@ def with_running_totals(rows: DataFrame, order: Column, counts: Sequence[str]) -
 def with_previous(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add as `name` the last non-null `value` among the earlier rows of the group."""
+    """Add as `name` the last non-null `value` among the group's earlier rows. `by` is never null."""
     slices = materialize(sliced(rows, by, order)).withColumn("_value", value)
     has_value = F.col("_value").isNotNull()
     # Only a slice's first group can have begun earlier, and only its last value can be carried on.

@@ -64,10 +64,15 @@ class InputTables:
         return _across_all_cores(rows) if "body" in rows.columns else rows
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream, which takes up the files there now and those that land later."""
-        reader = self.spark.readStream
+        """A table as a stream, which takes up the files there now and those that land later.
+
+        By default a batch takes up to a gigabyte per core, so a large backlog is committed in steps.
+        """
         if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = self.spark.readStream.option("maxBytesPerTrigger", cores << 30)
         # The file source refuses the plain path of a single file; a pattern suits file and folder.
         folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", self._folder.path)
         return self._load(reader, table, f"{folder}/{{{table}.{self._format(table)}}}")

@@ -21,7 +21,7 @@ from flybyte.schema import (
     PREDICTION_ROWS,
 )
 from flybyte.sources.files import Location
-from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec
+from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec, superseded_folders
 from flybyte.store.run_log import RunLog
 
 
@@ -66,17 +66,21 @@ class FeatureStore:
         self.root = Location(spark, root)
         self.runs = RunLog(self.root / "runs")
         self.quarantine = RunLog(self.root / "quarantine")
+        self._tables = self.root / "tables"
         self._layout = layout
 
-        tables = self.root / "tables"
         first_history = history and cache(lambda: with_derived_features(history()))
-        self.history = KeyedTable(tables, HISTORY, layout, first_history)
-        self.latest = KeyedTable(tables, LATEST, layout, lambda: latest_features(self.history.read()))
-        self.predictions = KeyedTable(tables, PREDICTIONS, layout, predictions)
+        self.history = self.table(HISTORY, first_history)
+        self.latest = self.table(LATEST, lambda: latest_features(self.history.read()))
+        self.predictions = self.table(PREDICTIONS, predictions)
 
-    def table(self, spec: TableSpec) -> KeyedTable:
-        """A further keyed table in this store."""
-        return KeyedTable(self.root / "tables", spec, self._layout)
+    def table(self, spec: TableSpec, initial: Callable[[], DataFrame] | None = None) -> KeyedTable:
+        """A keyed table in this store."""
+        return KeyedTable(self._tables, spec, self._layout, initial)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more, for a retention job to clear away."""
+        return superseded_folders(self._tables)
 
     def add_features(self, batch: DataFrame) -> int:
         """Upsert feature rows, one per approach, into both feature tables and count them.

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 PERIODS = {"year": 10_000, "month": 100, "day": 1}
 PARTITION = "part"
 
+_INDEX = "index"
 _GIGABYTE = 1 << 30
 
 
@@ -114,7 +115,7 @@ class KeyedTable:
     ) -> None:
         self.spec = spec
         self._folder = folder / f"{spec.name}_v{spec.version}"
-        self._indexes = NumberedFiles(self._folder / "index")
+        self._indexes = NumberedFiles(self._folder / _INDEX)
         self._first_layout = layout
         self._initial = initial or self._no_rows
         self._broadcast_limit = broadcast_limit
@@ -155,11 +156,6 @@ class KeyedTable:
         log.info("%s: upserted %d rows", self.spec.name, size.n_rows)
         return size.n_rows
 
-    def superseded_folders(self) -> list[str]:
-        """The partition folders that upserts have replaced, for a retention job to clear away."""
-        entries = self._indexes.entries()
-        return [(self._folder / old).path for entry in entries for old in entry["replaced"]]
-
     def _merge_few(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """Broadcast the batch's keys, so that only the stored rows that it contests are shuffled."""
         key = list(self.spec.key)
@@ -234,6 +230,16 @@ class KeyedTable:
         self._indexes.add_entry(entry, after=index)
 
 
+def superseded_folders(folder: Location) -> list[str]:
+    """The partition folders that upserts have replaced, in all the tables under `folder`."""
+    return [
+        (folder / table / replaced).path
+        for table in folder.names()
+        for entry in NumberedFiles(folder / table / _INDEX).entries()
+        for replaced in entry["replaced"]
+    ]
+
+
 def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     marked = stored.withColumn("_incoming", F.lit(False))
     return marked.unionByName(incoming.withColumn("_incoming", F.lit(True)))

@@ -1,8 +1,8 @@
 """Starting a stream whose micro-batches are upserted into the store.
 
 Spark replays a batch that was cut short, and every handler here is idempotent, so a restart neither
-loses nor doubles rows. What a stream must remember about a key lives in keyed tables rather than in
-streaming state, because no row is ever too late and that state could never be dropped.
+loses nor doubles rows. "Newest per key" lives in keyed tables rather than in streaming state: no row
+is ever too late, so that state could never be dropped and would be a second copy of the table.
 """
 
 from collections.abc import Callable, Sequence

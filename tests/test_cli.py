@@ -50,6 +50,8 @@ def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, ca
     capsys.readouterr()
     run("report", "--start-date", "2025-06-01")
     assert "v1|     2025-06-22|" in capsys.readouterr().out
+    run("superseded")
+    assert "part=202506" in capsys.readouterr().out
 
 
 def test_malformed_and_missing_dates_are_refused(run):

@@ -34,7 +34,7 @@ def queries_with_sql():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_exact_results(spark, tiny_data, query, sql):
     assert_matches_sql(query(spark, tiny_data).toArrow(), sql, tiny_data)
 

@@ -12,7 +12,7 @@ from flybyte.plans.views import create_views
 from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
 from flybyte.sources.files import Location, NumberedFiles
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
-from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec
+from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec, superseded_folders
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
 
 COLUMNS = struct_type(id=STRING, d=DATE, n=INT)
@@ -54,7 +54,7 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
     assert values(target.read()) == values(rows(*expected.values()))
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(open_table, tmp_path):
+def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(spark, open_table, tmp_path):
     target = open_table()
     target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
     before, earlier_read = files(tmp_path), target.read()
@@ -62,7 +62,7 @@ def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(open
     assert {path.parent.name for path in files(tmp_path) - before} == {"part=202506"}
     assert values(earlier_read, "n") == [1, 1]
     (old_june,) = {str(path.parent) for path in before if path.parent.name == "part=202506"}
-    assert target.superseded_folders() == [old_june]
+    assert superseded_folders(Location(spark, str(tmp_path))) == [old_june]
 
 
 def test_a_range_read_opens_only_the_periods_it_needs(open_table):
