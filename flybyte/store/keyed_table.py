@@ -27,11 +27,12 @@ from flybyte.sources.scratch import small_table
 log = logging.getLogger(__name__)
 
 # A period's number is its date as YYYYMMDD, divided by this.
-PERIODS = {"year": 10_000, "month": 100, "day": 1}
+PERIODS = {"decade": 100_000, "year": 10_000, "month": 100, "day": 1}
 PARTITION = "part"
 
 _INDEX = "index"
 _GIGABYTE = 1 << 30
+_PERIOD_BELOW_GIGABYTES = {"decade": 0.25, "year": 4, "month": 200, "day": math.inf}
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ class Layout:
     def for_size(cls, n_bytes: int) -> Layout:
         """A layout whose partitions are neither tiny nor huge for a table of this size."""
         gigabytes = n_bytes / _GIGABYTE
-        period = "year" if gigabytes < 1 else "month" if gigabytes < 200 else "day"
-        return cls(period, min(4_096, max(1, math.ceil(16 * gigabytes))))
+        period = next(name for name, limit in _PERIOD_BELOW_GIGABYTES.items() if gigabytes < limit)
+        return cls(period, buckets=min(4_096, max(4, math.ceil(16 * gigabytes))))
 
     def partition(self, spec: TableSpec) -> Column:
         """The number of a row's partition."""

@@ -52,7 +52,7 @@ def test_date_filters_and_column_choice_reach_both_scans(spark, tiny_data, plan)
 
 def test_a_view_read_skips_other_periods_and_pushes_its_bounds_down(spark, tiny_data, plan):
     served = features.view_batch_read(spark, tiny_data)
-    assert {name.split("/")[-2] for name in served.inputFiles()} == {"part=2025"}
+    assert {name.split("/")[-2] for name in served.inputFiles()} == {"part=202"}
     assert "LessThanOrEqual(close_approach_date,2025-06-29)" in plan(served)
 
 

@@ -12,7 +12,7 @@ from flybyte.plans.views import create_views
 from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
 from flybyte.sources.files import Location, NumberedFiles
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
-from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec, superseded_folders
+from flybyte.store.keyed_table import PERIODS, KeyedTable, Layout, TableSpec, superseded_folders
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
 
 COLUMNS = struct_type(id=STRING, d=DATE, n=INT)
@@ -112,7 +112,7 @@ def test_a_table_keeps_its_layout_and_versions_are_separate(open_table):
     assert open_table(replace(BY_DAY, version=2)).read().isEmpty()
 
 
-@pytest.mark.parametrize("period", ["day", "month", "year"])
+@pytest.mark.parametrize("period", PERIODS)
 def test_range_reads_include_both_ends(open_table, period):
     target = open_table(layout=Layout(period))
     target.upsert(rows(*(("a", day(n), n) for n in range(-2, 4))))
@@ -121,8 +121,8 @@ def test_range_reads_include_both_ends(open_table, period):
 
 
 def test_larger_tables_get_finer_layouts():
-    layouts = [Layout.for_size(n_bytes) for n_bytes in (0, 50 << 30, 100 << 40)]
-    assert layouts == [Layout("year", 1), Layout("month", 800), Layout("day", 4_096)]
+    layouts = [Layout.for_size(n_bytes) for n_bytes in (0, 1 << 30, 50 << 30, 100 << 40)]
+    assert layouts == [Layout("decade", 4), Layout("year", 16), Layout("month", 800), Layout("day", 4_096)]
 
 
 def test_a_late_earlier_approach_never_replaces_a_later_one(store):
