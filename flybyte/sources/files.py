@@ -24,6 +24,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, rather than a folder or nothing."""
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
         file_system, path = self._resolve()

@@ -73,9 +73,8 @@ class InputTables:
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = self.spark.readStream.option("maxBytesPerTrigger", cores << 30)
-        # The file source refuses the plain path of a single file; a pattern suits file and folder.
-        folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", self._folder.path)
-        return self._load(reader, table, f"{folder}/{{{table}.{self._format(table)}}}")
+        location = self._location(table)
+        return self._load(reader, table, _as_pattern(location.path) if location.is_file() else location.path)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
         return without_nan(reader.load(path, self._format(table), SCHEMAS[table], **JSON_OPTIONS))
@@ -87,6 +86,11 @@ class InputTables:
         return self._folder / f"{table}.{self._format(table)}"
 
 
+def _as_pattern(path: str) -> str:
+    """A pattern that matches only `path`. The stream source refuses the plain path of a single file."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
+
+
 def _across_all_cores(responses: DataFrame) -> DataFrame:
     """Spread a scan that would leave cores idle: a few megabytes of Parquet hold a lot of JSON."""
     cores = responses.sparkSession.sparkContext.defaultParallelism

@@ -31,6 +31,7 @@ PERIODS = {"decade": 100_000, "year": 10_000, "month": 100, "day": 1}
 PARTITION = "part"
 
 _INDEX = "index"
+_FRAGMENTATION_FACTOR = 4
 _GIGABYTE = 1 << 30
 _PERIOD_BELOW_GIGABYTES = {"decade": 0.25, "year": 4, "month": 200, "day": math.inf}
 
@@ -152,20 +153,24 @@ class KeyedTable:
         if not size.n_rows:
             log.warning("%s: empty batch, nothing written", self.spec.name)
             return 0
-        merge = self._merge_few if size.key_bytes <= self._broadcast_limit else self._merge_many
-        self._write(merge(self._partitioned(self._rows_in(size.partitions)), self._partitioned(batch)))
+        stored, incoming = self._partitioned(self._rows_in(size.partitions)), self._partitioned(batch)
+        if size.key_bytes <= self._broadcast_limit:
+            regroup = not self.exists() or _is_fragmented(stored, len(size.partitions))
+            self._write(self._merge_few(stored, incoming, regroup))
+        else:
+            self._write(self._merge_many(stored, incoming))
         log.info("%s: upserted %d rows", self.spec.name, size.n_rows)
         return size.n_rows
 
-    def _merge_few(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Broadcast the batch's keys, so that only the stored rows that it contests are shuffled."""
+    def _merge_few(self, stored: DataFrame, incoming: DataFrame, regroup: bool) -> DataFrame:
+        """Broadcast the batch's keys. Other stored rows are shuffled only to `regroup` their files."""
         key = list(self.spec.key)
         keys = F.broadcast(incoming.select(*key))
         untouched = stored.join(keys, key, "left_anti")
         winners = self._winners(_candidates(stored.join(keys, key, "left_semi"), incoming))
-        if self.exists():
-            return untouched.unionByName(_in_even_files(winners))
-        return _in_even_files(untouched.unionByName(winners))
+        if regroup:
+            return _in_even_files(untouched.unionByName(winners))
+        return untouched.unionByName(_in_even_files(winners))
 
     def _merge_many(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One shuffle matches the keys and lays out the files, with many for a crowded partition."""
@@ -246,6 +251,11 @@ def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return marked.unionByName(incoming.withColumn("_incoming", F.lit(True)))
 
 
+def _is_fragmented(stored: DataFrame, n_partitions: int) -> bool:
+    """Whether small upserts have left many more files than the partitions and their size call for."""
+    return len(stored.inputFiles()) > _FRAGMENTATION_FACTOR * (n_partitions + stored.rdd.getNumPartitions())
+
+
 def _in_even_files(rows: DataFrame) -> DataFrame:
     """Gather each partition's rows; adaptive execution shares a crowded one among many tasks."""
     return rows.hint("rebalance", PARTITION)

@@ -41,7 +41,7 @@ def small_data() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    earlier: dict[str, str] = {}
+    earlier: dict[str, str | None] = {}
 
     def apply(settings: dict[str, str]) -> None:
         for name, value in settings.items():
@@ -50,7 +50,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     yield apply
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

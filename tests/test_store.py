@@ -65,6 +65,17 @@ def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(spar
     assert superseded_folders(Location(spark, str(tmp_path))) == [old_june]
 
 
+def test_an_upsert_regroups_a_partition_of_many_small_files(open_table, configure):
+    target = open_table()
+    configure({"spark.sql.files.maxRecordsPerFile": "1", "spark.sql.files.minPartitionNum": "1"})
+    target.upsert(rows(*((str(n), JUNE, n) for n in range(20))))
+    assert len(target.read().inputFiles()) == 20
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    target.upsert(rows(("new", JUNE, 20)))
+    assert len(target.read().inputFiles()) == 1
+    assert values(target.read(), "n") == list(range(21))
+
+
 def test_a_range_read_opens_only_the_periods_it_needs(open_table):
     target = open_table()
     target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))

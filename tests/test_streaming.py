@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flybyte.queries import streams
+from flybyte.sources.landing import land_feed
 from flybyte.sources.tables import FEED, HISTORY, LOOKUPS, PARSED, PREDICTIONS
 from flybyte.store.workspace import Workspace
 from flybyte.streaming.ingest import stream_feed
@@ -17,6 +18,7 @@ from tests.builders import (
     NOON,
     TODAY,
     day,
+    feed,
     feed_response,
     flat_row,
     land,
@@ -71,6 +73,24 @@ def test_a_feed_batch_that_failed_halfway_is_replayed(data, work, resume, monkey
     assert values(resume(streams.stream_feed_ingest), "asteroid_id") == ["a"]
 
 
+def test_a_running_stream_takes_up_json_files_as_they_land(data, work):
+    def land_day(response_id, name, on):
+        response = feed_response(response_id, neo(name), start_date=on, end_date=on)
+        land_feed(feed(response), str(data / f"{FEED}.json"))
+
+    land(data, LOOKUPS, lookup_response(1, neo("a")), lookup_response(2, neo("b")))
+    land_day(1, "a", day(-1))
+    dated = work.tables.stream(FEED).where("start_date = end_date")
+    running = stream_feed(work.store, dated, work.tables.lookups, interval="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        land_day(2, "b", TODAY)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(work.store.history.read(), "asteroid_id") == ["a", "b"]
+
+
 def test_the_latest_approach_wins_whenever_it_arrives(data, resume):
     land(data, PARSED, parsed_row(5, "a"), parsed_row(6, "b"), parsed_row(7, "c"))
     resume(streams.stream_latest_per_object)
