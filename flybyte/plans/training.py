@@ -74,9 +74,11 @@ def train_model(
     return TrainingResult(verdict, sets, summary)
 
 
-def tune_model(store: FeatureStore, registry: ModelRegistry, cutoff: date) -> DataFrame:
+def tune_model(
+    store: FeatureStore, registry: ModelRegistry, cutoff: date, params: BoostingParams = STUDY_PARAMS
+) -> DataFrame:
     """Search depth and learning rate, record all candidates and register the winner unpromoted."""
-    search = search_parameters(known_by(store.latest.read(), cutoff))
+    search = search_parameters(known_by(store.latest.read(), cutoff), params=params)
     never = PromotionPolicy(automatic=False)
     verdict = _register(registry, search.winner, search.test_metrics, cutoff, never)
     return store.runs.write("parameter_search", verdict.record.version, search.candidates)

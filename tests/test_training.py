@@ -15,7 +15,7 @@ from flybyte.ml.promotion import PromotionPolicy
 from flybyte.ml.scoring import with_scores
 from flybyte.ml.splits import known_by, part, with_split
 from flybyte.ml.training import BoostingParams, class_weight, fit
-from flybyte.plans.training import backtest_retraining, train_model
+from flybyte.plans.training import backtest_retraining, train_model, tune_model
 from flybyte.schema import LABEL
 from tests.brute_force import pairwise_auc
 from tests.builders import TODAY, day, features, flat_row, only, population, register, table, values
@@ -149,6 +149,15 @@ def test_the_search_tests_only_the_simplest_best_candidate(objects):
     assert result.test_metrics["roc_auc"] > 0.95
 
 
+def test_tuning_records_all_candidates_and_saves_the_winner_unpromoted(store, registry, objects):
+    store.add_features(objects)
+    best = only(tune_model(store, registry, TODAY, BoostingParams(n_estimators=1)).where("is_best"))
+    (saved,) = registry.records()
+    assert (saved.params["max_depth"], saved.metrics["roc_auc"]) == (best["max_depth"], best["test_auc"])
+    assert store.runs.read("parameter_search", saved.version).count() == 6
+    assert registry.champion() is None
+
+
 def test_ablation_shows_that_the_orbit_matters(objects):
     areas = dict(values(studies.ablate_feature_sets(objects, params=QUICK), "feature_set", "test_auc"))
     assert max(areas["raw"], areas["raw_derived"]) < 0.9 < min(areas["raw_orbital"], areas["all"])
