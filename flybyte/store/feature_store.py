@@ -21,7 +21,7 @@ from flybyte.schema import (
     PREDICTION_ROWS,
 )
 from flybyte.sources.files import Location
-from flybyte.store.keyed_table import KeyedTable, Layout, TableSpec, superseded_folders
+from flybyte.store.keyed_table import InitialRows, KeyedTable, Layout, TableSpec, superseded_folders
 from flybyte.store.run_log import RunLog
 
 
@@ -69,12 +69,11 @@ class FeatureStore:
         self._tables = self.root / "tables"
         self._layout = layout
 
-        first_history = history and cache(lambda: with_derived_features(history()))
-        self.history = self.table(HISTORY, first_history)
-        self.latest = self.table(LATEST, lambda: latest_features(self.history.read()))
-        self.predictions = self.table(PREDICTIONS, predictions)
+        self.history = self.table(HISTORY, _adopted(history, with_derived_features))
+        self.latest = self.table(LATEST, self._latest_of_history)
+        self.predictions = self.table(PREDICTIONS, _adopted(predictions))
 
-    def table(self, spec: TableSpec, initial: Callable[[], DataFrame] | None = None) -> KeyedTable:
+    def table(self, spec: TableSpec, initial: InitialRows | None = None) -> KeyedTable:
         """A keyed table in this store."""
         return KeyedTable(self._tables, spec, self._layout, initial)
 
@@ -123,8 +122,22 @@ class FeatureStore:
         """A view's rows from `start` up to but not including `end`; either may be left out."""
         return self._table_named(view.table).read(DateRange.half_open(start, end)).drop(*view.labels)
 
+    def _latest_of_history(self, dates: DateRange) -> DataFrame:
+        """Approaches after the range can supersede one inside it, but those before it need not be read."""
+        return latest_features(self.history.read(DateRange(first=dates.first)))
+
     def _table_named(self, name: str) -> KeyedTable:
         return {each.spec.name: each for each in (self.history, self.latest, self.predictions)}[name]
 
     def _definition(self, name: str, version: int) -> Location:
         return self.root / "views" / f"{name}_v{version}.json"
+
+
+def _adopted(
+    read: Callable[[], DataFrame] | None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> InitialRows | None:
+    """Existing data is opened once, and only by a job that needs it. Spark pushes date filters down."""
+    if read is None:
+        return None
+    opened = cache(lambda: prepare(read()))
+    return lambda _: opened()

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 PERIODS = {"decade": 100_000, "year": 10_000, "month": 100, "day": 1}
 PARTITION = "part"
 
+# Gives the rows that a table starts with. It may leave out those outside the range that it is asked for.
+InitialRows = Callable[[DateRange], DataFrame]
+
 _INDEX = "index"
 _FRAGMENTATION_FACTOR = 4
 _GIGABYTE = 1 << 30
@@ -112,14 +115,14 @@ class KeyedTable:
         folder: Location,
         spec: TableSpec,
         layout: Layout,
-        initial: Callable[[], DataFrame] | None = None,
+        initial: InitialRows | None = None,
         broadcast_limit: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self.spec = spec
         self._folder = folder / f"{spec.name}_v{spec.version}"
         self._indexes = NumberedFiles(self._folder / _INDEX)
         self._first_layout = layout
-        self._initial = initial or self._no_rows
+        self._initial = initial or (lambda _: self._no_rows())
         self._broadcast_limit = broadcast_limit
 
     def exists(self) -> bool:
@@ -129,7 +132,7 @@ class KeyedTable:
     def create(self) -> None:
         """Write the initial rows, unless the table exists."""
         if not self.exists():
-            self._write(_in_even_files(self._partitioned(self._initial())))
+            self._write(_in_even_files(self._partitioned(self.read())))
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows whose event time lies in `dates`. Other periods' files are not even listed."""
@@ -138,7 +141,7 @@ class KeyedTable:
         if self.spec.event_time is None:
             raise ValueError(f"{self.spec.name} has no event time")
         periods = self._layout().periods(dates) if self.spec.is_keyed_by_time else None
-        return self._rows_in(periods).where(dates.contains(self.spec.event_time))
+        return self._rows_in(periods, dates).where(dates.contains(self.spec.event_time))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The rows of the partitions that the keys of `batch` fall into."""
@@ -208,11 +211,11 @@ class KeyedTable:
         typed = rows.select(*self.spec.schema.names).to(self.spec.schema)
         return typed.withColumn(PARTITION, self._layout().partition(self.spec))
 
-    def _rows_in(self, partitions: Container[int] | None) -> DataFrame:
-        """The rows of these partitions or of all. Initial rows aren't partitioned and come whole."""
+    def _rows_in(self, partitions: Container[int] | None, dates: DateRange = ALL_DATES) -> DataFrame:
+        """The rows of these partitions or of all. Initial rows have no partitions and go by `dates`."""
         index = self._indexes.last_entry()
         if index is None:
-            return self._initial().select(*self.spec.schema.names)
+            return self._initial(dates).select(*self.spec.schema.names)
         paths = [
             (self._folder / name).path
             for number, name in index["partitions"].items()

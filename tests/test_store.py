@@ -42,7 +42,7 @@ def files(folder: Path) -> set[Path]:
 def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
     chance = random.Random(3)
     first = ("kept", day(-400), 0)
-    target = open_table(spec, initial=lambda: rows(first), broadcast_limit=broadcast_limit)
+    target = open_table(spec, initial=lambda _: rows(first), broadcast_limit=broadcast_limit)
     expected = {"first": first}
     for turn in (1, None, 3):
         batch = {(chance.choice("abcdefg"), day(-20 * chance.randrange(4)), turn) for _ in range(9)}
@@ -143,6 +143,14 @@ def test_a_late_earlier_approach_never_replaces_a_later_one(store):
     assert store.history.read().count() == 3
 
 
+def test_adopted_history_serves_latest_rows_without_being_copied(spark, tmp_path):
+    approaches = [("moved on", -5), ("moved on", 9), ("inside", -50), ("inside", -5), ("long gone", -50)]
+    history = features(*(flat_row(name, day(n)) for name, n in approaches))
+    store = FeatureStore(spark, str(tmp_path), history=lambda: history)
+    assert values(store.latest.read(DateRange(day(-7), TODAY)), "asteroid_id") == ["inside"]
+    assert not any(tmp_path.iterdir())
+
+
 def test_rescoring_replaces_a_prediction_and_absent_columns_are_null(store):
     store.add_predictions(predictions(prediction(model_version="1")))
     store.add_predictions(predictions(prediction(model_version="2")).drop("name").withColumn("x", F.lit(1)))
