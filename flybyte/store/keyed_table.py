@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
+from flybyte.functions.values import week_start
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, broadcast_bytes, keep_last
 from flybyte.sources.files import Location, NumberedFiles
 from flybyte.sources.scratch import small_table
@@ -34,7 +35,7 @@ PARTITION = "part"
 InitialRows = Callable[[DateRange], DataFrame]
 
 _INDEX = "index"
-_FRAGMENTATION_FACTOR = 4
+_FRAGMENTATION_FACTOR = 8
 _GIGABYTE = 1 << 30
 _PERIOD_BELOW_GIGABYTES = {"decade": 0.25, "year": 4, "month": 200, "day": math.inf}
 
@@ -132,7 +133,7 @@ class KeyedTable:
     def create(self) -> None:
         """Write the initial rows, unless the table exists."""
         if not self.exists():
-            self._write(_in_even_files(self._partitioned(self.read())))
+            self._write(self._in_even_files(self._partitioned(self.read())))
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows whose event time lies in `dates`. Other periods' files are not even listed."""
@@ -172,8 +173,8 @@ class KeyedTable:
         untouched = stored.join(keys, key, "left_anti")
         winners = self._winners(_candidates(stored.join(keys, key, "left_semi"), incoming))
         if regroup:
-            return _in_even_files(untouched.unionByName(winners))
-        return untouched.unionByName(_in_even_files(winners))
+            return self._in_even_files(untouched.unionByName(winners))
+        return untouched.unionByName(self._in_even_files(winners))
 
     def _merge_many(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One shuffle matches the keys and lays out the files, with many for a crowded partition."""
@@ -183,6 +184,11 @@ class KeyedTable:
         order = (*self.spec.precedence, "_incoming")
         return keep_last(candidates, (PARTITION, *self.spec.key), order).drop("_incoming")
 
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each bucket, or each week of a period. Adaptive execution splits a large one."""
+        week = week_start(self.spec.event_time) if self.spec.is_keyed_by_time else F.lit(0)
+        return rows.withColumn("_week", week).hint("rebalance", PARTITION, "_week").drop("_week")
+
     def _measure(self, batch: DataFrame) -> _BatchSize:
         """Fetches one row per partition, of which there is at most one per day or hash bucket."""
         has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.key)), True)
@@ -257,8 +263,3 @@ def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _is_fragmented(stored: DataFrame, n_partitions: int) -> bool:
     """Whether small upserts have left many more files than the partitions and their size call for."""
     return len(stored.inputFiles()) > _FRAGMENTATION_FACTOR * (n_partitions + stored.rdd.getNumPartitions())
-
-
-def _in_even_files(rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows; adaptive execution shares a crowded one among many tasks."""
-    return rows.hint("rebalance", PARTITION)
