@@ -25,8 +25,8 @@ from flybyte.llm.arrays import offsets_of
 MAX_ID = (1 << 21) - 1
 
 _MAGIC = b"FRC1"
-_HEADER = struct.Struct("<4sIIII")
-_CHECKSUM = struct.Struct("<I")
+_HEADER, _TRAILER = "<4sIIII", "<I"
+_HEADER_BYTES, _TRAILER_BYTES = struct.calcsize(_HEADER), struct.calcsize(_TRAILER)
 
 _MAX_LANES = 4096
 _MIN_STEPS = 512
@@ -61,18 +61,18 @@ def encode_block(ids: np.ndarray) -> bytes:
     symbols = np.pad((np.cumsum(used, dtype=np.int32) - 1)[ids], (0, -len(ids) % lanes))
     words, lengths = _encode_lanes(symbols.reshape(lanes, -1), len(alphabet))
     table = zlib.compress(np.concatenate([lengths, np.diff(alphabet, prepend=0)]).astype("<u4"))
-    body = _HEADER.pack(_MAGIC, len(ids), lanes, len(table), _checksum(ids)) + table + words.tobytes()
-    return body + _CHECKSUM.pack(zlib.crc32(body))
+    body = struct.pack(_HEADER, _MAGIC, len(ids), lanes, len(table), _checksum(ids)) + table + words.tobytes()
+    return body + struct.pack(_TRAILER, zlib.crc32(body))
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block, after checking both its bytes and the decoded ids."""
-    body = block[: -_CHECKSUM.size]
-    if not body.startswith(_MAGIC) or block[len(body) :] != _CHECKSUM.pack(zlib.crc32(body)):
+    body = block[: -_TRAILER_BYTES]
+    if not body.startswith(_MAGIC) or block[len(body) :] != struct.pack(_TRAILER, zlib.crc32(body)):
         raise CorruptBlockError("the block's bytes don't match their checksum")
-    _, n_ids, lanes, table_bytes, checksum = _HEADER.unpack_from(body)
-    table = np.frombuffer(zlib.decompress(body[_HEADER.size : _HEADER.size + table_bytes]), "<u4")
-    words = np.frombuffer(body, "<u4", offset=_HEADER.size + table_bytes)
+    _, n_ids, lanes, table_bytes, checksum = struct.unpack_from(_HEADER, body)
+    table = np.frombuffer(zlib.decompress(body[_HEADER_BYTES : _HEADER_BYTES + table_bytes]), "<u4")
+    words = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + table_bytes)
     alphabet = np.cumsum(table[lanes:]).astype("<u4")
     symbols = _decode_lanes(words, table[:lanes], -(-n_ids // lanes), len(alphabet))
     ids = alphabet[symbols.ravel()[:n_ids]]
