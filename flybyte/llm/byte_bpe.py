@@ -1,7 +1,6 @@
 """Byte-level BPE with the `tokenizers` library, which is asked once per distinct fragment."""
 
 import json
-import string
 from functools import cached_property
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -11,17 +10,26 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from flybyte.llm.arrays import flat_bytes, offsets_of
-from flybyte.llm.fragments import FragmentCache
+from flybyte.llm.fragments import FragmentCache, look_up_pairs, never_joined
 
-# Kinds of bytes. A visible byte starts a character that is certainly not white space.
-_LETTER, _PUNCTUATION, _VISIBLE, _SPACE, _NEWLINE = 1, 2, 4, 8, 16
-_WHITE_SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+# In a byte-level vocabulary these bytes stand for themselves, and the others follow from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF_STAND_IN = dict(enumerate(sorted({*range(0x100)} - {*_PRINTABLE_BYTES}), start=0x100))
+
+# The endings that the splitting pattern keeps whole.
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+# The first bytes of all white space outside ASCII, and the length of the characters that they start.
+_WHITE_SPACE_LEADS = {0xC2: 2, 0xE1: 3, 0xE2: 3, 0xE3: 3}
 
 _FRAGMENTS_PER_CALL = 256
 
 
 class ByteBpe:
-    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
+    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
+
+    Texts are cut between bytes that no token joins. The tokenizer's pattern splits the fragments as it
+    would the whole, provided that no cut follows white space or precedes an apostrophe.
+    """
 
     def __init__(self, path: str) -> None:
         """Read a tokenizer file. It must split with the usual byte-level pattern and change no text."""
@@ -29,25 +37,20 @@ class ByteBpe:
         definition = json.loads(self._definition)
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        in_added_tokens = {*"".join(token["content"] for token in definition["added_tokens"]).encode()}
-        kinds = np.zeros(256, np.uint8)
-        kinds[[*range(0x21, 0x7F), *({*range(0xC2, 0xF5)} - {*_WHITE_SPACE_LEAD_BYTES})]] = _VISIBLE
-        kinds[[*string.ascii_letters.encode()]] |= _LETTER
-        kinds[[*({*string.punctuation.encode()} - in_added_tokens)]] |= _PUNCTUATION
-        kinds[[*b" \n"]] = _SPACE, _NEWLINE
-        self._kinds = kinds.tobytes()
+        tokens = {
+            number: token.translate(_BYTE_OF_STAND_IN).encode("latin-1")
+            for token, number in definition["model"]["vocab"].items()
+        } | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        self._token_lengths = np.array([len(tokens.get(number, b"")) for number in range(max(tokens) + 1)])
+        self._cuts = never_joined([*tokens.values(), *_CONTRACTIONS])
+        self._cuts[: ord(" ") + 1] = self._cuts[:, ord("'")] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and id offsets of UTF-8 texts."""
         data, offsets = flat_bytes(texts)
-        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
-        following = np.append(kinds[1:], np.uint8(0))
-        following[offsets - 1] = 0
-        # The pattern always splits before the last white space ahead of a visible character, after it
-        # too unless it is a blank, and between a letter and punctuation.
-        leading = kinds * ((following & _VISIBLE) != 0)
-        cut_after = (leading[1:] & (_SPACE | _NEWLINE) | leading[:-1] & _NEWLINE) != 0
-        cut_after |= ((kinds[:-1] & _LETTER) != 0) & ((kinds[1:] & _PUNCTUATION) != 0)
+        cut_after = look_up_pairs(self._cuts, data)
+        for lead, length in _WHITE_SPACE_LEADS.items():
+            cut_after[length - 1 :] &= data[:-length] != lead
         return self._cache.encode(data, offsets, cut_after)
 
     @cached_property
@@ -58,14 +61,6 @@ class ByteBpe:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The bytes of text that each id stands for: one per character of a byte-level token."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return lengths
-
     def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
         texts = [fragment.decode(errors="replace") for fragment in fragments]
         encodings = (
@@ -74,21 +69,18 @@ class ByteBpe:
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         text_offsets = offsets_of([len(text.encode()) for text in texts])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), text_offsets) * ids.itemsize
+        bounds = np.searchsorted(offsets_of(self._token_lengths[ids]), text_offsets) * ids.itemsize
         packed = ids.tobytes()
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
+        (model["type"], splitter.get("type"), splitter.get("add_prefix_space")) == ("BPE", "ByteLevel", False)
         and splitter.get("use_regex", True)
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
-        and not definition["model"].get("dropout")
-        and all(
-            all("!" <= character <= "~" for character in token["content"])
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in definition["added_tokens"]
-        )
+        and not any(model.get(variation) for variation in variations)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
     )

@@ -1,6 +1,6 @@
 """Tokenizing each distinct fragment of a corpus once instead of at every occurrence."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,20 @@ MAX_CACHED_FRAGMENTS = 1_000_000
 _MAX_CACHED_LENGTH = 32
 
 
+def never_joined(tokens: Iterable[bytes]) -> np.ndarray:
+    """A table by byte and next byte: whether no token holds the two, and the second starts a character."""
+    data, offsets = flat_bytes(pa.array(filter(None, tokens), pa.large_binary()))
+    inside = np.delete(np.arange(len(data)), offsets[1:] - 1)
+    apart = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+    apart[data[inside], data[inside + 1]] = False
+    return apart
+
+
+def look_up_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The table's entry for each byte and the next."""
+    return table.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+
 class FragmentCache:
     """Token ids for texts that may be cut at places which no token spans."""
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from flybyte.llm.arrays import binary_array, flat_bytes, flat_values
-from flybyte.llm.fragments import FragmentCache
+from flybyte.llm.fragments import FragmentCache, look_up_pairs, never_joined
 
 # Piece types of the model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -50,8 +50,7 @@ class PieceModel:
         mark = _SPACE_MARK.encode()
         spaced = [text and self._prefix + text.replace(mark, b" ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(spaced, pa.large_binary()))
-        byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        return self._cache.encode(data, offsets, self._never_joined[byte_pairs])
+        return self._cache.encode(data, offsets, look_up_pairs(self._cuts, data))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Control ids give nothing, and a stray byte gives U+FFFD."""
@@ -88,13 +87,8 @@ class PieceModel:
         return pa.array([surfaces.get(token, b"") for token in range(len(self._pieces))], pa.large_binary())
 
     @cached_property
-    def _never_joined(self) -> np.ndarray:
-        """For each pair of bytes, whether they can only belong to different tokens."""
-        data, offsets = flat_bytes(pa.array(list(self._ids)))
-        byte_pairs = np.delete(data[:-1].astype(np.uint16) << 8 | data[1:], offsets[1:-1] - 1)
-        apart = np.arange(1 << 16) & 0xC0 != 0x80
-        apart[byte_pairs] = False
-        return apart
+    def _cuts(self) -> np.ndarray:
+        return never_joined(piece.encode() for piece in self._ids)
 
     @cached_property
     def _reachable(self) -> dict[str, int]:

@@ -22,28 +22,30 @@ import numpy as np
 
 from flybyte.llm.arrays import offsets_of
 
-MAX_ID = (1 << 21) - 1
+MAX_ID = (1 << 20) - 1
 
 _MAGIC = b"FRC1"
 _HEADER, _TRAILER = "<4sIIII", "<I"
 _HEADER_BYTES, _TRAILER_BYTES = struct.calcsize(_HEADER), struct.calcsize(_TRAILER)
 
-_MAX_LANES = 4096
-_MIN_STEPS = 512
+# Not powers of two, whose strides would make turning lanes into steps collide in the processor's cache.
+_MAX_LANES = 8_000
+_MIN_STEPS = 500
 
 # An interval is at most 62 bits wide. Once it is under 30, a 32-bit word moves out.
 _FULL_SPAN = 1 << 62
 _LOW_BITS = 30
 _WORD_BITS = 32
 
-_WEIGHT_BITS = 10
+_WEIGHT_BITS = 8
 _MIN_ORDER_0_SHARE = 1 / 128
 _CONTEXT_BITS = 17
-_CONTEXT_MULTIPLIER = 0x9E3779B1
+_CONTEXT_MULTIPLIER = 0x61C88647
 _CONFIDENCE_BITS = 4
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
 _HIT_REWARD = 5
 _REFRESH_STEPS = 32
+_TURNS = 4
 
 
 class CorruptBlockError(ValueError):
@@ -82,62 +84,66 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 class _Mixture:
-    """The model that encoder and decoder keep alike. Paired arrays hold order 1 above order 2."""
+    """The model that encoder and decoder keep alike. Paired arrays hold order 1 above order 2.
+
+    It shares out 2 ** `bits` points: a bonus for either guess, and the rest in units by frequency.
+    """
 
     def __init__(self, n_symbols: int, lanes: int) -> None:
         self._frequency_bits = max(16, n_symbols.bit_length() + 1)
+        self.bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.ones(n_symbols, np.int64)
         # One slot per context holds the guessed symbol and, in its low bits, the confidence in it.
         self._slots = np.zeros((1 << _CONTEXT_BITS) + n_symbols, np.int32)
-        self._contexts = np.zeros((2, lanes), np.int64)
-        self._previous_hash = np.zeros(lanes, np.int64)
+        self._contexts = np.zeros((2, lanes), np.intp)
+        self._previous_hash = np.zeros(lanes, np.int32)
         self._visits = np.full(1 << 2 * _CONFIDENCE_BITS, 4.0)
         self._credit = np.ones((2, len(self._visits)))
         self._steps = 0
         self._refresh()
 
-    def predict(self, spans: np.ndarray) -> None:
-        """Share out each lane's interval: a bonus for either guess, and the rest by frequency."""
-        slots = self._slots.take(self._contexts)
+    def predict(self) -> None:
+        """Look up each lane's two guesses and their weights."""
+        slots = _gather(self._slots, self._contexts)
         self._guesses, self._confidences = slots >> _CONFIDENCE_BITS, slots & _MAX_CONFIDENCE
         self._states = (self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]).astype(np.intp)
-        self._bonuses = self._weights.take(self._states, axis=1)
-        self._bonuses *= spans >> _WEIGHT_BITS
-        self._units = (spans - self._bonuses[0] - self._bonuses[1]) >> self._frequency_bits
+        weights = np.stack([_gather(by_state, self._states) for by_state in self._weights])
+        self._bonuses = weights << self._frequency_bits
+        self._units = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose parts of the intervals hold `points`."""
+        """The symbols that own these points. A guess's bonus lies just before its units."""
         if self._symbol_of_unit is None:
             self._symbol_of_unit = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        past_bonus = points - self._units * self._cumulative.take(self._guesses)
+        past_bonus = points - self._units * _gather(self._cumulative, self._guesses)
         order_1_first = self._guesses[0] <= self._guesses[1]
         past_bonus[0] -= self._bonuses[1] * ~order_1_first
         past_bonus[1] -= self._bonuses[0] * order_1_first
-        passed = np.minimum(np.maximum(past_bonus, 0, out=past_bonus), self._bonuses, out=past_bonus)
-        return self._symbol_of_unit.take((points - passed[0] - passed[1]) // self._units, mode="clip")
+        passed = np.minimum(past_bonus, self._bonuses) * (past_bonus > 0)
+        return _gather(self._symbol_of_unit, ((points - passed[0] - passed[1]) / self._units).astype(np.intp))
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the symbols that came, and return the start and width of their parts."""
+        """Learn from the symbols that came, and return their first points and numbers of points."""
         indices = symbols.astype(np.intp)
         hits = self._guesses == symbols
         below, won = self._bonuses * (self._guesses < symbols), self._bonuses * hits
-        starts = self._units * self._cumulative.take(indices) + below[0] + below[1]
-        widths = self._units * self._frequencies.take(indices) + won[0] + won[1]
-        self._credit_guesses(won, widths)
+        starts = self._units * _gather(self._cumulative, indices) + below[0] + below[1]
+        widths = self._units * _gather(self._frequencies, indices) + won[0] + won[1]
+        self._update_statistics(indices, won, widths)
         self._update_guesses(symbols, hits)
-        self._contexts[0] = indices + (1 << _CONTEXT_BITS)
-        self._contexts[1] = (self._previous_hash + indices) & ((1 << _CONTEXT_BITS) - 1)
-        self._previous_hash = indices * _CONTEXT_MULTIPLIER >> (_WORD_BITS - _CONTEXT_BITS)
-        np.add.at(self._counts, indices, 4)
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
         return starts, widths
 
-    def _credit_guesses(self, won: np.ndarray, widths: np.ndarray) -> None:
-        """Online EM: a guess earns its share of the true symbol's probability. Lanes take turns."""
-        turn = slice(self._steps % 4, None, 4)
-        states = self._states[turn]
+    def _update_statistics(self, symbols: np.ndarray, won: np.ndarray, widths: np.ndarray) -> None:
+        """Count symbols, and credit each guess with its share of the true symbol's probability (online EM).
+
+        These figures settle quickly, so the lanes take turns at it.
+        """
+        turn = slice(self._steps % _TURNS, None, _TURNS)
+        states = self._states[turn].copy()
+        np.add.at(self._counts, symbols[turn], _TURNS)
         self._visits += np.bincount(states, minlength=len(self._visits))
         for credit, shares in zip(self._credit, won[:, turn] / widths[turn], strict=True):
             credit += np.bincount(states, shares, len(credit))
@@ -148,14 +154,22 @@ class _Mixture:
         confidences = self._confidences + hits * np.int32(_HIT_REWARD + 1) - 1
         confidences.clip(np.int32(0), np.int32(_MAX_CONFIDENCE), out=confidences)
         self._slots[self._contexts.ravel()] = (guesses << _CONFIDENCE_BITS | confidences).ravel()
+        self._contexts[0] = symbols + (1 << _CONTEXT_BITS)
+        self._contexts[1] = (self._previous_hash + symbols) & ((1 << _CONTEXT_BITS) - 1)
+        self._previous_hash = symbols * _CONTEXT_MULTIPLIER >> (_WORD_BITS - _CONTEXT_BITS)
 
     def _refresh(self) -> None:
         spare = (1 << self._frequency_bits) - len(self._counts)
-        self._frequencies = 1 + self._counts * spare // self._counts.sum()
-        self._cumulative = offsets_of(self._frequencies)
+        self._frequencies = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._cumulative = offsets_of(self._frequencies).astype(np.int32)
         self._symbol_of_unit = None
         shares = self._credit / self._visits * (1 - _MIN_ORDER_0_SHARE)
-        self._weights = (shares * (1 << _WEIGHT_BITS)).astype(np.int64)
+        self._weights = (shares * (1 << _WEIGHT_BITS)).astype(np.int32)
+
+
+def _gather(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """`table[indices]` without the check of bounds, which takes longer than the lookup."""
+    return table.take(indices, mode="clip")
 
 
 def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +178,11 @@ def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.n
     lows, spans = np.zeros(lanes, np.int64), np.full(lanes, _FULL_SPAN)
     emitted = []
     for column in np.ascontiguousarray(symbols.T):
-        model.predict(spans)
-        starts, spans = model.observe(column)
-        lows += starts
+        model.predict()
+        starts, widths = model.observe(column)
+        spans >>= model.bits
+        lows += spans * starts
+        spans *= widths
         narrow = np.flatnonzero(spans < 1 << _LOW_BITS)
         settled = lows[narrow]
         emitted.append((narrow, settled >> _LOW_BITS))
@@ -202,13 +218,15 @@ def _decode_lanes(words: np.ndarray, lengths: np.ndarray, steps: int, n_symbols:
     spans = np.full(lanes, _FULL_SPAN)
     symbols = np.empty((steps, lanes), np.int32)
     for row in symbols:
-        model.predict(spans)
-        row[:] = model.symbols_at(points)
-        starts, spans = model.observe(row)
-        points -= starts
+        model.predict()
+        spans >>= model.bits
+        row[:] = model.symbols_at((points // spans).astype(np.int32))
+        starts, widths = model.observe(row)
+        points -= spans * starts
+        spans *= widths
         narrow = np.flatnonzero(spans < 1 << _LOW_BITS)
         places = cursors[narrow]
-        points[narrow] = points[narrow] << _WORD_BITS | refills.take(places, mode="clip")
+        points[narrow] = points[narrow] << _WORD_BITS | _gather(refills, places)
         spans[narrow] <<= _WORD_BITS
         cursors[narrow] = places + 1
     return symbols.T

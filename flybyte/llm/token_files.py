@@ -23,7 +23,7 @@ from flybyte.llm.range_coder import CorruptBlockError, decode_block, encode_bloc
 from flybyte.llm.tasks import WorkerValue, text_slices
 from flybyte.operators.ordered import rows_before
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 4_000_000
 
 _BLOCKS = "part int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 _PARTS = "part int, part_start long"
