@@ -28,29 +28,26 @@ def format_chats(messages: DataFrame, tools: ToolSchemas, part_messages: int = P
     """Each conversation as a JSON array of the items of `link_tool_calls`, in order.
 
     The columns are `conv_id`, `first_turn`, `piece`, `chat`, `n_items`, `n_calls` and the distinct
-    `faults`. A conversation is one row unless it has over `part_messages` turns or messages. It then comes
-    in parts of about that size or less, whose order is that of `first_turn` and `piece`.
+    `faults`. A conversation is one row unless it has over `part_messages` messages. It then comes in parts
+    of about that size or less, whose order is that of `first_turn` and `piece`.
 
     Repeated rows count once, and rows without a `conv_id` form one conversation. No messages give no rows.
     """
-    items = link_tool_calls(messages, tools).withColumn("block", _block(F.col("place.turn"), part_messages))
-    crowded = materialize(
-        messages.groupBy(F.col("conv_id").alias("crowded_id"), _block(_turn(), part_messages).alias("crowded_block"))
-        .agg(F.ceil(F.count("*") / part_messages).alias("n_pieces"))
-        .where(F.col("n_pieces") > 1)
-    )
-    same_block = F.col("conv_id").eqNullSafe(F.col("crowded_id")) & (F.col("block") == F.col("crowded_block"))
+    blocks = materialize(_blocks_of_long_chats(messages, part_messages))
+    turn, n_pieces = F.col("place.turn"), F.col("n_pieces")
+    in_block = F.col("conv_id").eqNullSafe(F.col("chat_id")) & (_block(turn, part_messages) == F.col("block"))
     # Only tied turns can crowd a block. Each turn is then cut along the digests that order its messages.
-    first_turn = F.when(F.col("n_pieces") > 1, F.col("place.turn")).otherwise(F.col("block"))
-    piece = F.zeroifnull(F.floor(F.col("place.message") / (1 << _DIGEST_BITS) * F.col("n_pieces")))
+    stretch = F.when(n_pieces > 1, turn).otherwise(F.col("block"))
+    piece = F.zeroifnull(F.floor(F.col("place.message") / (1 << _DIGEST_BITS) * n_pieces))
     parts = (
-        items.join(F.broadcast(crowded) if fits_broadcast(crowded) else crowded, same_block, "left")
-        .groupBy("conv_id", first_turn.alias("first_turn"), piece.alias("piece"))
+        link_tool_calls(messages, tools)
+        .join(F.broadcast(blocks) if fits_broadcast(blocks) else blocks, in_block, "left")
+        .groupBy("conv_id", stretch, piece.alias("piece"))
         .agg(F.sort_array(F.collect_set(F.struct("place", "type", "json", "faults"))).alias("items"))
     )
     return parts.select(
         "conv_id",
-        "first_turn",
+        F.col("items")[0]["place"]["turn"].alias("first_turn"),
         "piece",
         F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]")).alias("chat"),
         F.size("items").alias("n_items"),
@@ -88,6 +85,15 @@ def _block(turn: Column, size: int) -> Column:
     return turn - F.pmod(turn, F.lit(size))
 
 
+def _blocks_of_long_chats(messages: DataFrame, size: int) -> DataFrame:
+    """For conversations of over `size` messages, each block of turns and the pieces that it needs."""
+    blocks = messages.groupBy(F.struct("conv_id").alias("chat"), _block(_turn(), size).alias("block")).count()
+    long_chats = blocks.groupBy("chat").agg(F.sum("count").alias("total")).where(F.col("total") > size)
+    return look_up(blocks, long_chats, "chat", "inner").select(
+        F.col("chat.conv_id").alias("chat_id"), "block", F.ceil(F.col("count") / size).alias("n_pieces")
+    )
+
+
 def _link(call_id: str) -> Column:
     return F.struct("conv_id", F.col(call_id).alias("id"))
 
