@@ -68,6 +68,11 @@ class DateRange:
             inside &= F.col(column) <= self.last
         return inside
 
+    def day_numbers(self) -> range:
+        """The days, counted from 1 January 1970."""
+        first, last = ((day - date(1970, 1, 1)).days for day in (self.first or date.min, self.last or date.max))
+        return range(first, last + 1)
+
     def __str__(self) -> str:
         return f"{self.first or 'open'}_{self.last or 'open'}"
 

@@ -37,11 +37,6 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size_in_bytes(self) -> int:
-        """The size of this file, or of everything in this folder; 0 if it doesn't exist."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
-
     def read_json(self) -> Any:
         """The value in this small JSON file."""
         file_system, path = self._resolve()
@@ -59,7 +54,7 @@ class Location:
         draft = self._hadoop_path(path.getParent(), f"_{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(value, indent=2, default=str).encode())
+            stream.write(json.dumps(value, default=str).encode())
         finally:
             stream.close()
         if not file_system.rename(draft, path):

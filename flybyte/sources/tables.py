@@ -54,10 +54,6 @@ class InputTables:
         """Whether the folder holds this table."""
         return self._location(table).exists()
 
-    def size_in_bytes(self, *tables: str) -> int:
-        """The combined size of the tables' files."""
-        return sum(self._location(table).size_in_bytes() for table in tables)
-
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
         rows = self._load(self.spark.read, table, self._location(table).path)

@@ -21,7 +21,9 @@ from flybyte.schema import (
     PREDICTION_ROWS,
 )
 from flybyte.sources.files import Location
-from flybyte.store.keyed_table import InitialRows, KeyedTable, Layout, TableSpec, superseded_folders
+from flybyte.store.daily_table import DailyTable
+from flybyte.store.keyed_table import InitialRows, KeyedTable, TableSpec, superseded_folders
+from flybyte.store.layered_table import LayeredTable
 from flybyte.store.run_log import RunLog
 
 
@@ -58,7 +60,6 @@ class FeatureStore:
         self,
         spark: SparkSession,
         root: str,
-        layout: Layout = Layout(),
         history: Callable[[], DataFrame] | None = None,
         predictions: Callable[[], DataFrame] | None = None,
     ) -> None:
@@ -67,15 +68,14 @@ class FeatureStore:
         self.runs = RunLog(self.root / "runs")
         self.quarantine = RunLog(self.root / "quarantine")
         self._tables = self.root / "tables"
-        self._layout = layout
 
         self.history = self.table(HISTORY, _adopted(history, with_derived_features))
         self.latest = self.table(LATEST, self._latest_of_history)
         self.predictions = self.table(PREDICTIONS, _adopted(predictions))
 
-    def table(self, spec: TableSpec, initial: InitialRows | None = None) -> KeyedTable:
-        """A keyed table in this store."""
-        return KeyedTable(self._tables, spec, self._layout, initial)
+    def table(self, spec: TableSpec, initial: InitialRows | None = None) -> DailyTable | LayeredTable:
+        """A keyed table in this store. Its key alone decides how it is laid out."""
+        return (DailyTable if spec.is_keyed_by_time else LayeredTable)(self._tables, spec, initial)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses any more, for a retention job to clear away."""

@@ -1,43 +1,40 @@
 """Named, versioned Parquet tables that hold one row per key.
 
-An upsert writes the partitions that it touches to a new folder, and then adds a small index file that
-says where every partition now is. Nothing is overwritten, so a write that fails at any point changes
-nothing, and a DataFrame that was read earlier stays valid.
+A write goes to a new folder, and then adds a small index file that says which folders now make up the
+table. Nothing is overwritten, so a write that fails at any point changes nothing, and a DataFrame that
+was read earlier stays valid. `DailyTable` and `LayeredTable` are the two ways of laying out the rows.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import uuid
-from collections.abc import Callable, Container
-from dataclasses import asdict, dataclass
-from datetime import date
-from typing import NamedTuple
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
-from flybyte.functions.values import week_start
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, broadcast_bytes, keep_last
+from flybyte.schema import LONG, struct_type
 from flybyte.sources.files import Location, NumberedFiles
 from flybyte.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
-# A period's number is its date as YYYYMMDD, divided by this.
-PERIODS = {"decade": 100_000, "year": 10_000, "month": 100, "day": 1}
-PARTITION = "part"
-
 # Gives the rows that a table starts with. It may leave out those outside the range that it is asked for.
 InitialRows = Callable[[DateRange], DataFrame]
 
+# An index file: its `number`, and under `folders` what the layout needs to know about each one in use.
+Index = dict | None
+
+# Stored with every row: the number of the write that brought it.
+WRITE = "_write"
+
 _INDEX = "index"
-_FRAGMENTATION_FACTOR = 8
-_GIGABYTE = 1 << 30
-_PERIOD_BELOW_GIGABYTES = {"decade": 0.25, "year": 4, "month": 200, "day": math.inf}
 
 
 @dataclass(frozen=True)
@@ -60,70 +57,25 @@ class TableSpec:
         return self.event_time in self.key
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How finely a table is partitioned, which is how little an upsert has to rewrite.
-
-    A table with the event time in its key is partitioned by `period`. In any other a row can
-    change its date, so it is partitioned into hash `buckets` of the key.
-    """
-
-    period: str = "month"
-    buckets: int = 64
-
-    def __post_init__(self) -> None:
-        if self.period not in PERIODS or self.buckets < 1:
-            raise ValueError(f"need a period among {list(PERIODS)} and at least one bucket, got {self}")
-
-    @classmethod
-    def for_size(cls, n_bytes: int) -> Layout:
-        """A layout whose partitions are neither tiny nor huge for a table of this size."""
-        gigabytes = n_bytes / _GIGABYTE
-        period = next(name for name, limit in _PERIOD_BELOW_GIGABYTES.items() if gigabytes < limit)
-        return cls(period, buckets=min(4_096, max(4, math.ceil(16 * gigabytes))))
-
-    def partition(self, spec: TableSpec) -> Column:
-        """The number of a row's partition."""
-        if not spec.is_keyed_by_time:
-            return F.pmod(F.xxhash64(*spec.key), self.buckets)
-        day = F.col(spec.event_time)
-        return F.floor((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)) / PERIODS[self.period])
-
-    def periods(self, dates: DateRange) -> range:
-        """The numbers of the periods that overlap `dates`."""
-        first, last = (
-            (day.year * 10_000 + day.month * 100 + day.day) // PERIODS[self.period]
-            for day in (dates.first or date.min, dates.last or date.max)
-        )
-        return range(first, last + 1)
-
-
-class _BatchSize(NamedTuple):
-    partitions: set[int]
-    n_rows: int
-    key_bytes: int
-
-
-class KeyedTable:
-    """A table that is created on first use and changed only by upserts, from one writer at a time.
+class KeyedTable(ABC):
+    """A table that is created on first use and has one writer at a time.
 
     Until its first write it reads as `initial`, so existing data is adopted without being copied
-    for jobs that only read it. That first write also fixes the layout.
+    for jobs that only read it.
     """
 
     def __init__(
         self,
         folder: Location,
         spec: TableSpec,
-        layout: Layout,
         initial: InitialRows | None = None,
         broadcast_limit: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self.spec = spec
+        self._spark = folder.spark
         self._folder = folder / f"{spec.name}_v{spec.version}"
         self._indexes = NumberedFiles(self._folder / _INDEX)
-        self._first_layout = layout
-        self._initial = initial or (lambda _: self._no_rows())
+        self._initial = initial or (lambda _: self._scan([]))
         self._broadcast_limit = broadcast_limit
 
     def exists(self) -> bool:
@@ -133,120 +85,89 @@ class KeyedTable:
     def create(self) -> None:
         """Write the initial rows, unless the table exists."""
         if not self.exists():
-            self._write(self._in_even_files(self._partitioned(self.read())))
+            self._create(self._stamped(self.read(), None))
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
-        """The rows whose event time lies in `dates`. Other periods' files are not even listed."""
-        if dates == ALL_DATES:
-            return self._rows_in(None)
-        if self.spec.event_time is None:
+        """The rows whose event time lies in `dates`."""
+        if dates != ALL_DATES and self.spec.event_time is None:
             raise ValueError(f"{self.spec.name} has no event time")
-        periods = self._layout().periods(dates) if self.spec.is_keyed_by_time else None
-        return self._rows_in(periods, dates).where(dates.contains(self.spec.event_time))
-
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """The rows of the partitions that the keys of `batch` fall into."""
-        return self._rows_in(self._measure(batch).partitions)
+        index = self._indexes.last_entry()
+        rows = (self._stored(index, dates) if index else self._initial(dates)).select(*self.spec.schema.names)
+        return rows if dates == ALL_DATES else rows.where(dates.contains(self.spec.event_time))
 
     def upsert(self, batch: DataFrame) -> int:
         """Add or replace whole rows by key, and return the size of the batch.
 
         An empty batch writes nothing. The batch is read more than once, so materialize a costly one.
         """
-        size = self._measure(batch)
-        if not size.n_rows:
+        key = self.spec.key
+        has_null_key = F.bool_or(F.array_contains(F.array(*map(F.isnull, key)), True))
+        n_rows, key_bytes, is_faulty = batch.agg(F.count("*"), broadcast_bytes(key), has_null_key).first()
+        if is_faulty:
+            raise ValueError(f"a row for {self.spec.name} has a null in its key {key}")
+        if not n_rows:
             log.warning("%s: empty batch, nothing written", self.spec.name)
             return 0
-        stored, incoming = self._partitioned(self._rows_in(size.partitions)), self._partitioned(batch)
-        if size.key_bytes <= self._broadcast_limit:
-            regroup = not self.exists() or _is_fragmented(stored, len(size.partitions))
-            self._write(self._merge_few(stored, incoming, regroup))
-        else:
-            self._write(self._merge_many(stored, incoming))
-        log.info("%s: upserted %d rows", self.spec.name, size.n_rows)
-        return size.n_rows
-
-    def _merge_few(self, stored: DataFrame, incoming: DataFrame, regroup: bool) -> DataFrame:
-        """Broadcast the batch's keys. Other stored rows are shuffled only to `regroup` their files."""
-        key = list(self.spec.key)
-        keys = F.broadcast(incoming.select(*key))
-        untouched = stored.join(keys, key, "left_anti")
-        winners = self._winners(_candidates(stored.join(keys, key, "left_semi"), incoming))
-        if regroup:
-            return self._in_even_files(untouched.unionByName(winners))
-        return untouched.unionByName(self._in_even_files(winners))
+        index = self._indexes.last_entry()
+        self._merge(index, self._stamped(batch, index), key_bytes)
+        log.info("%s: upserted %d rows", self.spec.name, n_rows)
+        return n_rows
 
-    def _merge_many(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """One shuffle matches the keys and lays out the files, with many for a crowded partition."""
-        return self._winners(_candidates(stored, incoming).repartitionByRange(PARTITION, *self.spec.key))
+    @abstractmethod
+    def _create(self, rows: DataFrame) -> None:
+        """Write the first rows."""
 
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        order = (*self.spec.precedence, "_incoming")
-        return keep_last(candidates, (PARTITION, *self.spec.key), order).drop("_incoming")
-
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows of each bucket, or each week of a period. Adaptive execution splits a large one."""
-        week = week_start(self.spec.event_time) if self.spec.is_keyed_by_time else F.lit(0)
-        return rows.withColumn("_week", week).hint("rebalance", PARTITION, "_week").drop("_week")
-
-    def _measure(self, batch: DataFrame) -> _BatchSize:
-        """Fetches one row per partition, of which there is at most one per day or hash bucket."""
-        has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.key)), True)
-        parts = (
-            batch.groupBy(self._layout().partition(self.spec).alias(PARTITION))
-            .agg(
-                F.count("*").alias("n_rows"),
-                broadcast_bytes(self.spec.key).alias("key_bytes"),
-                F.bool_or(has_null_key).alias("has_null_key"),
-            )
-            .collect()
-        )
-        if any(part.has_null_key for part in parts):
-            raise ValueError(f"a row for {self.spec.name} has a null in its key {self.spec.key}")
-        return _BatchSize(
-            partitions={part[PARTITION] for part in parts},
-            n_rows=sum(part.n_rows for part in parts),
-            key_bytes=sum(part.key_bytes for part in parts),
-        )
-
-    def _layout(self) -> Layout:
-        index = self._indexes.last_entry()
-        return Layout(**index["layout"]) if index else self._first_layout
+    @abstractmethod
+    def _stored(self, index: Index, dates: DateRange) -> DataFrame:
+        """The current rows, of which those outside `dates` may be left out."""
+
+    @abstractmethod
+    def _merge(self, index: Index, incoming: DataFrame, key_bytes: int) -> None:
+        """Write a batch whose keys would take `key_bytes` as a broadcast."""
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
+    def _stamped(self, rows: DataFrame, index: Index) -> DataFrame:
+        """`rows` as the write after `index` stores them."""
         typed = rows.select(*self.spec.schema.names).to(self.spec.schema)
-        return typed.withColumn(PARTITION, self._layout().partition(self.spec))
+        return typed.withColumn(WRITE, F.lit(_next_number(index)).cast("long"))
 
-    def _rows_in(self, partitions: Container[int] | None, dates: DateRange = ALL_DATES) -> DataFrame:
-        """The rows of these partitions or of all. Initial rows have no partitions and go by `dates`."""
-        index = self._indexes.last_entry()
-        if index is None:
-            return self._initial(dates).select(*self.spec.schema.names)
-        paths = [
-            (self._folder / name).path
-            for number, name in index["partitions"].items()
-            if partitions is None or int(number) in partitions
-        ]
-        return self._folder.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self._no_rows()
-
-    def _no_rows(self) -> DataFrame:
-        return small_table(self._folder.spark, [], self.spec.schema)
-
-    def _write(self, rows: DataFrame) -> None:
-        index, name = self._indexes.last_entry(), uuid.uuid4().hex
-        rows.write.partitionBy(PARTITION).parquet((self._folder / name).path)
-        earlier = index["partitions"] if index else {}
-        written = {part.partition("=")[2]: f"{name}/{part}" for part in (self._folder / name).names()}
-        entry = {
-            "layout": asdict(self._layout()),
-            "partitions": earlier | written,
-            "replaced": [earlier[number] for number in written if number in earlier],
-        }
-        self._indexes.add_entry(entry, after=index)
+    def _unwritten_rows(self) -> DataFrame:
+        """The initial rows, as older than any write."""
+        return self._stamped(self._initial(ALL_DATES), None).withColumn(WRITE, F.col(WRITE) - 1)
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        return keep_last(candidates, self.spec.key, (*self.spec.precedence, WRITE))
+
+    def _with_few(self, stored: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Broadcast the keys of `few`: the stored rows that have none of them, and the winners for those."""
+        key = list(self.spec.key)
+        keys = F.broadcast(few.select(*key))
+        # Without a precedence, a stored row can't win and need not be looked at.
+        rivals = stored.join(keys, key, "left_semi").unionByName(few) if self.spec.precedence else few
+        return stored.join(keys, key, "left_anti"), self._winners(rivals)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = struct_type(self.spec.schema, **{WRITE: LONG})
+        paths = [(self._folder / name).path for name in folders]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+
+    def _write(self, rows: DataFrame, index: Index, partition_by: str | None = None) -> str:
+        """Write a new folder that no reader sees yet, and return its name."""
+        name = f"{_next_number(index)}-{uuid.uuid4().hex}"
+        rows.write.parquet((self._folder / name).path, partitionBy=partition_by)
+        return name
+
+    def _commit(self, folders: dict, index: Index) -> None:
+        replaced = [name for name in (index["folders"] if index else ()) if name not in folders]
+        self._indexes.add_entry({"folders": folders, "replaced": replaced}, after=index)
+
+
+def write_number(folder_name: str) -> int:
+    """The number of the write that made a folder."""
+    return int(folder_name.partition("-")[0])
 
 
 def superseded_folders(folder: Location) -> list[str]:
-    """The partition folders that upserts have replaced, in all the tables under `folder`."""
+    """The folders that later writes have replaced, in all the tables under `folder`."""
     return [
         (folder / table / replaced).path
         for table in folder.names()
@@ -255,11 +176,5 @@ def superseded_folders(folder: Location) -> list[str]:
     ]
 
 
-def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    marked = stored.withColumn("_incoming", F.lit(False))
-    return marked.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-
-
-def _is_fragmented(stored: DataFrame, n_partitions: int) -> bool:
-    """Whether small upserts have left many more files than the partitions and their size call for."""
-    return len(stored.inputFiles()) > _FRAGMENTATION_FACTOR * (n_partitions + stored.rdd.getNumPartitions())
+def _next_number(index: Index) -> int:
+    return index["number"] + 1 if index else 0

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flybyte.sources import tables
 from flybyte.sources.scratch import new_folder
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import Layout
 from flybyte.store.registry import ModelRegistry
 
 
@@ -18,29 +17,16 @@ class Workspace:
     The input folder is never written. Without `root`, output goes to a new scratch folder.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        root: str | None = None,
-        layout: Layout | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
         self.spark = spark
         self.tables = tables.InputTables(spark, data_dir)
         self.root = root or new_folder(spark, "workspace")
-        self._layout = layout
-
-    @cached_property
-    def layout(self) -> Layout:
-        """How new tables are partitioned: as given, or else to suit the size of the input."""
-        growing = (tables.HISTORY, tables.PARSED, tables.FEED, tables.CATALOG)
-        return self._layout or Layout.for_size(self.tables.size_in_bytes(*growing))
 
     @cached_property
     def store(self) -> FeatureStore:
         """The feature store."""
         history, predictions = self._adopt(tables.HISTORY), self._adopt(tables.PREDICTIONS)
-        return FeatureStore(self.spark, self.root, self.layout, history, predictions)
+        return FeatureStore(self.spark, self.root, history, predictions)
 
     @cached_property
     def registry(self) -> ModelRegistry:
@@ -50,7 +36,7 @@ class Workspace:
 
     def blank_store(self) -> FeatureStore:
         """A feature store that starts empty, whatever the input has."""
-        return FeatureStore(self.spark, self.root, self.layout)
+        return FeatureStore(self.spark, self.root)
 
     def _adopt(self, table: str) -> Callable[[], DataFrame] | None:
         return partial(self.tables.read, table) if self.tables.has(table) else None

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from flybyte.session import build_session
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import Layout
 from flybyte.store.registry import ModelRegistry
 
 
@@ -75,7 +74,7 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> FeatureStore:
-    return FeatureStore(spark, str(tmp_path / "store"), Layout("month", buckets=2))
+    return FeatureStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture

@@ -11,8 +11,11 @@ from flybyte.operators.keyed import MAX_BROADCAST_BYTES
 from flybyte.plans.views import create_views
 from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
 from flybyte.sources.files import Location, NumberedFiles
+from flybyte.store import layered_table
+from flybyte.store.daily_table import BUSY_DAY_ROWS, DailyTable
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
-from flybyte.store.keyed_table import PERIODS, KeyedTable, Layout, TableSpec, superseded_folders
+from flybyte.store.keyed_table import TableSpec, superseded_folders
+from flybyte.store.layered_table import LayeredTable
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
 
 COLUMNS = struct_type(id=STRING, d=DATE, n=INT)
@@ -23,8 +26,9 @@ MAY, JUNE = date(2025, 5, 31), date(2025, 6, 1)
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    def opened(spec=BY_DAY, layout=Layout("month", 3), **options):
-        return KeyedTable(Location(spark, str(tmp_path)), spec, layout, **options)
+    def opened(spec=BY_DAY, **options):
+        kind = DailyTable if spec.is_keyed_by_time else LayeredTable
+        return kind(Location(spark, str(tmp_path)), spec, **options)
 
     return opened
 
@@ -33,6 +37,10 @@ def rows(*content):
     return table(content, COLUMNS)
 
 
+def busy_day(on: date) -> list[tuple]:
+    return [(str(n), on, n) for n in range(BUSY_DAY_ROWS)]
+
+
 def files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -54,18 +62,50 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
     assert values(target.read()) == values(rows(*expected.values()))
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches_and_removes_nothing(spark, open_table, tmp_path):
-    target = open_table()
-    target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
-    before, earlier_read = files(tmp_path), target.read()
-    target.upsert(rows(("a", JUNE, 2)))
-    assert {path.parent.name for path in files(tmp_path) - before} == {"part=202506"}
-    assert values(earlier_read, "n") == [1, 1]
-    (old_june,) = {str(path.parent) for path in before if path.parent.name == "part=202506"}
-    assert superseded_folders(Location(spark, str(tmp_path))) == [old_june]
+@pytest.mark.parametrize("n_objects", [20, BUSY_DAY_ROWS])
+def test_a_one_day_batch_writes_that_day_of_history_and_only_itself_as_latest(spark, store, tmp_path, n_objects):
+    store.add_features(features(*(flat_row(f"o{n}", day(-age)) for n in range(n_objects) for age in range(3))))
+    before, earlier_read = files(tmp_path), store.history.read()
+    store.add_features(features(flat_row("o1", name="revised"), flat_row("new")))
+
+    def written(target):
+        new = (path for path in files(tmp_path) - before if f"{target.spec.name}_v" in str(path))
+        return spark.read.parquet(*map(str, new))
+
+    assert before < files(tmp_path)
+    assert values(written(store.history), "close_approach_date") == [TODAY] * (n_objects + 1)
+    assert values(written(store.latest), "asteroid_id") == ["new", "o1"]
+    assert values(store.history.read(), "name") == ["Pebble"] * (3 * n_objects) + ["revised"]
+    assert values(store.latest.read(), "name") == ["Pebble"] * n_objects + ["revised"]
+    assert earlier_read.count() == 3 * n_objects
 
 
-def test_an_upsert_regroups_a_partition_of_many_small_files(open_table, configure):
+def test_a_folder_is_superseded_once_all_its_days_are(spark, open_table, tmp_path):
+    target, root = open_table(), Location(spark, str(tmp_path))
+    target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
+    (shared,) = {str(path.parent) for path in files(tmp_path)}
+    target.upsert(rows(("a", JUNE, 2)))
+    assert superseded_folders(root) == []
+    target.replace_around(rows(("a", MAY, None)), rows())
+    assert superseded_folders(root) == [shared]
+    assert values(target.read()) == [("a", JUNE, 2)]
+
+
+def test_layers_are_folded_and_compacted_without_changing_the_rows(open_table, monkeypatch):
+    monkeypatch.setattr(layered_table, "MAX_LAYERS", 4)
+    target = open_table(BY_ID)
+    target.upsert(rows(("base", JUNE, 0), ("a", JUNE, 0)))
+    base = set(target.read().inputFiles())
+    for turn in range(1, 7):
+        target.upsert(rows(("base", MAY, turn), ("a", JUNE, turn), ("b", day(-turn), turn)))
+    expected = [("a", JUNE, 6), ("b", day(-1), 1), ("base", JUNE, 0)]
+    assert base < set(target.read().inputFiles())
+    assert values(target.read()) == expected
+    assert [target.compact(), target.compact()] == [4, 0]
+    assert values(target.read()) == expected
+
+
+def test_an_upsert_regroups_a_day_of_many_small_files(open_table, configure):
     target = open_table()
     configure({"spark.sql.files.maxRecordsPerFile": "1", "spark.sql.files.minPartitionNum": "1"})
     target.upsert(rows(*((str(n), JUNE, n) for n in range(20))))
@@ -76,10 +116,11 @@ def test_an_upsert_regroups_a_partition_of_many_small_files(open_table, configur
     assert values(target.read(), "n") == list(range(21))
 
 
-def test_a_range_read_opens_only_the_periods_it_needs(open_table):
+def test_a_range_read_opens_only_the_days_it_needs(open_table):
     target = open_table()
-    target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
-    assert [Path(name).parent.name for name in target.read(DateRange(JUNE)).inputFiles()] == ["part=202506"]
+    target.upsert(rows(("a", day(-400), 1), *busy_day(MAY), *busy_day(JUNE)))
+    (june,) = DateRange(JUNE, JUNE).day_numbers()
+    assert [Path(name).parent.name for name in target.read(DateRange(JUNE)).inputFiles()] == [f"part={june}"]
     assert target.read(DateRange(day(400))).isEmpty()
 
 
@@ -115,27 +156,21 @@ def test_null_keys_are_refused(open_table):
         open_table().upsert(rows(("a", None, 1)))
 
 
-def test_a_table_keeps_its_layout_and_versions_are_separate(open_table):
-    open_table(layout=Layout("day")).upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
-    reopened = open_table(layout=Layout("year"))
+def test_a_table_can_be_reopened_and_versions_are_separate(open_table):
+    open_table().upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
+    reopened = open_table()
     reopened.upsert(rows(("a", MAY, 2)))
     assert values(reopened.read()) == [("a", MAY, 2), ("a", JUNE, 1)]
     assert open_table(replace(BY_DAY, version=2)).read().isEmpty()
 
 
-@pytest.mark.parametrize("period", PERIODS)
-def test_range_reads_include_both_ends(open_table, period):
-    target = open_table(layout=Layout(period))
+def test_range_reads_include_both_ends(open_table):
+    target = open_table()
     target.upsert(rows(*(("a", day(n), n) for n in range(-2, 4))))
     assert values(target.read(DateRange(day(-1), day(2))), "n") == [-1, 0, 1, 2]
     assert values(target.read(DateRange(last=day(-2))), "n") == [-2]
 
 
-def test_larger_tables_get_finer_layouts():
-    layouts = [Layout.for_size(n_bytes) for n_bytes in (0, 1 << 30, 50 << 30, 100 << 40)]
-    assert layouts == [Layout("decade", 4), Layout("year", 16), Layout("month", 800), Layout("day", 4_096)]
-
-
 def test_a_late_earlier_approach_never_replaces_a_later_one(store):
     store.add_features(features(flat_row("a", TODAY), flat_row("b", TODAY)))
     store.add_features(features(flat_row("a", day(-90), name="old"), flat_row("b", TODAY, name="new")))
