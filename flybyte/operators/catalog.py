@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from flybyte.functions.objects import OBJECT, VARIANT
-from flybyte.operators.entries import ENTRY, flatten_entries, rejected_entries
-from flybyte.operators.keyed import keep_first, keep_last
+from flybyte.operators.entries import ENTRY, of_newest_responses, rejected_entries, with_flat_columns
+from flybyte.operators.keyed import keep_first
 from flybyte.operators.ordered import with_previous
-from flybyte.operators.responses import DOCUMENT, body_field, with_documents
+from flybyte.operators.responses import body_field, with_documents
 from flybyte.schema import FLAT_COLUMNS, LONG, OBJECT_ID, struct_type
 from flybyte.sources.scratch import materialize
 
@@ -31,9 +31,9 @@ def flatten_catalog(responses: DataFrame) -> DataFrame:
 
     The current response is the newest usable one that places the page inside the catalogue.
     """
-    qualified = with_documents(responses).where(_qualifies()).select(PAGE, "response_id", DOCUMENT)
-    current = keep_last(qualified, [PAGE], ["response_id"])
-    return flatten_entries(current.select(PAGE, _explode_listing(OBJECT)))
+    listed = F.posexplode_outer(_listing(OBJECT)).alias("list_position", ENTRY)
+    entries = with_documents(responses).where(_qualifies()).select(PAGE, "response_id", listed)
+    return of_newest_responses(with_flat_columns(entries), PAGE).drop("response_id")
 
 
 def first_copies(responses: DataFrame) -> DataFrame:

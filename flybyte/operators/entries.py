@@ -1,31 +1,49 @@
 """From listed objects to flat rows, and the objects that give none."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flybyte.functions.objects import OBJECT, fault, first_approach, flat_columns
 from flybyte.schema import FLAT_COLUMNS, OBJECT_ID
 
 ENTRY = "entry"
+WELL_FORMED = "is_well_formed"
 
 
-def flatten_entries(
+def with_flat_columns(
     entries: DataFrame, approach_column: str | None = None, fallback_date: Column | None = None
 ) -> DataFrame:
-    """Replace each well-formed `entry` by its 18 flat columns, and drop the malformed ones.
+    """Replace each `entry` by whether it `is_well_formed` and by its 18 flat columns.
 
     The approach is the object's first, unless `approach_column` holds another.
     """
     entry = F.col(ENTRY)
     approach = F.col(approach_column) if approach_column else first_approach(entry)
     flat = flat_columns(entry, approach, F.lit(None) if fallback_date is None else fallback_date)
-    others = (name for name in entries.columns if name not in (ENTRY, approach_column))
-    well_formed = entries.where(fault(entry, approach).isNull())
-    return well_formed.select(*others, *(flat[name].alias(name) for name in FLAT_COLUMNS))
+    return entries.select(
+        *(name for name in entries.columns if name not in (ENTRY, approach_column)),
+        fault(entry, approach).isNull().alias(WELL_FORMED),
+        *(flat[name].alias(name) for name in FLAT_COLUMNS),
+    )
+
+
+def well_formed(flat: DataFrame) -> DataFrame:
+    """The rows of `with_flat_columns` that parsing keeps."""
+    return flat.where(WELL_FORMED).drop(WELL_FORMED)
+
+
+def of_newest_responses(flat: DataFrame, request: str) -> DataFrame:
+    """Per value of `request`, the well-formed rows of its newest response, each once.
+
+    Every response must have a row, if only a malformed one. Spark applies a limit on a rank within each
+    task too, so a task sends on one response's flat rows per request, however often that was repeated.
+    """
+    age = F.rank().over(Window.partitionBy(request).orderBy(F.desc("response_id")))
+    return well_formed(flat.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")).distinct()
 
 
 def rejected_entries(raw_entries: DataFrame) -> DataFrame:
-    """The distinct entries that `flatten_entries` drops, with id, reason and JSON.
+    """The distinct entries that are not well-formed, with id, reason and JSON.
 
     Here `entry` is still a variant. As in `with_documents`, a generator keeps it from being cast twice.
     """

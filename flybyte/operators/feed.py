@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 
 from flybyte.dates import DateRange
 from flybyte.functions.objects import OBJECT, VARIANT, fault, first_approach, is_hazardous
-from flybyte.operators.entries import ENTRY, flatten_entries, rejected_entries
+from flybyte.operators.entries import ENTRY, WELL_FORMED, rejected_entries, well_formed, with_flat_columns
 from flybyte.operators.responses import body_field, is_usable, usable_documents, with_documents
-from flybyte.schema import OBJECT_ID, STRING, struct_type
+from flybyte.schema import LABEL, OBJECT_ID, STRING, struct_type
 
 # Where an object was listed. Of two copies of an approach, the one listed later is the newer.
 FEED_POSITION = ("response_id", "date_key", "list_position")
@@ -26,12 +26,26 @@ def requested_within(dates: DateRange) -> Column:
 
 def flatten_feed(responses: DataFrame) -> DataFrame:
     """One flat row per well-formed listed object, after its position in the feed."""
-    return flatten_deliveries(responses).distinct()
+    return well_formed(feed_entries(responses)).distinct()
 
 
-def flatten_deliveries(responses: DataFrame) -> DataFrame:
-    """`flatten_feed` without its shuffle: a response that was delivered twice gives its rows twice."""
-    return flatten_entries(_entries(responses, OBJECT), fallback_date=F.col("date_key"))
+def feed_entries(responses: DataFrame, *keep: str) -> DataFrame:
+    """Every listed object's position, whether it is well-formed and its flat columns, without a shuffle.
+
+    A response that was delivered twice gives its rows twice. A usable one that lists nothing gives a
+    malformed row without a `list_position`. `keep` names further columns of the response to carry along.
+    """
+    entries = _entries(responses, OBJECT, *keep, with_empty=True)
+    return with_flat_columns(entries, fallback_date=F.col("date_key"))
+
+
+def intake_counts() -> list[Column]:
+    """Aggregates over distinct `feed_entries`: objects received, rows parsed, and hazardous ones of those."""
+    return [
+        F.count("list_position").alias("objects_received"),
+        F.count_if(WELL_FORMED).alias("rows_parsed"),
+        F.count_if(F.col(WELL_FORMED) & (F.col(LABEL) == 1)).alias("hazardous_rows"),
+    ]
 
 
 def feed_ids(responses: DataFrame, *keep: str) -> DataFrame:
@@ -93,10 +107,11 @@ def _all_listed(listing: Column) -> Column:
     return F.flatten(F.array_compact(F.map_values(listing)))
 
 
-def _entries(responses: DataFrame, entry_type: DataType, *keep: str) -> DataFrame:
+def _entries(responses: DataFrame, entry_type: DataType, *keep: str, with_empty: bool = False) -> DataFrame:
     carried = ("response_id", *keep)
-    return (
-        with_documents(responses)
-        .select(*carried, F.explode(_listing(entry_type)).alias("date_key", "listed"))
-        .select(*carried, "date_key", F.posexplode("listed").alias("list_position", ENTRY))
+    entries = (
+        usable_documents(responses)
+        .select(*carried, F.explode_outer(_listing(entry_type)).alias("date_key", "listed"))
+        .select(*carried, "date_key", F.posexplode_outer("listed").alias("list_position", ENTRY))
     )
+    return entries if with_empty else entries.where(F.col("list_position").isNotNull())

@@ -38,11 +38,9 @@ def history_as_of(parsed: DataFrame, moment: datetime) -> DataFrame:
     """The feature rows known just before `moment`, with each one's number of versions."""
     if moment.tzinfo is None:
         raise ValueError("the moment needs a time zone")
-    landed = parsed.where(F.col("landed_at") < moment)
-    n_versions = F.count_distinct("ingest_seq").alias("n_versions")
-    versions = storable_rows(landed).groupBy(*APPROACH_KEY).agg(n_versions)
-    known = newest_per_approach(landed).join(versions, list(APPROACH_KEY))
-    return known.select(*FEATURE_COLUMNS, "ingest_seq", "n_versions")
+    versions = storable_rows(parsed.where(F.col("landed_at") < moment).drop("landed_at"))
+    known = keep_last(versions, APPROACH_KEY, ["ingest_seq"], n_versions=F.count_distinct("ingest_seq"))
+    return with_derived_features(known).select(*FEATURE_COLUMNS, "ingest_seq", "n_versions")
 
 
 def change_report(parsed: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,31 +5,41 @@ from pyspark.sql import functions as F
 
 from flybyte.functions.objects import OBJECT, ORBIT, orbit_columns
 from flybyte.functions.values import nan_to_null
-from flybyte.operators.entries import ENTRY, flatten_entries
-from flybyte.operators.features import enforce_types, feature_rows
+from flybyte.operators.entries import ENTRY, of_newest_responses, well_formed, with_flat_columns
+from flybyte.operators.features import enforce_types, feature_rows, storable_rows, with_derived_features
 from flybyte.operators.feed import FEED_POSITION, feed_ids
 from flybyte.operators.keyed import keep_last, look_up
 from flybyte.operators.ordered import with_previous
 from flybyte.operators.responses import DOCUMENT, body_field, usable_documents, with_documents
-from flybyte.schema import FEATURE_COLUMNS, OBJECT_ID, ORBIT_COLUMNS
+from flybyte.schema import FEATURE_COLUMNS, FLAT_COLUMNS, LABEL, OBJECT_ID, ORBIT_COLUMNS
 
 LOOKUP_ID = "lookup_response_id"
 
+# What describes an object rather than one of its approaches, and so can be revised for all of them.
+OBJECT_COLUMNS = (
+    "est_diameter_min_km",
+    "est_diameter_max_km",
+    "absolute_magnitude_h",
+    "is_sentry_object",
+    LABEL,
+    *ORBIT_COLUMNS,
+)
+
+_REQUESTED = "requested_id"
+
 
 def flatten_lookups(lookups: DataFrame) -> DataFrame:
     """One flat row per approach in each requested object's newest usable lookup."""
-    documents = usable_documents(lookups).select(OBJECT_ID, "response_id", DOCUMENT)
-    newest = keep_last(documents, [OBJECT_ID], ["response_id"])
     entry = F.col(ENTRY)
     listed = entry["close_approach_data"]
     # Each row keeps one element of the list rather than a copy of all of it.
     trimmed = entry.withField("close_approach_data", F.slice(listed, 1, 1))
     approaches = (
-        newest.select("response_id", F.explode(F.array(body_field("", OBJECT))).alias(ENTRY))
-        .select("response_id", trimmed.alias(ENTRY), listed.alias("listed"))
-        .select("response_id", ENTRY, F.posexplode("listed").alias("list_position", "approach"))
+        _looked_up_objects(lookups)
+        .withColumns({ENTRY: trimmed, "listed": listed})
+        .select(_REQUESTED, "response_id", ENTRY, F.posexplode_outer("listed").alias("list_position", "approach"))
     )
-    return flatten_entries(approaches, approach_column="approach")
+    return of_newest_responses(with_flat_columns(approaches, "approach"), _REQUESTED).drop(_REQUESTED)
 
 
 def usable_orbits(lookups: DataFrame) -> DataFrame:
@@ -38,11 +48,8 @@ def usable_orbits(lookups: DataFrame) -> DataFrame:
 
 
 def newest_orbits(lookups: DataFrame) -> DataFrame:
-    """Per id, the orbit in its newest lookup. If that call failed the orbit is empty, not stale.
-
-    The choice needs no JSON, so only the newest bodies are parsed.
-    """
-    return _orbits(with_documents(keep_last(lookups.drop("fetched_at"), [OBJECT_ID], ["response_id"])))
+    """Per id, the orbit in its newest lookup. If that call failed the orbit is empty, not stale."""
+    return keep_last(_orbits(with_documents(lookups.drop("fetched_at"))), [OBJECT_ID], [LOOKUP_ID])
 
 
 def attach_orbits(rows: DataFrame, orbits: DataFrame, how: str = "left") -> DataFrame:
@@ -87,6 +94,25 @@ def repair_orbit_gaps(parsed: DataFrame, lookups: DataFrame) -> DataFrame:
     return feature_rows(repaired).select("ingest_seq", LOOKUP_ID, *FEATURE_COLUMNS)
 
 
+def revised_rows(history: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The feature rows that their object's newest complete lookup changes, with its id and the `old_label`."""
+    found = well_formed(with_flat_columns(_looked_up_objects(lookups))).select(
+        F.col(_REQUESTED).alias(OBJECT_ID), F.col("response_id").alias(LOOKUP_ID), *OBJECT_COLUMNS
+    )
+    revisions = keep_last(storable_rows(found), [OBJECT_ID], [LOOKUP_ID])
+    lasting = (name for name in FLAT_COLUMNS if name not in OBJECT_COLUMNS)
+    stored = history.select(*lasting, F.struct(*OBJECT_COLUMNS).alias("stored"))
+    changed = look_up(stored, revisions, OBJECT_ID, "inner").where(F.struct(*OBJECT_COLUMNS) != F.col("stored"))
+    old_label = F.col("stored")[LABEL].alias("old_label")
+    return with_derived_features(changed).select(*FEATURE_COLUMNS, LOOKUP_ID, old_label)
+
+
+def _looked_up_objects(lookups: DataFrame) -> DataFrame:
+    """As in `with_documents`, a generator keeps the object from being typed again for each use."""
+    entry = F.explode(F.array(body_field("", OBJECT))).alias(ENTRY)
+    return usable_documents(lookups).select(F.col(OBJECT_ID).alias(_REQUESTED), "response_id", entry)
+
+
 def _orbits(documents: DataFrame) -> DataFrame:
     return (
         documents.withColumn("block", body_field("orbital_data", ORBIT))

@@ -1,5 +1,6 @@
 """Landed service calls: which are usable, and typed access to their JSON bodies."""
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -13,8 +14,6 @@ DOCUMENT = "document"
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 
-_END_MARK = "end of body"
-
 
 def with_documents(responses: DataFrame) -> DataFrame:
     """Replace `body` by the parsed `document`, which is null unless the response is usable.
@@ -23,11 +22,12 @@ def with_documents(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     promising = (F.col("http_status") == HTTP_OK) & body.rlike(r"\A\s*\{")
-    # Spark's parser stops after the first value. A mark behind the body exposes trailing text.
-    framed = F.when(promising, F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    # Spark's parser stops after the first value. A mark that no body can know exposes trailing text.
+    end_mark = uuid.uuid4().hex
+    framed = F.when(promising, F.concat(F.lit("["), body, F.lit(f',"{end_mark}"]')))
     # Filters are not pushed below a generator, so none of them parses the body a second time.
     parsed = responses.withColumn(DOCUMENT, F.explode(F.array(F.try_parse_json(framed))))
-    complete = F.try_variant_get(DOCUMENT, "$[1]", "string") == _END_MARK
+    complete = F.try_variant_get(DOCUMENT, "$[1]", "string") == end_mark
     return parsed.withColumn(DOCUMENT, F.when(complete, F.col(DOCUMENT))).drop("body")
 
 

@@ -5,8 +5,9 @@ All are idempotent: running one again, also after a stop, leaves the same two ta
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +15,40 @@ from pyspark.sql import functions as F
 from flybyte.dates import ALL_DATES, DateRange, feed_week, single_day
 from flybyte.errors import EmptyBatchError, InvalidDateError
 from flybyte.operators.catalog import first_copies, select_pages
+from flybyte.operators.entries import WELL_FORMED, well_formed
 from flybyte.operators.features import feature_rows, invalid_date_rows, storable_rows
-from flybyte.operators.feed import FEED_POSITION, flatten_deliveries, requested_within
+from flybyte.operators.feed import FEED_POSITION, feed_entries, intake_counts, requested_within
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last, narrowed
-from flybyte.operators.orbits import attach_orbits, newest_orbits
+from flybyte.operators.ledger import LEDGER_ROWS, feed_ledger
+from flybyte.operators.orbits import attach_orbits, newest_orbits, revised_rows
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY, LABEL, OBJECT_ID, ORBIT_COLUMNS
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
+from flybyte.store.keyed_table import TableSpec
 
 log = logging.getLogger(__name__)
 
+LEDGER = TableSpec("feed_ledger", 1, LEDGER_ROWS, key=("run_date",), event_time="run_date")
+
+
+class FeedIntake(NamedTuple):
+    """What a run found in the feed before any row was set aside. A redelivered response counts once."""
+
+    objects_received: int
+    rows_parsed: int
+    hazardous_rows: int
+
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The feature rows that a run stored, one per approach, and what they amount to."""
+    """The feature rows that a run stored, one per approach, what they amount to, and any feed's `intake`."""
 
     batch: DataFrame
     n_rows: int
     n_objects: int
     n_hazardous: int
+    intake: FeedIntake | None = None
 
 
 def ingest_day(
@@ -66,10 +81,12 @@ def ingest_feed(
     strict: bool = False,
 ) -> IngestResult:
     """Store the objects of the feed responses requested within `dates`, with looked-up orbits."""
-    flat = materialize(flatten_deliveries(feed.where(requested_within(dates))))
+    entries = materialize(feed_entries(feed.where(requested_within(dates))))
+    intake, flat = report_intake(entries), well_formed(entries)
     set_aside_invalid_dates(store, flat, f"feed_{dates}", strict)
-    orbits = newest_orbits(narrowed(lookups, flat.select(OBJECT_ID)))
-    return merge_batch(feed_feature_rows(flat, orbits), store.add_features)
+    orbits = newest_orbits(narrowed(lookups, flat.select(OBJECT_ID).distinct()))
+    rows = feature_rows(attach_orbits(newest_listings(flat), orbits, "inner"))
+    return replace(merge_batch(rows, store.add_features), intake=intake)
 
 
 def backfill_catalog(
@@ -91,19 +108,38 @@ def ingest_parsed(store: FeatureStore, parsed: DataFrame, strict: bool = False)
     return merge_batch(newest_per_approach(parsed), store.add_features)
 
 
-def feed_feature_rows(flat: DataFrame, orbits: DataFrame) -> DataFrame:
-    """Per approach, the feature row of its last storable copy in a flattened feed.
+def refresh_revisions(store: FeatureStore, lookups: DataFrame) -> IngestResult:
+    """Carry revised sizes, orbits and labels into all stored approaches. Only changed rows are written."""
+    return merge_batch(revised_rows(store.history.read(), lookups), store.add_features)
+
+
+def record_ledger(store: FeatureStore, feed: DataFrame, lookups: DataFrame, history: DataFrame) -> DataFrame:
+    """Record in `LEDGER` what each day's fetch does to a `history` from before them. A rerun replaces a day."""
+    ledger = store.table(LEDGER)
+    ledger.upsert(materialize(feed_ledger(feed, lookups, history)))
+    return ledger.read()
+
+
+def report_intake(entries: DataFrame) -> FeedIntake:
+    """Count and log the rows of `feed_entries`."""
+    once = entries.select(*FEED_POSITION, WELL_FORMED, LABEL).distinct()
+    intake = FeedIntake(*once.agg(*intake_counts()).first())
+    log.info("received %d objects and parsed %d rows, of which %d are hazardous", *intake)
+    return intake
+
+
+def newest_listings(flat: DataFrame) -> DataFrame:
+    """Per approach, its last copy in a flattened feed that lacks nothing but the orbit.
 
     All copies of an object get the same orbit, so the copy can be chosen first. That leaves the
     join at most one row per object and day, however often the feed repeats an object.
     """
-    newest = keep_last(storable_rows(flat.drop(*ORBIT_COLUMNS)), APPROACH_KEY, FEED_POSITION)
-    return feature_rows(attach_orbits(newest, orbits, "inner"))
+    return keep_last(storable_rows(flat.drop(*ORBIT_COLUMNS)), APPROACH_KEY, FEED_POSITION)
 
 
 def set_aside_invalid_dates(store: FeatureStore, flat: DataFrame, run: str, strict: bool = False) -> None:
     """If any rows have an invalid approach date, quarantine them, and if `strict`, stop."""
-    invalid = invalid_date_rows(flat)
+    invalid = materialize(invalid_date_rows(flat))
     example = invalid.first()
     if example is None:
         return

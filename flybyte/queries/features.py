@@ -132,6 +132,18 @@ def catalog_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_run.store.latest.read()
 
 
+def revision_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the lookups' revisions into both feature tables, and list the rows that changed."""
+    work = Workspace(spark, data_dir)
+    return ingest.refresh_revisions(work.store, work.tables.lookups).batch
+
+
+def feed_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record for each day's fetch how many objects came, were lost and why, and were stored."""
+    work = Workspace(spark, data_dir)
+    return ingest.record_ledger(work.store, work.tables.feed, work.tables.lookups, work.tables.history)
+
+
 def feature_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the inference, training and monitoring views, and describe what each serves."""
     return create_views(Workspace(spark, data_dir).store)

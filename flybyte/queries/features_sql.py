@@ -1,23 +1,28 @@
 """DuckDB SQL for the queries that derive and store feature rows."""
 
+from flybyte.operators.orbits import OBJECT_COLUMNS
 from flybyte.queries.shared_sql import (
     CATALOG_ROWS,
     CURRENT_PAGES,
     ENRICHED_FEED,
     FEATURE_ROW,
     FEATURES,
+    FEED_ENTRIES,
     FLAT,
     HISTORY,
     KEY,
     LATEST,
+    NEWEST_ORBITS,
     NEWEST_PARSED,
     PARSED,
     STORED,
     as_date,
     derived,
+    documents,
     first_by,
     storable,
     utc_day,
+    with_flat_columns,
 )
 from flybyte.schema import APPROACH_KEY, FLAT_COLUMNS
 
@@ -136,6 +141,55 @@ CATALOG_BACKFILL_RESUME = latest_after(
     _catalog_batch(f"page_number > {_HALFWAY}"),
 )
 
+_LOOKED_UP = with_flat_columns(f"""
+    SELECT asteroid_id AS requested_id, response_id, doc AS obj,
+           json_extract(doc, '$.close_approach_data[0]') AS ca
+    FROM ({documents("lookup_responses")})""")
+
+_REVISIONS = first_by(
+    f"""
+    SELECT * REPLACE ({as_date("first_observation_date")} AS first_observation_date) FROM ({_LOOKED_UP})
+    WHERE reason IS NULL AND est_diameter_min_km + absolute_magnitude_h + moid_au IS NOT NULL""",
+    "requested_id",
+    "response_id DESC",
+)
+
+_REVISED = f"""
+    SELECT {", ".join(f"{'fresh' if name in OBJECT_COLUMNS else 'kept'}.{name}" for name in FLAT_COLUMNS)},
+           response_id AS lookup_response_id, kept.is_potentially_hazardous AS old_label
+    FROM ({STORED}) AS kept JOIN ({_REVISIONS}) AS fresh ON kept.asteroid_id = requested_id
+    WHERE {" OR ".join(f"kept.{name} IS DISTINCT FROM fresh.{name}" for name in OBJECT_COLUMNS)}"""
+
+REVISION_REFRESH_JOB = f"SELECT {FEATURE_ROW}, lookup_response_id, old_label FROM ({derived(_REVISED)})"
+
+_FATES = ("malformed", "no_orbit", "incomplete", "bad_date", "repeated", "replaced", "inserted")
+
+FEED_INGEST_LEDGER = f"""
+    WITH listed AS (
+        SELECT {utc_day("fetched_at")} AS run_date, asteroid_id, reason, is_potentially_hazardous,
+               {as_date("close_approach_date")} AS approach_day,
+               CASE WHEN reason IS NOT NULL THEN 'malformed'
+                    WHEN orbit.moid_au IS NULL THEN 'no_orbit'
+                    WHEN est_diameter_min_km + absolute_magnitude_h IS NULL THEN 'incomplete'
+                    WHEN approach_day IS NULL THEN 'bad_date' END AS loss
+        FROM ({FEED_ENTRIES}) LEFT JOIN ({NEWEST_ORBITS}) AS orbit USING (asteroid_id)),
+    judged AS (
+        SELECT *, CASE WHEN loss IS NOT NULL THEN loss
+                       WHEN lag(run_date) OVER copies = run_date THEN 'repeated'
+                       WHEN is_stored OR lag(run_date) OVER copies IS NOT NULL THEN 'replaced'
+                       ELSE 'inserted' END AS fate
+        FROM listed LEFT JOIN (SELECT {KEY} AS approach_day, true AS is_stored FROM approach_history)
+             USING (asteroid_id, approach_day)
+        WINDOW copies AS (PARTITION BY asteroid_id, approach_day, loss ORDER BY run_date))
+    SELECT run_date, count(fate) AS objects_received, count(fate) FILTER (reason IS NULL) AS rows_parsed,
+           count(fate) FILTER (reason IS NULL AND is_potentially_hazardous = 1) AS hazardous_rows,
+           {", ".join(f"count(*) FILTER (fate = '{fate}') AS n_{fate}" for fate in _FATES)},
+           ((SELECT count(*) FROM approach_history) + sum(n_inserted) OVER (ORDER BY run_date))::BIGINT
+               AS history_rows
+    FROM (SELECT DISTINCT {utc_day("fetched_at")} AS run_date
+          FROM ({documents("feed_responses")}) WHERE doc IS NOT NULL)
+    LEFT JOIN judged USING (run_date) GROUP BY run_date"""
+
 FEATURE_VIEWS_JOB = " UNION ALL ".join(
     f"""
     SELECT '{view}' AS view_name, count(*) AS n_rows, count(DISTINCT asteroid_id) AS n_objects,

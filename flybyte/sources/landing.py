@@ -19,10 +19,8 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def land_feed(responses: DataFrame, folder: str) -> None:
     """Add feed responses to `folder`, in one subfolder per requested start date."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    # Ranges keep a quiet day in one file and share a busy one among many tasks.
-    by_date = responses.repartitionByRange(cores, "start_date", "response_id")
-    _writer(by_date).partitionBy("start_date").json(folder)
+    # Adaptive execution keeps a quiet day in one file and shares a busy one among many tasks.
+    _writer(responses.hint("rebalance", "start_date")).partitionBy("start_date").json(folder)
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:

@@ -1,9 +1,12 @@
+from datetime import timedelta
+
 import pytest
 
 from flybyte.errors import EmptyBatchError, InvalidDateError
 from flybyte.plans import ingest
 from tests.builders import (
     ABSENT,
+    NOON,
     TODAY,
     approach,
     catalog,
@@ -41,6 +44,50 @@ def test_the_last_storable_copy_of_the_day_is_stored_with_its_looked_up_orbit(st
     assert values(store.latest.read()) == values(store.history.read())
 
 
+def test_a_run_reports_what_it_received_and_parsed_beside_what_it_stored(store, orbits, caplog):
+    safe = neo("b", is_potentially_hazardous_asteroid=False)
+    delivered = feed_response(1, neo("a"), neo("a"), safe, neo("never looked up"), neo("c", name=ABSENT), None)
+    with caplog.at_level("INFO", "flybyte"):
+        result = ingest.ingest_day(store, feed(delivered, delivered, feed_response(2)), orbits, TODAY)
+    assert result.intake == (6, 4, 3)
+    assert (result.n_rows, result.n_hazardous) == (2, 1)
+    assert "received 6 objects and parsed 4 rows, of which 3 are hazardous" in caplog.text
+
+
+def test_the_ledger_accounts_for_every_object_once_and_a_rerun_replaces_it(store, orbits):
+    undated = neo("c", close_approach_data=[approach("soon")])
+    lost = [None, neo("never looked up"), neo("c", absolute_magnitude_h=None), undated]
+    first = feed_response(1, neo("a"), neo("b"), neo("b"), *lost)
+    later = [
+        feed_response(2, neo("b"), neo("c"), fetched_at=NOON + timedelta(days=1)),
+        feed_response(3, fetched_at=NOON + timedelta(days=2)),
+        feed_response(4, neo("a"), fetched_at=NOON + timedelta(days=3), http_status=500),
+    ]
+    history = features(flat_row("a"))
+    ingest.record_ledger(store, feed(later[0]), orbits, history)
+    assert values(ingest.record_ledger(store, feed(first, first, *later), orbits, history)) == [
+        (TODAY, 7, 6, 6, 1, 1, 1, 1, 1, 1, 1, 2),
+        (day(1), 2, 2, 2, 0, 0, 0, 0, 0, 1, 1, 3),
+        (day(2), 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 3),
+    ]
+
+
+def test_revisions_reach_every_approach_once_and_faulty_lookups_hide_nothing(store, tmp_path):
+    store.add_features(features(flat_row("a", day(-9), miss_distance_km=5.0), flat_row("a"), flat_row("b")))
+    revised = neo("alias", name="other", orbital_data=orbit(0.3), is_potentially_hazardous_asteroid=False)
+    faulty = [neo("a", orbital_data=orbit(None)), neo("a", name=ABSENT)]
+    responses = lookups(lookup_response(1, revised, asteroid_id="a"), *map(lookup_response, (2, 3), faulty))
+    assert values(ingest.refresh_revisions(store, responses).batch, "lookup_response_id", "old_label") == [(1, 1)] * 2
+    columns = "asteroid_id", "name", "miss_distance_km", "moid_au", "jupiter_tisserand", "est_diameter_mean_km"
+    latest = [("a", "Pebble", 1e6, 0.3, None, 0.4), ("b", "Pebble", 1e6, 0.04, 1.0, 0.2)]
+    assert values(store.history.read(), *columns) == [("a", "Pebble", 5.0, 0.3, None, 0.4), *latest]
+    assert values(store.latest.read(), *columns) == latest
+
+    written = set(tmp_path.rglob("*"))
+    assert ingest.refresh_revisions(store, responses).n_rows == 0
+    assert set(tmp_path.rglob("*")) == written
+
+
 def test_an_empty_day_fails_and_an_empty_week_does_not(store, orbits):
     responses = feed(feed_response(1, neo("never looked up")))
     with pytest.raises(EmptyBatchError):

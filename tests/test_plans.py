@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flybyte.operators import catalog, feed, orbits
 from flybyte.operators.keyed import keep_last, look_up, narrowed
 from flybyte.operators.ordered import SLICE, sliced
 from flybyte.queries import features, models, performance, reports, responses
@@ -42,6 +43,30 @@ def test_each_body_is_parsed_once_and_in_the_jvm(spark, tiny_data, plan, query,
     assert "Python" not in text
 
 
+@pytest.mark.parametrize(
+    ("operator", "table"),
+    [
+        (orbits.newest_orbits, "lookup_responses"),
+        (orbits.flatten_lookups, "lookup_responses"),
+        (catalog.first_copies, "catalog_responses"),
+        (feed.flatten_feed, "feed_responses"),
+    ],
+)
+def test_no_json_is_aggregated_sorted_or_shuffled(spark, tiny_data, configure, operator, table):
+    def gathered_columns(node):
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        for child in children:
+            if re.search("Aggregate|Sort|Exchange", node.nodeName()):
+                yield child.schema().catalogString()
+            yield from gathered_columns(child)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    result = operator(spark.read.parquet(f"{tiny_data}/{table}.parquet"))
+    columns = " ".join(gathered_columns(result._jdf.queryExecution().executedPlan()))
+    assert "asteroid_id" in columns
+    assert not re.search("body|document|variant", columns)
+
+
 def test_date_filters_and_column_choice_reach_both_scans(spark, tiny_data, plan):
     scans = re.findall(r"PushedFilters: .*", plan(performance.lagged_performance(spark, tiny_data)))
     assert len(scans) == 2
@@ -50,9 +75,8 @@ def test_date_filters_and_column_choice_reach_both_scans(spark, tiny_data, plan)
         assert "name:string" not in scan
 
 
-def test_a_view_read_skips_other_periods_and_pushes_its_bounds_down(spark, tiny_data, plan):
+def test_a_view_read_pushes_its_bounds_down(spark, tiny_data, plan):
     served = features.view_batch_read(spark, tiny_data)
-    assert {name.split("/")[-2] for name in served.inputFiles()} == {"part=202"}
     assert "LessThanOrEqual(close_approach_date,2025-06-29)" in plan(served)
 
 

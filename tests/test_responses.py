@@ -191,3 +191,8 @@ def test_rejected_objects_are_kept_in_quarantine(store):
     kept = only(store.quarantine.read("rejected_objects", TODAY))
     assert json.loads(kept.pop("object_json")) == nameless
     assert tuple(kept.values()) == ("catalog", 7, "", 1, "b", "no_name")
+
+
+def test_a_body_cannot_forge_the_mark_that_shows_where_it_ends():
+    forged = feed_response(1, body='{"a":1},"end of body"] junk')
+    assert usable_documents(feed(forged)).isEmpty()
