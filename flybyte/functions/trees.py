@@ -21,13 +21,17 @@ Batch = Mapping[str, np.ndarray]
 
 
 class Split(NamedTuple):
-    """A decision. Each branch is another split or the position of a leaf in its tree."""
+    """A decision. Each branch is another split or the position of a leaf in its tree.
+
+    `share_below` is the part of the training weight that took the first branch rather than the second.
+    """
 
     feature: str
     threshold: float
     below: "Split | int"
     otherwise: "Split | int"
     missing: "Split | int"
+    share_below: float
 
 
 class Tree(NamedTuple):
@@ -48,7 +52,7 @@ class Ensemble(NamedTuple):
 
 def margin(ensemble: Ensemble) -> Column:
     """The log-odds that `ensemble` gives each row."""
-    return _over_batches(lambda batch: _margins(ensemble, batch), ensemble.features, "double")
+    return over_batches(lambda batch: _margins(ensemble, batch), ensemble.features, "double")
 
 
 def margins(ensembles: Sequence[Ensemble]) -> Column:
@@ -58,7 +62,7 @@ def margins(ensembles: Sequence[Ensemble]) -> Column:
     def compute(batch: Batch) -> np.ndarray:
         return np.stack([_margins(each, batch) for each in ensembles])
 
-    return _over_batches(compute, features, "array<double>")
+    return over_batches(compute, features, "array<double>")
 
 
 def staged_margins(ensemble: Ensemble) -> Column:
@@ -68,7 +72,7 @@ def staged_margins(ensemble: Ensemble) -> Column:
         per_tree = [_leaf_values(tree, batch) for tree in ensemble.trees]
         return ensemble.base_margin + np.cumsum(per_tree, axis=0)
 
-    return _over_batches(compute, ensemble.features, "array<double>")
+    return over_batches(compute, ensemble.features, "array<double>")
 
 
 def swapped_margins(ensemble: Ensemble, substitutes: Mapping[str, str]) -> Column:
@@ -87,10 +91,10 @@ def swapped_margins(ensemble: Ensemble, substitutes: Mapping[str, str]) -> Colum
                 changes[feature] += _leaf_values(tree, swapped) - before
         return np.stack([own, *(own + change for change in changes.values())])
 
-    return _over_batches(compute, (*ensemble.features, *substitutes.values()), "array<double>")
+    return over_batches(compute, (*ensemble.features, *substitutes.values()), "array<double>")
 
 
-def _over_batches(
+def over_batches(
     compute: Callable[[Batch], np.ndarray], features: Sequence[str], result_type: str
 ) -> Column:
     """Apply `compute`, whose result has the rows on its last axis. It sees nulls as NaN."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flybyte.errors import MissingModelError
 from flybyte.functions.trees import Ensemble, Split, Tree
+from flybyte.schema import NODE_ROWS
 
 LEAF = "leaf"
 
@@ -19,7 +20,7 @@ Node = Mapping[str, Any]
 
 def collect_nodes(nodes: DataFrame, max_nodes: int = MAX_LOADED_NODES) -> list[Node]:
     """Fetch a node table, refusing one that is too large to send to the tasks."""
-    fetched = nodes.drop("gain", "cover").limit(max_nodes + 1).toArrow()
+    fetched = nodes.drop("gain").limit(max_nodes + 1).toArrow()
     if fetched.num_rows > max_nodes:
         raise ValueError(f"cannot load more than {max_nodes} tree nodes at once")
     return fetched.to_pylist()
@@ -50,6 +51,13 @@ def feature_importance(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def nested_trees(nodes: DataFrame) -> DataFrame:
+    """One row per `model_version` and `tree_index`, with the whole tree as an array of `nodes`."""
+    tree = ("model_version", "tree_index")
+    node = F.struct(*(name for name in NODE_ROWS.names if name not in tree))
+    return nodes.groupBy(*tree).agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+
+
 def _link(root_id: int, by_id: Mapping[int, Node]) -> Tree:
     leaves: list[float] = []
     splits_on: set[str] = set()
@@ -62,7 +70,9 @@ def _link(root_id: int, by_id: Mapping[int, Node]) -> Tree:
         splits_on.add(node["feature"])
         routes = (node["yes_node"], node["no_node"], node["missing_node"])
         children = {child: branch(child) for child in dict.fromkeys(routes)}
-        return Split(node["feature"], node["threshold"], *(children[child] for child in routes))
+        yes_cover, no_cover = (by_id[child]["cover"] for child in routes[:2])
+        share_below = yes_cover / (yes_cover + no_cover) if yes_cover + no_cover else 0.5
+        return Split(node["feature"], node["threshold"], *(children[child] for child in routes), share_below)
 
     root = branch(root_id)
     return Tree(root, tuple(leaves), frozenset(splits_on))

@@ -1,5 +1,6 @@
 """Choosing the objects that a model may learn from, and dividing them repeatably."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,30 +11,33 @@ from flybyte.schema import FIRST_OBSERVED, OBJECT_ID
 SPLIT = "split"
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
-# The default shares of the two held-out sets, and the seed of every random choice.
-VALIDATION_SHARE = 0.2
-TEST_SHARE = 0.2
+# The seed of every random choice.
 SEED = 42
 
 
+@dataclass(frozen=True)
+class SplitShares:
+    """The shares of the two held-out sets. The rest is for training."""
+
+    validation: float = 0.2
+    test: float = 0.2
+
+    def __post_init__(self) -> None:
+        if min(self.validation, self.test) < 0 or self.validation + self.test >= 1:
+            raise ValueError("the held-out shares must not be negative, and must leave rows to train on")
+
+
 def known_by(objects: DataFrame, cutoff: date) -> DataFrame:
     """The objects first observed on or before `cutoff`. Later ones are left for real predictions."""
     return objects.where(F.col(FIRST_OBSERVED) <= cutoff)
 
 
-def with_split(
-    objects: DataFrame,
-    validation_share: float = VALIDATION_SHARE,
-    test_share: float = TEST_SHARE,
-    seed: int = SEED,
-) -> DataFrame:
+def with_split(objects: DataFrame, shares: SplitShares = SplitShares(), seed: int = SEED) -> DataFrame:
     """Put each object in `train`, `validation` or `test`."""
-    if min(validation_share, test_share) < 0 or validation_share + test_share >= 1:
-        raise ValueError("the held-out shares must not be negative, and must leave rows to train on")
     draw = F.col("_draw")
     split = (
-        F.when(draw < 1 - test_share - validation_share, TRAIN)
-        .when(draw < 1 - test_share, VALIDATION)
+        F.when(draw < 1 - shares.test - shares.validation, TRAIN)
+        .when(draw < 1 - shares.test, VALIDATION)
         .otherwise(TEST)
     )
     return objects.withColumn("_draw", _draw(seed)).withColumn(SPLIT, split).drop("_draw")

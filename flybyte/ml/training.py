@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flybyte.errors import MissingClassError
@@ -19,22 +19,31 @@ from flybyte.functions.values import nan_to_null
 from flybyte.ml.export import node_table
 from flybyte.ml.nodes import build_ensemble
 from flybyte.ml.splits import SEED
-from flybyte.schema import LABEL, MODEL_FEATURES
+from flybyte.schema import LABEL, MODEL_FEATURES, OBJECT_ID
 from flybyte.sources.scratch import materialize
 
-_MIN_ROWS_PER_TASK = 4_000
+_ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The classifier's settings. The defaults are those of the model in service."""
+    """The classifier's settings. The defaults are those of the model in service.
+
+    Each tree learns from a fresh random `row_share` of the rows, and each node considers a random
+    `feature_share` of the features. A split must leave `min_node_weight` of training weight in both
+    children, and gain `min_gain` per unit of weight.
+    """
 
     n_estimators: int = 300
     max_depth: int = 3
     learning_rate: float = 0.05
     seed: int = SEED
     max_bins: int = 256
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_node_weight: float = 0.0
+    min_gain: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -84,34 +93,28 @@ def fit(
     params: BoostingParams = BoostingParams(),
     features: Sequence[str] = MODEL_FEATURES,
 ) -> FittedModel:
-    """Fit on every row of `train`.
+    """Fit on every row of `train`. The same rows give the same trees on any cluster, in any order.
 
     MLlib refuses missing values, so the training medians stand in for them. The exported trees
     send a missing value where its median went, and scoring needs no such step.
     """
-    values = [nan_to_null(F.col(name).cast("double")) for name in features]
-    medians = F.array(*(F.zeroifnull(F.percentile_approx(value, 0.5, 1_000)) for value in values))
-    summary: Row = train.agg(*_class_sizes(), medians.alias("medians")).first()
-    balance = ClassBalance(summary.n_negative, summary.n_positive)
-
-    filled = map(F.coalesce, values, map(F.lit, summary.medians))
-    examples = train.select(
-        array_to_vector(F.array(*filled)).alias("features"),
+    values = (nan_to_null(F.col(name).cast("double")).alias(name) for name in features)
+    balance = ClassBalance(*train.agg(*_class_sizes()).first())
+    # MLlib draws its split candidates and row samples partition by partition.
+    rows = materialize(
+        train.select(OBJECT_ID, LABEL, *values)
+        .repartition(_task_count(balance.n_negative + balance.n_positive), OBJECT_ID)
+        .sortWithinPartitions(OBJECT_ID, LABEL, *features)
+    )
+    medians = _medians(rows, features)
+    examples = rows.select(
+        array_to_vector(F.array(*map(F.coalesce, features, map(F.lit, medians)))).alias("features"),
         F.col(LABEL).alias("label"),
         F.when(F.col(LABEL) == 1, balance.weight).otherwise(1.0).alias("weight"),
     )
-    n_tasks = _task_count(train.sparkSession, balance.n_negative + balance.n_positive)
-    classifier = GBTClassifier(
-        weightCol="weight",
-        maxIter=params.n_estimators,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        maxBins=params.max_bins,
-        seed=params.seed,
-    )
-    model = classifier.fit(materialize(examples.repartition(n_tasks)))
+    model = _classifier(params, balance).fit(examples)
 
-    nodes = node_table(train.sparkSession, model, features, summary.medians)
+    nodes = node_table(train.sparkSession, model, features, medians)
     ensemble = build_ensemble(nodes.to_pylist(), features, base_margin=0.0)
     return FittedModel(ensemble, train.sparkSession.createDataFrame(nodes), params, balance)
 
@@ -130,7 +133,31 @@ def _class_sizes() -> list[Column]:
     return [F.count_if(label == 0).alias("n_negative"), F.count_if(label == 1).alias("n_positive")]
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    """Use every core that has enough rows to be worth a task in each of the boosting stages."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+def _task_count(n_rows: int) -> int:
+    """From the rows alone. Boosting has hundreds of stages, so tasks grow in size as well as in number."""
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
+
+
+def _medians(rows: DataFrame, features: Sequence[str]) -> list[float]:
+    """The median of the partitions' medians. One sketch over all would depend on the order of merging."""
+    own = rows.groupBy(F.spark_partition_id()).agg(
+        *(F.percentile_approx(name, 0.5, 1_000).alias(name) for name in features)
+    )
+    return list(own.agg(*(F.zeroifnull(F.median(name)) for name in features)).first())
+
+
+def _classifier(params: BoostingParams, balance: ClassBalance) -> GBTClassifier:
+    node_share = params.min_node_weight / (balance.n_negative + balance.weight * balance.n_positive)
+    can_split = node_share < 0.5
+    return GBTClassifier(
+        weightCol="weight",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth if can_split else 0,
+        stepSize=params.learning_rate,
+        maxBins=params.max_bins,
+        subsamplingRate=params.row_share,
+        featureSubsetStrategy="all" if params.feature_share == 1 else str(params.feature_share),
+        minWeightFractionPerNode=node_share if can_split else 0.0,
+        minInfoGain=params.min_gain,
+        seed=params.seed,
+    )

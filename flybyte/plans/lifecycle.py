@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.dates import ALL_DATES, last_sunday, training_cutoff
+from flybyte.ml.splits import SplitShares
 from flybyte.ml.training import BoostingParams
 from flybyte.operators.predictions import scoring_summary
 from flybyte.plans.ingest import IngestResult, backfill_catalog, ingest_day, ingest_feed
@@ -40,13 +41,14 @@ def cold_start(
     lookups: DataFrame,
     run_date: date,
     params: BoostingParams = BoostingParams(),
+    shares: SplitShares = SplitShares(),
 ) -> DataFrame:
     """Bring an empty store into service, and list each stage's figures as `metric` and `value`."""
     backfill = backfill_catalog(store, catalog)
     ingest = ingest_feed(store, feed, lookups)
     for view in STANDARD_VIEWS:
         store.create_view(view)
-    training = train_model(store, registry, training_cutoff(last_sunday(run_date)), params)
+    training = train_model(store, registry, training_cutoff(last_sunday(run_date)), params, shares=shares)
     scoring = score_missed(store, registry)
     stages = {
         "backfill": _ingest_figures(backfill),
@@ -60,11 +62,10 @@ def cold_start(
 
 
 def _ingest_figures(result: IngestResult) -> DataFrame:
-    return small_table(
-        result.batch.sparkSession,
-        [(result.n_rows, result.n_objects, result.n_hazardous)],
-        "n_rows bigint, n_objects bigint, n_hazardous bigint",
-    )
+    stored = {"n_rows": result.n_rows, "n_objects": result.n_objects, "n_hazardous": result.n_hazardous}
+    figures = (result.intake._asdict() if result.intake else {}) | stored
+    columns = ", ".join(f"{name} bigint" for name in figures)
+    return small_table(result.batch.sparkSession, [tuple(figures.values())], columns)
 
 
 def _as_metrics(stage: str, figures: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from flybyte.dates import DateRange, training_cutoff
 from flybyte.ml.evaluation import evaluate, validation_curve
 from flybyte.ml.nodes import feature_importance
 from flybyte.ml.promotion import Metrics, PromotionPolicy
-from flybyte.ml.splits import SPLIT, TEST, TRAIN, VALIDATION, known_by, part, with_split
+from flybyte.ml.splits import SPLIT, TEST, TRAIN, VALIDATION, SplitShares, known_by, part, with_split
 from flybyte.ml.studies import STUDY_PARAMS, search_parameters
 from flybyte.ml.training import BoostingParams, FittedModel, fit, side_by_side
 from flybyte.operators.history import latest_features
@@ -43,9 +43,9 @@ class TrainingResult:
     summary: DataFrame
 
 
-def write_training_sets(store: FeatureStore, cutoff: date) -> DataFrame:
+def write_training_sets(store: FeatureStore, cutoff: date, shares: SplitShares = SplitShares()) -> DataFrame:
     """Split the objects known by `cutoff`, and record the three sets with that cutoff."""
-    sets = with_split(known_by(store.latest.read(), cutoff))
+    sets = with_split(known_by(store.latest.read(), cutoff), shares)
     dated = sets.withColumn("training_cutoff_date", F.lit(cutoff))
     return store.runs.write("training_sets", cutoff, dated, partition_by=[SPLIT])
 
@@ -56,12 +56,13 @@ def train_model(
     cutoff: date,
     params: BoostingParams = BoostingParams(),
     policy: PromotionPolicy = PromotionPolicy(),
+    shares: SplitShares = SplitShares(),
 ) -> TrainingResult:
     """Fit and test a model, register it whatever its quality, and promote it if the policy allows.
 
     Its validation curve, feature importances and summary go to the run log under its version.
     """
-    sets = write_training_sets(store, cutoff)
+    sets = write_training_sets(store, cutoff, shares)
     model = fit(part(sets, TRAIN), params)
     metrics = evaluate(part(sets, TEST), model.ensemble).first().asDict()
     verdict = _register(registry, model, metrics, cutoff, policy)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flybyte.dates import last_sunday, shift
 from flybyte.ml import studies, training
+from flybyte.ml.nodes import nested_trees
 from flybyte.ml.promotion import PromotionPolicy
 from flybyte.ml.scoring import with_scores
-from flybyte.ml.splits import SPLIT, known_by
+from flybyte.ml.splits import SPLIT, SplitShares, known_by
 from flybyte.ml.training import BoostingParams
 from flybyte.operators.history import latest_per_object
 from flybyte.plans.lifecycle import cold_start
@@ -30,6 +31,12 @@ from flybyte.sources.tables import InputTables
 from flybyte.store.registry import ModelRegistry
 from flybyte.store.workspace import Workspace
 
+# A regularized alternative to the model in service, trained on more of the objects.
+EXPORT_PARAMS = BoostingParams(
+    n_estimators=100, max_depth=4, learning_rate=0.1, row_share=0.8, feature_share=0.5, min_node_weight=5
+)
+EXPORT_SHARES = SplitShares(validation=0.15, test=0.15)
+
 
 def training_split(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Write the train, validation and test sets, and list which object went where."""
@@ -81,6 +88,22 @@ def retrain_and_score_new(
     return score_discoveries(work.store, work.registry, cutoff).scored.select(*PREDICTION_COLUMNS)
 
 
+def train_and_export_model(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    params: BoostingParams = EXPORT_PARAMS,
+    shares: SplitShares = EXPORT_SHARES,
+) -> DataFrame:
+    """Train and register a model without promoting it, and give each saved tree with all that scoring needs."""
+    work = Workspace(spark, data_dir)
+    result = train_model(work.store, work.registry, cutoff, params, PromotionPolicy(automatic=False), shares)
+    record = result.verdict.record
+    figures = result.summary.select("model_version", "n_eligible", "n_train", "train_positives", "class_weight")
+    trees = nested_trees(work.registry.nodes([record])).join(figures, "model_version")
+    return trees.select("tree_index", *figures.columns, F.lit(record.base_margin).alias("base_margin"), "nodes")
+
+
 def cross_validation(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """An out-of-fold hazard score for every object known by the cutoff."""
     scored = studies.cross_validate(_eligible(spark, data_dir, cutoff))
@@ -116,7 +139,7 @@ def cold_start_lifecycle(
     spark: SparkSession,
     data_dir: str,
     run_date: date = RUN_DATE,
-    params: BoostingParams = studies.STUDY_PARAMS,
+    params: BoostingParams = BoostingParams(),
 ) -> DataFrame:
     """From landed responses alone to a monitored first model, with the figures of every stage."""
     work = Workspace(spark, data_dir)

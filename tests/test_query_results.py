@@ -1,12 +1,14 @@
 """The ready-made queries on the sample tables, against DuckDB or against quality floors."""
 
 import inspect
+from dataclasses import replace
 from importlib import import_module
 
 import pyarrow.compute as pc
 import pytest
 
 from flybyte.ml.training import BoostingParams
+from flybyte.operators.history import latest_features
 from flybyte.queries import (
     monitoring,
     monitoring_sql,
@@ -18,7 +20,7 @@ from flybyte.queries import (
     training,
 )
 from flybyte.sources.tables import InputTables
-from tests.brute_force import pairwise_auc, two_sample_p_value
+from tests.brute_force import pairwise_auc, two_sample_p_value, walk_trees
 from tests.builders import only, values
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -121,6 +123,17 @@ def test_a_trained_model_does_well_on_held_out_objects(spark, small_data):
     assert pairwise_auc(values(scored.where("split = 'test'"), "label", "hazard_probability")) > 0.9
 
 
+def test_exported_trees_score_well_without_the_library(spark, small_data):
+    params = replace(training.EXPORT_PARAMS, n_estimators=6)
+    trees = training.train_and_export_model(spark, small_data, params=params).collect()
+    nodes = [node.asDict() | {"tree_index": tree.tree_index} for tree in trees for node in tree.nodes]
+    assert sorted(tree.tree_index for tree in trees) == list(range(6))
+    assert trees[0].n_train / trees[0].n_eligible == pytest.approx(0.7, abs=0.04)
+    assert min(node["cover"] for node in nodes) >= 5
+    objects = latest_features(InputTables(spark, small_data).history).limit(500).collect()
+    assert pairwise_auc((row[-1], sum(walk_trees(nodes, row.asDict()))) for row in objects) > 0.95
+
+
 def test_a_retrained_champion_does_well_on_later_discoveries(spark, small_data):
     scored = training.retrain_and_score_new(spark, small_data, params=FEW_TREES)
     history = InputTables(spark, small_data).history.where("first_observation_date > '2025-06-22'")

@@ -1,5 +1,7 @@
+import inspect
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -13,9 +15,10 @@ from flybyte.ml.export import node_table
 from flybyte.ml.nodes import build_ensemble
 from flybyte.ml.promotion import PromotionPolicy
 from flybyte.ml.scoring import with_scores
-from flybyte.ml.splits import known_by, part, with_split
+from flybyte.ml.splits import SplitShares, known_by, part, with_split
 from flybyte.ml.training import BoostingParams, class_weight, fit
 from flybyte.plans.training import backtest_retraining, train_model, tune_model
+from flybyte.queries.training import cold_start_lifecycle
 from flybyte.schema import LABEL
 from tests.brute_force import pairwise_auc
 from tests.builders import TODAY, day, features, flat_row, only, population, register, table, values
@@ -34,6 +37,49 @@ def labels(n_negative, n_positive):
 
 def test_the_default_model_has_300_shallow_trees():
     assert BoostingParams() == BoostingParams(300, max_depth=3, learning_rate=0.05, seed=42)
+    assert inspect.signature(cold_start_lifecycle).parameters["params"].default == BoostingParams()
+
+
+def test_hazardous_rows_weigh_more_in_the_fit():
+    alike = features(*(flat_row(str(n), is_potentially_hazardous=int(n < 10)) for n in range(100)))
+    root = only(fit(alike, BoostingParams(n_estimators=1)).nodes)
+    assert root["cover"] == pytest.approx(90 + 3 * 10)
+    assert root["leaf_value"] == pytest.approx(2 * (3 * 10 - 90) / (90 + 3 * 10))
+
+
+def test_the_trees_depend_neither_on_the_cores_nor_on_the_layout_of_the_input(spark, monkeypatch):
+    x, y = (F.abs(F.hash("id", F.lit(seed))) / 2**31 for seed in (1, 2))
+    rows = spark.range(80_000).select(
+        F.col("id").cast("string").alias("asteroid_id"),
+        F.when(F.col("id") % 9 > 0, x).alias("x"),
+        y.alias("y"),
+        (x + y > 1.3).cast("int").alias(LABEL),
+    )
+
+    def splits(cores, laid_out):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        nodes = fit(laid_out, BoostingParams(n_estimators=2, row_share=0.8), "xy").nodes
+        return values(nodes, "node_id", "feature", "threshold", "missing_node")
+
+    assert splits(2, rows.coalesce(1)) == splits(16, rows.repartition(7).sortWithinPartitions("y"))
+
+
+def test_row_and_feature_shares_and_least_weight_and_gain_shape_the_trees(objects):
+    def nodes(**changes):
+        return fit(objects, replace(QUICK, **changes)).nodes.toPandas()
+
+    plain, sampled = nodes(), nodes(row_share=0.5, feature_share=0.06)
+    total = plain.cover.max()
+    assert sampled[sampled.node_depth == 0].cover.tolist() == pytest.approx([total / 2] * 3, rel=0.2)
+    assert set(sampled[sampled.node_depth == 0].feature) - {"moid_au", "absolute_magnitude_h"}
+    assert plain.cover.min() < 150 <= nodes(min_node_weight=150).cover.min() < total
+    assert set(nodes(min_gain=9.0).feature) == set(nodes(min_node_weight=total).feature) == {"leaf"}
+
+
+def test_a_run_takes_the_split_shares_that_it_is_given(store, registry, objects):
+    store.add_features(objects)
+    result = train_model(store, registry, TODAY, BoostingParams(n_estimators=1), shares=SplitShares(0, 0.5))
+    assert values(result.summary, "n_train", "n_validation", "n_test") == [pytest.approx((300, 0, 300), rel=0.12)]
 
 
 def test_the_class_weight_is_the_root_of_the_imbalance():
@@ -64,7 +110,7 @@ def test_the_split_has_the_right_shares_and_depends_only_on_id_and_seed():
     assert set(values(with_split(ids.where("asteroid_id > '3'").repartition(5)))) < set(split)
     assert values(with_split(ids, seed=7)) != split
     with pytest.raises(ValueError, match="shares"):
-        with_split(ids, validation_share=0.5, test_share=0.5)
+        SplitShares(validation=0.5, test=0.5)
 
 
 def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark, objects):
