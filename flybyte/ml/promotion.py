@@ -1,7 +1,8 @@
 """Deciding whether a model replaces the champion."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,13 @@ class PromotionPolicy:
 
 def champion_gate(
     rows: DataFrame,
-    models: Sequence[Model],
+    groups: Iterable[Sequence[Model]],
     champion_version: str | None,
     policy: PromotionPolicy = PromotionPolicy(),
 ) -> DataFrame:
-    """Measure all `models` on the same labelled rows in one pass, and apply the policy to each."""
-    measured = materialize(_metrics_per_model(rows, models, with_area=policy.metric == "roc_auc"))
+    """Measure models on the same labelled rows, in one pass per group, and apply the policy to each."""
+    measure = partial(_metrics_per_model, rows, with_area=policy.metric == "roc_auc")
+    measured = reduce(DataFrame.union, [materialize(measure(models)) for models in groups] or [measure([])])
     metrics = {row.model_version: row.asDict() for row in measured.collect()}
     champion = metrics.get(champion_version)
     approved = [version for version, own in metrics.items() if policy.approves(own, champion)]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flybyte.functions.shapley import contributions, expected_margin
 from flybyte.functions.trees import Ensemble, margin, margins
 from flybyte.operators.predictions import tag_source
 from flybyte.schema import APPROACH_KEY, LABEL, OBJECT_ID, PREDICTED, PROBABILITY
@@ -47,6 +48,19 @@ def predict(rows: DataFrame, model: Model) -> DataFrame:
     return tag_source(score(rows, model), model.record.training_cutoff)
 
 
+def explain(rows: DataFrame, model: Model) -> DataFrame:
+    """Per approach, its `margin` as the model's `expected_margin` plus one `contrib_` column per feature."""
+    ensemble = model.ensemble
+    require_features(rows, ensemble.features)
+    return rows.withColumn("shares", contributions(ensemble)).select(
+        *APPROACH_KEY,
+        F.lit(model.record.version).alias("model_version"),
+        margin(ensemble).alias("margin"),
+        F.lit(expected_margin(ensemble)).alias("expected_margin"),
+        *(F.col("shares")[at].alias(f"contrib_{name}") for at, name in enumerate(ensemble.features)),
+    )
+
+
 def overturned_verdicts(predictions: DataFrame, features: DataFrame, model: Model) -> DataFrame:
     """The stored predictions whose class `model` would change, with old and new values."""
     stored = predictions.select(*APPROACH_KEY, *_verdict("old"))

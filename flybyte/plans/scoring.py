@@ -1,4 +1,4 @@
-"""Jobs that score stored feature rows with the champion and upsert the predictions."""
+"""Jobs that score stored feature rows with the champion or a chosen `version`, and upsert the predictions."""
 
 import logging
 from dataclasses import dataclass
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from flybyte.dates import parse_date, shift
 from flybyte.ml.scoring import predict
 from flybyte.operators.predictions import scoring_summary
-from flybyte.schema import APPROACH_KEY, FIRST_OBSERVED, PREDICTION_ROWS
+from flybyte.schema import APPROACH_KEY, FIRST_OBSERVED, PREDICTED, PREDICTION_ROWS
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import INFERENCE_VIEW, FeatureStore
 from flybyte.store.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
 
+_ROLLBACK_COLUMNS = ("action", "old_version", "old_class")
+
 
 @dataclass(frozen=True)
 class ScoringResult:
@@ -30,39 +32,81 @@ class ScoringResult:
     n_new_hazardous: int = 0
 
 
-def score_day(store: FeatureStore, registry: ModelRegistry, run_date: date | str) -> ScoringResult:
+@dataclass(frozen=True)
+class RollbackResult:
+    """The predictions of withdrawn models: their keys, `action`, `old_version` and `old_class`, and totals."""
+
+    affected: DataFrame
+    n_rescored: int
+    n_stranded: int
+    n_overturned: int
+
+
+def score_day(
+    store: FeatureStore, registry: ModelRegistry, run_date: date | str, version: str | None = None
+) -> ScoringResult:
     """Score the approaches of one day."""
-    return score_range(store, registry, run_date, run_date)
+    return score_range(store, registry, run_date, run_date, version)
 
 
 def score_range(
-    store: FeatureStore, registry: ModelRegistry, start: date | str, end: date | str
+    store: FeatureStore,
+    registry: ModelRegistry,
+    start: date | str,
+    end: date | str,
+    version: str | None = None,
 ) -> ScoringResult:
     """Score the approaches from `start` to `end`, both included and both required."""
     rows = store.read_view(INFERENCE_VIEW, parse_date(start), shift(parse_date(end), 1))
-    return _score(store, registry, rows)
+    return _score(store, registry, rows, version)
 
 
-def score_missed(store: FeatureStore, registry: ModelRegistry) -> ScoringResult:
+def score_missed(store: FeatureStore, registry: ModelRegistry, version: str | None = None) -> ScoringResult:
     """Score only the approaches that have no prediction from any model."""
     unscored = store.read_view(INFERENCE_VIEW).join(
         store.predictions.read(), list(APPROACH_KEY), "left_anti"
     )
-    return _score(store, registry, unscored)
+    return _score(store, registry, materialize(unscored), version)
 
 
-def score_discoveries(store: FeatureStore, registry: ModelRegistry, after: date) -> ScoringResult:
+def score_discoveries(
+    store: FeatureStore, registry: ModelRegistry, after: date, version: str | None = None
+) -> ScoringResult:
     """Score every approach of the objects first observed after a date."""
     rows = store.read_view(INFERENCE_VIEW).where(F.col(FIRST_OBSERVED) > after)
-    return _score(store, registry, rows)
+    return _score(store, registry, rows, version)
 
 
-def _score(store: FeatureStore, registry: ModelRegistry, rows: DataFrame) -> ScoringResult:
-    """Having nothing to score writes nothing, and is no error even without a champion."""
-    if registry.champion() is None and rows.isEmpty():
+def roll_back(store: FeatureStore, registry: ModelRegistry, version: str) -> RollbackResult:
+    """Make `version` the champion again, and rescore with it whatever later versions predicted.
+
+    A prediction whose approach has left the history is stranded and stays. All models remain registered.
+    """
+    model = registry.load_version(version)
+    registry.promote(version)
+    withdrawn = [record.version for record in registry.records() if int(record.version) > int(version)]
+    outdated = (
+        store.predictions.read()
+        .where(F.col("model_version").isin(withdrawn))
+        .select(*APPROACH_KEY, F.col("model_version").alias("old_version"), F.col(PREDICTED).alias("old_class"))
+    )
+    known = store.read_view(INFERENCE_VIEW).withColumn("action", F.lit("rescored"))
+    matched = outdated.join(known, list(APPROACH_KEY), "left").fillna("stranded", ["action"])
+    affected = materialize(predict(matched, model).select(*PREDICTION_ROWS.names, *_ROLLBACK_COLUMNS))
+    is_rescored = F.col("action") == "rescored"
+    store.add_predictions(affected.where(is_rescored))
+    is_overturned = is_rescored & (F.col(PREDICTED) != F.col("old_class"))
+    counts = affected.agg(*map(F.count_if, (is_rescored, ~is_rescored, is_overturned))).first()
+    log.info("rolled back to v%s: %d rows rescored, %d stranded, %d verdicts overturned", version, *counts)
+    return RollbackResult(affected.select(*APPROACH_KEY, *_ROLLBACK_COLUMNS), *counts)
+
+
+def _score(store: FeatureStore, registry: ModelRegistry, rows: DataFrame, version: str | None) -> ScoringResult:
+    """Having nothing to score loads no model and writes nothing."""
+    if rows.isEmpty():
         absent = (field for field in PREDICTION_ROWS if field.name not in rows.columns)
         return ScoringResult(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
-    model = registry.load_champion()
+    model = registry.load_version(version) if version else registry.load_champion()
     scored = materialize(predict(rows, model))
     store.add_predictions(scored)
     counts = scoring_summary(scored).first().asDict()

@@ -10,14 +10,15 @@ from flybyte.ml import evaluation, nodes, promotion, scoring
 from flybyte.ml.promotion import PromotionPolicy
 from flybyte.operators.predictions import tag_source
 from flybyte.plans.lifecycle import ingest_and_score_day
-from flybyte.plans.scoring import score_day, score_missed, score_range
+from flybyte.plans.scoring import roll_back, score_day, score_missed, score_range
 from flybyte.queries import RUN_DATE
-from flybyte.schema import IDENTITY_COLUMNS, PREDICTION_COLUMNS
+from flybyte.schema import APPROACH_KEY, IDENTITY_COLUMNS, PREDICTED, PREDICTION_COLUMNS
 from flybyte.sources.tables import InputTables
 from flybyte.store.feature_store import INFERENCE_VIEW
 from flybyte.store.workspace import Workspace
 
 RESCORE_FROM = shift(RUN_DATE, -90)
+ROLLBACK_VERSION = "7"
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,28 @@ def daily_ingest_and_score(
     return result.scored.select(*PREDICTION_COLUMNS)
 
 
+def model_rollback_job(spark: SparkSession, data_dir: str, version: str = ROLLBACK_VERSION) -> DataFrame:
+    """The predictions table after going back to an earlier model, and what happened to each row."""
+    work = Workspace(spark, data_dir)
+    affected = roll_back(work.store, work.registry, version).affected
+    return (
+        work.store.predictions.read()
+        .join(affected, list(APPROACH_KEY), "left")
+        .select(
+            *PREDICTION_COLUMNS,
+            F.coalesce("action", F.lit("kept")).alias("action"),
+            F.coalesce("old_version", "model_version").alias("old_version"),
+            F.coalesce("old_class", PREDICTED).alias("old_class"),
+        )
+    )
+
+
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature adds to the champion's margin for every approach."""
+    work = Workspace(spark, data_dir)
+    return scoring.explain(work.store.read_view(INFERENCE_VIEW), work.registry.load_champion())
+
+
 def rescore_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored verdicts that the champion would overturn."""
     work = Workspace(spark, data_dir)
@@ -91,9 +114,9 @@ def champion_gate(
 ) -> DataFrame:
     """Every registered model on the same objects, and whether it would replace the champion."""
     work = Workspace(spark, data_dir)
-    models, champion = work.registry.load(work.registry.records()), work.registry.champion()
+    groups, champion = work.registry.load_in_groups(), work.registry.champion()
     objects = work.store.latest.read()
-    return promotion.champion_gate(objects, models, champion and champion.version, policy)
+    return promotion.champion_gate(objects, groups, champion and champion.version, policy)
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:

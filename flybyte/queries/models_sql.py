@@ -73,6 +73,23 @@ SCORE_MISSED_APPROACHES = f"""
 DAILY_INGEST_AND_SCORE = f"""
     SELECT {PREDICTION_ROW} FROM ({scored(_dated(DAILY_FEED_INGEST, "2025-06-30", "2025-06-30"))})"""
 
+_ROLLED_BACK = f"""
+    SELECT *, model_version AS old_version, predicted_hazardous AS old_class,
+           CASE WHEN model_version NOT IN (SELECT model_version FROM model_registry
+                                           WHERE model_version::HUGEINT > 7) THEN 'kept'
+                WHEN is_known THEN 'rescored' ELSE 'stranded' END AS action
+    FROM stored_predictions LEFT JOIN (SELECT {KEY}, true AS is_known FROM approach_history) USING ({KEY})"""
+
+_TO_RESCORE = f"""
+    FROM ({HISTORY})
+    JOIN (SELECT {KEY}, action, old_version, old_class FROM ({_ROLLED_BACK})) USING ({KEY})
+    WHERE action = 'rescored'"""
+
+MODEL_ROLLBACK_JOB = " UNION ALL ".join(
+    f"SELECT {PREDICTION_ROW}, action, old_version, old_class FROM ({rows})"
+    for rows in (scored(_TO_RESCORE, "model_version = '7'"), f"FROM ({_ROLLED_BACK}) WHERE action <> 'rescored'")
+)
+
 RESCORE_CHANGES = f"""
     SELECT {KEY}, kept.model_version AS old_version, kept.hazard_probability AS old_probability,
            kept.predicted_hazardous AS old_class, fresh.model_version AS new_version,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property, reduce
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from flybyte.dates import parse_date
 from flybyte.errors import MissingModelError
 from flybyte.functions.trees import Ensemble
-from flybyte.ml.nodes import build_ensemble, collect_nodes
+from flybyte.ml.nodes import MAX_LOADED_NODES, build_ensemble, collect_nodes
 from flybyte.schema import MODEL_FEATURES, NODE_ROWS
 from flybyte.sources.files import Location, NumberedFiles
 
@@ -98,17 +99,33 @@ class ModelRegistry:
     def load(self, records: Sequence[ModelRecord]) -> list[Model]:
         """The models of these records. Each one's trees are read once per registry object."""
         if missing := [record for record in records if record.version not in self._loaded]:
-            nodes = collect_nodes(self.nodes(missing))
-            for record in missing:
-                own = [node for node in nodes if node["model_version"] == record.version]
-                ensemble = build_ensemble(own, record.features, record.base_margin)
-                self._loaded[record.version] = Model(record, ensemble)
+            self._loaded |= {model.record.version: model for model in self._read(missing)}
         return [self._loaded[record.version] for record in records]
 
     def load_champion(self) -> Model:
         """The champion with its trees."""
         return self.load([self.require_champion()])[0]
 
+    def load_version(self, version: str) -> Model:
+        """A model with its trees; it is an error if the version isn't registered."""
+        if chosen := [record for record in self.records() if record.version == version]:
+            return self.load(chosen)[0]
+        raise MissingModelError(f"there is no model version {version}")
+
+    def load_in_groups(self, max_nodes: int = MAX_LOADED_NODES) -> Iterator[list[Model]]:
+        """All models, in groups of at most `max_nodes` nodes. Only one group is in memory at a time."""
+        if not (records := self.records()):
+            return
+        sizes = Counter(dict(self.nodes(records).groupBy("model_version").count().collect()))
+        group, room = [], max_nodes
+        for record in records:
+            if group and sizes[record.version] > room:
+                yield self._read(group, max_nodes)
+                group, room = [], max_nodes
+            group.append(record)
+            room -= sizes[record.version]
+        yield self._read(group, max_nodes)
+
     def nodes(self, records: Sequence[ModelRecord]) -> DataFrame:
         """The node table of these models."""
         adopted = {row.model_version for row in self._adopted_rows}
@@ -161,6 +178,15 @@ class ModelRegistry:
     def _adopted_rows(self) -> list[Row]:
         return [] if self._adopted_models is None else self._adopted_models().collect()
 
+    def _read(self, records: Sequence[ModelRecord], max_nodes: int = MAX_LOADED_NODES) -> list[Model]:
+        nodes = defaultdict(list)
+        for node in collect_nodes(self.nodes(records), max_nodes):
+            nodes[node["model_version"]].append(node)
+        return [
+            Model(record, build_ensemble(nodes[record.version], record.features, record.base_margin))
+            for record in records
+        ]
+
     def _nodes_of(self, record: ModelRecord) -> Location:
         return self._versions / f"{record.version}-{record.run_id}"
 

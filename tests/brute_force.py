@@ -1,6 +1,9 @@
 """Slow, obvious versions of the statistics, to check the fast ones against."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
+from itertools import permutations
+from statistics import fmean
 
 import numpy as np
 
@@ -44,3 +47,28 @@ def walk_trees(nodes: Sequence[dict], row: dict) -> list[float]:
                 node = by_id[node["yes_node" if value < node["threshold"] else "no_node"]]
         reached[node["tree_index"]] = node["leaf_value"]
     return [reached[tree] for tree in sorted(reached)]
+
+
+def shapley_values(nodes: Sequence[dict], row: dict) -> list[float]:
+    """Each feature's mean gain in expected margin, over all orders in which the features become known."""
+    by_id = {node["node_id"]: node for node in nodes}
+
+    def expected(node, known):
+        if node["feature"] == "leaf":
+            return node["leaf_value"]
+        yes, no, value = by_id[node["yes_node"]], by_id[node["no_node"]], row[node["feature"]]
+        if node["feature"] in known:
+            taken = by_id[node["missing_node"]] if value is None else yes if value < node["threshold"] else no
+            return expected(taken, known)
+        share = yes["cover"] / (yes["cover"] + no["cover"]) if yes["cover"] or no["cover"] else 0.5
+        return share * expected(yes, known) + (1 - share) * expected(no, known)
+
+    @cache
+    def worth(known):
+        return sum(expected(node, known) for node in nodes if not node["node_depth"])
+
+    def gain(name, order):
+        before = frozenset(order[: order.index(name)])
+        return worth(before | {name}) - worth(before)
+
+    return [fmean(gain(name, order) for order in permutations(row)) for name in row]

@@ -4,7 +4,7 @@ from flybyte.errors import MissingModelError
 from flybyte.ml.promotion import PromotionPolicy, champion_gate
 from flybyte.schema import MODEL_ROWS
 from flybyte.store.registry import ModelRegistry
-from tests.builders import TODAY, features, flat_row, frame, register, stump, values
+from tests.builders import CLOSE_ORBITS_ARE_HAZARDOUS, TODAY, features, flat_row, frame, register, stump, values
 
 BACKWARDS = stump(0, "moid_au", 0.05, below=-2.0, above=2.0)
 TIMID = stump(0, "moid_au", 0.05, below=-1.0, above=-2.0)
@@ -67,6 +67,16 @@ def test_an_unknown_metric_is_refused():
 def test_the_gate_measures_all_models_on_the_same_rows(registry, champion, policy, expected):
     records = [register(registry), register(registry, BACKWARDS), register(registry, TIMID)]
     rows = features(flat_row(), flat_row(moid_au=0.3, is_potentially_hazardous=0))
-    gate = champion_gate(rows, registry.load(records), champion, policy)
+    gate = champion_gate(rows, [registry.load(records)], champion, policy)
     assert [row[1:] for row in values(gate, "model_version", policy.metric, "promote")] == expected
     assert set(values(gate, f"champion_{policy.metric}")) == {champion and 1.0}
+
+
+def test_the_gate_takes_more_nodes_than_one_load_allows(registry):
+    rows = features(flat_row())
+    assert champion_gate(rows, registry.load_in_groups(), None).collect() == []
+    for nodes in (BACKWARDS, TIMID, CLOSE_ORBITS_ARE_HAZARDOUS):
+        register(registry, nodes)
+    assert [len(group) for group in registry.load_in_groups(max_nodes=6)] == [2, 1]
+    gate = champion_gate(rows, registry.load_in_groups(max_nodes=6), "3")
+    assert values(gate, "model_version", "promote") == [("1", False), ("2", False), ("3", True)]

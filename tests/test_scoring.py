@@ -1,17 +1,19 @@
 import itertools
 import math
 import random
+from types import SimpleNamespace
 
 import pytest
 
 from flybyte.errors import InvalidDateError, MissingModelError
 from flybyte.ml.evaluation import permutation_importance, validation_curve
 from flybyte.ml.nodes import build_ensemble, collect_nodes, feature_importance
-from flybyte.ml.scoring import with_scores
+from flybyte.ml.scoring import explain, with_scores
 from flybyte.plans.lifecycle import ingest_and_score_day
-from flybyte.plans.scoring import score_day, score_missed, score_range
+from flybyte.plans.scoring import roll_back, score_day, score_missed, score_range
 from flybyte.schema import MODEL_FEATURES, NODE_ROWS, SOURCE_KNOWN, SOURCE_NEW
-from tests.brute_force import pairwise_auc, walk_trees
+from flybyte.store.registry import Model
+from tests.brute_force import pairwise_auc, shapley_values, walk_trees
 from tests.builders import (
     NAN,
     TODAY,
@@ -78,6 +80,24 @@ def test_scores_match_walking_each_tree(forest, points):
     ]
 
 
+def test_explanations_equal_shapley_values_over_all_orders_of_features(forest):
+    chance, names = random.Random(13), "uvwxyz"
+    nodes = [
+        node | {"cover": chance.choice([0.0, 1.0, 2.5])} | ({"feature": chance.choice(names[1:])} if is_split else {})
+        for node in forest
+        for is_split in [node["feature"] != "leaf"]
+    ]
+    points = [dict(zip(names, chance.choices([*GRID, None], k=len(names)), strict=True)) for _ in range(8)]
+    rows = table(
+        ((n, TODAY, *point.values()) for n, point in enumerate(points)),
+        f"asteroid_id int, close_approach_date date, {', '.join(f'{name} double' for name in names)}",
+    )
+    model = Model(SimpleNamespace(version="1"), build_ensemble(nodes, names, base_margin=0.5))
+    for point, (_, _, _, margin, expected, *shares) in zip(points, values(explain(rows, model)), strict=True):
+        assert shares == pytest.approx(shapley_values(nodes, point), abs=1e-12)
+        assert margin == pytest.approx(0.5 + sum(walk_trees(nodes, point))) == expected + sum(shares)
+
+
 def test_an_even_chance_is_not_hazardous():
     undecided = build_ensemble([leaf(0, 0, 0.5, depth=0)], MODEL_FEATURES, base_margin=-0.5)
     scored = with_scores(features(flat_row()), undecided)
@@ -159,6 +179,42 @@ def test_an_empty_day_needs_no_champion_and_writes_nothing(store, registry):
     assert not store.predictions.exists()
 
 
+def test_an_empty_day_loads_no_model(store, registry, monkeypatch):
+    register(registry)
+    monkeypatch.setattr(registry, "load", lambda _: pytest.fail("a model was loaded"))
+    assert score_day(store, registry, TODAY).total == 0
+
+
+def test_a_chosen_version_scores_in_place_of_the_champion(store, registry):
+    register(registry)
+    register(registry, stump(0, "moid_au", 0.05, -2.0, 2.0), promote=False)
+    store.add_features(features(flat_row()))
+    score_day(store, registry, TODAY, version="2")
+    assert values(store.predictions.read(), "model_version", "predicted_hazardous") == [("2", 0)]
+    assert registry.champion().version == "1"
+
+
+def test_a_rollback_rescores_only_what_later_registered_models_wrote(store, registry):
+    for _ in range(3):
+        register(registry)
+    writers = {"earlier": "1", "later": "3", "stranded": "3", "unregistered": "9"}
+    store.add_features(features(*(flat_row(name) for name in writers if name != "stranded")))
+    store.add_predictions(predictions(*(prediction(name, p=0.1, model_version=writers[name]) for name in writers)))
+    with pytest.raises(MissingModelError):
+        roll_back(store, registry, "02")
+    assert registry.champion().version == "3"
+
+    first, second = roll_back(store, registry, "2"), roll_back(store, registry, "2")
+    assert (first.n_rescored, first.n_stranded, first.n_overturned, second.n_rescored) == (1, 1, 1, 0)
+    assert (registry.champion().version, len(registry.records())) == ("2", 3)
+    assert values(store.predictions.read(), "asteroid_id", "model_version", "predicted_hazardous") == [
+        ("earlier", "1", 0),
+        ("later", "2", 1),
+        ("stranded", "3", 0),
+        ("unregistered", "9", 0),
+    ]
+
+
 def test_missed_approaches_are_scored_once(store, registry):
     register(registry)
     store.add_features(features(flat_row("scored"), flat_row("missed")))
