@@ -1,7 +1,8 @@
 """Counting positives and negatives per distinct score, on Arrow batches."""
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,43 @@ PACKED = pa.schema(
 )
 SLICE_TOTALS = pa.schema({**_PLACE, "n_positive": pa.int64(), "n_negative": pa.int64(), "wins": pa.float64()})
 
+_TALLY_BYTES = 64 << 20
+
+
+class Slicing(NamedTuple):
+    """Per position, rising `knots` among its scores. Each stretch between two is cut into `steps` slices."""
+
+    knots: np.ndarray
+    steps: int
+
+    def numbers(self, position: int, scores: np.ndarray) -> np.ndarray:
+        """Each score's slice. The numbers rise with the scores."""
+        knots = self.knots[position]
+        stretches = knots[1:-1].searchsorted(scores, "right")
+        widths = np.diff(knots)[stretches]
+        shares = np.divide(scores - knots[stretches], widths, out=np.zeros(len(scores)), where=widths > 0)
+        return stretches * self.steps + (shares * self.steps).clip(0, self.steps - 1).astype(int)
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays, with one matrix row per array position."""
     return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1).T
 
 
-def pack(cuts: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `label` and `scores` into `PACKED` tallies, split at each position's `cuts`."""
-    for batch in batches:
-        labels, matrix = batch["label"].to_numpy(), as_matrix(batch["scores"])
-        runs = [
-            (position, number, label, scores, counts)
-            for label in np.unique(labels)
-            for position, column in enumerate(matrix[:, labels == label])
-            for number, scores, counts in _slices(column, [] if cuts is None else cuts[position])
-        ]
-        yield pa.record_batch(list(map(list, zip(*runs, strict=True))), schema=PACKED)
+def pack(slicing: Slicing | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `label` and `scores` into `PACKED` tallies, one per position, slice and label."""
+    for rows in _gathered(batches):
+        labels, matrix = rows["label"].to_numpy(), as_matrix(rows["scores"])
+        for label in np.unique(labels):
+            own = np.flatnonzero(labels == label)
+            for position, column in enumerate(matrix):
+                scores, counts = np.unique(column[own], return_counts=True)
+                numbers = slicing.numbers(position, scores) if slicing else np.zeros(len(scores), int)
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                offsets = np.append(starts, len(scores)).astype(np.int32)
+                places = np.broadcast_arrays(position, numbers[starts], label)
+                lists = (pa.ListArray.from_arrays(offsets, values) for values in (scores, counts.astype(np.int32)))
+                yield pa.record_batch([*(place.astype(np.int32) for place in places), *lists], schema=PACKED)
 
 
 def count_wins(tallies: pa.Table) -> pa.Table:
@@ -46,13 +67,16 @@ def count_wins(tallies: pa.Table) -> pa.Table:
     return pa.table([*place, *([total] for total in totals)], schema=SLICE_TOTALS)
 
 
-def _slices(scores: np.ndarray, cuts: Sequence[float]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The number, distinct scores and their counts of each slice that has any."""
-    distinct, counts = np.unique(scores, return_counts=True)
-    edges = np.concatenate(([0], distinct.searchsorted(cuts), [len(distinct)]))
-    for number in np.flatnonzero(np.diff(edges)):
-        inside = slice(edges[number], edges[number + 1])
-        yield number, distinct[inside], counts[inside].astype(np.int32)
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Several batches at a time, so that equal scores meet and each tally is longer."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= _TALLY_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _sorted_tally(tallies: pa.Table, label: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flybyte.functions.tallies import PACKED, SLICE_TOTALS, as_matrix, count_wins, pack
+from flybyte.functions.tallies import PACKED, SLICE_TOTALS, Slicing, as_matrix, count_wins, pack
 from flybyte.functions.values import ratio_or_zero
 from flybyte.operators.ordered import SLICE, rows_before, sliced, with_running_totals
 from flybyte.schema import LABEL, PREDICTED, PROBABILITY
@@ -24,9 +24,9 @@ CONFUSION_COLUMNS = tuple(f"{outcome}s" for outcome in OUTCOMES)
 RATE_COLUMNS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 METRIC_COLUMNS = (*CONFUSION_COLUMNS, *RATE_COLUMNS)
 
-# Together these bound the random rows that are fetched to place the cuts between slices.
-_MAX_SLICES = 2_000
-_DRAWS_PER_SLICE = 20
+# Together these bound the random rows that are fetched to place knots. Slices between knots are unlimited.
+_MAX_KNOTS = 2_000
+_DRAWS_PER_KNOT = 20
 
 
 def outcome_tests(label: str = LABEL, predicted: str = PREDICTED) -> dict[str, Column]:
@@ -99,14 +99,16 @@ def roc_auc_per_position(
     With hundreds of scores a row, one shuffled row per score would be the whole cost. So each task
     tallies its scores and ships them as arrays, cut into ranges of about `rows_per_slice` rows.
     """
-    n_rows, cuts = rows.count(), None
-    if (n_slices := min(math.ceil(n_rows / rows_per_slice), _MAX_SLICES)) > 1:
-        share = min(1.0, _DRAWS_PER_SLICE * n_slices / n_rows)
+    n_rows, slicing = rows.count(), None
+    if (n_slices := math.ceil(n_rows / rows_per_slice)) > 1:
+        n_stretches = min(n_slices, _MAX_KNOTS)
+        share = min(1.0, _DRAWS_PER_KNOT * n_stretches / n_rows)
         drawn = as_matrix(rows.sample(share, seed=0).select(scores).toArrow()[0])
-        cuts = np.quantile(drawn, np.arange(1, n_slices) / n_slices, axis=1, method="lower").T
+        knots = np.quantile(drawn, np.linspace(0, 1, n_stretches + 1), axis=1, method="lower").T
+        slicing = Slicing(knots, steps=math.ceil(n_slices / n_stretches))
     slices = (
         rows.select(F.col(label).alias("label"), scores.alias("scores"))
-        .mapInArrow(lambda batches: pack(cuts, batches), from_arrow_schema(PACKED))
+        .mapInArrow(lambda batches: pack(slicing, batches), from_arrow_schema(PACKED))
         .groupBy("position", "slice")
         .applyInArrow(count_wins, from_arrow_schema(SLICE_TOTALS))
     )

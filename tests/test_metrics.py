@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flybyte.dates import DateRange
+from flybyte.functions.tallies import Slicing
 from flybyte.operators.metrics import (
     calibration,
     classification_metrics,
@@ -72,8 +74,17 @@ def test_the_area_matches_a_count_over_all_pairs(scored):
     assert areas == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize("rows_per_slice", [40, 10_000])
-def test_areas_per_position_are_exact_however_the_scores_are_sliced(scored, rows_per_slice):
+def test_slices_go_on_shrinking_when_there_are_no_more_knots():
+    scores = np.linspace(0, 1, 8_000, endpoint=False)
+    sizes = np.bincount(Slicing(np.array([[0.0, 0.5, 1.0]]), steps=40).numbers(0, scores))
+    assert sizes.tolist() == pytest.approx([100] * 80, abs=1)
+
+
+@pytest.mark.parametrize(("rows_per_slice", "max_knots"), [(40, 2_000), (40, 2), (10_000, 2_000)])
+def test_areas_per_position_are_exact_however_the_scores_are_sliced(
+    scored, monkeypatch, rows_per_slice, max_knots
+):
+    monkeypatch.setattr("flybyte.operators.metrics._MAX_KNOTS", max_knots)
     score = F.col("hazard_probability")
     variants = F.array(score, -score, F.floor(score * 3).cast("double"), F.lit(0.0))
     areas = roc_auc_per_position(labelled(scored), variants, rows_per_slice=rows_per_slice)
