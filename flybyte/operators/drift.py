@@ -107,7 +107,7 @@ def drift_per_run_date(history: DataFrame, run_dates: Sequence[date]) -> DataFra
 
 def score_drift(predictions: DataFrame) -> DataFrame:
     """Compare each week's predicted probabilities and hazardous share with the week before."""
-    weekly = predictions.select(week_start(APPROACH_DATE).alias(WEEK), PROBABILITY, PREDICTED)
+    weekly = materialize(predictions.select(week_start(APPROACH_DATE).alias(WEEK), PROBABILITY, PREDICTED))
     sides = {"baseline": ~F.col("is_current"), "current": F.col("is_current")}
     means = in_adjacent_weeks(weekly).groupBy(WEEK).agg(
         *(

@@ -68,8 +68,8 @@ def check_performance(store: FeatureStore, run_date: date) -> DataFrame:
 def monitor(store: FeatureStore, run_date: date, alert_share: float = ALERT_SHARE) -> DataFrame:
     """Run all four checks and return their one-row record.
 
-    The run log gets it as `monitoring`, the per-feature tests as `feature_drift`, and a
-    `drift_alert` if at least `alert_share` of the features drift.
+    The run log gets it as `monitoring`, the per-feature tests as `feature_drift`, and as
+    `drift_alert` whether at least `alert_share` of the features drift, so that a rerun can clear it.
     """
     tests = store.runs.write("feature_drift", run_date, check_drift(store, run_date))
     quality = check_quality(store, run_date)
@@ -89,13 +89,17 @@ def monitor(store: FeatureStore, run_date: date, alert_share: float = ALERT_SHAR
     bounds = {"window_start": F.lit(week.first), "window_end": F.lit(week.end)}
     record = _in_one_row(sections).withColumns(bounds).to(MONITORING_RECORD)
     record = store.runs.write("monitoring", run_date, record)
+    store.runs.write("drift_alert", run_date, record.select(*bounds, "drifted_features", "share_drifted", "alert"))
     if (figures := record.first()).alert:
         log.warning("drift alert: %.0f%% of the features drifted", 100 * figures.share_drifted)
-        alert = record.select(*bounds, "drifted_features", "share_drifted")
-        store.runs.write("drift_alert", run_date, alert)
     return record
 
 
+def open_alerts(store: FeatureStore) -> list[str]:
+    """The run dates whose last monitoring run raised the drift alert."""
+    return [run for run in store.runs.runs("drift_alert") if store.runs.read("drift_alert", run).first().alert]
+
+
 def _current_rows(store: FeatureStore, run_date: date) -> DataFrame:
     week = monitored_week(run_date)
     return store.read_view(INFERENCE_VIEW, week.first, week.end)

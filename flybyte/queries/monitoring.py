@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flybyte.dates import DateRange, shift
 from flybyte.functions.values import utc_date
 from flybyte.operators import drift, quality, sketches
+from flybyte.operators.correlation import rank_correlations
 from flybyte.plans import monitoring
 from flybyte.queries import PAST_RUN_DATES, RUN_DATE
-from flybyte.schema import APPROACH_DATE, FLAT_COLUMNS
+from flybyte.schema import APPROACH_DATE, FLAT_COLUMNS, LABEL, MODEL_FEATURES, OBJECT_ID
 from flybyte.sources.tables import InputTables
 from flybyte.store.feature_store import INFERENCE_VIEW
 from flybyte.store.workspace import Workspace
@@ -48,6 +49,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_profile(monthly, ["month_start"])
 
 
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank correlation of every pair of model features and the label, to find redundant features."""
+    objects = Workspace(spark, data_dir).store.latest.read()
+    return rank_correlations(objects, OBJECT_ID, (*MODEL_FEATURES, LABEL))
+
+
 def feature_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each feature's drift between the last week and the 90 days before."""
     return monitoring.check_drift(Workspace(spark, data_dir).store, run_date)

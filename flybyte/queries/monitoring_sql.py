@@ -128,3 +128,22 @@ WEEKLY_OBJECT_COUNTS = f"""
            (SELECT count(DISTINCT asteroid_id) FROM weekly AS earlier
             WHERE earlier.week_start <= weekly.week_start) AS n_objects_to_date
     FROM weekly GROUP BY week_start"""
+
+_VARIABLES = [*MODEL_FEATURES, "is_potentially_hazardous"]
+
+FEATURE_CORRELATION = f"""
+    WITH variables AS (FROM unnest({_VARIABLES}) WITH ORDINALITY AS listed(variable, place)),
+    ranked AS (
+        SELECT asteroid_id, variable, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank
+        FROM (SELECT asteroid_id, unnest({_VARIABLES}) AS variable,
+                     unnest([{", ".join(_VARIABLES)}]) AS value FROM ({LATEST}))
+        WHERE value IS NOT NULL WINDOW rising AS (PARTITION BY variable ORDER BY value)),
+    measured AS (
+        SELECT a.variable AS feature_a, b.variable AS feature_b, count(*) AS n_objects,
+               if(min(a.mid_rank) < max(a.mid_rank) AND min(b.mid_rank) < max(b.mid_rank),
+                  corr(a.mid_rank, b.mid_rank), NULL) AS rank_correlation
+        FROM ranked AS a JOIN ranked AS b USING (asteroid_id) GROUP BY ALL)
+    SELECT feature_a, feature_b, coalesce(n_objects, 0) AS n_objects, rank_correlation
+    FROM (SELECT a.variable AS feature_a, b.variable AS feature_b
+          FROM variables AS a JOIN variables AS b ON a.place < b.place)
+    LEFT JOIN measured USING (feature_a, feature_b)"""

@@ -1,8 +1,11 @@
+from statistics import correlation
+
 import pytest
 
 from flybyte.dates import DateRange
+from flybyte.operators.correlation import rank_correlations
 from flybyte.operators.quality import data_quality, feature_profile, quality_per_run_date
-from flybyte.plans.monitoring import monitor
+from flybyte.plans.monitoring import monitor, open_alerts
 from tests.builders import NAN, TODAY, day, features, flat_row, only, prediction, predictions, table, values
 
 
@@ -39,6 +42,20 @@ def test_a_profile_describes_the_values_that_are_there():
     assert values(profile) == [("x", 4, 2, 1.0, 2.5, 4.0)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_variables_are_ranked_once_and_correlated_where_both_are_present():
+    rows = [(1, 1.0, 5.0, 7, None), (2, 2.0, NAN, 0, None), (3, 3.0, 6.0, 7, None), (4, 3.0, 9.0, 7, None)]
+    found = rank_correlations(table(rows, "id int, a double, b double, c int, d double"), "id", "abcd")
+    assert values(found) == [
+        ("a", "b", 3, pytest.approx(correlation([1, 3.5, 3.5], [1, 2, 3]))),
+        ("a", "c", 4, pytest.approx(correlation([1, 2, 3.5, 3.5], [3, 1, 3, 3]))),
+        ("a", "d", 0, None),
+        ("b", "c", 3, None),
+        ("b", "d", 0, None),
+        ("c", "d", 0, None),
+    ]
+
+
 def test_monitoring_records_its_figures_and_a_due_alert(store):
     baseline = [flat_row(f"old{n}", day(-31 - n), moid_au=0.1 + n) for n in range(6)]
     current = [flat_row(f"new{n}", day(-1 - n), moid_au=9.0 + n) for n in range(6)]
@@ -70,7 +87,10 @@ def test_monitoring_records_its_figures_and_a_due_alert(store):
         }
     )
     assert values(store.runs.read("feature_drift", TODAY).where("drifted"), "feature") == ["moid_au"]
-    assert store.runs.runs("monitoring") == store.runs.runs("drift_alert") == ["2025-06-30"]
+    assert store.runs.runs("monitoring") == open_alerts(store) == ["2025-06-30"]
+
+    monitor(store, TODAY, alert_share=0.5)
+    assert open_alerts(store) == []
 
 
 @pytest.mark.parametrize(("predicted_on", "n_evaluated"), [(-29, None), (-30, 0)])
@@ -79,4 +99,4 @@ def test_performance_is_skipped_only_without_lagged_predictions(store, predicted
     record = only(monitor(store, TODAY))
     assert (record["perf_n_evaluated"], record["perf_f1"]) == (n_evaluated, None)
     assert (record["dq_is_healthy"], record["alert"]) == (False, False)
-    assert store.runs.runs("drift_alert") == []
+    assert open_alerts(store) == []
