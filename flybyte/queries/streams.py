@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flybyte.sources.tables import FEED, LOOKUPS, PARSED, PREDICTIONS
 from flybyte.store.workspace import Workspace
-from flybyte.streaming import drift, ingest, monitors, performance
+from flybyte.streaming import drift, ingest, monitors, performance, verdicts
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -71,3 +71,10 @@ def stream_label_performance(
     streams = work.tables.stream(PREDICTIONS), work.tables.stream(PARSED)
     performance.stream_performance(work.store, *streams).awaitTermination()
     return work.store.table(performance.MODEL_CONFUSION).read()
+
+
+def stream_verdict_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every time that a newer version of an approach overturns the champion's verdict on it."""
+    work = Workspace(spark, data_dir, root)
+    verdicts.stream_verdict_changes(work.store, work.registry, work.tables.stream(PARSED)).awaitTermination()
+    return work.store.table(verdicts.VERDICT_CHANGES).read()

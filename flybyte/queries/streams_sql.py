@@ -45,6 +45,15 @@ STREAM_ORBIT_TABLE = first_by(
 
 STREAM_SCORING = f"SELECT {PREDICTION_ROW} FROM ({scored(derived(NEWEST_PARSED))})"
 
+STREAM_VERDICT_CHANGES = f"""
+    SELECT {KEY}, ingest_seq, lag(ingest_seq) OVER versions AS previous_seq,
+           lag(hazard_probability) OVER versions AS old_probability,
+           lag(predicted_hazardous) OVER versions AS old_class,
+           hazard_probability AS new_probability, predicted_hazardous AS new_class
+    FROM ({scored(derived(storable(f"SELECT DISTINCT * FROM ({PARSED})")))})
+    WINDOW versions AS (PARTITION BY {KEY} ORDER BY ingest_seq)
+    QUALIFY old_class <> new_class"""
+
 STREAM_QUALITY_MONITOR = f"""
     SELECT * EXCLUDE (n_duplicates) FROM (
         SELECT window_start, window_start + 7 AS window_end, {quality(FLAT_COLUMNS)}

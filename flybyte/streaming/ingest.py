@@ -1,22 +1,33 @@
 """Streams that keep the feature, orbit and prediction tables current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from flybyte.ml.scoring import predict
-from flybyte.operators.features import enforce_types, storable_rows, with_derived_features
-from flybyte.operators.feed import FEED_POSITION, flatten_deliveries
+from flybyte.operators.entries import well_formed
+from flybyte.operators.features import enforce_types, feature_rows, storable_rows, with_derived_features
+from flybyte.operators.feed import FEED_POSITION, feed_entries
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last, narrowed
-from flybyte.operators.orbits import LOOKUP_ID, newest_orbits, usable_orbits
-from flybyte.plans.ingest import feed_feature_rows, set_aside_invalid_dates
+from flybyte.operators.orbits import LOOKUP_ID, attach_orbits, newest_orbits, usable_orbits
+from flybyte.plans.ingest import newest_listings, report_intake, set_aside_invalid_dates
 from flybyte.schema import (
     APPROACH_DATE,
+    APPROACH_KEY,
     FEATURE_ROWS,
+    FLAT_ROWS,
+    INT,
     LONG,
+    LOOKUP_RESPONSES,
     OBJECT_ID,
+    ORBIT_COLUMNS,
     ORBIT_ROWS,
     PREDICTION_COLUMNS,
+    STRING,
     struct_type,
 )
 from flybyte.sources.scratch import materialize
@@ -34,6 +45,18 @@ LATEST_PARSED = TableSpec(
     precedence=(APPROACH_DATE, "ingest_seq"),
 )
 ORBITS = TableSpec("orbits", 1, ORBIT_ROWS, key=(OBJECT_ID,), precedence=("response_id",))
+AWAITING_ORBIT = TableSpec(
+    name="feed_rows_awaiting_orbit",
+    version=1,
+    schema=struct_type(
+        StructType([field for field in FLAT_ROWS if field.name not in ORBIT_COLUMNS]),
+        response_id=LONG,
+        date_key=STRING,
+        list_position=INT,
+    ),
+    key=APPROACH_KEY,
+    precedence=FEED_POSITION,
+)
 
 
 def stream_feed(
@@ -41,17 +64,23 @@ def stream_feed(
 ) -> StreamingQuery:
     """Upsert a stream of feed responses into both feature tables.
 
-    `lookups` is static, and is reduced to one orbit per object once, when the stream starts.
+    Static `lookups` are reduced to one orbit per object when the stream starts, which suits catching up.
+    A stream that keeps running needs them as a stream too. It then keeps `ORBITS` in place of
+    `stream_orbits`, and a row whose object has no orbit yet waits in `AWAITING_ORBIT` for its lookup.
     """
+    if lookups.isStreaming:
+        responses = feed.withColumn("is_feed", F.lit(True)).unionByName(
+            lookups.withColumn("is_feed", F.lit(False)), allowMissingColumns=True
+        )
+        return start(store, "feed_with_lookups", responses, partial(_ingest_with_lookups, store), interval)
+    if interval:
+        raise ValueError("static lookups would lose every object that is looked up later; pass a stream")
     orbits = materialize(newest_orbits(lookups))
 
     def ingest(responses: DataFrame, batch_id: int) -> None:
-        flat = materialize(flatten_deliveries(responses))
-        set_aside_invalid_dates(store, flat, f"feed_stream_{batch_id}")
-        rows = feed_feature_rows(flat, narrowed(orbits, flat.select(OBJECT_ID)))
-        store.add_features(drop_outdated(store, "feed", rows, FEED_POSITION))
+        _store_listings(store, _with_orbits(_listings(store, responses, batch_id), orbits))
 
-    return start(store, "feed", feed, ingest, interval)
+    return start(store, "feed", feed, ingest)
 
 
 def stream_latest(
@@ -70,12 +99,7 @@ def stream_orbits(
     store: FeatureStore, lookups: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each object's newest usable orbit in `ORBITS`. A failed call erases nothing."""
-
-    def newest(responses: DataFrame) -> DataFrame:
-        orbits = usable_orbits(responses).withColumnRenamed(LOOKUP_ID, "response_id")
-        return keep_last(enforce_types(orbits), [OBJECT_ID], ORBITS.precedence)
-
-    return start(store, "orbits", lookups, upsert_into(store.table(ORBITS), newest), interval)
+    return start(store, "orbits", lookups, upsert_into(store.table(ORBITS), _newest_usable), interval)
 
 
 def stream_predictions(
@@ -89,3 +113,35 @@ def stream_predictions(
         store.add_predictions(drop_outdated(store, "scoring", scored, ["ingest_seq"]))
 
     return start(store, "scoring", parsed, score, interval)
+
+
+def _newest_usable(lookups: DataFrame) -> DataFrame:
+    orbits = usable_orbits(lookups).withColumnRenamed(LOOKUP_ID, "response_id")
+    return keep_last(enforce_types(orbits), [OBJECT_ID], ORBITS.precedence)
+
+
+def _listings(store: FeatureStore, responses: DataFrame, batch_id: int) -> DataFrame:
+    entries = materialize(feed_entries(responses))
+    report_intake(entries)
+    set_aside_invalid_dates(store, well_formed(entries), f"feed_stream_{batch_id}")
+    return newest_listings(well_formed(entries))
+
+
+def _with_orbits(listings: DataFrame, orbits: DataFrame) -> DataFrame:
+    needed = narrowed(orbits, listings.select(OBJECT_ID).distinct())
+    return attach_orbits(listings, needed.select(OBJECT_ID, *ORBIT_COLUMNS))
+
+
+def _store_listings(store: FeatureStore, enriched: DataFrame) -> None:
+    store.add_features(drop_outdated(store, "feed", feature_rows(enriched), FEED_POSITION))
+
+
+def _ingest_with_lookups(store: FeatureStore, responses: DataFrame, batch_id: int) -> None:
+    orbits, awaiting = store.table(ORBITS), store.table(AWAITING_ORBIT)
+    looked_up = materialize(_newest_usable(responses.where("not is_feed").select(*LOOKUP_RESPONSES.names)))
+    orbits.upsert(looked_up)
+    woken = awaiting.read().join(looked_up, OBJECT_ID, "left_semi")
+    listings = _listings(store, responses.where("is_feed"), batch_id).unionByName(woken)
+    enriched = materialize(_with_orbits(materialize(newest_listings(listings)), orbits.read()))
+    awaiting.upsert(enriched.where("moid_au is null"))
+    _store_listings(store, enriched)

@@ -9,13 +9,21 @@ from flybyte.dates import MONITOR_DAYS
 from flybyte.functions.values import days_around, utc_date, without_nan
 from flybyte.operators.predictions import prediction_profile
 from flybyte.operators.quality import null_cells, with_health
-from flybyte.schema import APPROACH_DATE, BOOLEAN, DATE, DOUBLE, FLAT_COLUMNS, LONG, struct_type
+from flybyte.schema import APPROACH_DATE, BOOLEAN, DATE, DOUBLE, FLAT_COLUMNS, INT, LONG, struct_type
+from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
 from flybyte.store.keyed_table import TableSpec
 from flybyte.streaming.runner import start, upsert_into
 
 WINDOW = ("window_start", "window_end")
 
+_DAY = "landed_on"
+
+LANDED_ROWS = TableSpec(
+    "landed_rows", 1, struct_type(landed_on=DATE, ingest_seq=LONG, n_nulls=INT), (_DAY, "ingest_seq"), _DAY
+)
+LANDED_DAYS = TableSpec("landed_days", 1, struct_type(landed_on=DATE, n_rows=LONG, n_nulls=LONG), (_DAY,), _DAY)
+
 
 def _window_table(name: str, **figures: DataType) -> TableSpec:
     schema = struct_type(window_start=DATE, window_end=DATE, **figures)
@@ -30,31 +38,33 @@ PROFILE_WINDOWS = _window_table(
 )
 
 
-def stream_quality(
-    store: FeatureStore,
-    parsed: DataFrame,
-    interval: str | None = None,
-    max_delay: str | None = None,
-) -> StreamingQuery:
+def stream_quality(store: FeatureStore, parsed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the volume and missing cells of each week of landed rows in `QUALITY_WINDOWS`.
 
-    Counting a redelivered row once takes one state entry per row. By default no row is too late;
-    a `max_delay` such as "30 days" ignores later ones and lets Spark drop their entries.
+    No row is too late, and a redelivered one counts once. Copies share their landing time, so the rows
+    seen are kept in a table by landing day, and only the days that a batch touches are counted again.
     """
+    seen, daily, windows = map(store.table, (LANDED_ROWS, LANDED_DAYS, QUALITY_WINDOWS))
+
+    def update(batch: DataFrame, _: int) -> None:
+        arrivals = materialize(batch)
+        if not seen.upsert(arrivals):
+            return
+        totals = F.count("*").alias("n_rows"), F.sum("n_nulls").alias("n_nulls")
+        days = materialize(seen.read_around(arrivals).groupBy(_DAY).agg(*totals))
+        daily.upsert(days)
+        counts = (
+            _in_sliding_weeks(daily.read(), _DAY)
+            .join(_in_sliding_weeks(days, _DAY), "window_start", "left_semi")
+            .groupBy(*WINDOW)
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_nulls").alias("n_nulls"))
+        )
+        windows.upsert(materialize(with_health(counts, len(FLAT_COLUMNS))))
+
     rows = without_nan(parsed).select(
-        "ingest_seq", "landed_at", null_cells(FLAT_COLUMNS).alias("missing")
-    )
-    if max_delay:
-        rows = rows.withWatermark("landed_at", max_delay)
-    counts = (
-        _in_sliding_weeks(rows.distinct().withColumn("day", utc_date("landed_at")), "day")
-        .groupBy(*WINDOW)
-        .agg(F.count("*").alias("n_rows"), F.sum("missing").alias("n_nulls"))
-    )
-    upsert = upsert_into(
-        store.table(QUALITY_WINDOWS), lambda changed: with_health(changed, len(FLAT_COLUMNS))
+        utc_date("landed_at").alias(_DAY), "ingest_seq", null_cells(FLAT_COLUMNS).alias("n_nulls")
     )
-    return start(store, "quality", counts, upsert, interval, "update")
+    return start(store, "quality", rows, update, interval)
 
 
 def stream_profile(

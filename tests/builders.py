@@ -212,7 +212,9 @@ def land(folder: Path, name: str, *rows: Record) -> None:
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream skips hidden files, and so never sees half of one.
+    pq.write_table(content, target / "_landing")
+    (target / "_landing").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

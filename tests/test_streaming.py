@@ -10,8 +10,9 @@ from flybyte.queries import streams
 from flybyte.sources.landing import land_feed
 from flybyte.sources.tables import FEED, HISTORY, LOOKUPS, PARSED, PREDICTIONS
 from flybyte.store.workspace import Workspace
+from flybyte.streaming import monitors
 from flybyte.streaming.ingest import stream_feed
-from flybyte.streaming.monitors import QUALITY_WINDOWS, stream_quality
+from flybyte.streaming.monitors import stream_quality
 from tests.brute_force import ks_statistic
 from tests.builders import (
     NAN,
@@ -73,22 +74,25 @@ def test_a_feed_batch_that_failed_halfway_is_replayed(data, work, resume, monkey
     assert values(resume(streams.stream_feed_ingest), "asteroid_id") == ["a"]
 
 
-def test_a_running_stream_takes_up_json_files_as_they_land(data, work):
-    def land_day(response_id, name, on):
-        response = feed_response(response_id, neo(name), start_date=on, end_date=on)
+def test_a_running_stream_takes_up_files_as_they_land_and_waits_for_lookups(data, work):
+    def land_day(response_id, names, on):
+        response = feed_response(response_id, *map(neo, names), start_date=on, end_date=on)
         land_feed(feed(response), str(data / f"{FEED}.json"))
 
-    land(data, LOOKUPS, lookup_response(1, neo("a")), lookup_response(2, neo("b")))
-    land_day(1, "a", day(-1))
+    land(data, LOOKUPS, lookup_response(1, neo("a")))
+    land_day(1, "acd", day(-1))
     dated = work.tables.stream(FEED).where("start_date = end_date")
-    running = stream_feed(work.store, dated, work.tables.lookups, interval="200 milliseconds")
+    with pytest.raises(ValueError, match="static lookups"):
+        stream_feed(work.store, dated, work.tables.lookups, interval="200 milliseconds")
+    running = stream_feed(work.store, dated, work.tables.stream(LOOKUPS), interval="200 milliseconds")
     try:
         running.processAllAvailable()
+        land(data, LOOKUPS, lookup_response(2, neo("b")), lookup_response(3, neo("c")))
         land_day(2, "b", TODAY)
         running.processAllAvailable()
     finally:
         running.stop()
-    assert values(work.store.history.read(), "asteroid_id") == ["a", "b"]
+    assert values(work.store.history.read(), "asteroid_id") == ["a", "b", "c"]
 
 
 def test_the_latest_approach_wins_whenever_it_arrives(data, resume):
@@ -132,11 +136,36 @@ def test_quality_counts_a_redelivered_row_once_and_a_very_late_one_too(data, res
     assert windows[-7:] == [(day(n), day(n + 7), 2, 2, 2 / 36, False) for n in range(-6, 1)]
 
 
-def test_quality_with_a_delay_limit_ignores_later_rows(data, work):
-    for seq, days_late in enumerate([0, 400]):
-        land(data, PARSED, parsed_row(seq, landed_at=NOON - timedelta(days=days_late)))
-        stream_quality(work.store, work.tables.stream(PARSED), max_delay="30 days").awaitTermination()
-    assert work.store.table(QUALITY_WINDOWS).read().count() == 7
+def test_quality_counts_a_replayed_batch_once_and_keeps_no_streaming_state(data, work, resume, monkeypatch):
+    land(data, PARSED, parsed_row(1), parsed_row(2))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(monitors, "with_health", stop)
+        resume(streams.stream_quality_monitor)
+    replay = stream_quality(work.store, work.tables.stream(PARSED))
+    replay.awaitTermination()
+    assert [progress.stateOperators for progress in replay.recentProgress] == [[]]
+    assert values(resume(streams.stream_quality_monitor), "n_rows") == [2] * 7
+
+
+def test_a_late_row_adds_alters_or_withdraws_a_verdict_change(data, work, resume):
+    def version(seq, name, hazardous):
+        return parsed_row(seq, name, f"2025-06-{len(name):02d}", moid_au=0.01 if hazardous else 0.3)
+
+    def changes():
+        return values(resume(streams.stream_verdict_changes), "asteroid_id", "previous_seq", "ingest_seq")
+
+    register(work.registry)
+    first = [version(10, "added", True), version(12, "added", True), version(20, "altered", True)]
+    land(data, PARSED, *first, version(22, "altered", False), version(30, "withdrawn", True))
+    land(data, PARSED, version(32, "withdrawn", False))
+    assert changes() == [("altered", 20, 22), ("withdrawn", 30, 32)]
+    land(data, PARSED, *first, version(11, "added", False), version(21, "altered", True))
+    land(data, PARSED, version(31, "withdrawn", False))
+    assert changes() == [("added", 10, 11), ("added", 11, 12), ("altered", 21, 22), ("withdrawn", 30, 31)]
 
 
 def test_the_profile_merges_the_batches_of_a_window(data, resume):
