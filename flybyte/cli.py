@@ -11,22 +11,44 @@ from pyspark.sql import DataFrame
 
 from flybyte.dates import DateRange, last_sunday, parse_date, training_cutoff
 from flybyte.ml.promotion import PromotionPolicy
+from flybyte.ml.splits import SplitShares
 from flybyte.ml.training import BoostingParams
 from flybyte.operators.drift import ALERT_SHARE
 from flybyte.plans import ingest, lifecycle, monitoring, rejects, reporting, scoring, training, views
 from flybyte.schema import PREDICTION_COLUMNS
 from flybyte.session import build_session
 from flybyte.sources.tables import FEED, LOOKUPS, PARSED, PREDICTIONS
-from flybyte.store.keyed_table import PERIODS, Layout
 from flybyte.store.workspace import Workspace
 from flybyte.streaming.drift import stream_drift
-from flybyte.streaming.ingest import stream_feed, stream_latest, stream_orbits, stream_predictions
+from flybyte.streaming.ingest import (
+    AWAITING_ORBIT,
+    LATEST_PARSED,
+    ORBITS,
+    stream_feed,
+    stream_latest,
+    stream_orbits,
+    stream_predictions,
+)
 from flybyte.streaming.monitors import stream_profile, stream_quality
-from flybyte.streaming.performance import stream_performance
+from flybyte.streaming.performance import MODEL_CONFUSION, stream_performance
+from flybyte.streaming.verdicts import stream_verdict_changes
 
 Command = Callable[[Workspace, Namespace], DataFrame | None]
 
-STREAMS = ("feed", "latest", "orbits", "scoring", "quality", "drift", "profile", "performance")
+STREAMS = ("feed", "latest", "orbits", "scoring", "verdicts", "quality", "drift", "profile", "performance")
+
+# The option that sets each boosting parameter.
+BOOSTING_OPTIONS = {
+    "n_estimators": "--trees",
+    "max_depth": "--depth",
+    "learning_rate": "--rate",
+    "seed": "--seed",
+    "max_bins": "--bins",
+    "row_share": "--row-share",
+    "feature_share": "--feature-share",
+    "min_node_weight": "--min-node-weight",
+    "min_gain": "--min-gain",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flybyte").setLevel(logging.INFO)
-    work = Workspace(build_session(args.master), args.data, args.store, Layout(args.period, args.buckets))
+    work = Workspace(build_session(args.master), args.data, args.store)
     result = args.run(work, args)
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -49,8 +71,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, help="shared folder for tables, models and runs")
     parser.add_argument("--run-date", type=parse_date, default=datetime.now(UTC).date())
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--period", choices=PERIODS, default=Layout.period, help="for new tables")
-    parser.add_argument("--buckets", type=int, default=Layout.buckets, help="for new tables")
     parser.add_argument("--output", help="new folder for the whole result, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -67,8 +87,11 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--max-pages", type=int, help="none or 0 means all")
     for command in (load, backfill, daily):
         command.add_argument("--strict", action="store_true", help="stop on invalid approach dates")
+    add("refresh", _refresh)
+    add("ledger", _ledger)
     add("quarantine", _quarantine)
     add("create-views", _create_views)
+    add("compact", _compact)
     add("superseded", _superseded)
 
     train, cold_start = add("train", _train), add("cold-start", _cold_start)
@@ -77,14 +100,19 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--force-promote", action="store_true")
     train.add_argument("--no-auto-promote", action="store_true")
     for command in (train, cold_start):
-        command.add_argument("--trees", type=int, default=BoostingParams.n_estimators)
-        command.add_argument("--depth", type=int, default=BoostingParams.max_depth)
-        command.add_argument("--rate", type=float, default=BoostingParams.learning_rate)
+        for name, option in BOOSTING_OPTIONS.items():
+            default = getattr(BoostingParams, name)
+            command.add_argument(option, dest=name, type=type(default), default=default)
+        command.add_argument("--validation-share", type=float, default=SplitShares.validation)
+        command.add_argument("--test-share", type=float, default=SplitShares.test)
     add("promote", _promote).add_argument("version", nargs="?", help="by default the newest")
+    add("rollback", _rollback).add_argument("version")
 
     score = add("score", _score)
     score.add_argument("mode", choices=("daily", "range", "missed"))
+    score.add_argument("--model-version", help="by default the champion")
     add("monitor", _monitor).add_argument("--alert-share", type=float, default=ALERT_SHARE)
+    add("alerts", _alerts)
     report, leaderboard = add("report", _report), add("leaderboard", _leaderboard)
     for command in (score, report, leaderboard):
         command.add_argument("--start-date", type=parse_date)
@@ -96,7 +124,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "5 minutes"; by default catch up and stop')
     stream.add_argument("--max-files", type=int, help="per batch; the rest wait for the next one")
-    stream.add_argument("--max-delay", help='such as "30 days"; bounds the state of the quality stream')
     return parser
 
 
@@ -130,6 +157,16 @@ def _daily(work: Workspace, args: Namespace) -> DataFrame:
     return result.scored.select(*PREDICTION_COLUMNS)
 
 
+def _refresh(work: Workspace, _: Namespace) -> DataFrame:
+    """Carry revised sizes, orbits and labels from the lookups into all stored approaches."""
+    return ingest.refresh_revisions(work.store, work.tables.lookups).batch
+
+
+def _ledger(work: Workspace, _: Namespace) -> DataFrame:
+    """Account for every landed feed object by the day of its fetch, starting from the input's history."""
+    return ingest.record_ledger(work.store, work.tables.feed, work.tables.lookups, work.tables.history)
+
+
 def _quarantine(work: Workspace, args: Namespace) -> DataFrame:
     """Keep the malformed feed and catalogue objects with their reasons."""
     return rejects.quarantine_rejected_objects(
@@ -142,6 +179,13 @@ def _create_views(work: Workspace, _: Namespace) -> DataFrame:
     return views.create_views(work.store)
 
 
+def _compact(work: Workspace, _: Namespace) -> None:
+    """Merge the layers that upserts have added to the tables without day folders. Stop their writers first."""
+    of_streams = map(work.store.table, (LATEST_PARSED, ORBITS, AWAITING_ORBIT, MODEL_CONFUSION))
+    for table in (work.store.latest, *of_streams):
+        print(f"{table.spec.name}: merged {table.compact()} layers")
+
+
 def _superseded(work: Workspace, _: Namespace) -> None:
     """Print the table folders that upserts have replaced. Nothing is deleted."""
     for folder in work.store.superseded_folders():
@@ -152,13 +196,13 @@ def _train(work: Workspace, args: Namespace) -> DataFrame:
     """Fit, test and register a model, and decide on its promotion."""
     cutoff = args.cutoff or training_cutoff(last_sunday(args.run_date))
     policy = PromotionPolicy(args.metric, not args.no_auto_promote, args.force_promote)
-    return training.train_model(work.store, work.registry, cutoff, _params(args), policy).summary
+    return training.train_model(work.store, work.registry, cutoff, _params(args), policy, _shares(args)).summary
 
 
 def _cold_start(work: Workspace, args: Namespace) -> DataFrame:
     """Backfill, ingest, train, score, monitor and report in one go."""
     inputs = work.tables.catalog, work.tables.feed, work.tables.lookups
-    return lifecycle.cold_start(work.store, work.registry, *inputs, args.run_date, _params(args))
+    return lifecycle.cold_start(work.store, work.registry, *inputs, args.run_date, _params(args), _shares(args))
 
 
 def _promote(work: Workspace, args: Namespace) -> None:
@@ -166,14 +210,20 @@ def _promote(work: Workspace, args: Namespace) -> None:
     work.registry.promote(args.version)
 
 
+def _rollback(work: Workspace, args: Namespace) -> DataFrame:
+    """Make an earlier model the champion again, and rescore what later models predicted."""
+    return scoring.roll_back(work.store, work.registry, args.version).affected
+
+
 def _score(work: Workspace, args: Namespace) -> DataFrame:
     """Score the run date, a range of dates, or whatever has no prediction yet."""
     if args.mode == "daily":
-        result = scoring.score_day(work.store, work.registry, args.run_date)
+        result = scoring.score_day(work.store, work.registry, args.run_date, args.model_version)
     elif args.mode == "range":
-        result = scoring.score_range(work.store, work.registry, args.start_date, args.end_date)
+        dates = args.start_date, args.end_date
+        result = scoring.score_range(work.store, work.registry, *dates, args.model_version)
     else:
-        result = scoring.score_missed(work.store, work.registry)
+        result = scoring.score_missed(work.store, work.registry, args.model_version)
     return result.scored.select(*PREDICTION_COLUMNS)
 
 
@@ -182,6 +232,12 @@ def _monitor(work: Workspace, args: Namespace) -> DataFrame:
     return monitoring.monitor(work.store, args.run_date, args.alert_share)
 
 
+def _alerts(work: Workspace, _: Namespace) -> None:
+    """Print the run dates whose drift alert stands."""
+    for run_date in monitoring.open_alerts(work.store):
+        print(run_date)
+
+
 def _report(work: Workspace, args: Namespace) -> DataFrame:
     """Give the headline figures of a preset or a range of dates."""
     return reporting.dashboard(work.store, work.registry, dict([_chosen_range(args)]))
@@ -195,12 +251,14 @@ def _leaderboard(work: Workspace, args: Namespace) -> DataFrame:
 def _stream(work: Workspace, args: Namespace) -> None:
     """Start or resume a stream."""
     store, arriving = work.store, partial(work.tables.stream, max_files_per_batch=args.max_files)
+    lookups = arriving if args.interval else work.tables.read
     starters = {
-        "feed": lambda: stream_feed(store, arriving(FEED), work.tables.lookups, args.interval),
+        "feed": lambda: stream_feed(store, arriving(FEED), lookups(LOOKUPS), args.interval),
         "latest": lambda: stream_latest(store, arriving(PARSED), args.interval),
         "orbits": lambda: stream_orbits(store, arriving(LOOKUPS), args.interval),
         "scoring": lambda: stream_predictions(store, work.registry, arriving(PARSED), args.interval),
-        "quality": lambda: stream_quality(store, arriving(PARSED), args.interval, args.max_delay),
+        "verdicts": lambda: stream_verdict_changes(store, work.registry, arriving(PARSED), args.interval),
+        "quality": lambda: stream_quality(store, arriving(PARSED), args.interval),
         "drift": lambda: stream_drift(store, arriving(PARSED), args.interval),
         "profile": lambda: stream_profile(store, arriving(PREDICTIONS), args.interval),
         "performance": lambda: stream_performance(
@@ -211,7 +269,11 @@ def _stream(work: Workspace, args: Namespace) -> None:
 
 
 def _params(args: Namespace) -> BoostingParams:
-    return BoostingParams(n_estimators=args.trees, max_depth=args.depth, learning_rate=args.rate)
+    return BoostingParams(**{name: getattr(args, name) for name in BOOSTING_OPTIONS})
+
+
+def _shares(args: Namespace) -> SplitShares:
+    return SplitShares(args.validation_share, args.test_share)
 
 
 def _chosen_range(args: Namespace) -> tuple[str, DateRange]:

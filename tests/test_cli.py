@@ -19,7 +19,7 @@ from tests.builders import (
 @pytest.fixture
 def run(tmp_path):
     places = ["--data", str(tmp_path / "data"), "--store", str(tmp_path / "store")]
-    return lambda *words: main([*places, "--run-date", "2025-06-30", "--buckets", "2", *words])
+    return lambda *words: main([*places, "--run-date", "2025-06-30", *words])
 
 
 def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, capsys):
@@ -40,8 +40,13 @@ def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, ca
 
     run("backfill")
     run("train", "--trees", "1")
+    options = "--trees", "1", "--min-gain", "9", "--validation-share", "0", "--force-promote"
+    run("--output", str(tmp_path / "summary"), "train", *options)
+    assert values(spark.read.parquet(str(tmp_path / "summary")), "n_validation", "roc_auc") == [(0, 0.5)]
     run("ingest", "daily")
-    run("score", "daily")
+    run("score", "daily", "--model-version", "1")
+    run("--output", str(tmp_path / "rescored"), "rollback", "1")
+    assert spark.read.parquet(str(tmp_path / "rescored")).isEmpty()
     run("stream", "scoring", "--max-files", "1")
     run("--output", str(tmp_path / "board"), "leaderboard", "--preset", "today")
     board = values(spark.read.parquet(str(tmp_path / "board")), "risk_rank", "id", "status")
@@ -50,8 +55,9 @@ def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, ca
     capsys.readouterr()
     run("report", "--start-date", "2025-06-01")
     assert "v1|     2025-06-22|" in capsys.readouterr().out
+    run("compact")
     run("superseded")
-    assert "part=202506" in capsys.readouterr().out
+    assert "asteroid_features_dedup_v1/0-" in capsys.readouterr().out
 
 
 def test_malformed_and_missing_dates_are_refused(run):
