@@ -2,7 +2,7 @@
 
 import json
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -51,17 +51,17 @@ class ByteBpe:
         cut_after = look_up_pairs(self._cuts, data)
         for lead, length in _WHITE_SPACE_LEADS.items():
             cut_after[length - 1 :] &= data[:-length] != lead
-        return self._cache.encode(data, offsets, cut_after)
+        return self._cache.encode(data, offsets, cut_after, self._encode_fragments)
 
     @cached_property
     def _cache(self) -> FragmentCache:
-        return FragmentCache(self._encode_fragments)
+        return FragmentCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
+    def _encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [fragment.decode(errors="replace") for fragment in fragments]
         encodings = (
             self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
@@ -69,9 +69,7 @@ class ByteBpe:
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         text_offsets = offsets_of([len(text.encode()) for text in texts])
-        bounds = np.searchsorted(offsets_of(self._token_lengths[ids]), text_offsets) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return ids, np.searchsorted(offsets_of(self._token_lengths[ids]), text_offsets)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -4,13 +4,19 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from flybyte.llm.arrays import binary_array, flat_bytes
+from flybyte.llm.arrays import binary_array, flat_bytes, offsets_of
 
-# A full cache takes about 130 MB. Frequent fragments come early, so it then simply stops growing.
-MAX_CACHED_FRAGMENTS = 1_000_000
+# Gives the flat int32 ids and the id offsets of some fragments.
+Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
-_MAX_CACHED_LENGTH = 32
+# A slot takes 64 bytes, and the cache 64 MB: a fragment padded to its length byte, then ids padded with -1.
+_SLOT_BITS = 20
+_KEY_BYTES = 24
+_KEY_WORDS = _KEY_BYTES // 4
+_MAX_IDS = 10
+_KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def never_joined(tokens: Iterable[bytes]) -> np.ndarray:
@@ -28,15 +34,16 @@ def look_up_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class FragmentCache:
-    """Token ids for texts that may be cut at places which no token spans."""
+    """Token ids for texts that may be cut at places which no token spans.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]) -> None:
-        """`encode` gives the ids of each fragment as the bytes of an int32 array."""
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+    A short fragment stays in the slot that its hash picks, until another one needs that slot.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros((1 << _SLOT_BITS, _KEY_WORDS + _MAX_IDS), np.int32)
 
     def encode(
-        self, data: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray, encode_new: Encoder
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and id offsets of flat texts. `cut_after` has a flag for every byte but the last."""
         is_cut = np.zeros(len(data) + 1, bool)
@@ -44,17 +51,32 @@ class FragmentCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, byte_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(fragments.indices))
+        encoded = self._look_up(fragments.dictionary, encode_new)
+        id_bytes, byte_offsets = flat_bytes(encoded.take(fragments.indices))
         return id_bytes.view(np.int32), byte_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, fragments))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        new = [fragments[index] for index in missing]
-        for index, fragment, ids in zip(missing, new, self._encode(new), strict=True):
-            encoded[index] = ids
-            if len(fragment) <= _MAX_CACHED_LENGTH and len(known) < MAX_CACHED_FRAGMENTS:
-                known[fragment] = ids
-        return encoded
+    def _look_up(self, fragments: pa.Array, encode_new: Encoder) -> pa.Array:
+        """The ids of each fragment, as bytes."""
+        data, offsets = flat_bytes(fragments)
+        keys = _padded(data, offsets, _KEY_BYTES, 0)
+        keys[:, -1] = np.diff(offsets).clip(max=_KEY_BYTES)
+        places = (keys.view(np.uint64) @ _KEY_MULTIPLIERS >> 64 - _SLOT_BITS).astype(np.intp)
+        slots = self._slots[places]
+        is_new = (slots[:, :_KEY_WORDS] != keys.view(np.int32)).any(axis=1)
+
+        new_ids, new_offsets = encode_new(fragments.filter(is_new).to_numpy(zero_copy_only=False).tolist())
+        new_slots = np.hstack([keys[is_new].view(np.int32), _padded(new_ids, new_offsets, _MAX_IDS, -1)])
+        fits = (keys[is_new, -1] < _KEY_BYTES) & (np.diff(new_offsets) <= _MAX_IDS)
+        self._slots[places[is_new][fits]] = new_slots[fits]
+
+        known = slots[~is_new, _KEY_WORDS:]
+        ids = np.concatenate([known[known >= 0], new_ids])
+        counts = np.concatenate([(known >= 0).sum(axis=1), np.diff(new_offsets)])
+        rows = np.where(is_new, len(known) + is_new.cumsum(), (~is_new).cumsum()) - 1
+        return binary_array(ids.view(np.uint8), offsets_of(counts) * ids.itemsize).take(rows)
+
+
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int, filler: int) -> np.ndarray:
+    """Rows of unequal length as a matrix, cut or filled up to `width`."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return np.where(np.arange(width) < np.diff(offsets)[:, None], windows, filler)

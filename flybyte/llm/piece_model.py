@@ -50,7 +50,7 @@ class PieceModel:
         mark = _SPACE_MARK.encode()
         spaced = [text and self._prefix + text.replace(mark, b" ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(spaced, pa.large_binary()))
-        return self._cache.encode(data, offsets, look_up_pairs(self._cuts, data))
+        return self._cache.encode(data, offsets, look_up_pairs(self._cuts, data), self._encode_fragments)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Control ids give nothing, and a stray byte gives U+FFFD."""
@@ -77,7 +77,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> FragmentCache:
-        return FragmentCache(lambda fragments: [self._encode_fragment(fragment) for fragment in fragments])
+        return FragmentCache()
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -116,21 +116,27 @@ class PieceModel:
     def _lengths(self) -> list[int]:
         return [len(piece) for piece in self._pieces]
 
-    def _encode_fragment(self, fragment: bytes) -> bytes:
-        text = _as_text(fragment)
+    def _encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("i"), [0]
+        for fragment in fragments:
+            ids.fromlist(self._encode_text(_as_text(fragment)))
+            offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
+
+    def _encode_text(self, text: str) -> list[int]:
         longest: list[int | None] = [None] * len(text)
         for last, (token, reach) in self._automaton.iter(text):
             longest[last - reach] = token
+        if None not in longest:
+            return self._backtrack(longest)
         # A character without a piece merges with nothing and is spelled in bytes.
-        ids, start = array("i"), 0
-        if None in longest:
-            for position, token in enumerate(longest):
-                if token is None:
-                    ids.extend(self._backtrack(longest[start:position]))
-                    ids.extend(self._byte_ids[byte] for byte in text[position].encode())
-                    start = position + 1
-        ids.fromlist(self._backtrack(longest[start:]))
-        return ids.tobytes()
+        ids, start = [], 0
+        for position, token in enumerate(longest):
+            if token is None:
+                ids += self._backtrack(longest[start:position])
+                ids += (self._byte_ids[byte] for byte in text[position].encode())
+                start = position + 1
+        return ids + self._backtrack(longest[start:])
 
     def _backtrack(self, longest: list[int]) -> list[int]:
         """The one sequence of fitting tokens, given the longest token that starts at each position."""

@@ -14,7 +14,7 @@ from flybyte.llm.licenses import scan_licenses
 from flybyte.llm.line_dedup import remove_repeated_lines
 from flybyte.llm.neighbours import PartitionIndex
 from flybyte.llm.quality import fit_quality_model, grade_documents
-from flybyte.llm.sentence_pieces import decode_pieces, encode_pieces
+from flybyte.llm.sentence_pieces import encode_pieces
 from flybyte.llm.sharding import assign_shards
 from flybyte.llm.simhash import near_duplicate_groups
 from flybyte.llm.token_files import read_token_files, write_token_files
@@ -79,9 +79,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report the number of ids and digests of both results."""
-    model = tokenizer_path(PIECE_MODEL_FILE)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
-    return decoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL_FILE), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest_of_list(F.col("ids"), " ").alias("ids_sha256"),

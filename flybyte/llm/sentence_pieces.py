@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.llm.arrays import list_array
-from flybyte.llm.corpus import utf8_text
+from flybyte.llm.corpus import utf8_text, with_fields
 from flybyte.llm.piece_model import PieceModel
 from flybyte.llm.tasks import WorkerValue, sliced_udf
 
 
-def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True, with_decoded: bool = False
+) -> DataFrame:
     """Add `ids`: the whole text's token ids, between the model's begin and end ids if asked for.
 
     A null text counts as empty and gets only those marks. Rows are encoded one by one, so repeated rows
     and null ids need no care, and an empty corpus stays empty. An existing `ids` column is replaced.
+
+    `with_decoded` also adds what `decode_pieces` would, without a second Python worker per task.
     """
     model = PieceModel(model_path)
     opening, closing = [model.begin_id] * add_begin, [model.end_id] * add_end
@@ -28,9 +32,12 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add
         for marks, side in ((opening, slice(None, -1)), (closing, slice(1, None))):
             if marks:
                 ids, offsets = np.insert(ids, offsets[side], marks), offsets + np.arange(len(offsets))
-        return list_array(ids, offsets)
+        id_lists = list_array(ids, offsets)
+        decoded = {"decoded": shared.get().decode(id_lists)} if with_decoded else {}
+        return pa.record_batch({"ids": id_lists, **decoded}).to_struct_array()
 
-    return docs.withColumn("ids", sliced_udf(encode, "array<int>")(utf8_text()))
+    fields = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
+    return with_fields(docs, sliced_udf(encode, fields)(utf8_text()))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
