@@ -8,6 +8,7 @@ and empty tables follow the rules of the stage's operator.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flybyte.llm.corpus import unpack
 from flybyte.llm.decontamination import drop_contaminated
 from flybyte.llm.line_dedup import remove_repeated_lines
 from flybyte.llm.quality import fit_quality_model, keep_selected
@@ -50,9 +51,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece `ids` and their number `n_tokens`, the end id included."""
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL_FILE))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each text by its SentencePiece `ids` with the end id, `n_tokens` and `round_trips`.
+
+    The last says whether decoding gives the text back, a null one as empty. No document goes.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    encoded = encode_pieces(rows, tokenizer_path(PIECE_MODEL_FILE), with_decoded=True)
+    result = F.struct(
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+    )
+    return unpack(encoded.select("row", result.alias("result"))).drop("text")
 
 
 STAGES = [
@@ -60,7 +70,7 @@ STAGES = [
     ("line_dedup", deduplicate_lines),
     ("simhash_near_dedup", deduplicate_documents),
     ("benchmark_decontamination", decontaminate),
-    ("sentencepiece_encoding", tokenize),
+    ("sentencepiece", tokenize),
 ]
 
 
