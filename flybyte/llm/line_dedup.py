@@ -46,12 +46,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     """
     spans = repeated_runs(docs, min_lines, min_words)
     cuts = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("row"), "text", document_key().alias("key"))
-    cut = F.col("cuts").isNotNull()
-    lines = F.when(cut, F.split("text", "\n"))
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    cut, text = F.col("cuts").isNotNull(), F.col("row.text")
+    lines = F.when(cut, F.split(text, "\n"))
     joined = rows.join(cuts.hint("shuffle_hash"), "key", "left").withColumn("lines", lines)
     result = F.struct(
-        F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(cut, F.array_join("kept", "\n")).otherwise(text).alias("text"),
         F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).alias("n_lines_removed"),
     )
     kept = joined.withColumn("kept", _outside(F.col("lines"), F.col("cuts")))
@@ -71,7 +71,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     firsts = _first_of_repeated(anchors, "fingerprint", F.struct("position", "hashes"))
     later = look_up(anchors, firsts, "fingerprint", "inner").where(F.col("position") != F.col("first.position"))
 
-    runs = later.select("position", F.inline(_runs_around(reach, min_words)))
+    runs = materialize(later.select("position", F.inline(_runs_around(reach, min_words))))
     unmatched = runs.where(~F.col("matches_first"))
     copies = look_up(unmatched, _first_of_repeated(unmatched, "run", F.col("position")), "run", "inner")
     span = ["position.key", "start", "end"]
