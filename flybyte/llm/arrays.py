@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,9 +49,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a list array, in which a null list is empty."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

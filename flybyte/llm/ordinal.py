@@ -17,6 +17,7 @@ _MAX_STEPS = 150
 _MEMORY = 10
 _TOLERANCE = 1e-6
 _RIDGE = 0.01
+_CELLS_PER_PASS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,7 @@ def fit_ordinal(cells: SparseRows, ratings: np.ndarray, penalty: float) -> Ordin
     parameters = np.concatenate([start[:1], np.log(np.diff(start))])
     active, scores = np.empty(0, np.int64), np.zeros(len(levels))
     for _ in range(_MAX_ROUNDS if n_cuts else 0):
-        slopes = _likelihood(scores, parameters[:n_cuts], levels)[1].astype(cells.values.dtype)
-        pull = np.abs(np.bincount(cells.columns, slopes[cells.rows] * cells.values))
+        pull = _gradient_sizes(cells, _likelihood(scores, parameters[:n_cuts], levels)[1])
         pull[active] = 0
         wanting = np.flatnonzero(pull > 1.05 * penalty)
         if not len(wanting):
@@ -68,6 +68,15 @@ def fit_ordinal(cells: SparseRows, ratings: np.ndarray, penalty: float) -> Ordin
     return OrdinalModel(grades.tolist(), thresholds.tolist(), active[order].tolist(), weights.tolist())
 
 
+def _gradient_sizes(cells: SparseRows, slopes: np.ndarray) -> np.ndarray:
+    """The size of every feature's gradient, summed in passes that need no copy of all cells."""
+    gradient = np.zeros(cells.columns.max(initial=0) + 1, np.float32)
+    for start in range(0, len(cells.rows), _CELLS_PER_PASS):
+        rows, columns, values = (part[start : start + _CELLS_PER_PASS] for part in cells)
+        np.add.at(gradient, columns, (slopes[rows] * values).astype(np.float32))
+    return np.abs(gradient, out=gradient)
+
+
 def _columns(cells: SparseRows, wanted: np.ndarray) -> SparseRows:
     """The cells of some columns, which are renumbered in the order given."""
     places = np.full(cells.columns.max() + 1, -1, np.int32)

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flybyte.llm.arrays import flat_values, list_array, offsets_of, row_numbers
+from flybyte.llm.arrays import flat_values, list_array, offsets_of
 from flybyte.llm.corpus import document_id, utf8_text, with_fields
 from flybyte.llm.ordinal import OrdinalModel, fit_ordinal
 from flybyte.llm.tasks import sliced_udf
@@ -57,7 +57,8 @@ def fit_quality_model(
     if not len(examples):
         return OrdinalModel([], [], [], [])
     columns, offsets = flat_values(examples["columns"])
-    cells = SparseRows(row_numbers(offsets).astype(np.int32), columns, flat_values(examples["values"])[0])
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(offsets))
+    cells = SparseRows(rows, columns, flat_values(examples["values"])[0])
     return fit_ordinal(cells, examples["grade"].to_numpy(), penalty)
 
 
