@@ -17,7 +17,7 @@ from flybyte.operators.calendar import WEEK
 from flybyte.operators.distributions import ks_of_histograms, located_values, with_feature_names
 from flybyte.operators.features import feature_rows
 from flybyte.operators.sketches import even_shares, quantile_sketches
-from flybyte.schema import DATE, DOUBLE, LONG, MODEL_FEATURES, STRING, struct_type
+from flybyte.schema import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, STRING, struct_type
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
 from flybyte.store.keyed_table import TableSpec
@@ -32,6 +32,13 @@ WEEKLY_DRIFT = TableSpec(
     key=(WEEK, "feature"),
     event_time=WEEK,
 )
+WEEKLY_CELLS = TableSpec(
+    name="weekly_drift_cells",
+    version=1,
+    schema=struct_type(week_start=DATE, feature=INT, cell=INT, weight=LONG),
+    key=(WEEK, "feature", "cell"),
+    event_time=WEEK,
+)
 
 _BASELINE = "drift_stream_baseline"
 _N_CUTS = 200
@@ -46,17 +53,21 @@ def stream_drift(
     """
     cuts, baseline = _frozen_baseline(store)
     arrivals = feature_rows(parsed).withColumn(WEEK, week_start(utc_date("landed_at")))
-
-    def compare(counts: DataFrame) -> DataFrame:
-        current = materialize(counts)
-        weeks = F.lit(current.agg(F.collect_set(WEEK)).first()[0]).cast("array<date>")
+    cells = store.table(WEEKLY_CELLS)
+
+    def compare(changed_counts: DataFrame) -> DataFrame:
+        """The statistics of the weeks that a batch touches."""
+        changed = materialize(changed_counts)
+        cells.upsert(changed)
+        current = cells.read_around(changed)
+        weeks = F.lit(changed.agg(F.collect_set(WEEK)).first()[0]).cast("array<date>")
         against = baseline.select("*", F.explode(weeks).alias(WEEK), F.lit(False).alias("is_current"))
         samples = against.unionByName(current.withColumn("is_current", F.lit(True)))
         statistics = ks_of_histograms(samples, [WEEK, "feature"], "cell")
         return with_feature_names(statistics, MODEL_FEATURES)
 
     upsert = upsert_into(store.table(WEEKLY_DRIFT), compare)
-    return start(store, "drift", _cell_counts(arrivals, cuts, [WEEK]), upsert, interval, "complete")
+    return start(store, "drift", _cell_counts(arrivals, cuts, [WEEK]), upsert, interval, "update")
 
 
 def _frozen_baseline(store: FeatureStore) -> tuple[Cuts, DataFrame]:
