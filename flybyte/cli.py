@@ -180,7 +180,7 @@ def _create_views(work: Workspace, _: Namespace) -> DataFrame:
 
 
 def _compact(work: Workspace, _: Namespace) -> None:
-    """Merge the layers that upserts have added to the tables without day folders. Stop their writers first."""
+    """Merge the layers that upserts have added to tables without day folders. Stop their writers first."""
     of_streams = map(work.store.table, (LATEST_PARSED, ORBITS, AWAITING_ORBIT, MODEL_CONFUSION))
     for table in (work.store.latest, *of_streams):
         print(f"{table.spec.name}: merged {table.compact()} layers")
@@ -196,13 +196,15 @@ def _train(work: Workspace, args: Namespace) -> DataFrame:
     """Fit, test and register a model, and decide on its promotion."""
     cutoff = args.cutoff or training_cutoff(last_sunday(args.run_date))
     policy = PromotionPolicy(args.metric, not args.no_auto_promote, args.force_promote)
-    return training.train_model(work.store, work.registry, cutoff, _params(args), policy, _shares(args)).summary
+    result = training.train_model(work.store, work.registry, cutoff, _params(args), policy, _shares(args))
+    return result.summary
 
 
 def _cold_start(work: Workspace, args: Namespace) -> DataFrame:
     """Backfill, ingest, train, score, monitor and report in one go."""
     inputs = work.tables.catalog, work.tables.feed, work.tables.lookups
-    return lifecycle.cold_start(work.store, work.registry, *inputs, args.run_date, _params(args), _shares(args))
+    options = args.run_date, _params(args), _shares(args)
+    return lifecycle.cold_start(work.store, work.registry, *inputs, *options)
 
 
 def _promote(work: Workspace, args: Namespace) -> None:

@@ -70,7 +70,8 @@ class DateRange:
 
     def day_numbers(self) -> range:
         """The days, counted from 1 January 1970."""
-        first, last = ((day - date(1970, 1, 1)).days for day in (self.first or date.min, self.last or date.max))
+        bounds = self.first or date.min, self.last or date.max
+        first, last = ((day - date(1970, 1, 1)).days for day in bounds)
         return range(first, last + 1)
 
     def __str__(self) -> str:

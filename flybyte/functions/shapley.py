@@ -69,7 +69,8 @@ def _paths(node: Split | int, batch: Batch, path: dict[str, _Passage]) -> Iterat
         other_way = branches.get(child, _Passage(False, 0.0))
         branches[child] = _Passage(other_way.rows | rows, other_way.share + share)
     for child, (rows, share) in branches.items():
-        yield from _paths(child, batch, path | {node.feature: _Passage(so_far.rows & rows, so_far.share * share)})
+        onward = _Passage(so_far.rows & rows, so_far.share * share)
+        yield from _paths(child, batch, path | {node.feature: onward})
 
 
 def _path_values(path: dict[str, _Passage], points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ def pack(slicing: Slicing | None, batches: Iterable[pa.RecordBatch]) -> Iterator
                 starts = np.flatnonzero(np.diff(numbers, prepend=-1))
                 offsets = np.append(starts, len(scores)).astype(np.int32)
                 places = np.broadcast_arrays(position, numbers[starts], label)
-                lists = (pa.ListArray.from_arrays(offsets, values) for values in (scores, counts.astype(np.int32)))
+                lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (scores, counts.astype("int32")))
                 yield pa.record_batch([*(place.astype(np.int32) for place in places), *lists], schema=PACKED)
 
 

@@ -31,7 +31,7 @@ def rank_correlations(rows: DataFrame, key: str, variables: Sequence[str]) -> Da
         .groupBy(F.col("first.variable").alias("a"), F.col("second.variable").alias("b"))
         .agg(
             F.count("*").alias("n_objects"),
-            F.when(is_defined, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias("rank_correlation"),
+            F.when(is_defined, F.greatest(F.least(pearson, F.lit(1)), F.lit(-1))).alias("rank_correlation"),
         )
     )
     pairs = [(a, b, variables[a], variables[b]) for a, b in combinations(range(len(variables)), 2)]

@@ -52,7 +52,8 @@ def feed_ledger(feed: DataFrame, lookups: DataFrame, history: DataFrame) -> Data
             F.count_if(is_kept & F.col("is_new")).alias("n_inserted"),
         )
     )
-    return days.withColumn("history_rows", history.count() + F.sum("n_inserted").over(Window.orderBy(RUN_DATE)))
+    inserted_so_far = F.sum("n_inserted").over(Window.orderBy(RUN_DATE))
+    return days.withColumn("history_rows", history.count() + inserted_so_far)
 
 
 def _loss() -> Column:

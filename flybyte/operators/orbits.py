@@ -37,7 +37,8 @@ def flatten_lookups(lookups: DataFrame) -> DataFrame:
     approaches = (
         _looked_up_objects(lookups)
         .withColumns({ENTRY: trimmed, "listed": listed})
-        .select(_REQUESTED, "response_id", ENTRY, F.posexplode_outer("listed").alias("list_position", "approach"))
+        .select("*", F.posexplode_outer("listed").alias("list_position", "approach"))
+        .drop("listed")
     )
     return of_newest_responses(with_flat_columns(approaches, "approach"), _REQUESTED).drop(_REQUESTED)
 
@@ -95,14 +96,15 @@ def repair_orbit_gaps(parsed: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def revised_rows(history: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The feature rows that their object's newest complete lookup changes, with its id and the `old_label`."""
+    """The feature rows that their object's newest complete lookup changes, with its id and `old_label`."""
     found = well_formed(with_flat_columns(_looked_up_objects(lookups))).select(
         F.col(_REQUESTED).alias(OBJECT_ID), F.col("response_id").alias(LOOKUP_ID), *OBJECT_COLUMNS
     )
     revisions = keep_last(storable_rows(found), [OBJECT_ID], [LOOKUP_ID])
     lasting = (name for name in FLAT_COLUMNS if name not in OBJECT_COLUMNS)
     stored = history.select(*lasting, F.struct(*OBJECT_COLUMNS).alias("stored"))
-    changed = look_up(stored, revisions, OBJECT_ID, "inner").where(F.struct(*OBJECT_COLUMNS) != F.col("stored"))
+    differs = F.struct(*OBJECT_COLUMNS) != F.col("stored")
+    changed = look_up(stored, revisions, OBJECT_ID, "inner").where(differs)
     old_label = F.col("stored")[LABEL].alias("old_label")
     return with_derived_features(changed).select(*FEATURE_COLUMNS, LOOKUP_ID, old_label)
 

@@ -114,7 +114,7 @@ def refresh_revisions(store: FeatureStore, lookups: DataFrame) -> IngestResult:
 
 
 def record_ledger(store: FeatureStore, feed: DataFrame, lookups: DataFrame, history: DataFrame) -> DataFrame:
-    """Record in `LEDGER` what each day's fetch does to a `history` from before them. A rerun replaces a day."""
+    """Record in `LEDGER` what each day's fetch does to an earlier `history`. A rerun replaces its days."""
     ledger = store.table(LEDGER)
     ledger.upsert(materialize(feed_ledger(feed, lookups, history)))
     return ledger.read()

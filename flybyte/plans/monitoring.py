@@ -89,7 +89,8 @@ def monitor(store: FeatureStore, run_date: date, alert_share: float = ALERT_SHAR
     bounds = {"window_start": F.lit(week.first), "window_end": F.lit(week.end)}
     record = _in_one_row(sections).withColumns(bounds).to(MONITORING_RECORD)
     record = store.runs.write("monitoring", run_date, record)
-    store.runs.write("drift_alert", run_date, record.select(*bounds, "drifted_features", "share_drifted", "alert"))
+    alert = record.select(*bounds, "drifted_features", "share_drifted", "alert")
+    store.runs.write("drift_alert", run_date, alert)
     if (figures := record.first()).alert:
         log.warning("drift alert: %.0f%% of the features drifted", 100 * figures.share_drifted)
     return record
@@ -97,7 +98,8 @@ def monitor(store: FeatureStore, run_date: date, alert_share: float = ALERT_SHAR
 
 def open_alerts(store: FeatureStore) -> list[str]:
     """The run dates whose last monitoring run raised the drift alert."""
-    return [run for run in store.runs.runs("drift_alert") if store.runs.read("drift_alert", run).first().alert]
+    runs = store.runs.runs("drift_alert")
+    return [run for run in runs if store.runs.read("drift_alert", run).first().alert]
 
 
 def _current_rows(store: FeatureStore, run_date: date) -> DataFrame:

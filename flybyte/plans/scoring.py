@@ -34,7 +34,7 @@ class ScoringResult:
 
 @dataclass(frozen=True)
 class RollbackResult:
-    """The predictions of withdrawn models: their keys, `action`, `old_version` and `old_class`, and totals."""
+    """The withdrawn models' predictions by key, with `action`, `old_version` and `old_class`, and totals."""
 
     affected: DataFrame
     n_rescored: int
@@ -88,7 +88,8 @@ def roll_back(store: FeatureStore, registry: ModelRegistry, version: str) -> Rol
     outdated = (
         store.predictions.read()
         .where(F.col("model_version").isin(withdrawn))
-        .select(*APPROACH_KEY, F.col("model_version").alias("old_version"), F.col(PREDICTED).alias("old_class"))
+        .select(*APPROACH_KEY, "model_version", PREDICTED)
+        .toDF(*APPROACH_KEY, "old_version", "old_class")
     )
     known = store.read_view(INFERENCE_VIEW).withColumn("action", F.lit("rescored"))
     matched = outdated.join(known, list(APPROACH_KEY), "left").fillna("stranded", ["action"])
@@ -101,7 +102,9 @@ def roll_back(store: FeatureStore, registry: ModelRegistry, version: str) -> Rol
     return RollbackResult(affected.select(*APPROACH_KEY, *_ROLLBACK_COLUMNS), *counts)
 
 
-def _score(store: FeatureStore, registry: ModelRegistry, rows: DataFrame, version: str | None) -> ScoringResult:
+def _score(
+    store: FeatureStore, registry: ModelRegistry, rows: DataFrame, version: str | None
+) -> ScoringResult:
     """Having nothing to score loads no model and writes nothing."""
     if rows.isEmpty():
         absent = (field for field in PREDICTION_ROWS if field.name not in rows.columns)

@@ -87,7 +87,10 @@ _TO_RESCORE = f"""
 
 MODEL_ROLLBACK_JOB = " UNION ALL ".join(
     f"SELECT {PREDICTION_ROW}, action, old_version, old_class FROM ({rows})"
-    for rows in (scored(_TO_RESCORE, "model_version = '7'"), f"FROM ({_ROLLED_BACK}) WHERE action <> 'rescored'")
+    for rows in (
+        scored(_TO_RESCORE, "model_version = '7'"),
+        f"FROM ({_ROLLED_BACK}) WHERE action <> 'rescored'",
+    )
 )
 
 RESCORE_CHANGES = f"""

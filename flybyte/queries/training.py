@@ -95,13 +95,14 @@ def train_and_export_model(
     params: BoostingParams = EXPORT_PARAMS,
     shares: SplitShares = EXPORT_SHARES,
 ) -> DataFrame:
-    """Train and register a model without promoting it, and give each saved tree with all that scoring needs."""
+    """Train and register a model without promoting it, and give each saved tree with what scoring needs."""
     work = Workspace(spark, data_dir)
     result = train_model(work.store, work.registry, cutoff, params, PromotionPolicy(automatic=False), shares)
     record = result.verdict.record
-    figures = result.summary.select("model_version", "n_eligible", "n_train", "train_positives", "class_weight")
+    columns = "model_version", "n_eligible", "n_train", "train_positives", "class_weight"
+    figures = result.summary.select(*columns, F.lit(record.base_margin).alias("base_margin"))
     trees = nested_trees(work.registry.nodes([record])).join(figures, "model_version")
-    return trees.select("tree_index", *figures.columns, F.lit(record.base_margin).alias("base_margin"), "nodes")
+    return trees.select("tree_index", *figures.columns, "nodes")
 
 
 def cross_validation(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -57,7 +57,7 @@ class InputTables:
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
         rows = self._load(self.spark.read, table, self._location(table).path)
-        return _across_all_cores(rows) if "body" in rows.columns else rows
+        return across_all_cores(rows, "response_id") if "body" in rows.columns else rows
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which takes up the files there now and those that land later.
@@ -82,14 +82,12 @@ class InputTables:
         return self._folder / f"{table}.{self._format(table)}"
 
 
+def across_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that would leave cores idle: a few megabytes of Parquet hold a lot of text to parse."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
 def _as_pattern(path: str) -> str:
     """A pattern that matches only `path`. The stream source refuses the plain path of a single file."""
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-
-
-def _across_all_cores(responses: DataFrame) -> DataFrame:
-    """Spread a scan that would leave cores idle: a few megabytes of Parquet hold a lot of JSON."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "response_id")

@@ -147,8 +147,9 @@ class KeyedTable(ABC):
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = struct_type(self.spec.schema, **{WRITE: LONG})
-        paths = [(self._folder / name).path for name in folders]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+        if not folders:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*((self._folder / name).path for name in folders))
 
     def _write(self, rows: DataFrame, index: Index, partition_by: str | None = None) -> str:
         """Write a new folder that no reader sees yet, and return its name."""

@@ -22,7 +22,9 @@ _DAY = "landed_on"
 LANDED_ROWS = TableSpec(
     "landed_rows", 1, struct_type(landed_on=DATE, ingest_seq=LONG, n_nulls=INT), (_DAY, "ingest_seq"), _DAY
 )
-LANDED_DAYS = TableSpec("landed_days", 1, struct_type(landed_on=DATE, n_rows=LONG, n_nulls=LONG), (_DAY,), _DAY)
+LANDED_DAYS = TableSpec(
+    "landed_days", 1, struct_type(landed_on=DATE, n_rows=LONG, n_nulls=LONG), (_DAY,), _DAY
+)
 
 
 def _window_table(name: str, **figures: DataType) -> TableSpec:

@@ -42,7 +42,12 @@ VERDICT_CHANGES = TableSpec(
     name="verdict_changes",
     version=1,
     schema=struct_type(
-        _VERSION, previous_seq=LONG, old_probability=DOUBLE, old_class=INT, new_probability=DOUBLE, new_class=INT
+        _VERSION,
+        previous_seq=LONG,
+        old_probability=DOUBLE,
+        old_class=INT,
+        new_probability=DOUBLE,
+        new_class=INT,
     ),
     key=tuple(_VERSION.names),
     event_time=APPROACH_DATE,

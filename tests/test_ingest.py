@@ -46,7 +46,8 @@ def test_the_last_storable_copy_of_the_day_is_stored_with_its_looked_up_orbit(st
 
 def test_a_run_reports_what_it_received_and_parsed_beside_what_it_stored(store, orbits, caplog):
     safe = neo("b", is_potentially_hazardous_asteroid=False)
-    delivered = feed_response(1, neo("a"), neo("a"), safe, neo("never looked up"), neo("c", name=ABSENT), None)
+    malformed = neo("c", name=ABSENT), None
+    delivered = feed_response(1, neo("a"), neo("a"), safe, neo("never looked up"), *malformed)
     with caplog.at_level("INFO", "flybyte"):
         result = ingest.ingest_day(store, feed(delivered, delivered, feed_response(2)), orbits, TODAY)
     assert result.intake == (6, 4, 3)
@@ -77,8 +78,10 @@ def test_revisions_reach_every_approach_once_and_faulty_lookups_hide_nothing(sto
     revised = neo("alias", name="other", orbital_data=orbit(0.3), is_potentially_hazardous_asteroid=False)
     faulty = [neo("a", orbital_data=orbit(None)), neo("a", name=ABSENT)]
     responses = lookups(lookup_response(1, revised, asteroid_id="a"), *map(lookup_response, (2, 3), faulty))
-    assert values(ingest.refresh_revisions(store, responses).batch, "lookup_response_id", "old_label") == [(1, 1)] * 2
-    columns = "asteroid_id", "name", "miss_distance_km", "moid_au", "jupiter_tisserand", "est_diameter_mean_km"
+    changed = ingest.refresh_revisions(store, responses).batch
+    assert values(changed, "lookup_response_id", "old_label") == [(1, 1)] * 2
+    measures = "miss_distance_km", "moid_au", "jupiter_tisserand", "est_diameter_mean_km"
+    columns = "asteroid_id", "name", *measures
     latest = [("a", "Pebble", 1e6, 0.3, None, 0.4), ("b", "Pebble", 1e6, 0.04, 1.0, 0.2)]
     assert values(store.history.read(), *columns) == [("a", "Pebble", 5.0, 0.3, None, 0.4), *latest]
     assert values(store.latest.read(), *columns) == latest

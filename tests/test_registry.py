@@ -4,7 +4,16 @@ from flybyte.errors import MissingModelError
 from flybyte.ml.promotion import PromotionPolicy, champion_gate
 from flybyte.schema import MODEL_ROWS
 from flybyte.store.registry import ModelRegistry
-from tests.builders import CLOSE_ORBITS_ARE_HAZARDOUS, TODAY, features, flat_row, frame, register, stump, values
+from tests.builders import (
+    CLOSE_ORBITS_ARE_HAZARDOUS,
+    TODAY,
+    features,
+    flat_row,
+    frame,
+    register,
+    stump,
+    values,
+)
 
 BACKWARDS = stump(0, "moid_au", 0.05, below=-2.0, above=2.0)
 TIMID = stump(0, "moid_au", 0.05, below=-1.0, above=-2.0)

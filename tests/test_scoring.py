@@ -82,10 +82,10 @@ def test_scores_match_walking_each_tree(forest, points):
 
 def test_explanations_equal_shapley_values_over_all_orders_of_features(forest):
     chance, names = random.Random(13), "uvwxyz"
+    renamed = {"x": "vwx", "y": "yz", "leaf": ["leaf"]}
     nodes = [
-        node | {"cover": chance.choice([0.0, 1.0, 2.5])} | ({"feature": chance.choice(names[1:])} if is_split else {})
+        node | {"cover": chance.choice([0.0, 1.0, 2.5]), "feature": chance.choice(renamed[node["feature"]])}
         for node in forest
-        for is_split in [node["feature"] != "leaf"]
     ]
     points = [dict(zip(names, chance.choices([*GRID, None], k=len(names)), strict=True)) for _ in range(8)]
     rows = table(
@@ -199,7 +199,8 @@ def test_a_rollback_rescores_only_what_later_registered_models_wrote(store, regi
         register(registry)
     writers = {"earlier": "1", "later": "3", "stranded": "3", "unregistered": "9"}
     store.add_features(features(*(flat_row(name) for name in writers if name != "stranded")))
-    store.add_predictions(predictions(*(prediction(name, p=0.1, model_version=writers[name]) for name in writers)))
+    stored = (prediction(name, p=0.1, model_version=version) for name, version in writers.items())
+    store.add_predictions(predictions(*stored))
     with pytest.raises(MissingModelError):
         roll_back(store, registry, "02")
     assert registry.champion().version == "3"

@@ -63,8 +63,9 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
 
 
 @pytest.mark.parametrize("n_objects", [20, BUSY_DAY_ROWS])
-def test_a_one_day_batch_writes_that_day_of_history_and_only_itself_as_latest(spark, store, tmp_path, n_objects):
-    store.add_features(features(*(flat_row(f"o{n}", day(-age)) for n in range(n_objects) for age in range(3))))
+def test_a_one_day_batch_rewrites_one_day_of_history_and_no_latest_row(spark, store, tmp_path, n_objects):
+    stored = (flat_row(f"o{n}", day(-age)) for n in range(n_objects) for age in range(3))
+    store.add_features(features(*stored))
     before, earlier_read = files(tmp_path), store.history.read()
     store.add_features(features(flat_row("o1", name="revised"), flat_row("new")))
 

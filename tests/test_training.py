@@ -79,7 +79,8 @@ def test_row_and_feature_shares_and_least_weight_and_gain_shape_the_trees(object
 def test_a_run_takes_the_split_shares_that_it_is_given(store, registry, objects):
     store.add_features(objects)
     result = train_model(store, registry, TODAY, BoostingParams(n_estimators=1), shares=SplitShares(0, 0.5))
-    assert values(result.summary, "n_train", "n_validation", "n_test") == [pytest.approx((300, 0, 300), rel=0.12)]
+    (sizes,) = values(result.summary, "n_train", "n_validation", "n_test")
+    assert sizes == pytest.approx((300, 0, 300), rel=0.12)
 
 
 def test_the_class_weight_is_the_root_of_the_imbalance():
