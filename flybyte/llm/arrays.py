@@ -24,6 +24,11 @@ def expand_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return owners, np.arange(offsets[-1]) + (starts - offsets[:-1])[owners]
 
 
+def ranks_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each value's place from 0 among those of its group. Groups are numbered from 0."""
+    return np.argsort(np.lexsort((values, groups))) - offsets_of(np.bincount(groups))[groups]
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to at most `limit`. A larger row gets a slice of its own."""
     offsets, start = offsets_of(sizes), 0

@@ -75,10 +75,11 @@ class ByteBpe:
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    context_rules = ("lstrip", "rstrip", "single_word")
     return (
         (model["type"], splitter.get("type"), splitter.get("add_prefix_space")) == ("BPE", "ByteLevel", False)
         and splitter.get("use_regex", True)
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(model.get(variation) for variation in variations)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+        and not any(token[rule] for token in definition["added_tokens"] for rule in context_rules)
     )

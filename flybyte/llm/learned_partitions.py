@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flybyte.llm.arrays import offsets_of
+from flybyte.llm.arrays import ranks_within
 
 _NEIGHBOURS = 10
 _ROWS_PER_PASS = 512
@@ -66,7 +66,7 @@ def balanced_parts(neighbours: np.ndarray, levels: int, random: np.random.Genera
     parts = np.zeros(len(neighbours), np.int64)
     for _ in range(levels):
         edges = edges[:, parts[edges[0]] == parts[edges[1]]]
-        ranks = _ranks_within(parts, _smoothest_signal(edges, parts, random))
+        ranks = ranks_within(parts, _smoothest_signal(edges, parts, random))
         parts = 2 * parts + (2 * ranks >= np.bincount(parts)[parts])
         for _ in range(_SWAP_ROUNDS):
             parts = _swap_between_halves(edges, parts, random)
@@ -88,16 +88,12 @@ def _swap_between_halves(edges: np.ndarray, parts: np.ndarray, random: np.random
     gains = np.bincount(edges[0], np.where(parts[edges[0]] == parts[edges[1]], -1.0, 1.0), len(parts))
     # Only some points may move in a round, or neighbours would keep trading places.
     gains = np.where(random.random(len(parts)) < 0.5, gains, -np.inf)
-    ranks = _ranks_within(parts, -gains)
+    ranks = ranks_within(parts, -gains)
     ranked = np.full(((parts.max() | 1) + 1, ranks.max() + 1), -np.inf)
     ranked[parts, ranks] = gains
     return parts ^ (gains + ranked[parts ^ 1, ranks] > 0)
 
 
-def _ranks_within(parts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.argsort(np.lexsort((values, parts))) - offsets_of(np.bincount(parts))[parts]
-
-
 def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
     """Minimize cross-entropy with Adam, on standardized inputs."""
     centre = points.mean(axis=0)
@@ -107,7 +103,8 @@ def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
     for step in range(1, _TRAINING_STEPS + 1):
         logits = inputs @ weights
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        gradient = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - targets) / len(inputs) + _RIDGE * weights
+        errors = odds / odds.sum(axis=1, keepdims=True) - targets
+        gradient = inputs.T @ errors / len(inputs) + _RIDGE * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)

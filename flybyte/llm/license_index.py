@@ -47,7 +47,8 @@ class LicenseIndex:
         self._vocabulary = words.terms.unique()
         self._templates = self._by_text(words)
         self._key_words = self._by_text(split_words(pa.array([t.key_words for t in templates], pa.string())))
-        if not templates or not all(GRAM_WORDS <= len(codes) < _MATCHED_WORD // 2 for codes in self._templates):
+        lengths = [len(codes) for codes in self._templates]
+        if not lengths or min(lengths) < GRAM_WORDS or max(lengths) >= _MATCHED_WORD // 2:
             raise ValueError(f"give one or more templates, each of {GRAM_WORDS} words up to half a million")
         if not all(np.isin(*pair).all() for pair in zip(self._key_words, self._templates, strict=True)):
             raise ValueError("a template's key words must occur in its text")
@@ -63,18 +64,24 @@ class LicenseIndex:
         codes = self._codes(words)
         candidates = self._candidates(codes, words.offsets, band)
         for template in np.unique(candidates[0]):
-            wanted = self._templates[template]
             _, rows, diagonals = candidates[:, candidates[0] == template]
-            around = np.arange(-band, len(wanted) + band)
+            around = np.arange(-band, len(self._templates[template]) + band)
             for some in bounded_slices(np.full(len(rows), len(around)), _CELLS_PER_PASS):
                 places = diagonals[some, None] + around
-                inside = (words.offsets[rows[some], None] <= places) & (places < words.offsets[rows[some, None] + 1])
-                scores, matched, starts, ends = align(wanted, np.where(inside, codes.take(places, mode="clip"), -1))
-                for n in np.flatnonzero(matched / len(wanted) >= min_coverage):
-                    start, end = places[n, 0] + starts[n], places[n, 0] + ends[n]
-                    if {*self._key_words[template].tolist()}.issubset(codes[start:end].tolist()):
-                        coverage = matched[n] / len(wanted)
-                        yield Alignment(rows[some][n], scores[n], self._licenses[template], coverage, start, end)
+                firsts, ends = words.offsets[rows[some, None]], words.offsets[rows[some, None] + 1]
+                passages = np.where((firsts <= places) & (places < ends), codes.take(places, mode="clip"), -1)
+                yield from self._verified(template, passages, rows[some], places[:, 0], min_coverage)
+
+    def _verified(
+        self, template: int, passages: np.ndarray, rows: np.ndarray, origins: np.ndarray, min_coverage: float
+    ) -> Iterator[Alignment]:
+        scores, matched, starts, ends = align(self._templates[template], passages)
+        coverages = matched / len(self._templates[template])
+        key_words = set(self._key_words[template].tolist())
+        for n in np.flatnonzero(coverages >= min_coverage):
+            if key_words.issubset(passages[n, starts[n] : ends[n]].tolist()):
+                span = origins[n] + starts[n], origins[n] + ends[n]
+                yield Alignment(rows[n], scores[n], self._licenses[template], coverages[n], *span)
 
     def _codes(self, words: Words) -> np.ndarray:
         return pc.index_in(words.terms, self._vocabulary).fill_null(-1).to_numpy()
@@ -89,7 +96,8 @@ class LicenseIndex:
         lasts = known[GRAM_WORDS - 1 :]
         starts = lasts[lasts - known[: len(lasts)] == GRAM_WORDS - 1] - (GRAM_WORDS - 1)
         hashes = _gram_hashes(codes, starts)
-        grams, entries = expand_ranges(*(self._fingerprints.searchsorted(hashes, side) for side in ("left", "right")))
+        equal_entries = (self._fingerprints.searchsorted(hashes, side) for side in ("left", "right"))
+        grams, entries = expand_ranges(*equal_entries)
         # Nearby starts lie well within one band, so they share an alignment.
         step = band // 4 + 1
         rows = np.searchsorted(offsets, starts[grams], "right") - 1

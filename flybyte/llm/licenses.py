@@ -61,7 +61,8 @@ def _scan(texts: pa.Array, index: LicenseIndex, min_coverage: float, band: int)
         "start": starts - origins,
         "end": ends - origins,
     }
-    return list_array(pa.record_batch(matches).to_struct_array(), rows.searchsorted(np.arange(len(texts) + 1)))
+    match_offsets = rows.searchsorted(np.arange(len(texts) + 1))
+    return list_array(pa.record_batch(matches).to_struct_array(), match_offsets)
 
 
 def _without_overlaps(alignments: Iterable[Alignment], n_words: int) -> list[Alignment]:

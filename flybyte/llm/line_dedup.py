@@ -33,7 +33,9 @@ MIN_WORDS = 50
 _ANCHORS = f"key {DOCUMENT_KEY}, hashes array<long>, words array<int>, bounds array<int>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Delete every line that lies in a run which occurred before, and add `n_lines_removed`.
 
     A run counts if it has `min_lines` lines or `min_words` words. Earlier means a smaller `doc_id`, or
@@ -45,11 +47,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     a hash of the text, and null ids come last.
     """
     spans = repeated_runs(docs, min_lines, min_words)
-    cuts = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     cut, text = F.col("cuts").isNotNull(), F.col("row.text")
     lines = F.when(cut, F.split(text, "\n"))
-    joined = rows.join(cuts.hint("shuffle_hash"), "key", "left").withColumn("lines", lines)
+    joined = look_up(rows, cuts.hint("shuffle_hash"), "key").withColumn("lines", lines)
     result = F.struct(
         F.when(cut, F.array_join("kept", "\n")).otherwise(text).alias("text"),
         F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).alias("n_lines_removed"),
@@ -69,7 +71,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
         {"fingerprint": F.col("hashes")[reach], "position": F.struct("key", F.col("bounds")[reach])}
     )
     firsts = _first_of_repeated(anchors, "fingerprint", F.struct("position", "hashes"))
-    later = look_up(anchors, firsts, "fingerprint", "inner").where(F.col("position") != F.col("first.position"))
+    later = look_up(anchors, firsts, "fingerprint", "inner").where("position != first.position")
 
     runs = materialize(later.select("position", F.inline(_runs_around(reach, min_words))))
     unmatched = runs.where(~F.col("matches_first"))
@@ -89,7 +91,7 @@ def _first_of_repeated(rows: DataFrame, key: str, value: Column) -> DataFrame:
 
 def _runs_around(reach: int, min_words: int) -> Column:
     """Every extension of a fingerprint to the left and right that counts as a run, up to a full window."""
-    hashes, words, bounds = F.col("hashes"), F.col("words"), F.col("bounds")
+    hashes, words, bounds, first_hashes = map(F.col, ("hashes", "words", "bounds", "first.hashes"))
 
     def extension(left: int, right: int) -> Column:
         lines = range(reach - left, reach + right + 1)
@@ -97,7 +99,7 @@ def _runs_around(reach: int, min_words: int) -> Column:
         counts = F.lit(len(lines) > reach) | (reduce(add, (words[line] for line in lines)) >= min_words)
         run = F.struct(
             F.xxhash64(F.lit(left), *(hashes[line] for line in lines)).alias("run"),
-            reduce(and_, (hashes[line] == F.col("first.hashes")[line] for line in lines)).alias("matches_first"),
+            reduce(and_, (hashes[line] == first_hashes[line] for line in lines)).alias("matches_first"),
             bounds[lines.start].alias("start"),
             bounds[lines.stop].alias("end"),
         )

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flybyte.llm.arrays import bounded_slices, flat_values, list_array, offsets_of
+from flybyte.llm.arrays import binary_array, bounded_slices, flat_values, list_array, offsets_of, ranks_within
 from flybyte.llm.learned_partitions import Router, fit_router
 from flybyte.llm.tasks import sliced_udf
 from flybyte.sources.scratch import materialize
 
 SAMPLE_ROWS = 10_000
-N_PARTITIONS = 64
+MIN_PARTITIONS = 64
+PARTITION_ROWS = 20_000
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 256
 BLOCK_VALUES = 1 << 21
@@ -40,17 +41,23 @@ class PartitionIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, n_partitions: int = N_PARTITIONS, sample_rows: int = SAMPLE_ROWS, seed: int = 42
+        cls,
+        vectors: DataFrame,
+        n_partitions: int | None = None,
+        sample_rows: int = SAMPLE_ROWS,
+        seed: int = 42,
     ) -> "PartitionIndex":
         """Learn the partitions from a repeatable sample of at most `sample_rows`, and index every row.
 
-        `n_partitions` is rounded down to a power of two that the sample can support.
+        By default there is a partition per `PARTITION_ROWS` rows, and at least `MIN_PARTITIONS`. The number
+        is rounded down to a power of two that the sample can support.
         """
         usable = _usable(vectors)
         values, offsets = flat_values(_drawn(usable, sample_rows, seed)["embedding"])
         lengths = np.diff(offsets)
         dimension = int(np.bincount(lengths, minlength=2)[1:].argmax()) + 1
         sample = np.unique(values[np.repeat(lengths == dimension, lengths)].reshape(-1, dimension), axis=0)
+        n_partitions = n_partitions or max(MIN_PARTITIONS, vectors.count() // PARTITION_ROWS)
         supported = max(1, min(n_partitions, len(sample) // _MIN_SAMPLE_PER_PARTITION))
         router = fit_router(sample, supported.bit_length() - 1, seed)
 
@@ -174,6 +181,7 @@ def _scan(batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int) -> Itera
 
 def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The exact `k` best of `rows` for each query."""
+    rows = _without_surplus_copies(rows, k + 1)
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(rows):
@@ -188,7 +196,18 @@ def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table(hits | {"partition": rows["partition"].to_numpy()[chosen]})
 
 
-def _contenders(wanted: np.ndarray, stored: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _without_surplus_copies(rows: pa.Table, limit: int) -> pa.Table:
+    """Copies of a vector always tie, so only the `limit` with the smallest ids can be among the best."""
+    if len(rows) <= limit:
+        return rows
+    values, offsets = flat_values(rows["embedding"])
+    vectors = binary_array(values.view(np.uint8), offsets * values.itemsize).dictionary_encode()
+    return rows.filter(ranks_within(vectors.indices.to_numpy(), rows["vec_id"].to_numpy()) < limit)
+
+
+def _contenders(
+    wanted: np.ndarray, stored: np.ndarray, allowed: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, row number and score of the pairs that may be among a query's `k` best.
 
     A matrix product rounds differently from place to place, which would break ties at random. So it only

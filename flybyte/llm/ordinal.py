@@ -119,7 +119,9 @@ def _thresholds(cuts: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([cuts[:1], np.exp(cuts[1:])]))
 
 
-def _likelihood(scores: np.ndarray, cuts: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _likelihood(
+    scores: np.ndarray, cuts: np.ndarray, levels: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood, and its gradients by the scores and by `cuts`."""
     edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
     over_lower, under_upper = scores - edges[levels], edges[levels + 1] - scores

@@ -47,9 +47,10 @@ class PhraseSet:
     def occurrences(self, postings: Postings, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of item number, start and end of every occurrence of a phrase."""
         for items, phrases in self._phrases():
+            possible = postings.counts[phrases].all(axis=1)
+            distinct = np.unique(np.column_stack([items, phrases])[possible], axis=0)
+            items, phrases = distinct[:, 0], distinct[:, 1:]
             counts = postings.counts[phrases]
-            possible = counts.all(axis=1)
-            items, phrases, counts = items[possible], phrases[possible], counts[possible]
             for some in bounded_slices(counts.min(axis=1) * (slop + 1), _CANDIDATES_PER_PASS):
                 found, starts = _intersect(postings, phrases[some], counts[some].argsort(axis=1), slop)
                 if slop:

@@ -48,7 +48,7 @@ class PositionalIndex:
     def documents(self) -> DataFrame:
         """`segment`, `document`, `doc_id`, `key` and `n_words` of every indexed row."""
         n_words = (F.col("positions")[1] - F.col("positions")[0]).cast("long").alias("n_words")
-        return self._rows.where(F.col("term").isNull()).select("segment", "document", "doc_id", "key", n_words)
+        return self._rows.where(F.isnull("term")).select("segment", "document", "doc_id", "key", n_words)
 
     def search(
         self, items: DataFrame, window_words: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES

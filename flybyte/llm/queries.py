@@ -19,6 +19,7 @@ from flybyte.llm.sharding import assign_shards
 from flybyte.llm.simhash import near_duplicate_groups
 from flybyte.llm.token_files import read_token_files, write_token_files
 from flybyte.sources.scratch import new_folder
+from flybyte.sources.tables import across_all_cores
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -55,7 +56,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as range-coded token files, and report what reading them back gives."""
     folder = new_folder(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path(BYTE_BPE_FILE), _END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_path(BYTE_BPE_FILE), _END_ID)
     return read_token_files(spark, folder, with_ids=False)
 
 
@@ -74,12 +76,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, with the coverage and span of every match."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
-    return scanned.select("doc_id", F.sort_array(F.array_distinct("licenses.license")).alias("license_ids"), "licenses")
+    license_ids = F.sort_array(F.array_distinct("licenses.license"))
+    return scanned.select("doc_id", license_ids.alias("license_ids"), "licenses")
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report the number of ids and digests of both results."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = across_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL_FILE), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -102,21 +105,26 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size, checksum, shard and slot, among 40 shards whose row counts are equal to within one."""
+    """Each document's size, checksum, shard and slot, among 40 shards with row counts at most one apart."""
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(utf8_text()).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(utf8_text()).alias("text_crc32"),
     )
     return assign_shards(records, _N_SHARDS, key=F.col("doc_id")).select(
-        *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        *records.columns,
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled documents, then grade every document and say whether to keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return grade_documents(docs, fit_quality_model(docs, read_ratings(spark, data_dir))).drop("text")
+    model = fit_quality_model(docs, read_ratings(spark, data_dir))
+    return grade_documents(across_all_cores(docs, "doc_id"), model).drop("text")
 
 
 def _digest_of_list(values: Column, separator: str) -> Column:

@@ -12,7 +12,11 @@ from flybyte.llm.tasks import WorkerValue, sliced_udf
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True, with_decoded: bool = False
+    docs: DataFrame,
+    model_path: str,
+    add_begin: bool = False,
+    add_end: bool = True,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Add `ids`: the whole text's token ids, between the model's begin and end ids if asked for.
 

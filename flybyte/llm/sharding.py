@@ -15,7 +15,7 @@ from flybyte.sources.scratch import materialize
 
 VIRTUAL_NODES = 128
 
-# Every broadcast and every one-task step here has at most four rows per node.
+# Every broadcast and every one-task step here has at most four times as many rows.
 MAX_NODES = 1 << 17
 
 _RING_BITS = 62
@@ -43,7 +43,9 @@ def assign_shards(
         raise ValueError(f"the ring takes 1 to {MAX_NODES} nodes in all, and slack can't be negative")
     key = F.coalesce(document_id(), F.xxhash64(utf8_text())) if key is None else key
     rows = docs.select(F.struct("*").alias("row"), _ring_position(key).alias("position"))
-    cell_bits = _RING_BITS - n_nodes.bit_length() + 1
+    # Rows are ranked within cells of the ring, so there are enough cells to share evenly among the tasks.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell_bits = _RING_BITS - min(max(n_nodes, 8 * n_tasks), MAX_NODES).bit_length() + 1
     arcs = _arcs(docs.sparkSession, n_shards, virtual_nodes, cell_bits)
     census = materialize(
         arcs.join(_on_arcs(rows, arcs, cell_bits).groupBy("last").count(), "last", "left").withColumns(
@@ -64,7 +66,8 @@ def assign_shards(
         "row", (F.col("before") + F.row_number().over(in_arc) - 1).alias("rank")
     )
     rank = F.col("rank")
-    in_run = (_quotient("rank", stride) == F.col("stretch")) & rank.between(F.col("first_rank"), F.col("last_rank"))
+    in_stretch = _quotient("rank", stride) == F.col("stretch")
+    in_run = in_stretch & rank.between(F.col("first_rank"), F.col("last_rank"))
     result = F.struct("shard", (F.col("first_slot") + rank - F.col("first_rank")).alias("slot"))
     return unpack(ranked.join(F.broadcast(runs), in_run).select("row", result.alias("result")))
 
@@ -84,7 +87,7 @@ def _quotient(column: str, divisor: int) -> Column:
 
 
 def _arcs(spark: SparkSession, n_shards: int, virtual_nodes: int, cell_bits: int) -> DataFrame:
-    """The ring, cut at every node and into equal cells: positions `first` to `last`, and `shard` at a node."""
+    """The ring, cut at every node and into equal cells: positions `first` to `last`, and a node's `shard`."""
     shard = (F.col("id") % n_shards).cast("int")
     nodes = spark.range(n_shards * virtual_nodes, numPartitions=1).select(
         _ring_position(shard, _quotient("id", n_shards)).alias("last"), shard.alias("shard")
@@ -131,7 +134,8 @@ def _closing_ranks(tour: Column, n_shards: int, room: int) -> Column:
         taken = F.least(stop["arrived"] - state["placed"], shards[number]["room"])
         placed = state["placed"] + taken
         visited = F.struct((shards[number]["room"] - taken).alias("room"), placed.alias("closing"))
-        updated = F.concat(F.slice(shards, 1, number), F.array(visited), F.slice(shards, number + 2, n_shards))
+        others = F.slice(shards, 1, number), F.slice(shards, number + 2, n_shards)
+        updated = F.concat(others[0], F.array(visited), others[1])
         return F.when(taken > 0, F.struct(placed.alias("placed"), updated.alias("shards"))).otherwise(state)
 
     zero = F.lit(0).cast("long")
@@ -140,4 +144,5 @@ def _closing_ranks(tour: Column, n_shards: int, room: int) -> Column:
         F.sequence(F.lit(0), F.lit(n_shards - 1)),
         lambda number: F.struct(((number < extra).cast("long") + share).alias("room"), zero.alias("closing")),
     )
-    return F.aggregate(tour, F.struct(zero.alias("placed"), empty.alias("shards")), visit)["shards"]["closing"]
+    start = F.struct(zero.alias("placed"), empty.alias("shards"))
+    return F.aggregate(tour, start, visit)["shards"]["closing"]

@@ -76,11 +76,16 @@ def drop_near_duplicates(
 
     The smallest id wins and a null id loses. Ties go by a hash of the text, and then of the whole row.
     """
-    signed = materialize(docs.select(document_key().alias("key"), simhash(shingle_words).alias("fingerprint")))
+    key = document_key().alias("key")
+    signed = materialize(docs.select(key, simhash(shingle_words).alias("fingerprint")))
     winners = _least_per_group(signed, "key", max_distance, shard_size).where("holds_least")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    kept = rows.join(winners.select(F.col("least").alias("key")).hint("shuffle_hash"), "key", "left_semi")
-    return kept.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+    return (
+        docs.select(F.struct("*").alias("row"), key)
+        .groupBy("key")
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+        .join(winners.select(F.col("least").alias("key")), "key", "left_semi")
+        .select("row.*")
+    )
 
 
 def link_fingerprints(

@@ -30,6 +30,13 @@ _PARTS = "part int, part_start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _OUTPUT_BATCH_IDS = 1 << 20
 
+# A row holds megabytes, so Parquet must check its buffers after each one rather than after a hundred.
+_BLOCK_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = BLOCK_IDS
@@ -47,7 +54,7 @@ def write_token_files(
     order = ["doc_id", F.crc32("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encode = partial(_encode_part, tokenizer=tokenizer, end_id=end_id, block_ids=block_ids)
-    ordered.mapInArrow(encode, _BLOCKS).write.parquet(f"{folder}/blocks")
+    ordered.mapInArrow(encode, _BLOCKS).write.options(**_BLOCK_OPTIONS).parquet(f"{folder}/blocks")
 
     sizes = _read_blocks(spark, folder).groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     part_start = F.zeroifnull(F.sum("n_ids").over(rows_before((), ["part"])))

@@ -13,7 +13,8 @@ Document = tuple[int | None, str | None]
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 8))) for _ in range(n_words))
+    words = (draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 ODD_TEXTS = [

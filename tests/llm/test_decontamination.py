@@ -72,7 +72,7 @@ def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark, jumble):
 
 
 def test_odd_rows_on_both_sides(spark):
-    items = [(1, None), (2, "..."), (10, "two, words!"), (10, "two, words!"), (9, "TWO"), (None, prose(903, 14))]
+    items = [(1, None), (2, "..."), *[(10, "two, words!")] * 2, (9, "TWO"), (None, prose(903, 14))]
     report = contamination(with_clashing_columns(corpus(spark, ODD_DOCUMENTS)), benchmark(spark, items))
     assert summary(report) == brute_force(ODD_DOCUMENTS, items)
 
@@ -93,9 +93,14 @@ def test_empty_tables(spark):
 
 
 def test_query_equals_brute_force(spark, tiny_data):
-    documents, items = ([row[:2] for row in read_table(spark, tiny_data, t).collect()] for t in ("documents", "benchmark"))
+    documents = read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
+    items = read_table(spark, tiny_data, "benchmark").collect()
+
+    def digest(item_ids: list[str]) -> str:
+        return sha256(",".join(item_ids).encode()).hexdigest()
+
     expected = [
-        (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), 0 < n_words <= 20 * n_hit)
+        (doc_id, n_words, n_hit, len(ids), digest(ids), 0 < n_words <= 20 * n_hit)
         for doc_id, n_words, n_hit, ids in brute_force(documents, items)
     ]
     assert any(row[-1] for row in expected)

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from flybyte.llm.license_index import align
 from flybyte.llm.license_templates import TEMPLATES, LicenseTemplate
@@ -13,7 +12,8 @@ MIT_TEXT = TEMPLATES[0].text
 
 
 def scan(spark, *texts: str, **options) -> list[list]:
-    return [row.licenses for row in sorted(scan_licenses(corpus(spark, enumerate(texts)), **options).collect())]
+    scanned = scan_licenses(corpus(spark, enumerate(texts)), **options)
+    return [row.licenses for row in sorted(scanned.collect())]
 
 
 def best_local_score(template: list[int], passage: list[int]) -> int:
@@ -52,12 +52,14 @@ def test_coverage_measures_edits(spark):
     # A license wording and its edits, made up for the test.
     edited = [*words[:20], "changed", *words[21:40], *words[45:70], "two", "more", *words[70:]]
     shuffled = random.Random(0).sample(words, 100)
-    found = scan(spark, *map(" ".join, (edited, words[:79], shuffled)), templates=[LicenseTemplate("X", " ".join(words))])
+    templates = [LicenseTemplate("X", " ".join(words))]
+    found = scan(spark, *map(" ".join, (edited, words[:79], shuffled)), templates=templates)
     assert [[match.coverage for match in matches] for matches in found] == [[0.94], [], []]
 
 
 def test_similar_wording_without_the_key_words_is_no_match(spark):
-    texts = "Released under the Zlib License", "Licensed under the Apache License, Version 1.0", "Released under", "the MIT"
+    relatives = "Released under the Zlib License", "Licensed under the Apache License, Version 1.0"
+    texts = *relatives, "Released under", "the MIT"
     assert scan(spark, *texts) == [[]] * 4
 
 

@@ -42,7 +42,8 @@ def test_random_lines_equal_brute_force(spark, min_lines, min_words):
 def test_a_match_extends_both_ways_and_short_repeats_stay(spark):
     passage = prose(1, 50)
     first = f"start\nbefore\n{passage}\nafter\nfooter"
-    assert texts_after(spark, first, f"new\nbefore\n{passage}\nafter\nother\nfooter") == [first, "new\nother\nfooter"]
+    second = f"new\nbefore\n{passage}\nafter\nother\nfooter"
+    assert texts_after(spark, first, second) == [first, "new\nother\nfooter"]
 
 
 def test_a_run_is_found_although_each_line_first_stood_elsewhere(spark):
@@ -69,4 +70,5 @@ def test_an_empty_corpus_stays_empty(spark):
 
 def test_query_equals_brute_force(spark, small_data):
     documents = map(tuple, read_table(spark, small_data, "documents").select("doc_id", "text").collect())
-    assert sorted(map(tuple, deduplicated_lines(spark, small_data).collect())) == brute_force(documents, 3, 50, 5)
+    expected = brute_force(documents, min_lines=3, min_words=50, longest_run=5)
+    assert sorted(map(tuple, deduplicated_lines(spark, small_data).collect())) == expected

@@ -52,14 +52,16 @@ def test_probing_everything_in_small_blocks_is_exact_despite_many_copies(spark):
     vectors = clustered(600)
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors.tolist()))
-    found = PartitionIndex.build(rows, 4).search(rows.where("vec_id % 20 = 0"), 5, n_probes=4, block_values=24 * 20)
+    queries = rows.where("vec_id % 20 = 0")
+    found = PartitionIndex.build(rows, 4).search(queries, 5, n_probes=4, block_values=24 * 20)
     assert sorted(row[:3] for row in found.collect()) == exact(vectors, 5)
 
 
 def test_odd_rows_take_no_part(spark):
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
+    usable = [*[(1, [1.0, 0.0])] * 2, (2, [2.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
     faulty = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
-    rows = with_clashing_columns(table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(faulty, 10)]), "partition")
+    vectors = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(faulty, 10)])
+    rows = with_clashing_columns(vectors, "partition")
     found = PartitionIndex.build(rows).search(rows.where("vec_id is null or vec_id not between 2 and 4"), 20)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
@@ -71,8 +73,10 @@ def test_an_empty_side_gives_nothing(spark):
 
 
 def test_query_reaches_its_recall_with_exact_scores(spark, small_data):
-    vectors = np.array([row.embedding for row in sorted(read_table(spark, small_data, "embeddings").collect())])
+    rows = sorted(read_table(spark, small_data, "embeddings").collect())
+    vectors = np.array([row.embedding for row in rows])
     found, truth = sorted(nearest_neighbours(spark, small_data).collect()), exact(vectors, 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.95
-    assert [row.score for row in found] == pytest.approx([vectors[r.query_id] @ vectors[r.vec_id] for r in found], abs=1e-14)
+    products = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(products, abs=1e-14)

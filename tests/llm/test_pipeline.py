@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_data, tmp_path,
     prints = {doc_id: test_simhash.fingerprint_of(text) for doc_id, text in trimmed.items()}
     links = [(a, b) for a in prints for b in prints if test_simhash.distance(prints[a], prints[b]) <= 2]
     assert set(distinct) == set(test_simhash.smallest_reachable(prints, links).values())
-    hits = test_decontamination.brute_force(distinct.items(), read_table(spark, tiny_data, "benchmark").collect())
+    items = read_table(spark, tiny_data, "benchmark").collect()
+    hits = test_decontamination.brute_force(distinct.items(), items)
     assert set(clean) == {doc_id for doc_id, n_words, n_hit, _ in hits if not 0 < n_words <= 20 * n_hit}
 
     library = SentencePieceProcessor(model_file=piece_model_path)

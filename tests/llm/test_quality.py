@@ -20,7 +20,7 @@ def ratings(spark, rows):
     return small_table(spark, list(rows), "doc_id long, grade double")
 
 
-def reviews(ids: range) -> list[tuple[int, str, int]]:
+def graded_texts(ids: range) -> list[tuple[int, str, int]]:
     """Texts made up for the test, in which one word gives the grade away."""
     filler = prose(0, 60).split()
     words = [list(GRADE_OF_WORD)[doc_id % 4] for doc_id in ids]
@@ -32,7 +32,7 @@ def reviews(ids: range) -> list[tuple[int, str, int]]:
 
 @pytest.fixture(scope="module")
 def rated(spark):
-    rows = reviews(range(400))
+    rows = graded_texts(range(400))
     return corpus(spark, (row[:2] for row in rows)), ratings(spark, (row[::2] for row in rows))
 
 
@@ -46,7 +46,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     matrix = (draw.random((20_000, 30)) < 0.3).astype(float)
     latent = 2 * matrix[:, 3] - 1.5 * matrix[:, 7] + draw.logistic(size=len(matrix))
     rows, columns = np.nonzero(matrix)
-    fitted = fit_ordinal(SparseRows(rows, columns, matrix[rows, columns]), np.digitize(latent, [-1, 0.5, 2]), 1.0)
+    grades = np.digitize(latent, [-1, 0.5, 2])
+    fitted = fit_ordinal(SparseRows(rows, columns, matrix[rows, columns]), grades, penalty=1.0)
     weights = np.zeros(30)
     weights[fitted.features] = fitted.weights
     assert fitted.thresholds == pytest.approx([-1, 0.5, 2], abs=0.15)
@@ -54,9 +55,10 @@ def test_the_fit_recovers_known_weights_and_thresholds():
 
 
 def test_unseen_texts_get_their_grade_and_tail_probability(spark, model):
-    rows = reviews(range(1_000, 1_100))
+    rows = graded_texts(range(1_000, 1_100))
     restored = OrdinalModel(**json.loads(json.dumps(asdict(model))))
-    graded = sorted(grade_documents(corpus(spark, (row[:2] for row in rows)), restored, min_grade=3).collect())
+    docs = corpus(spark, (row[:2] for row in rows))
+    graded = sorted(grade_documents(docs, restored, min_grade=3).collect())
     assert model.grades == [1, 2, 4, 5]
     assert model.thresholds == sorted(model.thresholds)
     assert [row.expected_grade for row in graded] == pytest.approx([row[2] for row in rows], abs=0.3)

@@ -16,6 +16,7 @@ from flybyte.sources.scratch import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, plan_of, with_clashing_columns
 
 AWKWARD_PARTS = [*"aes1 \n\r\t.=-*▁é数🙂\U000e0041\x00", "in", "the", "tion", " " * 7, "=" * 9, "<s>"]
+MARKS_AND_SPACES = [0, 1, 2, 35, 259, 28705]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def test_glued_pieces_and_long_runs_equal_the_library(library, model):
     assert encode(model, texts) == library.encode(texts)
 
 
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 259, 28705]) | st.integers(0, 300) | st.integers(0, 31_999))))
+@given(st.lists(st.lists(st.sampled_from(MARKS_AND_SPACES) | st.integers(0, 300) | st.integers(0, 31_999))))
 @settings(max_examples=400, deadline=None)
 def test_any_ids_decode_like_the_library(library, model, id_lists):
     decoded = model.decode(pa.array(id_lists, pa.list_(pa.int32()))).to_pylist()
@@ -70,7 +71,8 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, piece_model_path, library)
     assert result.columns == docs.columns
     assert "Exchange" not in plan_of(result)
     expected = [library.encode(text or "", add_bos=True, add_eos=True) for _, text in ODD_DOCUMENTS]
-    assert [(row.ids, row.decoded) for row in result.collect()] == [(ids, library.decode(ids)) for ids in expected]
+    found = [(row.ids, row.decoded) for row in result.collect()]
+    assert found == [(ids, library.decode(ids)) for ids in expected]
 
 
 def test_nothing_in_gives_nothing_out(spark, piece_model_path):
@@ -85,5 +87,6 @@ def test_query_digests_equal_those_of_the_library(spark, tiny_data, library):
         texts = " ".join(map(str, ids)), library.decode(ids)
         return len(ids), *(sha256(each.encode()).hexdigest() for each in texts)
 
-    expected = [(row.doc_id, *digests(row.text)) for row in read_table(spark, tiny_data, "documents").collect()]
+    documents = read_table(spark, tiny_data, "documents").collect()
+    expected = [(row.doc_id, *digests(row.text)) for row in documents]
     assert sorted(map(tuple, sentence_piece_round_trip(spark, tiny_data).collect())) == sorted(expected)

@@ -21,11 +21,13 @@ def places(sharded) -> dict:
 
 def one_by_one(spark, n_rows: int, n_shards: int, virtual_nodes: int, slack: float) -> dict:
     """Place each row in turn, walking clockwise past full shards."""
-    node_ids = spark.range(n_shards * virtual_nodes).selectExpr(f"int(id % {n_shards}) s", f"id div {n_shards} v")
+    numbers = spark.range(n_shards * virtual_nodes)
+    node_ids = numbers.selectExpr(f"int(id % {n_shards}) s", f"id div {n_shards} v")
     ring = sorted(node_ids.select(F.shiftrightunsigned(F.xxhash64("s", "v"), 2), "s").collect())
     share, extra = divmod(n_rows + int(n_rows * slack), n_shards)
     loads, found = [0] * n_shards, {}
-    for position, doc_id in sorted(spark.range(n_rows).select(F.shiftrightunsigned(F.xxhash64("id"), 2), "id").collect()):
+    positions = spark.range(n_rows).select(F.shiftrightunsigned(F.xxhash64("id"), 2), "id")
+    for position, doc_id in sorted(positions.collect()):
         start = bisect_left(ring, (position,))
         shard = next(shard for _, shard in ring[start:] + ring if loads[shard] < share + (shard < extra))
         found[doc_id] = shard, loads[shard]
@@ -41,7 +43,10 @@ def assert_even_and_gapless(rows: list, n_shards: int) -> None:
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("n_rows", "n_shards", "nodes", "slack"), [(1_003, 7, 5, 0), (900, 9, 1, 0.2), (3, 8, 4, 0), (20, 1, 1, 0)])
+@pytest.mark.parametrize(
+    ("n_rows", "n_shards", "nodes", "slack"),
+    [(1_003, 7, 5, 0), (900, 9, 1, 0.2), (3, 8, 4, 0), (20, 1, 1, 0)],
+)
 def test_assignment_equals_placing_rows_one_by_one(spark, n_rows, n_shards, nodes, slack):
     found = places(assign_shards(numbered(spark, n_rows), n_shards, slack, nodes))
     assert found == one_by_one(spark, n_rows, n_shards, nodes, slack)

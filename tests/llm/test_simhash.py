@@ -89,7 +89,7 @@ def test_odd_rows_each_get_a_fingerprint_and_a_group(spark):
     found = near_duplicate_groups(with_clashing_columns(corpus(spark, ODD_DOCUMENTS))).collect()
     prints = [(doc_id, fingerprint_of(text)) for doc_id, text in ODD_DOCUMENTS]
     expected = [
-        (doc_id, own, min((other for other, value in prints if value == own and other is not None), default=None))
+        (doc_id, own, min({other for other, value in prints if value == own} - {None}, default=None))
         for doc_id, own in prints
     ]
     unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
@@ -98,11 +98,12 @@ def test_odd_rows_each_get_a_fingerprint_and_a_group(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3_000), prose(2, 30)
-    rows = [(None, text), (5, f"{text} more"), (3, text.upper()), (3, text.upper()), (None, other), (9, None), (8, "")]
+    rows = [(None, text), (5, f"{text} more"), *[(3, text.upper())] * 2, (None, other), (9, None), (8, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted((row[:2] for row in kept.collect()), key=repr) == [(3, text.upper()), (8, ""), (None, other)]
+    expected = [(3, text.upper()), (8, ""), (None, other)]
+    assert sorted((row[:2] for row in kept.collect()), key=repr) == expected
 
 
 def test_an_empty_corpus_has_no_groups(spark):

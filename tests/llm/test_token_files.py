@@ -58,7 +58,8 @@ def test_each_order_of_context_is_learned(order):
     random = np.random.default_rng(order)
     usual = random.integers(0, 64, (64, 64)).tolist()
     ids = [0, 0]
-    for is_usual, other in zip(random.random(400_000) < 0.9, random.integers(0, 64, 400_000).tolist(), strict=True):
+    others = random.integers(0, 64, 400_000).tolist()
+    for is_usual, other in zip(random.random(len(others)) < 0.9, others, strict=True):
         ids.append(usual[ids[-2] * (order > 1)][ids[-1] * (order > 0)] if is_usual else other)
     # The source has about 1.05 bits per id, and 6 without its context.
     assert 8 * len(encode_block(np.array(ids))) / len(ids) < 1.5
@@ -79,7 +80,8 @@ def test_files_give_back_every_row_in_order(spark, tmp_path, byte_bpe_path, libr
     write_token_files(with_clashing_columns(corpus(spark, rows), "ids"), str(tmp_path), byte_bpe_path, 7, 300)
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     rows.sort(key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
-    assert [(row.doc_id, row.ids) for row in found] == [(doc_id, [*library(text), 7]) for doc_id, text in rows]
+    expected = [(doc_id, [*library(text), 7]) for doc_id, text in rows]
+    assert [(row.doc_id, row.ids) for row in found] == expected
     assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
     blocks = spark.read.parquet(f"{tmp_path}/blocks")
     assert blocks.count() > blocks.select("part").distinct().count() > 1

@@ -14,6 +14,8 @@ from flybyte.sources.scratch import small_table
 from tests.llm.corpora import plan_of, with_clashing_columns
 
 TOOLS = {"add": {"type": "object", "properties": {"a": {"type": "number"}}, "required": ["a"]}}
+UNTIDY_ARGUMENTS = ' { "z" : {"y":[1.50, null], "x":"\\u00e9"}, "a":2.0 } '
+TIDY_ARGUMENTS = {"a": 2, "z": {"x": "é", "y": [1.5, None]}}
 
 
 def call(call_id, *needs, name="add", arguments='{"a": 1}') -> dict:
@@ -28,12 +30,17 @@ def answers(conv_id, turn, call_id, text="done") -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
+def exchange(conv_id, turn, *calls) -> list[tuple]:
+    return [asks(conv_id, turn, *calls), *(answers(conv_id, turn + 1, each["id"]) for each in calls)]
+
+
 def says(conv_id, turn, text, role="user") -> tuple:
     return conv_id, turn, role, text, None, None
 
 
 def messages(spark, rows):
-    columns = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
+    tool_columns = f"tool_calls {TOOL_CALLS}, tool_call_id string"
+    columns = f"conv_id long, turn long, role string, text string, {tool_columns}"
     return small_table(spark, rows, columns)
 
 
@@ -41,7 +48,7 @@ def test_a_chat_is_ordered_by_dependencies_and_canonical_without_python(spark):
     rows = [
         answers(1, 2, "late", "4"),
         says(1, 4, "Vier.", "assistant"),
-        asks(1, 1, call("late", "early"), call("early", arguments=' { "z" : {"y":[1.50, null], "x":"\\u00e9"}, "a":2.0 } ')),
+        asks(1, 1, call("late", "early"), call("early", arguments=UNTIDY_ARGUMENTS)),
         answers(1, 3, "early", "3"),
         says(1, 0, 'Add "these"\n'),
     ]
@@ -49,7 +56,7 @@ def test_a_chat_is_ordered_by_dependencies_and_canonical_without_python(spark):
     expected = [
         {"type": "message", "role": "user", "content": 'Add "these"\n'},
         {"type": "message", "role": "assistant", "content": None},
-        {"type": "tool_call", "id": "early", "name": "add", "arguments": {"a": 2, "z": {"x": "é", "y": [1.5, None]}}},
+        {"type": "tool_call", "id": "early", "name": "add", "arguments": TIDY_ARGUMENTS},
         {"type": "tool_result", "id": "early", "content": "3"},
         {"type": "tool_call", "id": "late", "name": "add", "arguments": {"a": 1}},
         {"type": "tool_result", "id": "late", "content": "4"},
@@ -63,7 +70,9 @@ def test_a_chat_is_ordered_by_dependencies_and_canonical_without_python(spark):
 
 def test_random_dependency_graphs_come_out_in_topological_order(spark):
     draw = random.Random(0)
-    graphs = [{f"c{n}": [f"c{m}" for m in range(n) if draw.random() < 0.3] for n in range(12)} for _ in range(30)]
+    graphs = [
+        {f"c{n}": [f"c{m}" for m in range(n) if draw.random() < 0.3] for n in range(12)} for _ in range(30)
+    ]
     rows = [
         asks(conv_id, 0, *(call(name, *graph[name]) for name in draw.sample(list(graph), 12)))
         for conv_id, graph in enumerate(graphs)
@@ -82,16 +91,18 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark):
         "repeated_result": [asks(2, 0, call("a")), answers(2, 1, "a"), answers(2, 2, "a")],
         "repeated_call_id": [asks(3, 0, call("a"), call("a")), answers(3, 1, "a")],
         "result_before_call": [answers(4, 0, "a"), asks(4, 1, call("a"))],
-        "cyclic_dependency": [asks(5, 0, call("a", "b"), call("b", "a")), answers(5, 1, "a"), answers(5, 2, "b")],
-        "unmet_dependency": [asks(6, 0, call("a", "b")), answers(6, 1, "a"), asks(6, 2, call("b")), answers(6, 3, "b")],
-        "unknown_tool": [asks(7, 0, call("a", name=None)), answers(7, 1, "a")],
-        "malformed_arguments": [asks(8, 0, call("a", arguments='{"a": 1} and more')), answers(8, 1, "a")],
-        "$.a: type": [asks(9, 0, call("a", arguments='{"a": "1"}')), answers(9, 1, "a")],
-        None: [asks(10, 0, call("a")), answers(10, 1, "a"), asks(10, 2, call("b", "a")), answers(10, 3, "b")],
+        "cyclic_dependency": exchange(5, 0, call("a", "b"), call("b", "a")),
+        "unmet_dependency": exchange(6, 0, call("a", "b")) + exchange(6, 2, call("b")),
+        "unknown_tool": exchange(7, 0, call("a", name=None)),
+        "malformed_arguments": exchange(8, 0, call("a", arguments='{"a": 1} and more')),
+        "$.a: type": exchange(9, 0, call("a", arguments='{"a": "1"}')),
+        None: exchange(10, 0, call("a")) + exchange(10, 2, call("b", "a")),
     }
-    chats = sorted(format_chats(messages(spark, [row for rows in cases.values() for row in rows]), TOOLS).collect())
+    table = messages(spark, [row for rows in cases.values() for row in rows])
+    chats = sorted(format_chats(table, TOOLS).collect())
     assert [chat.faults for chat in chats] == [[fault] if fault else [] for fault in cases]
-    assert [chat.n_items for chat in chats] == [sum(1 + len(row[4] or ()) for row in rows) for rows in cases.values()]
+    n_items = [sum(1 + len(row[4] or ()) for row in rows) for rows in cases.values()]
+    assert [chat.n_items for chat in chats] == n_items
     assert json.loads(chats[8].chat)[1]["arguments"] == '{"a": 1} and more'
 
 
@@ -104,7 +115,10 @@ def test_schema_rules(spark):
             "n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 10},
             "unit": {"enum": ["km", 2, None]},
             "a.b": {"type": ["string", "null"], "pattern": "^x", "maxLength": 2},
-            "stops": {"minItems": 1, "items": {"required": ["at"], "additionalProperties": {"type": "boolean"}}},
+            "stops": {
+                "minItems": 1,
+                "items": {"required": ["at"], "additionalProperties": {"type": "boolean"}},
+            },
         },
     }
     expected = {
@@ -125,7 +139,8 @@ def test_schema_rules(spark):
 
 
 def test_only_one_whole_json_value_parses(spark):
-    texts = small_table(spark, [(text,) for text in (None, "", "1,2", "{}]", '{"a":1,"a":2}', "{", "{'a':1}")], "text string")
+    broken = None, "", "1,2", "{}]", '{"a":1,"a":2}', "{", "{'a':1}"
+    texts = small_table(spark, [(text,) for text in broken], "text string")
     assert texts.where(parse_strictly(F.col("text")).isNotNull()).collect() == []
 
 
@@ -137,7 +152,8 @@ def test_odd_rows(spark):
     (chat,) = format_chats(doubled, TOOLS).collect()
     items = json.loads(chat.chat)
     assert (chat.conv_id, len(items), chat.faults) == (None, 7, [])
-    assert (items[0]["content"], items[-1]) == (long_text, {"content": "last", "role": None, "type": "message"})
+    assert items[0]["content"] == long_text
+    assert items[-1] == {"content": "last", "role": None, "type": "message"}
     assert format_chats(messages(spark, rows[::-1]), TOOLS).collect() == [chat]
     assert format_chats(messages(spark, []), {}).collect() == []
 
@@ -153,5 +169,6 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
 
 def test_plain_conversations_need_no_tool_columns(spark, tiny_data):
     table = read_table(spark, tiny_data, "conversations")
-    found = [(item["role"], item["content"]) for chat in sorted(format_chats(table, {}).collect()) for item in json.loads(chat.chat)]
+    chats = sorted(format_chats(table, {}).collect())
+    found = [(item["role"], item["content"]) for chat in chats for item in json.loads(chat.chat)]
     assert found == [(row.role, row.text) for row in sorted(table.collect())]
