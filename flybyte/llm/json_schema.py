@@ -2,32 +2,32 @@
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the canonical text of each JSON type begins.
-_TYPE_PATTERNS = {
-    "object": r"^\{",
-    "array": r"^\[",
-    "string": '^"',
-    "number": r"^-?\d",
-    "boolean": "^[tf]",
-    "null": "^n",
+# How Spark's name for the type of a variant begins, for each JSON type.
+_SPARK_TYPES = {
+    "object": ["OBJ"],
+    "array": ["ARR"],
+    "string": ["STR"],
+    "number": ["BIG", "DEC", "DOU"],
+    "integer": ["BIG"],
+    "boolean": ["BOO"],
+    "null": ["VOI"],
 }
-# Each bound: the type that it applies to, and the comparison that breaks it.
+# Each bound: the reading of the value that it limits, and the comparison that breaks it.
 _BOUNDS = {
     "minimum": ("number", operator.lt),
     "maximum": ("number", operator.gt),
     "exclusiveMinimum": ("number", operator.le),
     "exclusiveMaximum": ("number", operator.ge),
-    "minLength": ("string", operator.lt),
-    "maxLength": ("string", operator.gt),
-    "minItems": ("array", operator.lt),
-    "maxItems": ("array", operator.gt),
+    "minLength": ("length", operator.lt),
+    "maxLength": ("length", operator.gt),
+    "minItems": ("size", operator.lt),
+    "maxItems": ("size", operator.gt),
 }
 _KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties", *_BOUNDS}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
@@ -38,7 +38,12 @@ def parse_strictly(text: Column) -> Column:
     # Spark stops reading after the first value. A mark that the text can't contain shows where it stopped.
     mark = F.sha2(text, 256)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first_if_whole(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == mark
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return _let(pair, first_if_whole)
 
 
 def violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Column:
@@ -48,59 +53,72 @@ def violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Col
     """
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
-    own = (F.when(broken, f"{path}: {keyword}") for keyword, broken in _broken_rules(value, schema))
-    found = F.concat(F.array(*own).cast("array<string>"), *_nested_violations(value, schema, path))
-    return F.array_distinct(F.array_compact(found))
 
+    def check(read: Column) -> Column:
+        own = (F.when(broken, f"{path}: {keyword}") for keyword, broken in _broken_rules(read, schema))
+        return F.concat(F.array(*own).cast("array<string>"), *_nested_violations(read, schema, path))
 
-def _has_type(value: Column, json_type: str) -> Column:
-    if json_type == "integer":
-        return _has_type(value, "number") & (value.try_cast("double") % 1 == 0)
-    return F.to_json(value).rlike(_TYPE_PATTERNS[json_type])
+    return F.array_distinct(F.array_compact(_let(_let(value, _readings), check)))
 
 
-def _members(value: Column) -> Column:
-    return value.try_cast("map<string,variant>")
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _elements(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+def _readings(value: Column) -> Column:
+    """A variant beside its type, and as a number, string, map and array; null as whatever it isn't."""
+    return _let(
+        F.substring(F.schema_of_variant(value), 1, 3),
+        lambda kind: F.struct(
+            value.alias("value"),
+            kind.alias("type"),
+            F.when(kind.isin(_SPARK_TYPES["number"]), value.try_cast("double")).alias("number"),
+            F.when(kind.isin(_SPARK_TYPES["string"]), value.try_cast("string")).alias("string"),
+            value.try_cast("map<string,variant>").alias("members"),
+            value.try_cast("array<variant>").alias("elements"),
+        ),
+    )
 
 
-def _broken_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str, Column]]:
+def _broken_rules(read: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str, Column]]:
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield "type", ~reduce(operator.or_, (_has_type(value, json_type) for json_type in allowed))
+        is_allowed = read["type"].isin([name for json_type in allowed for name in _SPARK_TYPES[json_type]])
+        if "integer" in allowed:
+            is_allowed |= (read["number"] % 1).eqNullSafe(0)
+        yield "type", ~is_allowed
     if "enum" in schema:
         options = (F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in schema["enum"])
-        yield "enum", ~F.to_json(value).isin(*options)
+        yield "enum", ~F.to_json(read["value"]).isin(*options)
     if "pattern" in schema:
-        yield "pattern", _has_type(value, "string") & ~value.try_cast("string").rlike(schema["pattern"])
+        yield "pattern", ~read["string"].rlike(schema["pattern"])
     measures = {
-        "number": value.try_cast("double"),
-        "string": F.length(value.try_cast("string")),
-        "array": F.array_size(_elements(value)),
+        "number": read["number"],
+        "length": F.length(read["string"]),
+        "size": F.array_size(read["elements"]),
     }
-    for keyword, (json_type, breaks) in _BOUNDS.items():
+    for keyword, (measure, breaks) in _BOUNDS.items():
         if keyword in schema:
-            yield keyword, _has_type(value, json_type) & breaks(measures[json_type], schema[keyword])
+            yield keyword, breaks(measures[measure], schema[keyword])
     for name in schema.get("required", ()):
-        yield f"required {name}", ~F.map_contains_key(_members(value), name)
+        yield f"required {name}", ~F.map_contains_key(read["members"], name)
 
 
-def _nested_violations(value: Column, schema: Mapping[str, Any], path: str) -> Iterator[Column]:
+def _nested_violations(read: Column, schema: Mapping[str, Any], path: str) -> Iterator[Column]:
     properties = schema.get("properties", {})
     for name, member_schema in properties.items():
-        yield violations(_members(value)[name], member_schema, f"{path}.{name}")
+        yield violations(read["members"][name], member_schema, f"{path}.{name}")
     if "items" in schema:
-        yield _violations_of_each(_elements(value), schema["items"], f"{path}[]")
-    others = F.map_filter(_members(value), lambda name, _: ~name.isin(*properties))
+        yield _violations_of_each(read["elements"], schema["items"], f"{path}[]")
+    others = F.map_values(F.map_filter(read["members"], lambda name, _: ~name.isin(*properties)))
     match schema.get("additionalProperties", True):
         case False:
-            yield F.array(F.when(F.array_size(F.map_keys(others)) > 0, f"{path}: additionalProperties"))
+            yield F.array(F.when(F.array_size(others) > 0, f"{path}: additionalProperties"))
         case Mapping() as other_schema:
-            yield _violations_of_each(F.map_values(others), other_schema, f"{path}.*")
+            yield _violations_of_each(others, other_schema, f"{path}.*")
 
 
 def _violations_of_each(values: Column, schema: Mapping[str, Any], path: str) -> Column:
-    return F.coalesce(F.flatten(F.transform(values, lambda value: violations(value, schema, path))), F.array())
+    per_value = F.transform(values, lambda value: violations(value, schema, path))
+    return F.coalesce(F.flatten(per_value), F.array())

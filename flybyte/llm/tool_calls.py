@@ -71,10 +71,13 @@ def link_tool_calls(messages: DataFrame, tools: ToolSchemas) -> DataFrame:
     rows = _with_places(messages)
     is_result = F.col("role").eqNullSafe("tool")
     calls = _ordered_calls(rows)
+    # Linking needs no arguments, which make up nearly all the bytes of a call.
+    headers = materialize(calls.select("conv_id", "place", "id", "outside_needs"))
     results = rows.where(is_result).select("conv_id", "place", "text", F.col("tool_call_id").alias("id"))
-    links = materialize(_first_uses(calls, results)).hint("shuffle_hash")
+    links = materialize(_first_uses(headers, results)).hint("shuffle_hash")
     spoken = rows.where(~is_result).select(*_item("message", [], content="text", role="role"))
-    return spoken.union(_call_items(calls, links, tools)).union(_result_items(results, links))
+    called = _call_items(calls, _link_faults(headers, links), tools)
+    return spoken.union(called).union(_result_items(results, links))
 
 
 def _turn() -> Column:
@@ -109,29 +112,36 @@ def _with_places(messages: DataFrame) -> DataFrame:
 
 def _ordered_calls(rows: DataFrame) -> DataFrame:
     """One row per call. Its step is odd, which leaves the next one for its result."""
-    listed = F.col("tool_calls")
-    numbers = F.sequence(F.lit(0), F.size(listed) - 1)
+    listed, ids, numbers, needs = map(F.col, ("tool_calls", "ids", "numbers", "needs"))
+
+    def needed_numbers(call: Column) -> Column:
+        """The calls of the same message that this one depends on."""
+        places = F.transform(call["depends_on"], lambda needed: F.array_position(ids, needed).cast("int") - 1)
+        return F.coalesce(F.filter(places, lambda place: place >= 0), F.array())
 
     def add_ready(done: Column, _: Column) -> Column:
-        """A round of Kahn's algorithm: add the calls that depend on none that is still waiting."""
-        waiting = F.array_except(numbers, done)
+        """A round of Kahn's algorithm: add the calls all of whose needs are done."""
 
-        def is_ready(number: Column) -> Column:
-            needs = listed[number]["depends_on"]
-            return ~F.exists(waiting, lambda other: F.array_contains(needs, listed[other]["id"]).eqNullSafe(True))
+        def is_done(number: Column) -> Column:
+            return F.array_contains(done, number)
 
-        return F.concat(done, F.filter(waiting, is_ready))
+        ready = F.filter(numbers, lambda number: ~is_done(number) & F.forall(needs[number], is_done))
+        return F.when(F.size(done) < F.size(numbers), F.concat(done, ready)).otherwise(done)
 
-    order = F.concat("sorted", F.array_except(numbers, "sorted"))
     call = listed[F.col("number")]
+    # The first generator keeps the optimizer from working out `needs` anew inside the loop.
     return (
         rows.where(F.array_size(listed) > 0)
+        .select("conv_id", "place.turn", "place.message", listed)
+        .withColumns({"ids": listed["id"], "numbers": F.sequence(F.lit(0), F.size(listed) - 1)})
+        .withColumn("needs", F.explode(F.array(F.transform(listed, needed_numbers))))
         .withColumn("sorted", F.aggregate(numbers, F.array().cast("array<int>"), add_ready))
-        .select("*", F.posexplode(order).alias("rank", "number"))
+        .select("*", F.posexplode(F.array_union("sorted", numbers)).alias("rank", "number"))
         .select(
             "conv_id",
-            F.col("place").withField("step", 2 * F.col("rank") + 1).alias("place"),
-            *(call[field].alias(field) for field in ("id", "name", "arguments", "depends_on")),
+            F.struct("turn", "message", (2 * F.col("rank") + 1).alias("step")).alias("place"),
+            *(call[field].alias(field) for field in ("id", "name", "arguments")),
+            F.array_except(call["depends_on"], ids).alias("outside_needs"),
             (F.col("rank") >= F.size("sorted")).alias("cyclic"),
         )
     )
@@ -149,31 +159,38 @@ def _first_uses(calls: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _call_items(calls: DataFrame, links: DataFrame, tools: ToolSchemas) -> DataFrame:
-    calls = calls.withColumn("call", F.struct("conv_id", "place"))
-    needs = calls.select("conv_id", "call", F.explode("depends_on").alias("needed"))
-    unmet = (
-        look_up(needs.withColumn("link", _link("needed")), links, "link")
-        .where(~(F.col("first_call") < F.col("call.place")).eqNullSafe(True))
-        .select("call", F.lit(True).alias("unmet"))
-        .distinct()
+def _link_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """The few calls that reuse an id, have no result, or need a call that didn't come before them."""
+    mentioned = F.concat(F.array("id"), F.coalesce("outside_needs", F.array()))
+    mentions = calls.select("conv_id", "place", F.posexplode(mentioned).alias("number", "mentioned"))
+    is_own, first_call, place = F.col("number") == 0, F.col("first_call"), F.col("place")
+    fault = (
+        F.when(is_own & (first_call != place), "repeated_call_id")
+        .when(is_own & F.isnull("first_result"), "unanswered_call")
+        .when(~is_own & ~(first_call < place).eqNullSafe(True), "unmet_dependency")
+    )
+    return (
+        look_up(mentions.withColumn("link", _link("mentioned")), links, "link")
+        .where(fault.isNotNull())
+        .groupBy(F.struct("conv_id", "place").alias("call"))
+        .agg(F.sort_array(F.collect_set(fault)).alias("link_faults"))
     )
-    linked = look_up(look_up(calls.withColumn("link", _link("id")), links, "link"), unmet, "call")
+
+
+def _call_items(calls: DataFrame, link_faults: DataFrame, tools: ToolSchemas) -> DataFrame:
+    keyed = calls.withColumn("call", F.struct("conv_id", "place"))
+    linked = look_up(keyed, link_faults.hint("shuffle_hash"), "call")
     parsed = F.col("parsed")
     broken_rules = F.coalesce(
         *(F.when(F.col("name") == name, violations(parsed, schema)) for name, schema in tools.items()),
         F.array(F.lit("unknown_tool")),
     )
-    faults = [
-        F.when(F.col("first_call") != F.col("place"), "repeated_call_id"),
-        F.when(F.col("first_result").isNull(), "unanswered_call"),
-        F.when(F.col("cyclic"), "cyclic_dependency").when(F.col("unmet"), "unmet_dependency"),
-        F.when(parsed.isNull(), "malformed_arguments"),
-    ]
+    faults = [F.when(F.col("cyclic"), "cyclic_dependency"), F.when(parsed.isNull(), "malformed_arguments")]
+    more_faults = F.coalesce("link_faults", F.array()), broken_rules
     # Malformed arguments are kept, as a JSON string.
     as_string = F.try_variant_get(F.to_variant_object(F.array("arguments")), "$[0]", "variant")
     arguments = F.coalesce(parsed, as_string)
-    item = _item("tool_call", faults, broken_rules, arguments=arguments, id="id", name="name")
+    item = _item("tool_call", faults, *more_faults, arguments=arguments, id="id", name="name")
     return linked.withColumn("parsed", parse_strictly(F.col("arguments"))).select(*item)
 
 

@@ -84,7 +84,7 @@ def test_random_dependency_graphs_come_out_in_topological_order(spark):
         assert (len(order), chat.faults) == (12, ["unanswered_call"])
 
 
-def test_each_fault_is_named_and_nothing_is_dropped(spark):
+def test_each_fault_is_named_and_nothing_is_dropped(spark, tmp_path):
     cases = {
         "unanswered_call": [asks(0, 0, call("a"))],
         "orphan_result": [answers(1, 0, "a"), answers(1, 1, None)],
@@ -98,8 +98,8 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark):
         "$.a: type": exchange(9, 0, call("a", arguments='{"a": "1"}')),
         None: exchange(10, 0, call("a")) + exchange(10, 2, call("b", "a")),
     }
-    table = messages(spark, [row for rows in cases.values() for row in rows])
-    chats = sorted(format_chats(table, TOOLS).collect())
+    messages(spark, [row for rows in cases.values() for row in rows]).write.parquet(str(tmp_path / "log"))
+    chats = sorted(format_chats(spark.read.parquet(str(tmp_path / "log")), TOOLS).collect())
     assert [chat.faults for chat in chats] == [[fault] if fault else [] for fault in cases]
     n_items = [sum(1 + len(row[4] or ()) for row in rows) for rows in cases.values()]
     assert [chat.n_items for chat in chats] == n_items
