@@ -5,6 +5,7 @@ zero, of another length than most, or holds a null or non-finite component. Of r
 smallest vector counts. Other columns are ignored, and an empty side gives an empty result.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from flybyte.llm.learned_partitions import Router, fit_router
 from flybyte.llm.tasks import sliced_udf
 from flybyte.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 10_000
 MIN_PARTITIONS = 64
 PARTITION_ROWS = 20_000
@@ -98,7 +101,9 @@ class PartitionIndex:
         so that a crowded partition is shared among tasks.
         """
         if n_probes is None:
-            n_probes = int(np.searchsorted(self.recall_curve(queries, k), target_recall)) + 1
+            recalls = self.recall_curve(queries, k)
+            n_probes = min(int(np.searchsorted(recalls, target_recall)) + 1, len(recalls))
+            log.info("%d of %d partitions give recall %.3f", n_probes, len(recalls), recalls[n_probes - 1])
         route = partial(_route, router=self.router, sizes=self.sizes, n_probes=n_probes, k=k)
         routed = materialize(
             self._prepared(queries).withColumn("probed", sliced_udf(route, "array<int>")("embedding"))
