@@ -1,3 +1,3 @@
 """Near-Earth object hazard analytics on Spark: from landed JSON to monitored risk scores."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -46,15 +46,8 @@ def pack(slicing: Slicing | None, batches: Iterable[pa.RecordBatch]) -> Iterator
     for rows in _gathered(batches):
         labels, matrix = rows["label"].to_numpy(), as_matrix(rows["scores"])
         for label in np.unique(labels):
-            own = np.flatnonzero(labels == label)
-            for position, column in enumerate(matrix):
-                scores, counts = np.unique(column[own], return_counts=True)
-                numbers = slicing.numbers(position, scores) if slicing else np.zeros(len(scores), int)
-                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-                offsets = np.append(starts, len(scores)).astype(np.int32)
-                places = np.broadcast_arrays(position, numbers[starts], label)
-                lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (scores, counts.astype("int32")))
-                yield pa.record_batch([*(place.astype(np.int32) for place in places), *lists], schema=PACKED)
+            own = np.ascontiguousarray(matrix[:, labels == label])
+            yield pa.concat_batches([_tallies(slicing, label, *numbered) for numbered in enumerate(own)])
 
 
 def count_wins(tallies: pa.Table) -> pa.Table:
@@ -67,6 +60,16 @@ def count_wins(tallies: pa.Table) -> pa.Table:
     return pa.table([*place, *([total] for total in totals)], schema=SLICE_TOTALS)
 
 
+def _tallies(slicing: Slicing | None, label: int, position: int, column: np.ndarray) -> pa.RecordBatch:
+    scores, counts = np.unique(column, return_counts=True)
+    numbers = slicing.numbers(position, scores) if slicing else np.zeros(len(scores), int)
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    offsets = np.append(starts, len(scores)).astype(np.int32)
+    places = (place.astype(np.int32) for place in np.broadcast_arrays(position, numbers[starts], label))
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (scores, counts.astype(np.int32)))
+    return pa.record_batch([*places, *lists], schema=PACKED)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Several batches at a time, so that equal scores meet and each tally is longer."""
     waiting = []
