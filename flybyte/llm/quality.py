@@ -1,10 +1,15 @@
 """A quality classifier that learns from graded ratings, by ordinal regression on hashed text."""
 
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flybyte.llm.arrays import flat_values, list_array, offsets_of
 from flybyte.llm.corpus import document_id, utf8_text, with_fields
@@ -18,6 +23,10 @@ MAX_CELLS = 8_000_000
 PENALTY = 0.5
 
 _CELLS = "struct<columns:array<int>,values:array<float>>"
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema(
+    {"grades": _NUMBERS, "thresholds": _NUMBERS, "features": pa.list_(pa.int64()), "weights": _NUMBERS}
+)
 _GRADES = "struct<quality_score:double,expected_grade:double,tail_probability:double,selected:boolean>"
 
 
@@ -30,7 +39,7 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Learn from `ratings` (`doc_id`, numeric `grade`; higher is better).
 
-    The fit sees a repeatable sample of at most `max_examples` rated documents, each whole, and stops
+    One task fits on a repeatable sample of at most `max_examples` rated documents, each whole, and stops
     taking more once they have `max_cells` features together. Ratings without an id, a grade or a document
     are ignored. A document counts once, with its lowest rating and, if its id repeats, its smallest text.
     With fewer than two grades there is nothing to learn, and the model passes every text.
@@ -52,14 +61,10 @@ def fit_quality_model(
         .select("doc_id", "grade", "cells.*")
         .withColumn("cells_before", F.zeroifnull(F.sum(F.size("columns")).over(rows_before((), draw))))
         .where(F.col("cells_before") < max_cells)
-        .toArrow()
+        .coalesce(1)
     )
-    if not len(examples):
-        return OrdinalModel([], [], [], [])
-    columns, offsets = flat_values(examples["columns"])
-    rows = np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(offsets))
-    cells = SparseRows(rows, columns, flat_values(examples["values"])[0])
-    return fit_ordinal(cells, examples["grade"].to_numpy(), penalty)
+    fitted = examples.mapInArrow(partial(_fit, penalty=penalty), from_arrow_schema(_MODEL)).collect()
+    return OrdinalModel(*fitted[0]) if fitted else OrdinalModel([], [], [], [])
 
 
 def grade_documents(
@@ -100,6 +105,17 @@ def keep_selected(
     return grade_documents(rows, model, min_grade, min_probability).where("selected").select("row.*")
 
 
+def _fit(batches: Iterable[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    if not (parts := list(batches)):
+        return
+    examples = pa.Table.from_batches(parts)
+    columns, offsets = flat_values(examples["columns"])
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(offsets))
+    cells = SparseRows(rows, columns, flat_values(examples["values"])[0])
+    model = fit_ordinal(cells, examples["grade"].to_numpy(), penalty)
+    yield pa.RecordBatch.from_pylist([asdict(model)], _MODEL)
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     cells = text_features(texts)
     order = np.argsort(cells.rows, kind="stable")
