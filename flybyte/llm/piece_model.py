@@ -23,7 +23,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 _SPACE_MARK = "▁"
 _NO_MERGE = float("-inf")
-_MAX_CACHED_PAIRS = 500_000
+_MAX_CACHED_PAIRS = 340_000
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 

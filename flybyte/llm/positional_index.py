@@ -20,7 +20,7 @@ from flybyte.llm.phrases import PhraseSet, Postings, merge_spans
 from flybyte.llm.tasks import WorkerValue, text_slices
 from flybyte.llm.words import split_words
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 4 << 20
 
 # A row with a term lists its positions. A row without one is a document: its positions are that of its

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flybyte.llm.arrays import bounded_slices
 
 # Working arrays take some twenty times the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 256
 
@@ -50,4 +50,6 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Ca
 
 def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    return bounded_slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, limit)
+    yield from bounded_slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, limit)
+    # Workers are reused from job to job, and Arrow would keep what one of them needed.
+    pa.default_memory_pool().release_unused()
