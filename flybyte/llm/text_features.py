@@ -16,6 +16,12 @@ N_FEATURES = 1 << 22
 # Beginnings of this many bytes let rare forms of a word share what is learned.
 _PREFIX_BYTES = (4, 5, 6)
 
+# Repeats of a beginning are counted in passages of this many words. They add up to `_REPEAT_SCALE` to its
+# value, and half of that where they make up `_HALF_SHARE` of a passage.
+_PASSAGE_WORDS = 1024
+_REPEAT_SCALE = 4
+_HALF_SHARE = 0.01
+
 # Kinds of bytes; all others, such as symbols, are kind 0.
 _KINDS = (
     string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
@@ -45,35 +51,49 @@ def text_features(texts: pa.Array) -> SparseRows:
     """One row of `N_FEATURES` columns per UTF-8 text.
 
     A word or word beginning is 1 if it occurs at all, so that a few telling words aren't diluted by a
-    long text. The first columns hold shares: of each pair of kinds of characters, and of repeated words.
+    long text. A beginning counts for more the denser it recurs in some passage, which tells a text's
+    habits from what any long text holds by chance. The first columns hold shares: of each pair of kinds of
+    characters, and of repeated words.
     """
     words = split_words(texts)
     coded = words.terms.dictionary_encode()
     owners, codes = row_numbers(words.offsets), coded.indices.to_numpy().astype(np.int64)
     shares = np.column_stack([_kind_pair_shares(texts), *_repeated_shares(owners, codes, len(texts))])
-    share_rows, share_columns = np.nonzero(shares)
-    word_rows, word_columns = _word_cells(owners, codes, coded.dictionary, first_column=shares.shape[1])
-    return SparseRows(
-        np.concatenate([share_rows, word_rows]),
-        np.concatenate([share_columns, word_columns]),
-        np.concatenate([_SHARE_SCALE * np.sqrt(shares[share_rows, share_columns]), np.ones(len(word_rows))]),
-    )
-
-
-def _word_cells(
-    owners: np.ndarray, codes: np.ndarray, terms: pa.Array, first_column: int
-) -> tuple[np.ndarray, np.ndarray]:
-    present = _distinct(owners << 32 | codes)
-    row_parts, codes = present >> 32 << 32, present & 0xFFFFFFFF
-    cells = []
-    for seed, forms in enumerate([terms, *(pc.binary_slice(terms, 0, size) for size in _PREFIX_BYTES)]):
-        forms = forms.dictionary_encode()
-        distinct = forms.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(zlib.crc32, distinct, [seed] * len(distinct)), np.int64, len(distinct))
-        columns = first_column + hashes % (N_FEATURES - first_column)
-        cells.append(row_parts | columns[forms.indices.to_numpy()][codes])
-    cells = _distinct(np.concatenate(cells))
-    return cells >> 32, cells & 0xFFFFFFFF
+    filled, n_shares = np.nonzero(shares), shares.shape[1]
+    present = _distinct(owners << 32 | _hashed_columns(coded.dictionary, 0, n_shares)[codes])
+    parts = [
+        SparseRows(*filled, _SHARE_SCALE * np.sqrt(shares[filled])),
+        SparseRows(present >> 32, present & 0xFFFFFFFF, np.ones(len(present))),
+    ]
+    lengths = pc.binary_length(coded.dictionary).to_numpy()[codes]
+    passages = np.arange(len(codes)) - (np.arange(len(codes)) - words.offsets[owners]) % _PASSAGE_WORDS
+    for seed, size in enumerate(_PREFIX_BYTES, 1):
+        columns = _hashed_columns(pc.binary_slice(coded.dictionary, 0, size), seed, n_shares)
+        long_enough = np.flatnonzero(lengths >= size)
+        rows, columns, repeats = _most_repeats(columns[codes[long_enough]], passages[long_enough], owners)
+        share = repeats / np.diff(words.offsets).clip(1, _PASSAGE_WORDS)[rows]
+        parts.append(SparseRows(rows, columns, 1 + _REPEAT_SCALE * share / (share + _HALF_SHARE)))
+    return SparseRows(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _hashed_columns(forms: pa.Array, seed: int, first_column: int) -> np.ndarray:
+    coded = forms.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(zlib.crc32, distinct, [seed] * len(distinct)), np.int64, len(distinct))
+    return (first_column + hashes % (N_FEATURES - first_column))[coded.indices.to_numpy()]
+
+
+def _most_repeats(columns: np.ndarray, passages: np.ndarray, owners: np.ndarray) -> SparseRows:
+    """Per text and column, the most occurrences after the first in any one passage.
+
+    A passage is known by the number of its first word, for which `owners` gives the text.
+    """
+    occurrences = np.sort(columns << 32 | passages)
+    firsts = _run_starts(occurrences)
+    repeats = np.diff(firsts, append=len(occurrences)) - 1
+    columns, rows = occurrences[firsts] >> 32, owners[occurrences[firsts] & 0xFFFFFFFF]
+    cells = _run_starts(columns << 32 | rows)
+    return SparseRows(rows[cells], columns[cells], np.maximum.reduceat(repeats, cells))
 
 
 def _kind_pair_shares(texts: pa.Array) -> np.ndarray:
@@ -101,4 +121,9 @@ def _repeated_shares(owners: np.ndarray, codes: np.ndarray, n_texts: int) -> lis
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Like `np.unique`, which hashes integers and is many times slower than sorting them."""
     values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
+    return values[_run_starts(values)]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal non-negative values begins."""
+    return np.flatnonzero(np.diff(values, prepend=-1))

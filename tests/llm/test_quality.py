@@ -3,13 +3,14 @@ import random
 from dataclasses import asdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flybyte.llm.ordinal import OrdinalModel, fit_ordinal
 from flybyte.llm.quality import fit_quality_model, grade_documents, keep_selected
 from flybyte.llm.queries import quality_grades, read_ratings, read_table
-from flybyte.llm.text_features import SparseRows
+from flybyte.llm.text_features import SparseRows, text_features
 from flybyte.sources.scratch import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, plan_of, prose, with_clashing_columns
 
@@ -92,6 +93,31 @@ def test_without_two_grades_every_text_passes(spark, known):
     assert grade_documents(corpus(spark, []), blank).collect() == []
 
 
+def test_a_recurring_word_family_is_told_from_a_chance_mention(spark):
+    filler = prose(0, 400).split()
+
+    def text(seed: int, n_mentions: int) -> str:
+        """Made up for the test: no two mentions are the same word, but all begin alike."""
+        mentions = (f"grumbl{ending}" for ending in prose(seed, n_mentions).split())
+        return " ".join([*random.Random(seed).sample(filler, 100 - n_mentions), *mentions])
+
+    docs = corpus(spark, ((doc_id, text(doc_id, 1 if doc_id % 2 else 6)) for doc_id in range(200)))
+    fitted = fit_quality_model(docs, ratings(spark, ((doc_id, doc_id % 2) for doc_id in range(200))))
+    scattered = " ".join(f"{text(seed, 1)} {prose(seed, 2_000)}" for seed in range(300, 330))
+    crowded = f"{prose(400, 60_000)} {text(401, 30)}"
+    unseen = corpus(spark, enumerate([text(500, 1), text(501, 6), scattered, crowded]))
+    assert sorted(row.doc_id for row in keep_selected(unseen, fitted).collect()) == [0, 2]
+
+
+def test_features_do_not_depend_on_the_texts_around():
+    def cells_of(texts: list[bytes], row: int) -> list[tuple]:
+        cells = zip(*text_features(pa.array(texts, pa.binary())), strict=True)
+        return sorted(cell[1:] for cell in cells if cell[0] == row)
+
+    texts = [(text or "").encode() for _, text in ODD_DOCUMENTS]
+    assert all(cells_of(texts, row) == cells_of([text], 0) for row, text in enumerate(texts))
+
+
 def test_held_out_documents_are_kept_or_rejected_rightly(spark, medium_data):
     docs, known = read_table(spark, medium_data, "documents"), read_ratings(spark, medium_data)
     held_out = F.col("doc_id") % 4 == 0
@@ -99,9 +125,9 @@ def test_held_out_documents_are_kept_or_rejected_rightly(spark, medium_data):
     labelled = graded.join(read_table(spark, medium_data, "labels"), "doc_id")
     shares = labelled.groupBy(F.struct("quality", "toxic")).agg(F.avg(F.col("selected").cast("int")))
     kept = {tuple(labels): share for labels, share in shares.collect()}
-    assert kept[1, 0] > 0.98
+    assert kept[1, 0] > 0.99
     assert kept[0, 0] < 0.02
-    assert kept[1, 1] < 0.15
+    assert kept[1, 1] < 0.06
 
 
 def test_query_grades_every_document(spark, tiny_data):
