@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flybyte.operators.keyed import fits_broadcast
+
 DOCUMENT_KEY = "struct<id:long,content:long>"
 
 _LAST_ID = 2**63 - 1
@@ -28,6 +30,17 @@ def document_key() -> Column:
     )
 
 
+def filter_by_keys(docs: DataFrame, listed: DataFrame, keep_listed: bool) -> DataFrame:
+    """The rows of `docs` whose `document_key` is, or isn't, a `key` of `listed`, which is read twice.
+
+    The texts stay where they are if the keys fit a broadcast. Otherwise they are shuffled, but not sorted.
+    """
+    keys = listed.select("key.*")
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key")).select("row", "key.*")
+    return rows.join(keys, keys.columns, "left_semi" if keep_listed else "left_anti").select("row.*")
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """`rows` with each field of the struct `result` as a column."""
     return unpack(rows.select(F.struct("*").alias("row"), result.alias("result")))

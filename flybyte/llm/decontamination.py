@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flybyte.llm.corpus import document_key
+from flybyte.llm.corpus import filter_by_keys
 from flybyte.llm.positional_index import PositionalIndex
-from flybyte.operators.keyed import fits_broadcast
 from flybyte.sources.scratch import materialize, new_folder
 
 WINDOW_WORDS = 13
@@ -65,10 +64,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that `contamination` doesn't find contaminated."""
     report = contamination(docs, benchmark, window_words, min_hit_percent, slop)
-    tainted = materialize(report.where("contaminated").select("key.*").distinct())
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key")).select("row", "key.*")
-    tainted = F.broadcast(tainted) if fits_broadcast(tainted) else tainted
-    return rows.join(tainted, tainted.columns, "left_anti").select("row.*")
+    tainted = materialize(report.where("contaminated").select("key").distinct())
+    return filter_by_keys(docs, tainted, keep_listed=False)
 
 
 def _words_covered(spans: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flybyte.llm.bk_tree import BkTree, build_tree, search_tree
 from flybyte.llm.components import connected_components
-from flybyte.llm.corpus import document_id, document_key, utf8_text
+from flybyte.llm.corpus import document_id, document_key, filter_by_keys, utf8_text
 from flybyte.llm.tasks import sliced_udf
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, look_up
 from flybyte.sources.scratch import materialize
@@ -78,14 +78,21 @@ def drop_near_duplicates(
     """
     key = document_key().alias("key")
     signed = materialize(docs.select(key, simhash(shingle_words).alias("fingerprint")))
-    winners = _least_per_group(signed, "key", max_distance, shard_size).where("holds_least")
-    return (
-        docs.select(F.struct("*").alias("row"), key)
+    classes = _least_per_group(signed, "key", max_distance, shard_size)
+    # A document that wins and has just one row needs no attention, and most are like that.
+    contested = materialize(
+        look_up(signed.groupBy("key", "fingerprint").count(), classes, "fingerprint")
+        .withColumn("wins", F.col("key") == F.col("least"))
+        .where(~F.col("wins") | (F.col("count") > 1))
+        .select("key", "wins")
+    )
+    repeated_winners = (
+        filter_by_keys(docs, contested.where("wins"), keep_listed=True)
+        .select(F.struct("*").alias("row"), key)
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        .join(winners.select(F.col("least").alias("key")), "key", "left_semi")
-        .select("row.*")
     )
+    return filter_by_keys(docs, contested, keep_listed=False).union(repeated_winners.select("row.*"))
 
 
 def link_fingerprints(
@@ -129,16 +136,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _least_per_group(signed: DataFrame, value: str, max_distance: int, shard_size: int) -> DataFrame:
-    """Per distinct fingerprint, the `least` value in its group, and whether it `holds_least` itself."""
+    """Per distinct fingerprint, the `least` value in its group."""
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(value).alias("own")))
     roots = connected_components(link_fingerprints(distinct, max_distance, shard_size))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     least = rooted.groupBy("root").agg(F.min("own").alias("least"))
-    return look_up(rooted, least, "root").select(
-        "fingerprint", "least", (F.col("own") == F.col("least")).alias("holds_least")
-    )
+    return look_up(rooted, least, "root").select("fingerprint", "least")
 
 
 def _shared_buckets(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:

@@ -96,12 +96,16 @@ def test_odd_rows_each_get_a_fingerprint_and_a_group(spark):
     assert sorted(unsigned, key=repr) == sorted(expected, key=repr)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("flybyte.operators.keyed.MAX_BROADCAST_BYTES", broadcast_limit)
     text, other = prose(1, 3_000), prose(2, 30)
     rows = [(None, text), (5, f"{text} more"), *[(3, text.upper())] * 2, (None, other), (9, None), (8, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert ("BroadcastHashJoin" if broadcast_limit else "ShuffledHashJoin") in plan_of(kept)
+    assert "SortMergeJoin" not in plan_of(kept)
     expected = [(3, text.upper()), (8, ""), (None, other)]
     assert sorted((row[:2] for row in kept.collect()), key=repr) == expected
 
