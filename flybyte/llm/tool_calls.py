@@ -39,11 +39,16 @@ def format_chats(messages: DataFrame, tools: ToolSchemas, part_messages: int = P
     # Only tied turns can crowd a block. Each turn is then cut along the digests that order its messages.
     stretch = F.when(n_pieces > 1, turn).otherwise(F.col("block"))
     piece = F.zeroifnull(F.floor(F.col("place.message") / (1 << _DIGEST_BITS) * n_pieces))
+    called, others, link_faults = _items(messages, tools)
+    # These faults meet their calls in the part, which spares the calls a shuffle of their own.
+    faults_alone = link_faults.select("conv_id", "place", F.array("fault").alias("faults"))
+    item = F.when(F.col("json").isNotNull(), F.struct("place", "type", "json"))
     parts = (
-        link_tool_calls(messages, tools)
+        others.union(called)
+        .unionByName(faults_alone, allowMissingColumns=True)
         .join(F.broadcast(blocks) if fits_broadcast(blocks) else blocks, in_block, "left")
         .groupBy("conv_id", stretch, piece.alias("piece"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "type", "json", "faults"))).alias("items"))
+        .agg(F.sort_array(F.collect_set(item)).alias("items"), F.collect_set("faults").alias("faults"))
     )
     return parts.select(
         "conv_id",
@@ -52,7 +57,7 @@ def format_chats(messages: DataFrame, tools: ToolSchemas, part_messages: int = P
         F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]")).alias("chat"),
         F.size("items").alias("n_items"),
         F.size(F.filter("items", lambda item: item["type"] == "tool_call")).alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten("items.faults"))).alias("faults"),
+        F.sort_array(F.array_distinct(F.flatten("faults"))).alias("faults"),
     )
 
 
@@ -68,6 +73,16 @@ def link_tool_calls(messages: DataFrame, tools: ToolSchemas) -> DataFrame:
     one whole, a null turn comes last, and tied turns go by a hash of the message. Repeated rows give
     repeated items. The two tool columns are optional, and other columns are ignored.
     """
+    called, others, link_faults = _items(messages, tools)
+    call = F.struct("conv_id", "place").alias("call")
+    per_call = link_faults.groupBy(call).agg(F.sort_array(F.collect_set("fault")).alias("link_faults"))
+    linked = look_up(called.select("*", call), per_call.hint("shuffle_hash"), "call")
+    all_faults = F.concat("faults", F.coalesce("link_faults", F.array()))
+    return others.union(linked.withColumn("faults", all_faults).select(*others.columns))
+
+
+def _items(messages: DataFrame, tools: ToolSchemas) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items of the calls, all other items, and the further faults that linking finds in calls."""
     rows = _with_places(messages)
     is_result = F.col("role").eqNullSafe("tool")
     calls = _ordered_calls(rows)
@@ -76,8 +91,8 @@ def link_tool_calls(messages: DataFrame, tools: ToolSchemas) -> DataFrame:
     results = rows.where(is_result).select("conv_id", "place", "text", F.col("tool_call_id").alias("id"))
     links = materialize(_first_uses(headers, results)).hint("shuffle_hash")
     spoken = rows.where(~is_result).select(*_item("message", [], content="text", role="role"))
-    called = _call_items(calls, _link_faults(headers, links), tools)
-    return spoken.union(called).union(_result_items(results, links))
+    others = spoken.union(_result_items(results, links))
+    return _call_items(calls, tools), others, _link_faults(headers, links)
 
 
 def _turn() -> Column:
@@ -172,26 +187,22 @@ def _link_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
     return (
         look_up(mentions.withColumn("link", _link("mentioned")), links, "link")
         .where(fault.isNotNull())
-        .groupBy(F.struct("conv_id", "place").alias("call"))
-        .agg(F.sort_array(F.collect_set(fault)).alias("link_faults"))
+        .select("conv_id", "place", fault.alias("fault"))
     )
 
 
-def _call_items(calls: DataFrame, link_faults: DataFrame, tools: ToolSchemas) -> DataFrame:
-    keyed = calls.withColumn("call", F.struct("conv_id", "place"))
-    linked = look_up(keyed, link_faults.hint("shuffle_hash"), "call")
+def _call_items(calls: DataFrame, tools: ToolSchemas) -> DataFrame:
     parsed = F.col("parsed")
     broken_rules = F.coalesce(
         *(F.when(F.col("name") == name, violations(parsed, schema)) for name, schema in tools.items()),
         F.array(F.lit("unknown_tool")),
     )
     faults = [F.when(F.col("cyclic"), "cyclic_dependency"), F.when(parsed.isNull(), "malformed_arguments")]
-    more_faults = F.coalesce("link_faults", F.array()), broken_rules
     # Malformed arguments are kept, as a JSON string.
     as_string = F.try_variant_get(F.to_variant_object(F.array("arguments")), "$[0]", "variant")
     arguments = F.coalesce(parsed, as_string)
-    item = _item("tool_call", faults, *more_faults, arguments=arguments, id="id", name="name")
-    return linked.withColumn("parsed", parse_strictly(F.col("arguments"))).select(*item)
+    item = _item("tool_call", faults, broken_rules, arguments=arguments, id="id", name="name")
+    return calls.withColumn("parsed", parse_strictly(F.col("arguments"))).select(*item)
 
 
 def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:

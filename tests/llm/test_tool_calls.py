@@ -106,6 +106,18 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark, tmp_path):
     assert json.loads(chats[8].chat)[1]["arguments"] == '{"a": 1} and more'
 
 
+def test_faults_are_listed_with_the_item_that_has_them(spark):
+    rows = [asks(1, 0, call("a"), call("b", "gone", arguments="{}")), answers(1, 1, "a"), answers(1, 2, "c")]
+    items = link_tool_calls(messages(spark, rows), TOOLS).orderBy("place").select("type", "faults")
+    assert [tuple(item) for item in items.collect()] == [
+        ("message", []),
+        ("tool_call", []),
+        ("tool_result", []),
+        ("tool_call", ["$: required a", "unanswered_call", "unmet_dependency"]),
+        ("tool_result", ["orphan_result"]),
+    ]
+
+
 def test_schema_rules(spark):
     schema = {
         "type": "object",
