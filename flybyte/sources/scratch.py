@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, *figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of named aggregates over the rows, gathered as they are written.
+
+    Spark counts each task of a job's last stage once, so the figures are exact even if tasks are retried.
+    """
+    observation = Observation()
+    return materialize(rows.observe(observation, *figures)), observation.get
+
+
+def materialize_counting(rows: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize_observing` for one number, by default that of the rows. It is 0 without any."""
+    written, figures = materialize_observing(rows, (F.count("*") if count is None else count).alias("n"))
+    return written, figures["n"] or 0
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few computed figures as a DataFrame. Sent as Arrow, it needs no Python task to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
