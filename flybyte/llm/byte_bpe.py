@@ -31,8 +31,12 @@ class ByteBpe:
     would the whole, provided that no cut follows white space or precedes an apostrophe.
     """
 
-    def __init__(self, path: str) -> None:
-        """Read a tokenizer file. It must split with the usual byte-level pattern and change no text."""
+    def __init__(self, path: str, specials_as_text: bool = False) -> None:
+        """Read a tokenizer file. It must split with the usual byte-level pattern and change no text.
+
+        With `specials_as_text`, the string of a special token is encoded like any other text.
+        """
+        self._specials_as_text = specials_as_text
         self._definition = Path(path).read_text(encoding="utf-8")
         definition = json.loads(self._definition)
         if not _is_plain_byte_level(definition):
@@ -41,7 +45,8 @@ class ByteBpe:
             number: token.translate(_BYTE_OF_STAND_IN).encode("latin-1")
             for token, number in definition["model"]["vocab"].items()
         } | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-        self._token_lengths = np.array([len(tokens.get(number, b"")) for number in range(max(tokens) + 1)])
+        self.surfaces = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.binary())
+        self._token_lengths = np.diff(flat_bytes(self.surfaces)[1])
         self._cuts = never_joined([*tokens.values(), *_CONTRACTIONS])
         self._cuts[: ord(" ") + 1] = self._cuts[:, ord("'")] = False
 
@@ -59,7 +64,9 @@ class ByteBpe:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
+        return tokenizer
 
     def _encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [fragment.decode(errors="replace") for fragment in fragments]

@@ -57,7 +57,7 @@ class PieceModel:
         ids, offsets = flat_values(id_lists)
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._pieces):
             raise ValueError("an id is null or outside the vocabulary")
-        data, byte_offsets = flat_bytes(self._surfaces.take(ids))
+        data, byte_offsets = flat_bytes(self.surfaces.take(ids))
         types = self._types[ids]
         # A control id has no text, but it still ends a run of bytes.
         breaks = np.union1d(offsets, np.flatnonzero(types == _CONTROL))
@@ -80,7 +80,8 @@ class PieceModel:
         return FragmentCache()
 
     @cached_property
-    def _surfaces(self) -> pa.Array:
+    def surfaces(self) -> pa.Array:
+        """The bytes that each id stands for."""
         surfaces = {token: piece.encode() for piece, token in self._ids.items()}
         surfaces |= {token: bytes([byte]) for byte, token in self._byte_ids.items()}
         surfaces |= dict.fromkeys(self._tokens_of(_UNKNOWN), self._unknown_text.encode())

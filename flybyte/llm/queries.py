@@ -8,16 +8,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flybyte.llm.byte_bpe import ByteBpe
 from flybyte.llm.corpus import utf8_text
 from flybyte.llm.decontamination import contamination
+from flybyte.llm.digests import digest_sorted_values
 from flybyte.llm.licenses import scan_licenses
 from flybyte.llm.line_dedup import remove_repeated_lines
+from flybyte.llm.minhash import minhash_groups
+from flybyte.llm.minmax_signatures import MinMaxScheme
 from flybyte.llm.neighbours import PartitionIndex
+from flybyte.llm.piece_model import PieceModel
+from flybyte.llm.prefix_trie import build_prefix_trie
 from flybyte.llm.quality import fit_quality_model, grade_documents
 from flybyte.llm.sentence_pieces import encode_pieces
 from flybyte.llm.sharding import assign_shards
 from flybyte.llm.simhash import near_duplicate_groups
+from flybyte.llm.token_alignment import align_tokenizers
 from flybyte.llm.token_files import read_token_files, write_token_files
+from flybyte.llm.token_overlaps import Side, TokenizerPair
 from flybyte.sources.scratch import new_folder
 from flybyte.sources.tables import across_all_cores
 
@@ -29,6 +37,8 @@ _N_SHARDS = 40
 _RECORD_OVERHEAD_BYTES = 16
 _N_NEIGHBOURS = 20
 _QUERY_EVERY = 20
+_MINHASH_SHINGLE_WORDS = 3
+_MINHASH_PERCENT = 85
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -127,5 +137,33 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_documents(across_all_cores(docs, "doc_id"), model).drop("text")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and the smallest id that links of 85% similarity reach."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash_groups(docs, _MINHASH_SHINGLE_WORDS, MinMaxScheme(_MINHASH_PERCENT))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of their groups."""
+    tokenizers = TokenizerPair(
+        Side(ByteBpe(tokenizer_path(BYTE_BPE_FILE), specials_as_text=True), adds_space=False),
+        Side(PieceModel(tokenizer_path(PIECE_MODEL_FILE)), adds_space=True),
+    )
+    alignment = align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        tokenizers,
+        groups_as=lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(""),
+    )
+    return alignment.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def prefix_report(turns: DataFrame, branches: DataFrame | None = None) -> DataFrame:
+    """The figures of every node of `build_prefix_trie`, with a digest of the conversations that end there."""
+    trie, node = build_prefix_trie(turns, branches), ["conv_id", "depth"]
+    digests = digest_sorted_values(trie.ends, node, "member_id", "ends_sha256")
+    report = trie.nodes.drop("source_conv_id", "source_turn").join(digests, node, "left")
+    return report.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def _digest_of_list(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)

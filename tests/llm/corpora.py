@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(map("".join, words))
 
 
+@cache
+def huge_text() -> str:
+    """Over 4 MB of distinct lines: more than any operator takes into one slice or segment."""
+    draw, vocabulary = random.Random(0), prose(0, 3_000).split()
+    return "\n".join(" ".join(draw.choices(vocabulary, k=100)) for _ in range(6_800))
+
+
 ODD_TEXTS = [
     None,
     "",
