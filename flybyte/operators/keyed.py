@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
-
-_ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES = 48
 
 
 def keep_last(
@@ -40,7 +39,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
 
 def broadcast_bytes(columns: Sequence[str]) -> Column:
     """An aggregate: about how much memory these columns would take as a broadcast table."""
-    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD_BYTES))
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

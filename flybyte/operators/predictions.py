@@ -33,8 +33,13 @@ def tag_source(rows: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def scoring_summary(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count each group's predictions: all, new, known, hazardous, and both new and hazardous."""
-    return predictions.groupBy(*by).agg(
+    """The `scoring_counts` of each group."""
+    return predictions.groupBy(*by).agg(*scoring_counts())
+
+
+def scoring_counts() -> tuple[Column, ...]:
+    """Aggregates that count predictions: all, new, known, hazardous, and both new and hazardous."""
+    return (
         F.count("*").alias("total"),
         F.count_if(_is_new()).alias("n_new"),
         F.count_if(~_is_new()).alias("n_known"),

@@ -23,9 +23,9 @@ from flybyte.operators.keyed import keep_last, narrowed
 from flybyte.operators.ledger import LEDGER_ROWS, feed_ledger
 from flybyte.operators.orbits import attach_orbits, newest_orbits, revised_rows
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY, LABEL, OBJECT_ID, ORBIT_COLUMNS
-from flybyte.sources.scratch import materialize
-from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.sources.scratch import materialize, materialize_observing
+from flybyte.store.feature_store import HISTORY, FeatureStore
+from flybyte.store.keyed_table import Batch, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +81,7 @@ def ingest_feed(
     strict: bool = False,
 ) -> IngestResult:
     """Store the objects of the feed responses requested within `dates`, with looked-up orbits."""
-    entries = materialize(feed_entries(feed.where(requested_within(dates))))
-    intake, flat = report_intake(entries), well_formed(entries)
+    flat, intake = take_in(feed.where(requested_within(dates)))
     set_aside_invalid_dates(store, flat, f"feed_{dates}", strict)
     orbits = newest_orbits(narrowed(lookups, flat.select(OBJECT_ID).distinct()))
     rows = feature_rows(attach_orbits(newest_listings(flat), orbits, "inner"))
@@ -116,16 +115,17 @@ def refresh_revisions(store: FeatureStore, lookups: DataFrame) -> IngestResult:
 def record_ledger(store: FeatureStore, feed: DataFrame, lookups: DataFrame, history: DataFrame) -> DataFrame:
     """Record in `LEDGER` what each day's fetch does to an earlier `history`. A rerun replaces its days."""
     ledger = store.table(LEDGER)
-    ledger.upsert(materialize(feed_ledger(feed, lookups, history)))
+    ledger.upsert(feed_ledger(feed, lookups, history))
     return ledger.read()
 
 
-def report_intake(entries: DataFrame) -> FeedIntake:
-    """Count and log the rows of `feed_entries`."""
+def take_in(feed: DataFrame) -> tuple[DataFrame, FeedIntake]:
+    """Flatten feed responses once: their well-formed rows, and what they held, which is also logged."""
+    entries = materialize(feed_entries(feed))
     once = entries.select(*FEED_POSITION, WELL_FORMED, LABEL).distinct()
     intake = FeedIntake(*once.agg(*intake_counts()).first())
     log.info("received %d objects and parsed %d rows, of which %d are hazardous", *intake)
-    return intake
+    return well_formed(entries), intake
 
 
 def newest_listings(flat: DataFrame) -> DataFrame:
@@ -139,9 +139,9 @@ def newest_listings(flat: DataFrame) -> DataFrame:
 
 def set_aside_invalid_dates(store: FeatureStore, flat: DataFrame, run: str, strict: bool = False) -> None:
     """If any rows have an invalid approach date, quarantine them, and if `strict`, stop."""
-    invalid = materialize(invalid_date_rows(flat))
-    example = invalid.first()
-    if example is None:
+    least = F.min(F.struct(APPROACH_DATE, OBJECT_ID)).alias("example")
+    invalid, seen = materialize_observing(invalid_date_rows(flat), least)
+    if (example := seen["example"]) is None:
         return
     store.quarantine.write("invalid_dates", run, invalid)
     problem = f"{run} has invalid approach dates, such as {example[APPROACH_DATE]!r} of {example[OBJECT_ID]}"
@@ -150,10 +150,10 @@ def set_aside_invalid_dates(store: FeatureStore, flat: DataFrame, run: str, stri
     log.warning("%s; those rows are set aside", problem)
 
 
-def merge_batch(rows: DataFrame, upsert: Callable[[DataFrame], int]) -> IngestResult:
+def merge_batch(rows: DataFrame, upsert: Callable[[Batch], int]) -> IngestResult:
     """Compute a batch of feature rows once, hand it to `upsert` and report on it."""
-    batch = materialize(rows)
-    n_rows = upsert(batch)
-    counts = batch.agg(F.count_distinct(OBJECT_ID), F.count_if(F.col(LABEL) == 1)).first()
-    log.info("stored %d rows of %d unique objects; %d rows are hazardous", n_rows, *counts)
-    return IngestResult(batch, n_rows, *counts)
+    batch = Batch.of(rows, HISTORY, F.count_if(F.col(LABEL) == 1).alias("n_hazardous"))
+    # Distinct objects are the one figure that can't be counted in passing.
+    counts = upsert(batch), batch.rows.select(OBJECT_ID).distinct().count(), batch.report["n_hazardous"]
+    log.info("stored %d rows of %d unique objects; %d rows are hazardous", *counts)
+    return IngestResult(batch.rows, *counts)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from flybyte.dates import DateRange, drift_baseline, lagged_week, monitored_week
 from flybyte.operators.drift import ALERT_SHARE, dataset_drift, feature_drift
-from flybyte.operators.performance import join_labels, performance
+from flybyte.operators.performance import performance
 from flybyte.operators.predictions import prediction_profile
 from flybyte.operators.quality import data_quality
 from flybyte.schema import BOOLEAN, DATE, DOUBLE, INT, LONG, struct_type
-from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, TRAINING_VIEW, FeatureStore
+from flybyte.store.feature_store import INFERENCE_VIEW, TRAINING_VIEW, FeatureStore
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,7 @@ def check_predictions(store: FeatureStore, run_date: date) -> DataFrame:
 
 def check_performance(store: FeatureStore, run_date: date) -> DataFrame:
     """Measure the predictions of a month ago against today's labels."""
-    days = lagged_week(run_date)
-    labels = store.read_view(MONITORING_VIEW, days.first, days.end)
-    return performance(join_labels(store.predictions.read(days), labels))
+    return performance(store.labelled_predictions(lagged_week(run_date)))
 
 
 def monitor(store: FeatureStore, run_date: date, alert_share: float = ALERT_SHARE) -> DataFrame:

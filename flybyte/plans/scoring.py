@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from flybyte.dates import parse_date, shift
 from flybyte.ml.scoring import predict
-from flybyte.operators.predictions import scoring_summary
-from flybyte.schema import APPROACH_KEY, FIRST_OBSERVED, PREDICTED, PREDICTION_ROWS
-from flybyte.sources.scratch import materialize
-from flybyte.store.feature_store import INFERENCE_VIEW, FeatureStore
+from flybyte.operators.predictions import scoring_counts
+from flybyte.schema import APPROACH_KEY, FIRST_OBSERVED, LABEL, PREDICTED, PREDICTION_ROWS
+from flybyte.sources.scratch import materialize, materialize_observing
+from flybyte.store.feature_store import INFERENCE_VIEW, PREDICTIONS, FeatureStore
+from flybyte.store.keyed_table import Batch
 from flybyte.store.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
@@ -63,9 +64,8 @@ def score_range(
 
 def score_missed(store: FeatureStore, registry: ModelRegistry, version: str | None = None) -> ScoringResult:
     """Score only the approaches that have no prediction from any model."""
-    unscored = store.read_view(INFERENCE_VIEW).join(
-        store.predictions.read(), list(APPROACH_KEY), "left_anti"
-    )
+    approaches = store.history.read_for_join().drop(LABEL)
+    unscored = approaches.join(store.predictions.read_for_join(), list(APPROACH_KEY), "left_anti")
     return _score(store, registry, materialize(unscored), version)
 
 
@@ -86,18 +86,22 @@ def roll_back(store: FeatureStore, registry: ModelRegistry, version: str) -> Rol
     registry.promote(version)
     withdrawn = [record.version for record in registry.records() if int(record.version) > int(version)]
     outdated = (
-        store.predictions.read()
+        store.predictions.read_for_join()
         .where(F.col("model_version").isin(withdrawn))
         .select(*APPROACH_KEY, "model_version", PREDICTED)
         .toDF(*APPROACH_KEY, "old_version", "old_class")
     )
-    known = store.read_view(INFERENCE_VIEW).withColumn("action", F.lit("rescored"))
+    known = store.history.read_for_join().drop(LABEL).withColumn("action", F.lit("rescored"))
     matched = outdated.join(known, list(APPROACH_KEY), "left").fillna("stranded", ["action"])
-    affected = materialize(predict(matched, model).select(*PREDICTION_ROWS.names, *_ROLLBACK_COLUMNS))
     is_rescored = F.col("action") == "rescored"
+    affected, totals = materialize_observing(
+        predict(matched, model).select(*PREDICTION_ROWS.names, *_ROLLBACK_COLUMNS),
+        F.count_if(is_rescored).alias("n_rescored"),
+        F.count_if(~is_rescored).alias("n_stranded"),
+        F.count_if(is_rescored & (F.col(PREDICTED) != F.col("old_class"))).alias("n_overturned"),
+    )
     store.add_predictions(affected.where(is_rescored))
-    is_overturned = is_rescored & (F.col(PREDICTED) != F.col("old_class"))
-    counts = affected.agg(*map(F.count_if, (is_rescored, ~is_rescored, is_overturned))).first()
+    counts = totals.values()
     log.info("rolled back to v%s: %d rows rescored, %d stranded, %d verdicts overturned", version, *counts)
     return RollbackResult(affected.select(*APPROACH_KEY, *_ROLLBACK_COLUMNS), *counts)
 
@@ -110,8 +114,7 @@ def _score(
         absent = (field for field in PREDICTION_ROWS if field.name not in rows.columns)
         return ScoringResult(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
     model = registry.load_version(version) if version else registry.load_champion()
-    scored = materialize(predict(rows, model))
+    scored = Batch.of(predict(rows, model), PREDICTIONS, *scoring_counts())
     store.add_predictions(scored)
-    counts = scoring_summary(scored).first().asDict()
-    log.info("scored with model v%s: %s", model.record.version, counts)
-    return ScoringResult(scored, **counts)
+    log.info("scored with model v%s: %s", model.record.version, scored.report)
+    return ScoringResult(scored.rows, **scored.report)

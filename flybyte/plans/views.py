@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.schema import APPROACH_DATE, LABEL, OBJECT_ID
-from flybyte.store.feature_store import STANDARD_VIEWS, FeatureStore
+from flybyte.store.feature_store import PREDICTIONS_VIEW, STANDARD_VIEWS, FeatureStore
 
 
 def create_views(store: FeatureStore) -> DataFrame:
-    """Create the standard views and their tables where absent, and describe what each serves."""
-    views = [store.create_view(view) for view in STANDARD_VIEWS]
-    return reduce(DataFrame.union, (describe_view(store, view.name, view.version) for view in views))
+    """Create the standard views and their tables where absent, name them in SQL, and describe each."""
+    for view in STANDARD_VIEWS:
+        store.publish_view(view)
+    return reduce(DataFrame.union, (describe_view(store, view.name, view.version) for view in STANDARD_VIEWS))
+
+
+def publish_views(store: FeatureStore) -> None:
+    """Let this session's SQL query the standard views and the predictions by name."""
+    for view in (*STANDARD_VIEWS, PREDICTIONS_VIEW):
+        store.publish_view(view)
 
 
 def describe_view(store: FeatureStore, name: str, version: int = 1) -> DataFrame:

@@ -11,15 +11,14 @@ from flybyte.operators.calendar import WEEK
 from flybyte.plans.monitoring import check_performance
 from flybyte.queries import PAST_RUN_DATES, RUN_DATE
 from flybyte.schema import APPROACH_DATE, FIRST_OBSERVED
-from flybyte.sources.tables import InputTables
 from flybyte.store.workspace import Workspace
 
 _BY_MODEL = ["model_version"]
 
 
-def label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored prediction beside its approach's current label, and their outcome."""
-    return performance.with_outcome(_labelled(spark, data_dir).drop("name", FIRST_OBSERVED, "source"))
+def label_join(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each prediction beside its current label, and their outcome. A store at `root` needs no shuffle."""
+    return performance.with_outcome(_labelled(spark, data_dir, root).drop("name", FIRST_OBSERVED, "source"))
 
 
 def lagged_performance(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -70,6 +69,5 @@ def f1_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.f1_interval(_labelled(spark, data_dir), _BY_MODEL)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = InputTables(spark, data_dir)
-    return performance.join_labels(tables.predictions, tables.history)
+def _labelled(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return Workspace(spark, data_dir, root).store.labelled_predictions()

@@ -29,6 +29,16 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
+    def create_folder(self) -> None:
+        """Make this folder, unless it exists."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
         file_system, path = self._resolve()

@@ -1,97 +1,148 @@
-"""Keyed tables with a date in their key. An upsert rewrites the days of its batch and no others."""
+"""Keyed tables with a date in their key. An upsert rewrites only the files that hold one of its keys.
 
-from collections.abc import Container, Mapping
+Rows are sorted by date, so a file covers a short run of days, which the index records. An upsert reads the
+key columns of the files that may have its days, and learns from Spark which of them its keys came from.
+"""
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from flybyte.dates import DateRange
-from flybyte.sources.scratch import small_table
-from flybyte.store.keyed_table import WRITE, Index, KeyedTable, write_number
+from flybyte.store.keyed_table import WRITE, Batch, Index, KeyedTable, new_folder_name, parts_of
+
+# The most that one changed row can cost to rewrite, unless `spark.sql.files.maxRecordsPerFile` is set.
+FILE_ROWS = 2_000_000
+
+# Once this many writes have left small files on a batch's days, it takes in those of the smaller half.
+MAX_SMALL_WRITES = 32
+
+
+class FileRange(NamedTuple):
+    """What the index knows about a file. Days are counted from 1970."""
 
-# A day with this many rows has a folder to itself. The quieter days of one write share a folder, since
-# catalogue dates span decades and would otherwise make thousands of files with a row or two.
-BUSY_DAY_ROWS = 1_000
+    first_day: int
+    last_day: int
+    n_rows: int
 
-_PART = "part"
-_QUIET = "quiet"
-_FRAGMENTATION_FACTOR = 8
+    def may_have(self, days: Sequence[int]) -> bool:
+        """Whether any of some sorted days lies in the range."""
+        place = bisect_left(days, self.first_day)
+        return place < len(days) and days[place] <= self.last_day
 
 
 class DailyTable(KeyedTable):
-    """The index lists, for each folder, the days for which it is current, counted from 1970."""
+    """The index lists the files in use, as `folder/name`, each with its `FileRange`."""
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
+    def read_around(self, batch: Batch) -> DataFrame:
         """The written rows of the days that `batch` has."""
-        return self._rows_of(self._indexes.last_entry(), self._rows_per_day(batch)).drop(WRITE)
+        files = self._files_with(self._indexes.last_entry(), batch.days)
+        return self._living(self._scan([*files])).where(self._is_on(batch.days)).drop(WRITE)
 
-    def replace_around(self, batch: DataFrame, rows: DataFrame) -> None:
+    def replace_around(self, batch: Batch, rows: DataFrame) -> None:
         """Make `rows`, one per key, all that the table has for their days and those of `batch`."""
+        index, new = self._indexes.last_entry(), Batch.of(rows, self.spec)
+        days = sorted({*batch.days, *new.days})
+        hit = self._files_of(self._located([*self._files_with(index, days)]).where(self._is_on(days)))
+        other_days = self._scan(hit).where(~self._is_on(days))
+        self._replace_files(index, hit, self._spread(other_days.unionByName(self._stamped(new.rows, index))))
+
+    def compact(self) -> int:
+        """Merge all files of under half the full size, and return their number."""
         index = self._indexes.last_entry()
-        sizes = dict.fromkeys(self._rows_per_day(batch), 0) | self._rows_per_day(rows)
-        self._replace_days(index, self._gathered(rows), sizes)
+        small = [*self._small(self._files_with(index, DateRange().day_numbers()))]
+        if len(small) <= self._least_files():
+            return 0
+        self._replace_files(index, small, self._spread(self._scan(small)))
+        return len(small)
 
     def _create(self, rows: DataFrame) -> None:
-        self._replace_days(None, self._gathered(rows), self._rows_per_day(rows))
+        self._replace_files(None, [], self._spread(rows))
 
     def _stored(self, index: Index, dates: DateRange) -> DataFrame:
-        return self._rows_of(index, dates.day_numbers())
-
-    def _merge(self, index: Index, incoming: DataFrame, key_bytes: int) -> None:
-        stored = self._rows_of(index, self._rows_per_day(incoming)) if index else self._unwritten_rows()
-        candidates = stored.unionByName(incoming)
-        if key_bytes > self._broadcast_limit:
-            # One shuffle matches the keys and lays out the files, with many for a crowded day.
-            order = dict.fromkeys((self.spec.event_time, *self.spec.key))
-            merged = self._winners(candidates.repartitionByRange(*order))
+        return self._scan([*self._files_with(index, dates.day_numbers())])
+
+    def _merge(self, index: Index, batch: Batch) -> None:
+        nearby = self._files_with(index, batch.days)
+        replaced = sorted({*self._files_holding([*nearby], batch), *self._piled_up(nearby)})
+        stored = self._scan(replaced) if index else self._unwritten_rows()
+        # One shuffle both matches the keys and lays out the files.
+        candidates = self._spread(stored.unionByName(self._stamped(batch.rows, index)))
+        self._replace_files(index, replaced, self._winners(candidates))
+
+    def _files_with(self, index: Index, days: Sequence[int]) -> dict[str, FileRange]:
+        ranges = {name: FileRange(*known) for name, known in parts_of(index).items()}
+        return {name: covered for name, covered in ranges.items() if covered.may_have(days)}
+
+    def _files_holding(self, files: list[str], batch: Batch) -> list[str]:
+        """Stored keys are shuffled only if the batch's don't fit a broadcast, and then only likely ones."""
+        if not files:
+            return []
+        stored, keys = self._located(files), batch.rows.select(*self.spec.key)
+        if batch.key_bytes <= self._broadcast_limit:
+            keys = F.broadcast(keys)
         else:
-            untouched, winners = self._with_few(stored, incoming)
-            if index and not _is_fragmented(stored):
-                merged = untouched.unionByName(self._gathered(winners))
-            else:
-                merged = self._gathered(untouched.unionByName(winners))
-        self._replace_days(index, merged, self._rows_per_day(candidates))
-
-    def _day(self) -> Column:
-        return F.unix_date(self.spec.event_time)
-
-    def _rows_per_day(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self._day()).count().collect())
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together. Adaptive execution splits a large day and joins small ones."""
-        return rows.hint("rebalance", self.spec.event_time)
-
-    def _rows_of(self, index: Index, wanted: Container[int]) -> DataFrame:
-        """Folders without a wanted day are not even listed."""
-        listed = index["folders"].items() if index else ()
-        current = [(name, day) for name, days in listed for day in days if day in wanted]
-        shared = [(name, day) for name, day in current if name.endswith(_QUIET)]
-        busy = self._scan([name for name, _ in current if not name.endswith(_QUIET)])
-        if not shared:
-            return busy
-        # A shared folder may also hold days that were rewritten since. This table has one row per day.
-        live = small_table(self._spark, [(write_number(name), day) for name, day in shared], "w long, d int")
-        quiet = self._scan(sorted({name for name, _ in shared}))
-        is_live = (quiet[WRITE] == live["w"]) & (F.unix_date(quiet[self.spec.event_time]) == live["d"])
-        return busy.union(quiet.join(F.broadcast(live), is_live, "left_semi"))
-
-    def _replace_days(self, index: Index, rows: DataFrame, sizes: Mapping[int, int]) -> None:
-        busy = {day for day, n_rows in sizes.items() if n_rows >= BUSY_DAY_ROWS}
-        part = F.when(self._day().isin(*busy), self._day().cast("string")).otherwise(_QUIET)
-        placed = self._stamped(rows, index).withColumn(_PART, part)
-        name = self._write(placed.sortWithinPartitions(_PART, self.spec.event_time), index, _PART)
-
-        earlier = index["folders"].items() if index else ()
-        folders = {folder: [day for day in days if day not in sizes] for folder, days in earlier}
-        folders |= {f"{name}/{_PART}={day}": [day] for day in busy}
-        folders[f"{name}/{_PART}={_QUIET}"] = sorted(day for day in sizes.keys() - busy if sizes[day])
-        self._commit({folder: days for folder, days in folders.items() if days}, index)
-
-
-def _is_fragmented(stored: DataFrame) -> bool:
-    """Whether small upserts have left many more files than the days and their size call for."""
-    files = stored.inputFiles()
-    n_folders = len({name.rpartition("/")[0] for name in files})
-    surplus = len(files) - _FRAGMENTATION_FACTOR * n_folders
-    return surplus > 0 and surplus > _FRAGMENTATION_FACTOR * stored.rdd.getNumPartitions()
+            stored = self._bloom_filter(keys, batch.key_bytes).passing(stored)
+        return self._files_of(stored.join(keys, keys.columns, "left_semi"))
+
+    def _piled_up(self, files: dict[str, FileRange]) -> list[str]:
+        """Merging the smaller writes first means that a row is rewritten only a few times in all."""
+        small, sizes = self._small(files), Counter()
+        for name, covered in small.items():
+            sizes[folder_of(name)] += covered.n_rows
+        if len(sizes) < MAX_SMALL_WRITES:
+            return []
+        smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
+        return [name for name in small if folder_of(name) in smaller]
+
+    def _small(self, files: dict[str, FileRange]) -> dict[str, FileRange]:
+        full = self._file_rows()
+        return {name: covered for name, covered in files.items() if 2 * covered.n_rows < full}
+
+    def _located(self, parts: list[str]) -> DataFrame:
+        """The keys in some files or folders, beside the `file` of each."""
+        file = F.substring_index("_metadata.file_path", "/", -2) if parts else F.lit("")
+        return self._scan(parts).select(*self.spec.key, file.alias("_file"))
+
+    def _files_of(self, located: DataFrame) -> list[str]:
+        return [name for (name,) in located.select("_file").distinct().collect()]
+
+    def _is_on(self, days: Sequence[int]) -> Column:
+        listed = ",".join(map(str, days))
+        return F.expr(f"unix_date(`{self.spec.event_time}`) IN ({listed})") if days else F.lit(False)
+
+    def _replace_files(self, index: Index, replaced: list[str], rows: DataFrame) -> None:
+        name, gone = new_folder_name(index), set(replaced)
+        self._save(rows, (self._folder / name).path)
+        day = F.unix_date(self.spec.event_time)
+        written = self._located([name]).groupBy("_file").agg(F.min(day), F.max(day), F.count("*")).collect()
+        kept = {file: known for file, known in parts_of(index).items() if file not in gone}
+        self._commit(kept | {file: known for file, *known in written}, index)
+
+    def _order(self) -> list[str]:
+        return [*dict.fromkeys((self.spec.event_time, *self.spec.key))]
+
+    def _file_rows(self) -> int:
+        return int(self._spark.conf.get("spark.sql.files.maxRecordsPerFile")) or FILE_ROWS
+
+    def _least_files(self) -> int:
+        return 1
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Neighbouring days share a task, and a crowded day gets many."""
+        return rows.repartitionByRange(*self._order())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet").option("maxRecordsPerFile", self._file_rows())
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        self._writer(rows.sortWithinPartitions(*self._order())).save(path)
+
+
+def folder_of(file: str) -> str:
+    """The folder of the write that made a file."""
+    return file.partition("/")[0]

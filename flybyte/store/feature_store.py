@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flybyte.dates import DateRange
+from flybyte.dates import ALL_DATES, DateRange
 from flybyte.operators.features import with_derived_features
 from flybyte.operators.history import latest_features
+from flybyte.operators.performance import join_labels
 from flybyte.schema import (
     APPROACH_DATE,
     APPROACH_KEY,
@@ -21,8 +23,9 @@ from flybyte.schema import (
     PREDICTION_ROWS,
 )
 from flybyte.sources.files import Location
+from flybyte.store.bucketed_table import BucketedTable
 from flybyte.store.daily_table import DailyTable
-from flybyte.store.keyed_table import InitialRows, KeyedTable, TableSpec, superseded_folders
+from flybyte.store.keyed_table import Batch, InitialRows, TableSpec, superseded_paths
 from flybyte.store.layered_table import LayeredTable
 from flybyte.store.run_log import RunLog
 
@@ -48,12 +51,17 @@ INFERENCE_VIEW = FeatureView("asteroid_features", 1, HISTORY.name, (LABEL,))
 TRAINING_VIEW = FeatureView("asteroid_training_dedup", 1, LATEST.name, (LABEL,))
 MONITORING_VIEW = FeatureView("asteroid_features_monitoring", 1, HISTORY.name)
 STANDARD_VIEWS = (INFERENCE_VIEW, TRAINING_VIEW, MONITORING_VIEW)
+PREDICTIONS_VIEW = FeatureView(PREDICTIONS.name, 1, PREDICTIONS.name)
+
+# A session setting: for each name in SQL, the store that it stands for and the view's version and table.
+_PUBLISHED = "flybyte.publishedViews"
 
 
 class FeatureStore:
     """Everything that the jobs keep under one shared folder, apart from models.
 
-    `history` (flat rows) and `predictions` read existing data for those tables to start from.
+    `history` (flat rows) and `predictions` read existing data for those tables to start from. The two are
+    bucketed alike, in `n_buckets` if the store is new.
     """
 
     def __init__(
@@ -62,6 +70,7 @@ class FeatureStore:
         root: str,
         history: Callable[[], DataFrame] | None = None,
         predictions: Callable[[], DataFrame] | None = None,
+        n_buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
@@ -69,24 +78,29 @@ class FeatureStore:
         self.quarantine = RunLog(self.root / "quarantine")
         self._tables = self.root / "tables"
 
-        self.history = self.table(HISTORY, _adopted(history, with_derived_features))
-        self.latest = self.table(LATEST, self._latest_of_history)
-        self.predictions = self.table(PREDICTIONS, _adopted(predictions))
+        bucketed = partial(BucketedTable, self._tables, n_buckets=n_buckets, on_change=self._refresh_views)
+        self.history = bucketed(HISTORY, initial=_adopted(history, with_derived_features))
+        self.latest = LayeredTable(self._tables, LATEST, self._latest_rows, on_change=self._refresh_views)
+        self.predictions = bucketed(PREDICTIONS, initial=_adopted(predictions))
+        self._own = {each.spec.name: each for each in (self.history, self.latest, self.predictions)}
 
-    def table(self, spec: TableSpec, initial: InitialRows | None = None) -> DailyTable | LayeredTable:
-        """A keyed table in this store. Its key alone decides how it is laid out."""
-        return (DailyTable if spec.is_keyed_by_time else LayeredTable)(self._tables, spec, initial)
+    def table(self, spec: TableSpec) -> DailyTable | LayeredTable:
+        """A keyed table in this store. The layout of any but its own three follows from the key."""
+        if spec in (HISTORY, LATEST, PREDICTIONS):
+            return self._own[spec.name]
+        return (DailyTable if spec.is_keyed_by_time else LayeredTable)(self._tables, spec)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table uses any more, for a retention job to clear away."""
-        return superseded_folders(self._tables)
+    def superseded_paths(self) -> list[str]:
+        """The files and folders that no table uses any more, for a retention job to clear away."""
+        return superseded_paths(self._tables)
 
-    def add_features(self, batch: DataFrame) -> int:
+    def add_features(self, rows: DataFrame | Batch) -> int:
         """Upsert feature rows, one per approach, into both feature tables and count them.
 
         An earlier approach never replaces an object's later one. Both writes are idempotent, so
         running a stopped job again completes them.
         """
+        batch = Batch.of(rows, HISTORY)
         n_rows = self.history.upsert(batch)
         if n_rows and self.latest.exists():
             self.latest.upsert(batch)
@@ -94,13 +108,18 @@ class FeatureStore:
             self.latest.create()
         return n_rows
 
-    def add_predictions(self, batch: DataFrame) -> int:
-        """Upsert whichever prediction columns `batch` has. Rescoring an approach replaces its row."""
-        return self.predictions.upsert(batch.to(PREDICTION_ROWS))
+    def add_predictions(self, rows: DataFrame | Batch) -> int:
+        """Upsert whichever prediction columns the rows have. Rescoring an approach replaces its row."""
+        batch = Batch.of(rows, PREDICTIONS)
+        return self.predictions.upsert(replace(batch, rows=batch.rows.to(PREDICTION_ROWS)))
+
+    def labelled_predictions(self, dates: DateRange = ALL_DATES) -> DataFrame:
+        """The predictions beside their current labels. Once both tables are written, nothing is shuffled."""
+        return join_labels(self.predictions.read_for_join(dates), self.history.read_for_join(dates))
 
     def create_view(self, view: FeatureView) -> FeatureView:
         """Keep a view's definition for later jobs, and create its table if that is absent."""
-        self._table_named(view.table).create()
+        self._own[view.table].create()
         definition = self._definition(view.name, view.version)
         if not definition.exists():
             definition.create_json(asdict(view))
@@ -120,15 +139,32 @@ class FeatureStore:
         self, view: FeatureView, start: date | str | None = None, end: date | str | None = None
     ) -> DataFrame:
         """A view's rows from `start` up to but not including `end`; either may be left out."""
-        return self._table_named(view.table).read(DateRange.half_open(start, end)).drop(*view.labels)
+        return self._own[view.table].read(DateRange.half_open(start, end)).drop(*view.labels)
+
+    def publish_view(self, view: FeatureView) -> None:
+        """Create a view, and let this session's SQL query it by its name.
+
+        The name follows every later write of this session. Publish it again to see those of another.
+        """
+        self._register(self.create_view(view))
+        published = self._published() | {view.name: [self.root.qualified(), view.version, view.table]}
+        self.spark.conf.set(_PUBLISHED, json.dumps(published))
 
-    def _latest_of_history(self, dates: DateRange) -> DataFrame:
+    def _published(self) -> dict[str, list]:
+        return json.loads(self.spark.conf.get(_PUBLISHED, "{}"))
+
+    def _register(self, view: FeatureView) -> None:
+        self._own[view.table].read_for_join().drop(*view.labels).createOrReplaceTempView(view.name)
+
+    def _refresh_views(self, changed: TableSpec) -> None:
+        for name, (root, version, table) in self._published().items():
+            if table == changed.name and root == self.root.qualified():
+                self._register(self.view(name, version))
+
+    def _latest_rows(self, dates: DateRange) -> DataFrame:
         """Approaches after the range can supersede one inside it, but those before it need not be read."""
         return latest_features(self.history.read(DateRange(first=dates.first)))
 
-    def _table_named(self, name: str) -> KeyedTable:
-        return {each.spec.name: each for each in (self.history, self.latest, self.predictions)}[name]
-
     def _definition(self, name: str, version: int) -> Location:
         return self.root / "views" / f"{name}_v{version}.json"
 

@@ -1,8 +1,8 @@
 """Named, versioned Parquet tables that hold one row per key.
 
-A write goes to a new folder, and then adds a small index file that says which folders now make up the
-table. Nothing is overwritten, so a write that fails at any point changes nothing, and a DataFrame that
-was read earlier stays valid. `DailyTable` and `LayeredTable` are the two ways of laying out the rows.
+A write goes to a new folder, and then adds a small index file that says which parts, files or folders, now
+make up the table. Nothing is overwritten, so a write that fails at any point changes nothing, and a
+DataFrame that was read earlier stays valid. `DailyTable` and `LayeredTable` lay out the rows.
 """
 
 from __future__ import annotations
@@ -10,25 +10,27 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
-from flybyte.operators.keyed import MAX_BROADCAST_BYTES, broadcast_bytes, keep_last
+from flybyte.operators.bloom import BloomFilter
+from flybyte.operators.keyed import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, broadcast_bytes, keep_last
 from flybyte.schema import LONG, struct_type
 from flybyte.sources.files import Location, NumberedFiles
-from flybyte.sources.scratch import small_table
+from flybyte.sources.scratch import materialize_observing, small_table
 
 log = logging.getLogger(__name__)
 
 # Gives the rows that a table starts with. It may leave out those outside the range that it is asked for.
 InitialRows = Callable[[DateRange], DataFrame]
 
-# An index file: its `number`, and under `folders` what the layout needs to know about each one in use.
+# An index file: its `number`, and under `parts` what the layout needs to know about each one in use.
 Index = dict | None
 
 # Stored with every row: the number of the write that brought it.
@@ -41,7 +43,8 @@ _INDEX = "index"
 class TableSpec:
     """What a table holds.
 
-    Of two rows with one key, the greater in `precedence` stands, and on a tie the incoming one.
+    Of two rows with one key, the greater in `precedence` stands, and on a tie the incoming one. A row that
+    is true in the column `tombstone` hides its key from readers.
     """
 
     name: str
@@ -50,6 +53,7 @@ class TableSpec:
     key: tuple[str, ...]
     event_time: str | None = None
     precedence: tuple[str, ...] = ()
+    tombstone: str | None = None
 
     @property
     def is_keyed_by_time(self) -> bool:
@@ -57,11 +61,44 @@ class TableSpec:
         return self.event_time in self.key
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Rows on their way into a table: computed once, and measured by the same pass.
+
+    A batch also suits any table whose key is part of the one that it was measured for.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    key_bytes: int
+    days: list[int]
+    """The dates in the rows' keys, counted from 1970 and sorted."""
+    report: dict[str, Any]
+
+    @classmethod
+    def of(cls, rows: DataFrame | Batch, spec: TableSpec, *report: Column) -> Batch:
+        """Stage rows in shared storage, unless they are. `report` has named aggregates to gather as well."""
+        if isinstance(rows, Batch):
+            return rows
+        day = F.unix_date(spec.event_time) if spec.is_keyed_by_time else F.lit(None).cast("int")
+        own = {
+            "_n_rows": F.count("*"),
+            "_key_bytes": broadcast_bytes(spec.key),
+            "_days": F.collect_set(day),
+            "_has_null_key": F.bool_or(F.array_contains(F.array(*map(F.isnull, spec.key)), True)),
+        }
+        staged, figures = materialize_observing(rows, *(own[name].alias(name) for name in own), *report)
+        n_rows, key_bytes, days, has_null_key = map(figures.pop, own)
+        if has_null_key:
+            raise ValueError(f"a row for {spec.name} has a null in its key {spec.key}")
+        return cls(staged, n_rows, key_bytes, sorted(days), figures)
+
+
 class KeyedTable(ABC):
     """A table that is created on first use and has one writer at a time.
 
     Until its first write it reads as `initial`, so existing data is adopted without being copied
-    for jobs that only read it.
+    for jobs that only read it. `on_change` is called after each write.
     """
 
     def __init__(
@@ -70,6 +107,7 @@ class KeyedTable(ABC):
         spec: TableSpec,
         initial: InitialRows | None = None,
         broadcast_limit: int = MAX_BROADCAST_BYTES,
+        on_change: Callable[[TableSpec], None] = lambda _: None,
     ) -> None:
         self.spec = spec
         self._spark = folder.spark
@@ -77,6 +115,7 @@ class KeyedTable(ABC):
         self._indexes = NumberedFiles(self._folder / _INDEX)
         self._initial = initial or (lambda _: self._scan([]))
         self._broadcast_limit = broadcast_limit
+        self._on_change = on_change
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -92,26 +131,25 @@ class KeyedTable(ABC):
         if dates != ALL_DATES and self.spec.event_time is None:
             raise ValueError(f"{self.spec.name} has no event time")
         index = self._indexes.last_entry()
-        rows = (self._stored(index, dates) if index else self._initial(dates)).select(*self.spec.schema.names)
-        return rows if dates == ALL_DATES else rows.where(dates.contains(self.spec.event_time))
+        return self._served(self._stored(index, dates) if index else self._initial(dates), dates)
+
+    def read_for_join(self, dates: DateRange = ALL_DATES) -> DataFrame:
+        """The same rows as `read`, in whichever way makes a join on the key cheapest."""
+        return self.read(dates)
 
-    def upsert(self, batch: DataFrame) -> int:
-        """Add or replace whole rows by key, and return the size of the batch.
-
-        An empty batch writes nothing. The batch is read more than once, so materialize a costly one.
-        """
-        key = self.spec.key
-        has_null_key = F.bool_or(F.array_contains(F.array(*map(F.isnull, key)), True))
-        n_rows, key_bytes, is_faulty = batch.agg(F.count("*"), broadcast_bytes(key), has_null_key).first()
-        if is_faulty:
-            raise ValueError(f"a row for {self.spec.name} has a null in its key {key}")
-        if not n_rows:
+    def upsert(self, rows: DataFrame | Batch) -> int:
+        """Add or replace whole rows by key, and return the size of the batch. An empty one writes nothing."""
+        batch = Batch.of(rows, self.spec)
+        if not batch.n_rows:
             log.warning("%s: empty batch, nothing written", self.spec.name)
             return 0
-        index = self._indexes.last_entry()
-        self._merge(index, self._stamped(batch, index), key_bytes)
-        log.info("%s: upserted %d rows", self.spec.name, n_rows)
-        return n_rows
+        self._merge(self._indexes.last_entry(), batch)
+        log.info("%s: upserted %d rows", self.spec.name, batch.n_rows)
+        return batch.n_rows
+
+    @abstractmethod
+    def compact(self) -> int:
+        """Merge the parts that small upserts have added, and return their number. The rows stay the same."""
 
     @abstractmethod
     def _create(self, rows: DataFrame) -> None:
@@ -122,8 +160,15 @@ class KeyedTable(ABC):
         """The current rows, of which those outside `dates` may be left out."""
 
     @abstractmethod
-    def _merge(self, index: Index, incoming: DataFrame, key_bytes: int) -> None:
-        """Write a batch whose keys would take `key_bytes` as a broadcast."""
+    def _merge(self, index: Index, batch: Batch) -> None:
+        """Write a batch that has rows."""
+
+    def _served(self, rows: DataFrame, dates: DateRange) -> DataFrame:
+        rows = self._living(rows).select(*self.spec.schema.names)
+        return rows if dates == ALL_DATES else rows.where(dates.contains(self.spec.event_time))
+
+    def _living(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(self.spec.tombstone).eqNullSafe(True)) if self.spec.tombstone else rows
 
     def _stamped(self, rows: DataFrame, index: Index) -> DataFrame:
         """`rows` as the write after `index` stores them."""
@@ -137,38 +182,36 @@ class KeyedTable(ABC):
     def _winners(self, candidates: DataFrame) -> DataFrame:
         return keep_last(candidates, self.spec.key, (*self.spec.precedence, WRITE))
 
-    def _with_few(self, stored: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Broadcast the keys of `few`: the stored rows that have none of them, and the winners for those."""
-        key = list(self.spec.key)
-        keys = F.broadcast(few.select(*key))
-        # Without a precedence, a stored row can't win and need not be looked at.
-        rivals = stored.join(keys, key, "left_semi").unionByName(few) if self.spec.precedence else few
-        return stored.join(keys, key, "left_anti"), self._winners(rivals)
+    def _bloom_filter(self, rows: DataFrame, key_bytes: int) -> BloomFilter:
+        return BloomFilter.of(rows.select(*self.spec.key), key_bytes // ROW_OVERHEAD_BYTES)
+
+    def _stored_schema(self) -> StructType:
+        return struct_type(self.spec.schema, **{WRITE: LONG})
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._stored_schema())
+        paths = ((self._folder / name).path for name in parts)
+        return self._spark.read.schema(self._stored_schema()).parquet(*paths)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = struct_type(self.spec.schema, **{WRITE: LONG})
-        if not folders:
-            return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*((self._folder / name).path for name in folders))
+    def _commit(self, parts: dict, index: Index) -> None:
+        replaced = [name for name in parts_of(index) if name not in parts]
+        self._indexes.add_entry({"parts": parts, "replaced": replaced}, after=index)
+        self._on_change(self.spec)
 
-    def _write(self, rows: DataFrame, index: Index, partition_by: str | None = None) -> str:
-        """Write a new folder that no reader sees yet, and return its name."""
-        name = f"{_next_number(index)}-{uuid.uuid4().hex}"
-        rows.write.parquet((self._folder / name).path, partitionBy=partition_by)
-        return name
 
-    def _commit(self, folders: dict, index: Index) -> None:
-        replaced = [name for name in (index["folders"] if index else ()) if name not in folders]
-        self._indexes.add_entry({"folders": folders, "replaced": replaced}, after=index)
+def parts_of(index: Index) -> dict:
+    """What an index knows about each part in use."""
+    return index["parts"] if index else {}
 
 
-def write_number(folder_name: str) -> int:
-    """The number of the write that made a folder."""
-    return int(folder_name.partition("-")[0])
+def new_folder_name(index: Index) -> str:
+    """A name for the folder of the write after `index`."""
+    return f"{_next_number(index)}-{uuid.uuid4().hex}"
 
 
-def superseded_folders(folder: Location) -> list[str]:
-    """The folders that later writes have replaced, in all the tables under `folder`."""
+def superseded_paths(folder: Location) -> list[str]:
+    """The files and folders that later writes have replaced, in all the tables under `folder`."""
     return [
         (folder / table / replaced).path
         for table in folder.names()

@@ -1,9 +1,20 @@
-"""Keyed tables in which a batch's keys lie anywhere. An upsert only appends, and readers resolve."""
+"""Keyed tables in which a batch's keys lie anywhere. An upsert only appends, and readers resolve.
+
+A reader leaves the base where it is. Only its rows that may have a key of some layer meet the layers in a
+shuffle: they are picked by the keys themselves if those fit a broadcast, and otherwise by a Bloom filter.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flybyte.dates import ALL_DATES, DateRange
-from flybyte.store.keyed_table import Index, KeyedTable
+from flybyte.operators import bloom
+from flybyte.operators.keyed import ROW_OVERHEAD_BYTES
+from flybyte.store.keyed_table import Batch, Index, KeyedTable, new_folder_name, parts_of
+
+log = logging.getLogger(__name__)
 
 # With this many layers over the base, an upsert folds the smaller half of them into its own.
 MAX_LAYERS = 32
@@ -13,32 +24,49 @@ class LayeredTable(KeyedTable):
     """The index lists a base folder and then a layer per batch, each with the broadcast size of its keys."""
 
     def compact(self) -> int:
-        """Merge all layers into a new base, which makes reads plain scans again. Returns their number."""
+        """Merge all layers into a new base without tombstones, and return their number."""
         index = self._indexes.last_entry()
-        n_layers = len(index["folders"]) - 1 if index else 0
+        n_layers = len(index["parts"]) - 1 if index else 0
         if n_layers:
-            self._commit({self._write(self._stored(index, ALL_DATES), index): 0}, index)
+            self._commit({self._write(self._living(self._stored(index, ALL_DATES)), index): 0}, index)
         return n_layers
 
     def _create(self, rows: DataFrame) -> None:
         self._commit({self._write(rows, None): 0}, None)
 
     def _stored(self, index: Index, dates: DateRange) -> DataFrame:
-        base, *layers = index["folders"]
-        if not layers:
-            return self._scan([base])
-        if sum(index["folders"].values()) > self._broadcast_limit:
-            return self._winners(self._scan([base, *layers]))
-        untouched, winners = self._with_few(self._scan([base]), self._scan(layers))
-        return untouched.unionByName(winners)
-
-    def _merge(self, index: Index, incoming: DataFrame, key_bytes: int) -> None:
+        first, *later = index["parts"]
+        base, key_bytes = self._scan([first]), sum(index["parts"].values())
+        if not later:
+            return base
+        layers = self._scan(later)
+        if key_bytes > self._broadcast_limit:
+            keys = self._bloom_filter(layers, key_bytes)
+            return keys.failing(base).unionByName(self._winners(keys.passing(base).unionByName(layers)))
+        key, keys = list(self.spec.key), F.broadcast(layers.select(*self.spec.key))
+        # Without a precedence, a base row can't win and need not be looked at.
+        rivals = base.join(keys, key, "left_semi").unionByName(layers) if self.spec.precedence else layers
+        return base.join(keys, key, "left_anti").unionByName(self._winners(rivals))
+
+    def _merge(self, index: Index, batch: Batch) -> None:
+        incoming, key_bytes = self._stamped(batch.rows, index), batch.key_bytes
         if index is None:
             self._create(self._winners(self._unwritten_rows().unionByName(incoming)))
             return
-        folders = dict(index["folders"])
-        if len(folders) > MAX_LAYERS:
-            smaller = sorted(list(folders)[1:], key=folders.get)[: MAX_LAYERS // 2]
+        parts = dict(parts_of(index))
+        if is_folding := len(parts) > MAX_LAYERS:
+            smaller = sorted(list(parts)[1:], key=parts.get)[: MAX_LAYERS // 2]
             incoming = incoming.unionByName(self._scan(smaller))
-            key_bytes += sum(folders.pop(name) for name in smaller)
-        self._commit(folders | {self._write(self._winners(incoming), index): key_bytes}, index)
+            key_bytes += sum(parts.pop(name) for name in smaller)
+        parts[self._write(self._winners(incoming), index)] = key_bytes
+        self._commit(parts, index)
+        if is_folding and self.spec.tombstone:
+            self.compact()
+        elif sum(parts.values()) > bloom.CAPACITY * ROW_OVERHEAD_BYTES:
+            log.warning("%s: the layers have outgrown the key filter; compact the table", self.spec.name)
+
+    def _write(self, rows: DataFrame, index: Index) -> str:
+        """Write a new folder that no reader sees yet, and return its name."""
+        name = new_folder_name(index)
+        rows.write.parquet((self._folder / name).path)
+        return name

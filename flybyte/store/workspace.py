@@ -17,16 +17,19 @@ class Workspace:
     The input folder is never written. Without `root`, output goes to a new scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, root: str | None = None, n_buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.tables = tables.InputTables(spark, data_dir)
         self.root = root or new_folder(spark, "workspace")
+        self._n_buckets = n_buckets
 
     @cached_property
     def store(self) -> FeatureStore:
         """The feature store."""
         history, predictions = self._adopt(tables.HISTORY), self._adopt(tables.PREDICTIONS)
-        return FeatureStore(self.spark, self.root, history, predictions)
+        return FeatureStore(self.spark, self.root, history, predictions, self._n_buckets)
 
     @cached_property
     def registry(self) -> ModelRegistry:
@@ -36,7 +39,7 @@ class Workspace:
 
     def blank_store(self) -> FeatureStore:
         """A feature store that starts empty, whatever the input has."""
-        return FeatureStore(self.spark, self.root)
+        return FeatureStore(self.spark, self.root, n_buckets=self._n_buckets)
 
     def _adopt(self, table: str) -> Callable[[], DataFrame] | None:
         return partial(self.tables.read, table) if self.tables.has(table) else None

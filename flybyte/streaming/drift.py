@@ -20,7 +20,7 @@ from flybyte.operators.sketches import even_shares, quantile_sketches
 from flybyte.schema import DATE, DOUBLE, INT, LONG, MODEL_FEATURES, STRING, struct_type
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.store.keyed_table import Batch, TableSpec
 from flybyte.streaming.runner import start, upsert_into
 
 WEEKLY_DRIFT = TableSpec(
@@ -57,10 +57,10 @@ def stream_drift(
 
     def compare(changed_counts: DataFrame) -> DataFrame:
         """The statistics of the weeks that a batch touches."""
-        changed = materialize(changed_counts)
+        changed = Batch.of(changed_counts, WEEKLY_CELLS)
         cells.upsert(changed)
         current = cells.read_around(changed)
-        weeks = F.lit(changed.agg(F.collect_set(WEEK)).first()[0]).cast("array<date>")
+        weeks = F.transform(F.lit(changed.days).cast("array<int>"), F.date_from_unix_date)
         against = baseline.select("*", F.explode(weeks).alias(WEEK), F.lit(False).alias("is_current"))
         samples = against.unionByName(current.withColumn("is_current", F.lit(True)))
         statistics = ks_of_histograms(samples, [WEEK, "feature"], "cell")

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flybyte.ml.scoring import predict
-from flybyte.operators.entries import well_formed
 from flybyte.operators.features import enforce_types, feature_rows, storable_rows, with_derived_features
-from flybyte.operators.feed import FEED_POSITION, feed_entries
+from flybyte.operators.feed import FEED_POSITION
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last, narrowed
 from flybyte.operators.orbits import LOOKUP_ID, attach_orbits, newest_orbits, usable_orbits
-from flybyte.plans.ingest import newest_listings, report_intake, set_aside_invalid_dates
+from flybyte.plans.ingest import newest_listings, set_aside_invalid_dates, take_in
 from flybyte.schema import (
     APPROACH_DATE,
     APPROACH_KEY,
+    BOOLEAN,
     FEATURE_ROWS,
     FLAT_ROWS,
     INT,
@@ -32,7 +32,7 @@ from flybyte.schema import (
 )
 from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.store.keyed_table import Batch, TableSpec
 from flybyte.store.registry import ModelRegistry
 from flybyte.streaming.runner import drop_outdated, start, upsert_into
 
@@ -53,9 +53,11 @@ AWAITING_ORBIT = TableSpec(
         response_id=LONG,
         date_key=STRING,
         list_position=INT,
+        is_served=BOOLEAN,
     ),
     key=APPROACH_KEY,
     precedence=FEED_POSITION,
+    tombstone="is_served",
 )
 
 
@@ -121,10 +123,9 @@ def _newest_usable(lookups: DataFrame) -> DataFrame:
 
 
 def _listings(store: FeatureStore, responses: DataFrame, batch_id: int) -> DataFrame:
-    entries = materialize(feed_entries(responses))
-    report_intake(entries)
-    set_aside_invalid_dates(store, well_formed(entries), f"feed_stream_{batch_id}")
-    return newest_listings(well_formed(entries))
+    flat, _ = take_in(responses)
+    set_aside_invalid_dates(store, flat, f"feed_stream_{batch_id}")
+    return newest_listings(flat)
 
 
 def _with_orbits(listings: DataFrame, orbits: DataFrame) -> DataFrame:
@@ -138,10 +139,15 @@ def _store_listings(store: FeatureStore, enriched: DataFrame) -> None:
 
 def _ingest_with_lookups(store: FeatureStore, responses: DataFrame, batch_id: int) -> None:
     orbits, awaiting = store.table(ORBITS), store.table(AWAITING_ORBIT)
-    looked_up = materialize(_newest_usable(responses.where("not is_feed").select(*LOOKUP_RESPONSES.names)))
+    lookups = responses.where("not is_feed").select(*LOOKUP_RESPONSES.names)
+    looked_up = Batch.of(_newest_usable(lookups), ORBITS)
     orbits.upsert(looked_up)
-    woken = awaiting.read().join(looked_up, OBJECT_ID, "left_semi")
+    with_orbit = looked_up.rows.where("moid_au is not null")
+    woken = materialize(awaiting.read().join(with_orbit, OBJECT_ID, "left_semi").drop("is_served"))
     listings = _listings(store, responses.where("is_feed"), batch_id).unionByName(woken)
     enriched = materialize(_with_orbits(materialize(newest_listings(listings)), orbits.read()))
-    awaiting.upsert(enriched.where("moid_au is null"))
     _store_listings(store, enriched)
+    # A row is marked as served only once it is stored, so a replayed batch wakes it again.
+    marked = enriched.withColumn("is_served", F.isnotnull("moid_au"))
+    served = marked.where("is_served").join(woken, list(APPROACH_KEY), "left_semi")
+    awaiting.upsert(marked.where("not is_served").unionByName(served))

@@ -10,9 +10,8 @@ from flybyte.functions.values import days_around, utc_date, without_nan
 from flybyte.operators.predictions import prediction_profile
 from flybyte.operators.quality import null_cells, with_health
 from flybyte.schema import APPROACH_DATE, BOOLEAN, DATE, DOUBLE, FLAT_COLUMNS, INT, LONG, struct_type
-from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.store.keyed_table import Batch, TableSpec
 from flybyte.streaming.runner import start, upsert_into
 
 WINDOW = ("window_start", "window_end")
@@ -49,19 +48,19 @@ def stream_quality(store: FeatureStore, parsed: DataFrame, interval: str | None
     seen, daily, windows = map(store.table, (LANDED_ROWS, LANDED_DAYS, QUALITY_WINDOWS))
 
     def update(batch: DataFrame, _: int) -> None:
-        arrivals = materialize(batch)
+        arrivals = Batch.of(batch, LANDED_ROWS)
         if not seen.upsert(arrivals):
             return
         totals = F.count("*").alias("n_rows"), F.sum("n_nulls").alias("n_nulls")
-        days = materialize(seen.read_around(arrivals).groupBy(_DAY).agg(*totals))
+        days = Batch.of(seen.read_around(arrivals).groupBy(_DAY).agg(*totals), LANDED_DAYS)
         daily.upsert(days)
         counts = (
             _in_sliding_weeks(daily.read(), _DAY)
-            .join(_in_sliding_weeks(days, _DAY), "window_start", "left_semi")
+            .join(_in_sliding_weeks(days.rows, _DAY), "window_start", "left_semi")
             .groupBy(*WINDOW)
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_nulls").alias("n_nulls"))
         )
-        windows.upsert(materialize(with_health(counts, len(FLAT_COLUMNS))))
+        windows.upsert(with_health(counts, len(FLAT_COLUMNS)))
 
     rows = without_nan(parsed).select(
         utc_date("landed_at").alias(_DAY), "ingest_seq", null_cells(FLAT_COLUMNS).alias("n_nulls")

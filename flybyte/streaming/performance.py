@@ -24,9 +24,8 @@ from flybyte.schema import (
     STRING,
     struct_type,
 )
-from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.store.keyed_table import Batch, TableSpec
 from flybyte.streaming.runner import start
 
 _COUNTS = struct_type(model_version=STRING, **dict.fromkeys(CONFUSION_COLUMNS, LONG))
@@ -60,13 +59,13 @@ def stream_performance(
     outcomes, daily, totals = map(store.table, (OUTCOMES, DAILY_CONFUSION, MODEL_CONFUSION))
 
     def update(events: DataFrame, _: int) -> None:
-        changed = materialize(_combine(events))
+        changed = Batch.of(_combine(events), OUTCOMES)
         if outcomes.exists():
-            earlier = narrowed(outcomes.read_around(changed), changed.select(*APPROACH_KEY))
-            changed = materialize(_combine(earlier.unionByName(changed)))
+            earlier = narrowed(outcomes.read_around(changed), changed.rows.select(*APPROACH_KEY))
+            changed = Batch.of(_combine(earlier.unionByName(changed.rows)), OUTCOMES)
         if outcomes.upsert(changed):
-            daily.upsert(materialize(_count_days(outcomes.read_around(changed))))
-            totals.upsert(materialize(_add_up(daily.read())))
+            daily.upsert(_count_days(outcomes.read_around(changed)))
+            totals.upsert(_add_up(daily.read()))
 
     predicted = predictions.select(
         *APPROACH_KEY, F.struct("model_version", PREDICTED).alias("prediction")

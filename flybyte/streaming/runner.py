@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flybyte.operators.keyed import narrowed
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY
-from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import KeyedTable, TableSpec
+from flybyte.store.keyed_table import Batch, KeyedTable, TableSpec
 
 
 def start(
@@ -41,12 +40,10 @@ def upsert_into(
     table: KeyedTable, prepare: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], object]:
     """A batch handler that upserts what `prepare` makes of each batch."""
-    return lambda batch, _: table.upsert(materialize(prepare(batch)))
+    return lambda batch, _: table.upsert(prepare(batch))
 
 
-def drop_outdated(
-    store: FeatureStore, name: str, batch: DataFrame, order: Sequence[str]
-) -> DataFrame:
+def drop_outdated(store: FeatureStore, name: str, batch: DataFrame, order: Sequence[str]) -> Batch:
     """Keep the rows that no earlier batch has outranked in `order`, and remember their rank.
 
     This is for target tables that have no column to tell a late, older row from a newer one.
@@ -55,11 +52,12 @@ def drop_outdated(
     key = list(APPROACH_KEY)
     schema = batch.select(*key, *order).schema.toNullable()
     ranks = store.table(TableSpec(f"{name}_ranks", 1, schema, APPROACH_KEY, APPROACH_DATE))
-    current = materialize(batch)
+    current = Batch.of(batch, ranks.spec)
     if ranks.exists():
-        earlier = narrowed(ranks.read_around(current), current.select(*key))
+        earlier = narrowed(ranks.read_around(current), current.rows.select(*key))
         applied = earlier.select(*key, F.struct(*order).alias("applied"))
         is_current = F.coalesce(F.struct(*order) >= F.col("applied"), F.lit(True))
-        current = materialize(current.join(applied, key, "left").where(is_current).drop("applied"))
+        unbeaten = current.rows.join(applied, key, "left").where(is_current).drop("applied")
+        current = Batch.of(unbeaten, ranks.spec)
     ranks.upsert(current)
     return current

@@ -23,9 +23,8 @@ from flybyte.schema import (
     STRING,
     struct_type,
 )
-from flybyte.sources.scratch import materialize
 from flybyte.store.feature_store import FeatureStore
-from flybyte.store.keyed_table import TableSpec
+from flybyte.store.keyed_table import Batch, TableSpec
 from flybyte.store.registry import ModelRegistry
 from flybyte.streaming.runner import start
 
@@ -62,9 +61,9 @@ def stream_verdict_changes(
     verdicts, changes = store.table(VERDICTS), store.table(VERDICT_CHANGES)
 
     def update(rows: DataFrame, _: int) -> None:
-        scored = materialize(with_scores(feature_rows(rows), ensemble).select(*VERDICTS.schema.names))
+        scored = Batch.of(with_scores(feature_rows(rows), ensemble).select(*VERDICTS.schema.names), VERDICTS)
         if verdicts.upsert(scored):
-            changes.replace_around(scored, materialize(_changes(verdicts.read_around(scored))))
+            changes.replace_around(scored, _changes(verdicts.read_around(scored)))
 
     return start(store, "verdicts", parsed, update, interval)
 

@@ -1,9 +1,10 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flybyte.session import build_session
 from flybyte.store.feature_store import FeatureStore
@@ -11,12 +12,13 @@ from flybyte.store.registry import ModelRegistry
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any use of the session's zone for a UTC day shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -72,6 +74,36 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def plan(capsys: pytest.CaptureFixture, configure: Callable) -> Callable[[DataFrame], str]:
+    """The physical plan of some rows, as text."""
+    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
+
+    def explain(rows: DataFrame) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def count_jobs(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """How many Spark jobs a function starts."""
+
+    def count(work: Callable[[], object]) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> FeatureStore:
     return FeatureStore(spark, str(tmp_path / "store"))

@@ -7,24 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flybyte.operators import catalog, feed, orbits
+from flybyte.operators.bloom import BloomFilter
 from flybyte.operators.keyed import keep_last, look_up, narrowed
 from flybyte.operators.ordered import SLICE, sliced
 from flybyte.queries import features, models, performance, reports, responses
 from flybyte.sources.scratch import checkpoint_folder
 
 
-@pytest.fixture
-def plan(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
-
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     ("query", "n_tables"),
     [
@@ -114,6 +103,16 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, plan, n_keys, n_ke
     assert ("Broadcast" in plan(kept)) == (n_keys == 10)
 
 
+@pytest.mark.parametrize(("max_blocks", "most_others"), [(10_000, 5), (200, 1_500), (1, 90_000)])
+def test_a_bloom_filter_of_any_size_passes_every_key(spark, max_blocks, most_others):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
+    keys = BloomFilter.of(rows.where("id % 10 = 0").select("key"), 10_000, max_blocks)
+    n_keys, n_others = keys.passing(rows).selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert (n_keys, keys.failing(rows).count()) == (10_000, 90_000 - n_others)
+    assert n_others <= most_others
+    assert keys.blocks.count() <= max_blocks
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_slices_share_one_huge_group_evenly(spark):
     rows = spark.range(40_000).withColumn("key", F.lit("hot"))

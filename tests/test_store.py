@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from flybyte.dates import DateRange
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES
 from flybyte.plans.views import create_views
-from flybyte.schema import DATE, INT, LABEL, STRING, struct_type
+from flybyte.schema import BOOLEAN, DATE, INT, LABEL, STRING, struct_type
 from flybyte.sources.files import Location, NumberedFiles
-from flybyte.store import layered_table
-from flybyte.store.daily_table import BUSY_DAY_ROWS, DailyTable
+from flybyte.store import daily_table, layered_table
+from flybyte.store.bucketed_table import BucketedTable
+from flybyte.store.daily_table import DailyTable
 from flybyte.store.feature_store import INFERENCE_VIEW, MONITORING_VIEW, FeatureStore
-from flybyte.store.keyed_table import TableSpec, superseded_folders
+from flybyte.store.keyed_table import Batch, TableSpec, superseded_paths
 from flybyte.store.layered_table import LayeredTable
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, table, values
 
@@ -26,8 +27,8 @@ MAY, JUNE = date(2025, 5, 31), date(2025, 6, 1)
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    def opened(spec=BY_DAY, **options):
-        kind = DailyTable if spec.is_keyed_by_time else LayeredTable
+    def opened(spec=BY_DAY, kind=None, **options):
+        kind = kind or (DailyTable if spec.is_keyed_by_time else LayeredTable)
         return kind(Location(spark, str(tmp_path)), spec, **options)
 
     return opened
@@ -38,7 +39,7 @@ def rows(*content):
 
 
 def busy_day(on: date) -> list[tuple]:
-    return [(str(n), on, n) for n in range(BUSY_DAY_ROWS)]
+    return [(str(n), on, n) for n in range(1_000)]
 
 
 def files(folder: Path) -> set[Path]:
@@ -46,11 +47,11 @@ def files(folder: Path) -> set[Path]:
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, MAX_BROADCAST_BYTES])
-@pytest.mark.parametrize("spec", [BY_DAY, BY_ID], ids=lambda spec: spec.name)
-def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
+@pytest.mark.parametrize(("spec", "kind"), [(BY_DAY, DailyTable), (BY_DAY, BucketedTable), (BY_ID, None)])
+def test_upserts_behave_like_a_dictionary(open_table, spec, kind, broadcast_limit):
     chance = random.Random(3)
     first = ("kept", day(-400), 0)
-    target = open_table(spec, initial=lambda _: rows(first), broadcast_limit=broadcast_limit)
+    target = open_table(spec, kind, initial=lambda _: rows(first), broadcast_limit=broadcast_limit)
     expected = {"first": first}
     for turn in (1, None, 3):
         batch = {(chance.choice("abcdefg"), day(-20 * chance.randrange(4)), turn) for _ in range(9)}
@@ -62,8 +63,9 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, broadcast_limit):
     assert values(target.read()) == values(rows(*expected.values()))
 
 
-@pytest.mark.parametrize("n_objects", [20, BUSY_DAY_ROWS])
-def test_a_one_day_batch_rewrites_one_day_of_history_and_no_latest_row(spark, store, tmp_path, n_objects):
+@pytest.mark.parametrize("n_objects", [20, 1_000])
+def test_a_small_batch_rewrites_one_file_of_history_and_no_latest_row(spark, tmp_path, n_objects):
+    store = FeatureStore(spark, str(tmp_path), n_buckets=8)
     stored = (flat_row(f"o{n}", day(-age)) for n in range(n_objects) for age in range(3))
     store.add_features(features(*stored))
     before, earlier_read = files(tmp_path), store.history.read()
@@ -74,22 +76,93 @@ def test_a_one_day_batch_rewrites_one_day_of_history_and_no_latest_row(spark, st
         return spark.read.parquet(*map(str, new))
 
     assert before < files(tmp_path)
-    assert values(written(store.history), "close_approach_date") == [TODAY] * (n_objects + 1)
+    (replaced,) = store.superseded_paths()
+    assert written(store.history).count() == spark.read.parquet(replaced).count() + 1 < n_objects
     assert values(written(store.latest), "asteroid_id") == ["new", "o1"]
     assert values(store.history.read(), "name") == ["Pebble"] * (3 * n_objects) + ["revised"]
     assert values(store.latest.read(), "name") == ["Pebble"] * n_objects + ["revised"]
     assert earlier_read.count() == 3 * n_objects
 
 
-def test_a_folder_is_superseded_once_all_its_days_are(spark, open_table, tmp_path):
-    target, root = open_table(), Location(spark, str(tmp_path))
+@pytest.mark.parametrize("broadcast_limit", [0, MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("kind", [DailyTable, BucketedTable])
+def test_an_update_rewrites_one_of_a_days_files_and_an_insert_none(
+    spark, open_table, configure, tmp_path, kind, broadcast_limit
+):
+    configure({"spark.sql.files.maxRecordsPerFile": "50"})
+    target, root = open_table(kind=kind, broadcast_limit=broadcast_limit), Location(spark, str(tmp_path))
+    target.upsert(rows(*busy_day(JUNE)))
+    before = files(tmp_path)
+    assert len(before) >= 20
+    target.upsert(rows(("new", JUNE, -1)))
+    assert superseded_paths(root) == []
+    target.upsert(rows(("7", JUNE, -7)))
+    assert len(superseded_paths(root)) == 1
+    assert spark.read.parquet(*map(str, files(tmp_path) - before)).count() <= 1 + 50
+    assert values(target.read(), "n") == [-7, -1, *range(7), *range(8, 1_000)]
+
+
+def test_replacing_a_day_keeps_the_other_days_of_its_file(spark, open_table, tmp_path):
+    target = open_table()
     target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
-    (shared,) = {str(path.parent) for path in files(tmp_path)}
-    target.upsert(rows(("a", JUNE, 2)))
-    assert superseded_folders(root) == []
-    target.replace_around(rows(("a", MAY, None)), rows())
-    assert superseded_folders(root) == [shared]
-    assert values(target.read()) == [("a", JUNE, 2)]
+    (shared,) = map(str, files(tmp_path))
+    may = Batch.of(rows(("b", MAY, None)), BY_DAY)
+    assert values(target.read_around(may)) == [("a", MAY, 1)]
+    target.replace_around(may, rows())
+    assert superseded_paths(Location(spark, str(tmp_path))) == [shared]
+    assert values(target.read()) == [("a", JUNE, 1)]
+
+
+def test_many_small_inserts_leave_few_files(open_table, monkeypatch):
+    monkeypatch.setattr(daily_table, "MAX_SMALL_WRITES", 4)
+    target = open_table()
+    target.upsert(rows(*busy_day(JUNE)))
+    (largest,) = target.read().inputFiles()
+    for n in range(1_000, 1_007):
+        target.upsert(rows((str(n), JUNE, n)))
+    assert largest in target.read().inputFiles()
+    assert len(target.read().inputFiles()) <= 4
+    assert values(target.read(), "n") == list(range(1_007))
+
+
+def test_a_batch_is_counted_by_the_job_that_stages_it(open_table, count_jobs):
+    staged, target = [], open_table(BY_ID)
+    given = rows(("a", MAY, 1), ("a", JUNE, 2), ("b", JUNE, 3))
+    assert count_jobs(lambda: staged.append(Batch.of(given, BY_DAY, F.sum("n").alias("total")))) == 1
+    (batch,) = staged
+    assert (batch.n_rows, batch.report) == (3, {"total": 6})
+    assert batch.days == list(DateRange(MAY, JUNE).day_numbers())
+    assert target.upsert(batch) == 3
+    # One job shuffles the new layer by key, and one writes it.
+    assert count_jobs(lambda: target.upsert(batch)) == 2
+
+
+def test_layers_too_large_to_broadcast_still_leave_the_base_unshuffled(spark, open_table, configure):
+    def shuffled_rows(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(at)) for at in range(node.children().size()))
+
+    def objects(ids, on):
+        return ids.select(F.col("id").cast("string"), F.lit(on).alias("d"), F.lit(0).alias("n"))
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    target = open_table(BY_ID, broadcast_limit=0)
+    target.upsert(objects(spark.range(20_000), JUNE))
+    target.upsert(objects(spark.range(-50, 50), MAY))
+    target.upsert(objects(spark.range(25, 125), TODAY))
+    resolved = target.read()
+    assert sorted(resolved.collect()) == values(open_table(BY_ID).read())
+    assert 0 < shuffled_rows(resolved._jdf.queryExecution().executedPlan()) < 500
+
+
+def test_a_tombstone_hides_its_row_until_compaction_drops_it(spark, open_table):
+    columns = struct_type(id=STRING, gone=BOOLEAN)
+    target = open_table(TableSpec("queue", 1, columns, key=("id",), tombstone="gone"))
+    target.upsert(table([("a", False), ("b", None)], columns))
+    target.upsert(table([("a", True)], columns))
+    assert values(target.read(), "id") == ["b"]
+    target.compact()
+    assert values(spark.read.parquet(*target.read().inputFiles()), "id") == ["b"]
 
 
 def test_layers_are_folded_and_compacted_without_changing_the_rows(open_table, monkeypatch):
@@ -106,22 +179,24 @@ def test_layers_are_folded_and_compacted_without_changing_the_rows(open_table, m
     assert values(target.read()) == expected
 
 
-def test_an_upsert_regroups_a_day_of_many_small_files(open_table, configure):
+def test_compaction_regroups_a_day_of_many_small_files(open_table, configure):
     target = open_table()
     configure({"spark.sql.files.maxRecordsPerFile": "1", "spark.sql.files.minPartitionNum": "1"})
     target.upsert(rows(*((str(n), JUNE, n) for n in range(20))))
     assert len(target.read().inputFiles()) == 20
     configure({"spark.sql.files.maxRecordsPerFile": "0"})
     target.upsert(rows(("new", JUNE, 20)))
+    assert [target.compact(), target.compact()] == [21, 0]
     assert len(target.read().inputFiles()) == 1
     assert values(target.read(), "n") == list(range(21))
 
 
-def test_a_range_read_opens_only_the_days_it_needs(open_table):
+def test_a_range_read_opens_only_the_files_with_its_days(spark, open_table, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "250"})
     target = open_table()
     target.upsert(rows(("a", day(-400), 1), *busy_day(MAY), *busy_day(JUNE)))
-    (june,) = DateRange(JUNE, JUNE).day_numbers()
-    assert [Path(name).parent.name for name in target.read(DateRange(JUNE)).inputFiles()] == [f"part={june}"]
+    opened = spark.read.parquet(*target.read(DateRange(JUNE)).inputFiles())
+    assert values(opened, "d") == [MAY] + [JUNE] * 1_000
     assert target.read(DateRange(day(400))).isEmpty()
 
 

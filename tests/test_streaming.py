@@ -11,7 +11,7 @@ from flybyte.sources.landing import land_feed
 from flybyte.sources.tables import FEED, HISTORY, LOOKUPS, PARSED, PREDICTIONS
 from flybyte.store.workspace import Workspace
 from flybyte.streaming import monitors
-from flybyte.streaming.ingest import stream_feed
+from flybyte.streaming.ingest import AWAITING_ORBIT, stream_feed
 from flybyte.streaming.monitors import stream_quality
 from tests.brute_force import ks_statistic
 from tests.builders import (
@@ -93,6 +93,7 @@ def test_a_running_stream_takes_up_files_as_they_land_and_waits_for_lookups(data
     finally:
         running.stop()
     assert values(work.store.history.read(), "asteroid_id") == ["a", "b", "c"]
+    assert values(work.store.table(AWAITING_ORBIT).read(), "asteroid_id") == ["d"]
 
 
 def test_the_latest_approach_wins_whenever_it_arrives(data, resume):
