@@ -16,9 +16,9 @@ def node_table(
     spark: SparkSession,
     model: GBTClassificationModel,
     features: Sequence[str],
-    stand_ins: Sequence[float],
+    stand_ins: Sequence[float | None],
 ) -> pa.Table:
-    """The model's nodes. `stand_ins` are the values that replaced missing ones in training."""
+    """The model's nodes. Each input has a feature, and may have a value that stood in for its gaps."""
     folder = new_folder(spark, "model")
     model.write().save(folder)
     saved = collect_nodes(spark.read.parquet(f"{folder}/data"))
@@ -30,7 +30,8 @@ def node_table(
         node_id = node_ids[tree, local_id]
         children = [child for child in (node["leftChild"], node["rightChild"]) if child >= 0]
         if children:
-            role = _split(node, *(node_ids[tree, child] for child in children), features, stand_ins)
+            covers = {node_ids[tree, child]: _cover(nodes[tree, child]) for child in children}
+            role = _split(node, covers, features, stand_ins)
         else:
             role = _leaf(node, node_id, tree_weight)
         yield {"node_id": node_id, "tree_index": tree, "node_depth": depth, **role}
@@ -41,19 +42,30 @@ def node_table(
     return pa.Table.from_pylist([row for tree, weight in weights for row in subtree(tree, weight, 0, 0)])
 
 
+def _cover(node: Mapping[str, Any]) -> float:
+    return node["impurityStats"][0]
+
+
 def _split(
-    node: Mapping[str, Any], left: int, right: int, features: Sequence[str], stand_ins: Sequence[float]
+    node: Mapping[str, Any],
+    child_covers: Mapping[int, float],
+    features: Sequence[str],
+    stand_ins: Sequence[float | None],
 ) -> Node:
     position = node["split"]["featureIndex"]
     (at_most,) = node["split"]["leftCategoriesOrThreshold"]
-    cover = node["impurityStats"][0]
+    (left, right), stand_in, cover = child_covers, stand_ins[position], _cover(node)
+    if stand_in is None:
+        missing = max(child_covers, key=child_covers.get)
+    else:
+        missing = left if stand_in <= at_most else right
     return {
         "feature": features[position],
         # MLlib goes left up to and including its threshold; a node table, strictly below.
         "threshold": math.nextafter(at_most, math.inf),
         "yes_node": left,
         "no_node": right,
-        "missing_node": left if stand_ins[position] <= at_most else right,
+        "missing_node": missing,
         "leaf_value": 0.0,
         "gain": node["gain"] * cover,
         "cover": cover,
@@ -70,5 +82,5 @@ def _leaf(node: Mapping[str, Any], node_id: int, tree_weight: float) -> Node:
         # MLlib's trees add up to half the log-odds.
         "leaf_value": 2 * tree_weight * node["prediction"],
         "gain": 0.0,
-        "cover": node["impurityStats"][0],
+        "cover": _cover(node),
     }

@@ -24,6 +24,8 @@ from flybyte.sources.scratch import materialize
 
 _ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# What a missing value is replaced by in the two copies of its feature: less and more than any measurement.
+_STAND_INS = (-1e300, 1e300)
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class BoostingParams:
     """The classifier's settings. The defaults are those of the model in service.
 
     Each tree learns from a fresh random `row_share` of the rows, and each node considers a random
-    `feature_share` of the features. A split must leave `min_node_weight` of training weight in both
-    children, and gain `min_gain` per unit of weight.
+    `feature_share` of the features, among which one with gaps counts twice. A split must leave
+    `min_node_weight` of training weight in both children, and gain `min_gain` per unit of weight.
     """
 
     n_estimators: int = 300
@@ -95,26 +97,33 @@ def fit(
 ) -> FittedModel:
     """Fit on every row of `train`. The same rows give the same trees on any cluster, in any order.
 
-    MLlib refuses missing values, so the training medians stand in for them. The exported trees
-    send a missing value where its median went, and scoring needs no such step.
+    Each node learns which side missing values take. MLlib refuses them, so it sees a feature with gaps
+    twice, filled once below and once above all values, and a node's choice of copy is its choice of side.
+    The exported trees name the feature itself. Where training had no gaps, they go with the heavier child.
     """
     values = (nan_to_null(F.col(name).cast("double")).alias(name) for name in features)
-    balance = ClassBalance(*train.agg(*_class_sizes()).first())
+    typed = train.select(OBJECT_ID, LABEL, *values)
+    gaps = F.array(*(F.bool_or(F.isnull(name)) for name in features))
+    *sizes, has_gaps = typed.agg(*_class_sizes(), gaps).first()
+    balance = ClassBalance(*sizes)
     # MLlib draws its split candidates and row samples partition by partition.
     rows = materialize(
-        train.select(OBJECT_ID, LABEL, *values)
-        .repartition(_task_count(balance.n_negative + balance.n_positive), OBJECT_ID)
-        .sortWithinPartitions(OBJECT_ID, LABEL, *features)
+        typed.repartition(_task_count(sum(sizes)), OBJECT_ID).sortWithinPartitions(*typed.columns)
     )
-    medians = _medians(rows, features)
+    inputs = [
+        (name, stand_in)
+        for name, is_incomplete in zip(features, has_gaps, strict=True)
+        for stand_in in (_STAND_INS if is_incomplete else [None])
+    ]
+    filled = (F.coalesce(name, F.lit(stand_in)) for name, stand_in in inputs)
     examples = rows.select(
-        array_to_vector(F.array(*map(F.coalesce, features, map(F.lit, medians)))).alias("features"),
+        array_to_vector(F.array(*filled)).alias("features"),
         F.col(LABEL).alias("label"),
         F.when(F.col(LABEL) == 1, balance.weight).otherwise(1.0).alias("weight"),
     )
     model = _classifier(params, balance).fit(examples)
 
-    nodes = node_table(train.sparkSession, model, features, medians)
+    nodes = node_table(train.sparkSession, model, *zip(*inputs, strict=True))
     ensemble = build_ensemble(nodes.to_pylist(), features, base_margin=0.0)
     return FittedModel(ensemble, train.sparkSession.createDataFrame(nodes), params, balance)
 
@@ -138,14 +147,6 @@ def _task_count(n_rows: int) -> int:
     return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
 
 
-def _medians(rows: DataFrame, features: Sequence[str]) -> list[float]:
-    """The median of the partitions' medians. One sketch over all would depend on the order of merging."""
-    own = rows.groupBy(F.spark_partition_id()).agg(
-        *(F.percentile_approx(name, 0.5, 1_000).alias(name) for name in features)
-    )
-    return list(own.agg(*(F.zeroifnull(F.median(name)) for name in features)).first())
-
-
 def _classifier(params: BoostingParams, balance: ClassBalance) -> GBTClassifier:
     node_share = params.min_node_weight / (balance.n_negative + balance.weight * balance.n_positive)
     can_split = node_share < 0.5

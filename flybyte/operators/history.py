@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flybyte.operators.features import storable_rows, with_derived_features
+from flybyte.operators.features import enforce_types, storable_rows, with_derived_features
 from flybyte.operators.keyed import keep_last
 from flybyte.operators.ordered import with_previous
 from flybyte.schema import (
@@ -34,6 +34,12 @@ def newest_per_approach(parsed: DataFrame) -> DataFrame:
     return with_derived_features(keep_last(versions, APPROACH_KEY, ["ingest_seq"]))
 
 
+def newest_measurements(parsed: DataFrame) -> DataFrame:
+    """Per approach, the features of its last version in the parsed log, whether or not that is storable."""
+    versions = enforce_types(parsed.select("ingest_seq", *FLAT_COLUMNS)).dropna(subset=APPROACH_KEY)
+    return with_derived_features(keep_last(versions, APPROACH_KEY, ["ingest_seq"]))
+
+
 def history_as_of(parsed: DataFrame, moment: datetime) -> DataFrame:
     """The feature rows known just before `moment`, with each one's number of versions."""
     if moment.tzinfo is None:

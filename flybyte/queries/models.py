@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flybyte.dates import shift
-from flybyte.ml import evaluation, nodes, promotion, scoring
+from flybyte.ml import evaluation, nodes, promotion, scoring, segments
 from flybyte.ml.promotion import PromotionPolicy
 from flybyte.operators.predictions import tag_source
 from flybyte.plans.lifecycle import ingest_and_score_day
@@ -109,6 +109,12 @@ def champion_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(F.lit(champion.record.version).alias("model_version"), "*")
 
 
+def champion_weak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartile bands of one or two features, ranked by the champion's surplus errors in them."""
+    work = Workspace(spark, data_dir)
+    return segments.weak_segments(scoring.score(work.store.latest.read(), work.registry.load_champion()))
+
+
 def champion_gate(
     spark: SparkSession, data_dir: str, policy: PromotionPolicy = PromotionPolicy()
 ) -> DataFrame:

@@ -138,3 +138,28 @@ FEATURE_IMPORTANCE = """
            sum(gain) AS total_gain, avg(cover) AS mean_cover,
            sum(gain) / nullif(sum(sum(gain)) OVER (PARTITION BY model_version), 0) AS gain_share
     FROM model_nodes WHERE feature <> 'leaf' GROUP BY model_version, feature"""
+
+CHAMPION_WEAK_SEGMENTS = f"""
+    WITH objects AS MATERIALIZED ({scored(LATEST)}),
+    banded AS MATERIALIZED (
+        SELECT *, if(value IS NULL, 0,
+                     1 + 4 * (rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST) - 1)
+                         // count(value) OVER (PARTITION BY feature))::INTEGER AS band
+        FROM (SELECT asteroid_id, predicted_hazardous AS said, is_potentially_hazardous AS truth,
+                     unnest({list(MODEL_FEATURES)}) AS feature, unnest(range({len(MODEL_FEATURES)})) AS place,
+                     unnest([{FEATURES}]) AS value
+              FROM objects)),
+    segments AS (
+        SELECT a.feature AS feature_a, a.band AS band_a, b.feature AS feature_b, b.band AS band_b,
+               count(*) AS n_objects,
+               count(*) FILTER (a.said > a.truth) AS false_positives,
+               count(*) FILTER (a.said < a.truth) AS false_negatives
+        FROM banded a JOIN banded b ON a.asteroid_id = b.asteroid_id AND a.place <= b.place
+        GROUP BY ALL)
+    SELECT segments.*, (false_positives + false_negatives) / n_objects AS error_rate,
+           n_objects * (error_rate - n_wrong / n_all) AS excess_errors,
+           (rank() OVER (ORDER BY n_objects * n_wrong - (false_positives + false_negatives) * n_all))::INTEGER
+               AS weakness_rank
+    FROM segments, (SELECT count(*) AS n_all,
+                           count(*) FILTER (predicted_hazardous <> is_potentially_hazardous) AS n_wrong
+                    FROM objects)"""

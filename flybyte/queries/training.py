@@ -14,6 +14,7 @@ from flybyte.ml.splits import SPLIT, SplitShares, known_by
 from flybyte.ml.training import BoostingParams
 from flybyte.operators.history import latest_per_object
 from flybyte.plans.lifecycle import cold_start
+from flybyte.plans.provisional import score_provisionally
 from flybyte.plans.scoring import score_discoveries
 from flybyte.plans.training import backtest_retraining, train_model, tune_model, write_training_sets
 from flybyte.queries import CUTOFF, RUN_DATE
@@ -105,6 +106,14 @@ def train_and_export_model(
     return trees.select("tree_index", *figures.columns, "nodes")
 
 
+def provisional_scoring_job(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
+    """Verdicts on the approaches that are too incomplete to store, by a model that learned from gaps."""
+    work = Workspace(spark, data_dir)
+    return score_provisionally(work.store, work.tables.parsed, params).verdicts
+
+
 def cross_validation(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """An out-of-fold hazard score for every object known by the cutoff."""
     scored = studies.cross_validate(_eligible(spark, data_dir, cutoff))
