@@ -9,15 +9,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flybyte.dates import DateRange, last_sunday, parse_date, training_cutoff
+from flybyte.dates import (
+    ALL_DATES,
+    DateRange,
+    feed_week,
+    last_sunday,
+    parse_date,
+    single_day,
+    training_cutoff,
+)
 from flybyte.ml.promotion import PromotionPolicy
 from flybyte.ml.splits import SplitShares
 from flybyte.ml.training import BoostingParams
 from flybyte.operators.drift import ALERT_SHARE
 from flybyte.plans import ingest, lifecycle, monitoring, rejects, reporting, scoring, training, views
+from flybyte.plans.archive import rebuild_store, write_archive
+from flybyte.plans.audit import audit_store
+from flybyte.plans.provisional import score_provisionally
 from flybyte.schema import PREDICTION_COLUMNS
 from flybyte.session import build_session
-from flybyte.sources.tables import FEED, LOOKUPS, PARSED, PREDICTIONS
+from flybyte.sources.landing import feed_within
+from flybyte.sources.tables import CATALOG, FEED, LOOKUPS, PARSED, PREDICTIONS
 from flybyte.store.workspace import Workspace
 from flybyte.streaming.drift import stream_drift
 from flybyte.streaming.ingest import (
@@ -56,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flybyte").setLevel(logging.INFO)
-    work = Workspace(build_session(args.master), args.data, args.store)
+    work = Workspace(build_session(args.master), args.data, args.store, args.buckets)
     result = args.run(work, args)
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -71,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, help="shared folder for tables, models and runs")
     parser.add_argument("--run-date", type=parse_date, default=datetime.now(UTC).date())
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--buckets", type=int, help="of a new store; by default about one per core")
     parser.add_argument("--output", help="new folder for the whole result, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -85,12 +98,17 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--start-date", type=parse_date, help="first day of a weekly run")
     backfill.add_argument("--start-page", type=int, default=0)
     backfill.add_argument("--max-pages", type=int, help="none or 0 means all")
-    for command in (load, backfill, daily):
+    archive, rebuild = add("archive", _archive), add("rebuild", _rebuild)
+    archive.add_argument("folder", help="of the archive")
+    rebuild.add_argument("folder", nargs="?", help="of the archive; by default --data")
+    for command in (load, backfill, daily, rebuild):
         command.add_argument("--strict", action="store_true", help="stop on invalid approach dates")
     add("refresh", _refresh)
     add("ledger", _ledger)
     add("quarantine", _quarantine)
     add("create-views", _create_views)
+    add("audit", _audit)
+    add("sql", _sql).add_argument("statement")
     add("compact", _compact)
     add("superseded", _superseded)
 
@@ -99,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--metric", default=PromotionPolicy.metric, help="decides on promotion")
     train.add_argument("--force-promote", action="store_true")
     train.add_argument("--no-auto-promote", action="store_true")
-    for command in (train, cold_start):
+    for command in (train, cold_start, add("provisional", _provisional)):
         for name, option in BOOSTING_OPTIONS.items():
             default = getattr(BoostingParams, name)
             command.add_argument(option, dest=name, type=type(default), default=default)
@@ -130,6 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _ingest(work: Workspace, args: Namespace) -> None:
     """Store a day, a week or all of the landed feed, or the log of parsed rows."""
     store, tables = work.store, work.tables
+    windows = {"daily": single_day(args.run_date), "weekly": feed_week(args.run_date, args.start_date)}
+    if args.mode != "parsed":
+        _set_aside_feed_damage(work, windows.get(args.mode, ALL_DATES))
     if args.mode == "daily":
         ingest.ingest_day(store, tables.feed, tables.lookups, args.run_date, args.strict)
     elif args.mode == "weekly":
@@ -151,12 +172,23 @@ def _backfill(work: Workspace, args: Namespace) -> None:
 
 def _daily(work: Workspace, args: Namespace) -> DataFrame:
     """Ingest and then score the run date."""
+    _set_aside_feed_damage(work, single_day(args.run_date))
     result = lifecycle.ingest_and_score_day(
         work.store, work.registry, work.tables.feed, work.tables.lookups, args.run_date, args.strict
     )
     return result.scored.select(*PREDICTION_COLUMNS)
 
 
+def _archive(work: Workspace, args: Namespace) -> None:
+    """Add every answered call to an archive of one JSON file per response."""
+    write_archive(work.tables, args.folder)
+
+
+def _rebuild(work: Workspace, args: Namespace) -> DataFrame:
+    """Fill a new store with every approach that the files of an archive list."""
+    return rebuild_store(work.blank_store(), args.folder or args.data, args.strict).stored.batch
+
+
 def _refresh(work: Workspace, _: Namespace) -> DataFrame:
     """Carry revised sizes, orbits and labels from the lookups into all stored approaches."""
     return ingest.refresh_revisions(work.store, work.tables.lookups).batch
@@ -168,7 +200,9 @@ def _ledger(work: Workspace, _: Namespace) -> DataFrame:
 
 
 def _quarantine(work: Workspace, args: Namespace) -> DataFrame:
-    """Keep the malformed feed and catalogue objects with their reasons."""
+    """Keep all damaged lines and misnamed files, and list the malformed feed and catalogue objects."""
+    for table in filter(work.tables.has, (FEED, LOOKUPS, CATALOG)):
+        rejects.set_aside_damage(work.store, work.tables.scan(table), f"{table}_{args.run_date}")
     return rejects.quarantine_rejected_objects(
         work.store, work.tables.feed, work.tables.catalog, args.run_date
     )
@@ -179,17 +213,29 @@ def _create_views(work: Workspace, _: Namespace) -> DataFrame:
     return views.create_views(work.store)
 
 
+def _audit(work: Workspace, _: Namespace) -> DataFrame:
+    """Count per day the unscored approaches, orphaned predictions and rows unlike their latest one."""
+    return audit_store(work.store)
+
+
+def _sql(work: Workspace, args: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the feature views and the predictions."""
+    views.publish_views(work.store)
+    return work.spark.sql(args.statement)
+
+
 def _compact(work: Workspace, _: Namespace) -> None:
-    """Merge the layers that upserts have added to tables without day folders. Stop their writers first."""
-    of_streams = map(work.store.table, (LATEST_PARSED, ORBITS, AWAITING_ORBIT, MODEL_CONFUSION))
-    for table in (work.store.latest, *of_streams):
-        print(f"{table.spec.name}: merged {table.compact()} layers")
+    """Merge the small files and the layers that upserts have added. Stop the tables' writers first."""
+    store = work.store
+    of_streams = map(store.table, (LATEST_PARSED, ORBITS, AWAITING_ORBIT, MODEL_CONFUSION))
+    for table in (store.history, store.latest, store.predictions, *of_streams):
+        print(f"{table.spec.name}: merged {table.compact()} parts")
 
 
 def _superseded(work: Workspace, _: Namespace) -> None:
-    """Print the table folders that upserts have replaced. Nothing is deleted."""
-    for folder in work.store.superseded_folders():
-        print(folder)
+    """Print the table files and folders that upserts have replaced. Nothing is deleted."""
+    for path in work.store.superseded_paths():
+        print(path)
 
 
 def _train(work: Workspace, args: Namespace) -> DataFrame:
@@ -207,6 +253,11 @@ def _cold_start(work: Workspace, args: Namespace) -> DataFrame:
     return lifecycle.cold_start(work.store, work.registry, *inputs, *options)
 
 
+def _provisional(work: Workspace, args: Namespace) -> DataFrame:
+    """Give a provisional verdict on the parsed approaches that are too incomplete to store."""
+    return score_provisionally(work.store, work.tables.parsed, _params(args), _shares(args)).verdicts
+
+
 def _promote(work: Workspace, args: Namespace) -> None:
     """Make a registered model the champion."""
     work.registry.promote(args.version)
@@ -270,6 +321,10 @@ def _stream(work: Workspace, args: Namespace) -> None:
     starters[args.name]().awaitTermination()
 
 
+def _set_aside_feed_damage(work: Workspace, dates: DateRange) -> None:
+    rejects.set_aside_damage(work.store, feed_within(work.tables.scan(FEED), dates), f"feed_{dates}")
+
+
 def _params(args: Namespace) -> BoostingParams:
     return BoostingParams(**{name: getattr(args, name) for name in BOOSTING_OPTIONS})
 

@@ -27,6 +27,20 @@ def with_flat_columns(
     )
 
 
+def at_every_approach(entries: DataFrame, position: str, fallback_date: Column | None = None) -> DataFrame:
+    """`with_flat_columns` for each listed approach, numbered in `position`. An object without any stays."""
+    entry = F.col(ENTRY)
+    listed = entry["close_approach_data"]
+    # Each row keeps one element of the list rather than a copy of all of it.
+    trimmed = entry.withField("close_approach_data", F.slice(listed, 1, 1))
+    approaches = (
+        entries.withColumns({ENTRY: trimmed, "listed": listed})
+        .select("*", F.posexplode_outer("listed").alias(position, "approach"))
+        .drop("listed")
+    )
+    return with_flat_columns(approaches, "approach", fallback_date)
+
+
 def well_formed(flat: DataFrame) -> DataFrame:
     """The rows of `with_flat_columns` that parsing keeps."""
     return flat.where(WELL_FORMED).drop(WELL_FORMED)

@@ -64,14 +64,19 @@ def rejected_feed_objects(responses: DataFrame) -> DataFrame:
 
 def describe_feed(responses: DataFrame) -> DataFrame:
     """Per usable response, its window and how many days and objects it lists."""
-    listings = usable_documents(responses).withColumn("days", _listing(struct_type()))
-    return listings.select(
+    return describe_documents(usable_documents(responses)).distinct()
+
+
+def describe_documents(documents: DataFrame, *keep: str) -> DataFrame:
+    """What `describe_feed` says, for every parsed row and beside the columns in `keep`."""
+    return documents.withColumn("days", _listing(struct_type())).select(
         "response_id",
         "start_date",
         "end_date",
         F.zeroifnull(F.array_size(F.map_keys("days"))).alias("n_dates"),
         F.zeroifnull(F.array_size(_all_listed(F.col("days")))).cast("long").alias("n_objects"),
-    ).distinct()
+        *keep,
+    )
 
 
 def ingest_summary(responses: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from flybyte.functions.objects import OBJECT, ORBIT, orbit_columns
 from flybyte.functions.values import nan_to_null
-from flybyte.operators.entries import ENTRY, of_newest_responses, well_formed, with_flat_columns
+from flybyte.operators.entries import (
+    ENTRY,
+    at_every_approach,
+    of_newest_responses,
+    well_formed,
+    with_flat_columns,
+)
 from flybyte.operators.features import enforce_types, feature_rows, storable_rows, with_derived_features
 from flybyte.operators.feed import FEED_POSITION, feed_ids
 from flybyte.operators.keyed import keep_last, look_up
@@ -30,17 +36,8 @@ _REQUESTED = "requested_id"
 
 def flatten_lookups(lookups: DataFrame) -> DataFrame:
     """One flat row per approach in each requested object's newest usable lookup."""
-    entry = F.col(ENTRY)
-    listed = entry["close_approach_data"]
-    # Each row keeps one element of the list rather than a copy of all of it.
-    trimmed = entry.withField("close_approach_data", F.slice(listed, 1, 1))
-    approaches = (
-        _looked_up_objects(lookups)
-        .withColumns({ENTRY: trimmed, "listed": listed})
-        .select("*", F.posexplode_outer("listed").alias("list_position", "approach"))
-        .drop("listed")
-    )
-    return of_newest_responses(with_flat_columns(approaches, "approach"), _REQUESTED).drop(_REQUESTED)
+    approaches = at_every_approach(_looked_up_objects(lookups), "list_position")
+    return of_newest_responses(approaches, _REQUESTED).drop(_REQUESTED)
 
 
 def usable_orbits(lookups: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ DOCUMENT = "document"
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 
+# What a scan of landed files adds to each response: where it lies and, if it is damaged, how and its text.
+FILE, DAMAGE, DAMAGED_TEXT = DAMAGE_COLUMNS = ("file", "damage", "damaged_text")
+
+_OPENS_OBJECT = r"\A\s*\{"
+
 
 def with_documents(responses: DataFrame) -> DataFrame:
     """Replace `body` by the parsed `document`, which is null unless the response is usable.
@@ -21,7 +26,7 @@ def with_documents(responses: DataFrame) -> DataFrame:
     A usable response has status 200 and a body that is one complete JSON object.
     """
     body = F.col("body")
-    promising = (F.col("http_status") == HTTP_OK) & body.rlike(r"\A\s*\{")
+    promising = (F.col("http_status") == HTTP_OK) & body.rlike(_OPENS_OBJECT)
     # Spark's parser stops after the first value. A mark that no body can know exposes trailing text.
     end_mark = uuid.uuid4().hex
     framed = F.when(promising, F.concat(F.lit("["), body, F.lit(f',"{end_mark}"]')))
@@ -31,6 +36,35 @@ def with_documents(responses: DataFrame) -> DataFrame:
     return parsed.withColumn(DOCUMENT, F.when(complete, F.col(DOCUMENT))).drop("body")
 
 
+def with_checked_documents(scanned: DataFrame) -> DataFrame:
+    """`with_documents` for a scan, in which an answered call whose body is no use counts as damage too.
+
+    Only damaged rows keep their file and text, and none of them has a document.
+    """
+    text, status = F.col("text"), F.col("status")
+    is_sound = F.isnull(DAMAGE) & F.is_valid_utf8("body")
+    copied = scanned.withColumns({"text": F.col("body"), "status": F.col("http_status")})
+    fault = (
+        F.when(is_usable() | ~status.eqNullSafe(HTTP_OK), None)
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(text.rlike(_OPENS_OBJECT), "cut_off_or_malformed")
+        .when(text.rlike(r"\S"), "not_an_object")
+        .otherwise("empty")
+    )
+    parsed = with_documents(copied.withColumn("http_status", F.when(is_sound, status)))
+    kept = {FILE: F.col(FILE), DAMAGED_TEXT: F.make_valid_utf8(F.coalesce(DAMAGED_TEXT, text))}
+    return (
+        parsed.withColumns({DAMAGE: F.coalesce(DAMAGE, fault), "http_status": status})
+        .withColumns({name: F.when(F.isnotnull(DAMAGE), value) for name, value in kept.items()})
+        .drop("text", "status")
+    )
+
+
+def intact(scanned: DataFrame) -> DataFrame:
+    """The rows of a scan that have no damage, without the columns on it."""
+    return scanned.where(F.isnull(DAMAGE)).drop(*DAMAGE_COLUMNS)
+
+
 def is_usable() -> Column:
     """Whether a row of `with_documents` is a usable response."""
     return F.col(DOCUMENT).isNotNull()

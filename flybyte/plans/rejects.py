@@ -1,13 +1,41 @@
-"""The job that keeps malformed objects for inspection instead of losing them silently."""
+"""Jobs that keep damaged input and malformed objects for inspection instead of losing them silently."""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.operators.catalog import rejected_catalog_objects
-from flybyte.operators.feed import FEED_POSITION, rejected_feed_objects
+from flybyte.operators.feed import FEED_POSITION, describe_documents, rejected_feed_objects
+from flybyte.operators.responses import DAMAGE, DAMAGE_COLUMNS, intact, is_usable, with_documents
 from flybyte.schema import OBJECT_ID
+from flybyte.sources.scratch import materialize_counting
 from flybyte.store.feature_store import FeatureStore
 
+log = logging.getLogger(__name__)
+
+DAMAGED_INPUT = "damaged_input"
+
+
+def set_aside_damage(store: FeatureStore, scanned: DataFrame, run: str) -> dict[str, int]:
+    """Quarantine any damaged lines or files of a scan with their place and text, and count them by reason."""
+    damaged, n_damaged = materialize_counting(scanned.where(F.isnotnull(DAMAGE)).select(*DAMAGE_COLUMNS))
+    if not n_damaged:
+        return {}
+    kept = store.quarantine.write(DAMAGED_INPUT, run, damaged.hint("rebalance"))
+    counts = dict(kept.groupBy(DAMAGE).count().collect())
+    log.warning("%s has damaged input, which is set aside: %s", run, counts)
+    return counts
+
+
+def inspect_feed(store: FeatureStore, scanned: DataFrame, run: str) -> DataFrame:
+    """Describe each usable response of a scanned feed and set aside its damage, reading the files once."""
+    notable = with_documents(scanned).where(is_usable() | F.isnotnull(DAMAGE))
+    described, n_damaged = materialize_counting(describe_documents(notable, *DAMAGE_COLUMNS), F.count(DAMAGE))
+    if n_damaged:
+        set_aside_damage(store, described, run)
+    return intact(described).distinct()
+
 
 def quarantine_rejected_objects(
     store: FeatureStore, feed: DataFrame, catalog: DataFrame, run: object

@@ -9,10 +9,12 @@ from flybyte.dates import drift_baseline
 from flybyte.operators import features, history
 from flybyte.operators.catalog import PAGE, describe_pages
 from flybyte.plans import ingest
+from flybyte.plans.archive import rebuild_store, write_archive
+from flybyte.plans.audit import audit_store
 from flybyte.plans.views import create_views
 from flybyte.queries import RUN_DATE
 from flybyte.schema import APPROACH_KEY, FEATURE_COLUMNS
-from flybyte.sources.scratch import materialize
+from flybyte.sources.scratch import new_folder
 from flybyte.sources.tables import InputTables
 from flybyte.store.feature_store import INFERENCE_VIEW
 from flybyte.store.workspace import Workspace
@@ -65,7 +67,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after merging the parsed log into it."""
     work = Workspace(spark, data_dir)
-    work.store.history.upsert(materialize(history.newest_per_approach(work.tables.parsed)))
+    work.store.history.upsert(history.newest_per_approach(work.tables.parsed))
     return work.store.history.read()
 
 
@@ -144,6 +146,18 @@ def feed_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.record_ledger(work.store, work.tables.feed, work.tables.lookups, work.tables.history)
 
 
+def archive_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each response as a file, rebuild an empty store from those alone, and list what it got."""
+    work, folder = Workspace(spark, data_dir), new_folder(spark, "archive")
+    write_archive(work.tables, folder)
+    return rebuild_store(work.blank_store(), folder).stored.batch
+
+
+def sql_store_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three tables, name their views in SQL, and reconcile them day by day."""
+    return audit_store(Workspace(spark, data_dir).store)
+
+
 def feature_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the inference, training and monitoring views, and describe what each serves."""
     return create_views(Workspace(spark, data_dir).store)

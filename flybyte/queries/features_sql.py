@@ -12,8 +12,10 @@ from flybyte.queries.shared_sql import (
     HISTORY,
     KEY,
     LATEST,
+    LOOKED_UP_ORBITS,
     NEWEST_ORBITS,
     NEWEST_PARSED,
+    ORBIT,
     PARSED,
     STORED,
     as_date,
@@ -24,7 +26,7 @@ from flybyte.queries.shared_sql import (
     utc_day,
     with_flat_columns,
 )
-from flybyte.schema import APPROACH_KEY, FLAT_COLUMNS
+from flybyte.schema import APPROACH_KEY, FLAT_COLUMNS, MODEL_FEATURES
 
 
 def feed_batch(first: str = "0001-01-01", last: str = "9999-12-31") -> str:
@@ -206,3 +208,56 @@ FEATURE_VIEWS_JOB = " UNION ALL ".join(
 VIEW_BATCH_READ = f"""
     SELECT * EXCLUDE (is_potentially_hazardous) FROM ({HISTORY})
     WHERE close_approach_date >= '2025-03-25' AND close_approach_date < '2025-06-30'"""
+
+_ARCHIVED_APPROACHES = with_flat_columns(
+    f"""
+    SELECT * EXCLUDE (objects)
+    FROM (SELECT 'feed' AS origin, response_id, fetched_at, date_key, json_extract(listed, '$[*]') AS objects
+          FROM (SELECT response_id, fetched_at, unnest(json_keys(doc, '$.near_earth_objects')) AS date_key,
+                       unnest(json_extract(doc, '$.near_earth_objects.*')) AS listed
+                FROM ({documents("feed_responses")}))
+          UNION ALL
+          SELECT 'catalog', response_id, fetched_at, NULL, json_extract(doc, '$.near_earth_objects[*]')
+          FROM ({documents("catalog_responses")})
+          UNION ALL
+          SELECT 'lookup', response_id, fetched_at, NULL, [doc::JSON]
+          FROM ({documents("lookup_responses")})),
+         unnest(objects) WITH ORDINALITY AS entries(obj, object_place),
+         unnest(json_extract(obj, '$.close_approach_data[*]')) WITH ORDINALITY AS passes(ca, pass_place)""",
+    fallback_date="date_key",
+)
+
+_USABLE_ORBITS = first_by(f"FROM ({LOOKED_UP_ORBITS}) WHERE usable", "asteroid_id", "lookup_response_id DESC")
+
+_ARCHIVED_COPIES = storable(f"""
+    WITH approaches AS MATERIALIZED (FROM ({_ARCHIVED_APPROACHES}) WHERE reason IS NULL)
+    FROM approaches WHERE origin <> 'feed'
+    UNION ALL BY NAME
+    FROM (SELECT * EXCLUDE ({ORBIT}) FROM approaches WHERE origin = 'feed')
+    JOIN ({_USABLE_ORBITS}) USING (asteroid_id)""")
+
+ARCHIVE_REBUILD_JOB = f"""
+    SELECT {FEATURE_ROW}, origin, response_id, count(*) OVER (PARTITION BY {KEY}) AS n_copies
+    FROM ({derived(_ARCHIVED_COPIES)})
+    QUALIFY row_number() OVER (
+        PARTITION BY {KEY}
+        ORDER BY (fetched_at, origin, response_id, date_key, object_place, pass_place) DESC) = 1"""
+
+_OBJECT_FEATURES = ", ".join(name for name in OBJECT_COLUMNS if name in MODEL_FEATURES)
+
+SQL_STORE_AUDIT_JOB = f"""
+    SELECT close_approach_date, count(label) AS n_approaches,
+           count(*) FILTER (age = 1) AS n_latest,
+           count(model_version) AS n_predictions,
+           count(*) FILTER (model_version IS NULL) AS n_unscored,
+           count(*) FILTER (model_version IS NULL AND label = 1) AS n_unscored_hazardous,
+           count(*) FILTER (label IS NULL) AS n_orphaned,
+           count(*) FILTER (label <> latest_label) AS n_label_conflicts,
+           count(*) FILTER (measures IS DISTINCT FROM latest_measures) AS n_feature_conflicts
+    FROM (SELECT *, row_number() OVER newest AS age, first(label) OVER newest AS latest_label,
+                 first(measures) OVER newest AS latest_measures
+          FROM (SELECT {KEY}, is_potentially_hazardous AS label, [{_OBJECT_FEATURES}] AS measures
+                FROM ({STORED}))
+          WINDOW newest AS (PARTITION BY asteroid_id ORDER BY close_approach_date DESC))
+    FULL JOIN stored_predictions USING ({KEY})
+    GROUP BY ALL"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flybyte.dates import ALL_DATES, DateRange, feed_week, single_day
 from flybyte.operators import catalog, feed, orbits, responses
 from flybyte.operators.features import enforce_types
-from flybyte.plans.rejects import quarantine_rejected_objects
+from flybyte.plans.rejects import inspect_feed, quarantine_rejected_objects
 from flybyte.queries import RUN_DATE
-from flybyte.schema import FLAT_COLUMNS
+from flybyte.schema import FEED_RESPONSES, FLAT_COLUMNS
 from flybyte.sources import landing
 from flybyte.sources.scratch import new_folder
 from flybyte.sources.tables import InputTables
@@ -20,9 +20,10 @@ def feed_scan(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Land the feed as JSON files, and list what each usable response holds and who ingests it."""
-    folder = new_folder(spark, "feed")
-    landing.land_feed(InputTables(spark, data_dir).feed, folder)
-    return feed.describe_feed(landing.read_feed(spark, folder, dates)).withColumns(
+    work, folder = Workspace(spark, data_dir), new_folder(spark, "feed")
+    landing.land_feed(work.tables.feed, folder)
+    scanned = landing.feed_within(landing.scan_lines(spark.read, folder, FEED_RESPONSES), dates)
+    return inspect_feed(work.store, scanned, f"feed_{dates}").withColumns(
         {
             "in_daily_window": feed.requested_within(single_day(run_date)),
             "in_weekly_window": feed.requested_within(feed_week(run_date)),

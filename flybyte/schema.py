@@ -86,6 +86,11 @@ def _responses(**request: DataType) -> StructType:
     )
 
 
+def request_fields(responses: StructType) -> list[StructField]:
+    """The fields of a table of responses that say what was asked for."""
+    return [field for field in responses if field.name not in _responses().names]
+
+
 FEED_RESPONSES = _responses(start_date=DATE, end_date=DATE)
 LOOKUP_RESPONSES = _responses(asteroid_id=STRING)
 CATALOG_RESPONSES = _responses(page_number=INT)

@@ -1,26 +1,29 @@
 """Service responses as JSON Lines files, one line per call with its body kept as text.
 
-A cut-off or multi-line body therefore never damages the lines around it.
+A cut-off or multi-line body therefore never damages the lines around it. A line that was itself damaged
+while landing stays in a scan with its `damage`, for the caller to set aside, and a read leaves it out.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flybyte.dates import ALL_DATES, DateRange
 from flybyte.operators.catalog import select_pages
-from flybyte.operators.feed import requested_within
-from flybyte.schema import CATALOG_RESPONSES, FEED_RESPONSES
-
-# A line that was itself cut off while landing is skipped.
-JSON_OPTIONS = {"mode": "DROPMALFORMED"}
+from flybyte.operators.responses import DAMAGE, DAMAGED_TEXT, FILE, intact
+from flybyte.schema import CATALOG_RESPONSES, FEED_RESPONSES, STRING, request_fields, struct_type
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_UNREADABLE = "unreadable_line"
 
 
 def land_feed(responses: DataFrame, folder: str) -> None:
     """Add feed responses to `folder`, in one subfolder per requested start date."""
-    # Adaptive execution keeps a quiet day in one file and shares a busy one among many tasks.
-    _writer(responses.hint("rebalance", "start_date")).partitionBy("start_date").json(folder)
+    # Ranges keep a quiet day in one file and share a busy one among many tasks.
+    n_tasks = max(responses.rdd.getNumPartitions(), 1)
+    by_day = responses.repartitionByRange(n_tasks, "start_date", "response_id")
+    _writer(by_day).partitionBy("start_date").json(folder)
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -28,21 +31,34 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     _writer(responses).json(folder)
 
 
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """Every line with its `file`. One that can't be read, or names no response or request, has `damage`."""
+    declared = struct_type(schema, **{_UNREADABLE: STRING})
+    lines = reader.json(folder, declared, mode="PERMISSIVE", columnNameOfCorruptRecord=_UNREADABLE)
+    needed = ("response_id", *(field.name for field in request_fields(schema)))
+    is_incomplete = F.array_contains(F.array(*map(F.isnull, needed)), True)
+    damage = F.when(F.isnotnull(_UNREADABLE), _UNREADABLE).when(is_incomplete, "incomplete_line")
+    text = F.when(damage.isNotNull(), F.coalesce(_UNREADABLE, F.to_json(F.struct(*schema.names))))
+    file = F.col("_metadata.file_path")
+    return lines.select(*schema.names, file.alias(FILE), damage.alias(DAMAGE), text.alias(DAMAGED_TEXT))
+
+
+def feed_within(scanned: DataFrame, dates: DateRange) -> DataFrame:
+    """The scanned responses requested within `dates`, and the damaged lines in those days' folders."""
+    return scanned.where(dates.contains("start_date") & (F.isnotnull(DAMAGE) | dates.contains("end_date")))
+
+
 def read_feed(spark: SparkSession, folder: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """The landed feed responses requested within `dates`; other days' folders are not read."""
-    return _read(spark, folder, FEED_RESPONSES).where(requested_within(dates))
+    return intact(feed_within(scan_lines(spark.read, folder, FEED_RESPONSES), dates))
 
 
 def read_catalog(
     spark: SparkSession, folder: str, start_page: int = 0, max_pages: int | None = None
 ) -> DataFrame:
     """The landed catalogue responses from `start_page` on, for at most `max_pages` pages."""
-    return select_pages(_read(spark, folder, CATALOG_RESPONSES), start_page, max_pages)
+    return select_pages(intact(scan_lines(spark.read, folder, CATALOG_RESPONSES)), start_page, max_pages)
 
 
 def _writer(responses: DataFrame) -> DataFrameWriter:
     return responses.write.mode("append").option("timestampFormat", _MICROSECOND_FORMAT)
-
-
-def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.json(folder, schema, **JSON_OPTIONS).select(*schema.names)

@@ -1,18 +1,24 @@
 """The input tables: a folder with one file or subfolder per table.
 
-A table is `<table>.parquet`, or `<table>.json` for responses that were landed as JSON Lines.
+A table is `<table>.parquet`. Responses may instead be landed as JSON Lines in `<table>.json`, or as one file
+each in `<table>.documents`.
 """
 
 import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flybyte import schema
 from flybyte.functions.values import without_nan
+from flybyte.operators.responses import DAMAGE_COLUMNS, intact
+from flybyte.sources.documents import scan_documents
 from flybyte.sources.files import Location
-from flybyte.sources.landing import JSON_OPTIONS
+from flybyte.sources.landing import scan_lines
+
+PARQUET, LINES, DOCUMENTS = "parquet", "json", "documents"
 
 FEED = "feed_responses"
 LOOKUPS = "lookup_responses"
@@ -34,6 +40,8 @@ SCHEMAS = {
     NODES: schema.NODE_ROWS,
 }
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class InputTables:
     """Reads each table with its declared schema, and with null in place of NaN."""
@@ -55,10 +63,16 @@ class InputTables:
         return self._location(table).exists()
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        rows = self._load(self.spark.read, table, self._location(table).path)
+        """All rows of a table, but for those that `scan` finds damaged."""
+        rows = self._load(self.spark.read, table, self._location(table))
         return across_all_cores(rows, "response_id") if "body" in rows.columns else rows
 
+    def scan(self, table: str) -> DataFrame:
+        """All that was landed for a table of responses, with the columns that tell of any damage."""
+        if self._format(table) == PARQUET:
+            return self.read(table).withColumns(dict.fromkeys(DAMAGE_COLUMNS, F.lit(None).cast("string")))
+        return self._scan_landed(self.spark.read, table, self._location(table))
+
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which takes up the files there now and those that land later.
 
@@ -70,13 +84,23 @@ class InputTables:
             cores = self.spark.sparkContext.defaultParallelism
             reader = self.spark.readStream.option("maxBytesPerTrigger", cores << 30)
         location = self._location(table)
-        return self._load(reader, table, _as_pattern(location.path) if location.is_file() else location.path)
+        if location.is_file():
+            location = Location(self.spark, _as_pattern(location.path))
+        return self._load(reader, table, location)
+
+    def _load(self, reader: Reader, table: str, location: Location) -> DataFrame:
+        if self._format(table) == PARQUET:
+            return without_nan(reader.load(location.path, PARQUET, SCHEMAS[table]))
+        return intact(self._scan_landed(reader, table, location))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-        return without_nan(reader.load(path, self._format(table), SCHEMAS[table], **JSON_OPTIONS))
+    def _scan_landed(self, reader: Reader, table: str, location: Location) -> DataFrame:
+        if self._format(table) == LINES:
+            return scan_lines(reader, location.path, SCHEMAS[table])
+        return scan_documents(reader, location, SCHEMAS[table])
 
     def _format(self, table: str) -> str:
-        return "json" if (self._folder / f"{table}.json").exists() else "parquet"
+        landed = (form for form in (LINES, DOCUMENTS) if "body" in SCHEMAS[table].names)
+        return next((form for form in landed if (self._folder / f"{table}.{form}").exists()), PARQUET)
 
     def _location(self, table: str) -> Location:
         return self._folder / f"{table}.{self._format(table)}"

@@ -60,6 +60,14 @@ def test_commands_build_on_each_other_through_the_store(spark, run, tmp_path, ca
     assert "asteroid_features_dedup_v1/0-" in capsys.readouterr().out
 
 
+def test_a_store_is_rebuilt_from_its_archive_and_queried_in_sql(run, tmp_path, capsys):
+    land(tmp_path / "data", CATALOG, catalog_response(1, 0, neo("recovered")))
+    run("archive", str(tmp_path / "archive"))
+    run("--buckets", "2", "rebuild", str(tmp_path / "archive"))
+    run("sql", "SELECT asteroid_id FROM asteroid_training_dedup")
+    assert "recovered" in capsys.readouterr().out
+
+
 def test_malformed_and_missing_dates_are_refused(run):
     with pytest.raises(SystemExit):
         run("report", "--start-date", "June")
