@@ -2,12 +2,14 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flybyte.llm.json_numbers import let, respell_numbers
+
 # How Spark's name for the type of a variant begins, for each JSON type.
 _SPARK_TYPES = {
     "object": ["OBJ"],
@@ -43,7 +45,7 @@ def parse_strictly(text: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == mark
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return _let(pair, first_if_whole)
+    return let(pair, first_if_whole)
 
 
 def violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Column:
@@ -58,17 +60,12 @@ def violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Col
         own = (F.when(broken, f"{path}: {keyword}") for keyword, broken in _broken_rules(read, schema))
         return F.concat(F.array(*own).cast("array<string>"), *_nested_violations(read, schema, path))
 
-    return F.array_distinct(F.array_compact(_let(_let(value, _readings), check)))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return F.array_distinct(F.array_compact(let(let(value, _readings), check)))
 
 
 def _readings(value: Column) -> Column:
     """A variant beside its type, and as a number, string, map and array; null as whatever it isn't."""
-    return _let(
+    return let(
         F.substring(F.schema_of_variant(value), 1, 3),
         lambda kind: F.struct(
             value.alias("value"),
@@ -89,7 +86,8 @@ def _broken_rules(read: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str
             is_allowed |= (read["number"] % 1).eqNullSafe(0)
         yield "type", ~is_allowed
     if "enum" in schema:
-        options = (F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in schema["enum"])
+        texts = (respell_numbers(F.lit(json.dumps(option)))["text"] for option in schema["enum"])
+        options = (F.to_json(F.parse_json(text)) for text in texts)
         yield "enum", ~F.to_json(read["value"]).isin(*options)
     if "pattern" in schema:
         yield "pattern", ~read["string"].rlike(schema["pattern"])

@@ -3,6 +3,8 @@
 A message has `conv_id`, `turn`, `role` and `text`. It may make `tool_calls`, each with an `id`, a `name`,
 JSON `arguments` and the ids that it `depends_on`. A message of role `tool` is the result of the call named
 in its `tool_call_id`. Logs tend to hold calls and results in the order in which they happened to finish.
+
+Linking and ranking work on headers without texts or arguments. Those move once, to their part of the chat.
 """
 
 from collections.abc import Mapping
@@ -11,226 +13,235 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flybyte.llm.json_numbers import let, respell_numbers
 from flybyte.llm.json_schema import parse_strictly, violations
-from flybyte.operators.keyed import fits_broadcast, look_up
-from flybyte.sources.scratch import materialize
+from flybyte.llm.monoids import Sums, with_running_product
+from flybyte.operators.bloom import BloomFilter
+from flybyte.operators.keyed import look_up
+from flybyte.sources.scratch import materialize, materialize_counting
 
 TOOL_CALLS = "array<struct<id:string,name:string,arguments:string,depends_on:array<string>>>"
-PART_MESSAGES = 1024
+PART_ITEMS = 1024
+
+MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 
 _LAST_TURN = 2**63 - 1
-_DIGEST_BITS = 62
 
 ToolSchemas = Mapping[str, Mapping[str, Any]]
 
 
-def format_chats(messages: DataFrame, tools: ToolSchemas, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """Each conversation as a JSON array of the items of `link_tool_calls`, in order.
+def format_chats(messages: DataFrame, tools: ToolSchemas, part_items: int = PART_ITEMS) -> DataFrame:
+    """Each conversation as JSON arrays of the distinct items of `link_tool_calls`, in order.
 
-    The columns are `conv_id`, `first_turn`, `piece`, `chat`, `n_items`, `n_calls` and the distinct
-    `faults`. A conversation is one row unless it has over `part_messages` messages. It then comes in parts
-    of about that size or less, whose order is that of `first_turn` and `piece`.
+    Part 0 has the first `part_items` items, part 1 the next, and so on. The columns are `conv_id`, `part`,
+    `chat`, `n_items`, `n_calls` and the part's distinct `faults`.
 
     Repeated rows count once, and rows without a `conv_id` form one conversation. No messages give no rows.
     """
-    blocks = materialize(_blocks_of_long_chats(messages, part_messages))
-    turn, n_pieces = F.col("place.turn"), F.col("n_pieces")
-    in_block = F.col("conv_id").eqNullSafe(F.col("chat_id")) & (_block(turn, part_messages) == F.col("block"))
-    # Only tied turns can crowd a block. Each turn is then cut along the digests that order its messages.
-    stretch = F.when(n_pieces > 1, turn).otherwise(F.col("block"))
-    piece = F.zeroifnull(F.floor(F.col("place.message") / (1 << _DIGEST_BITS) * n_pieces))
-    called, others, link_faults = _items(messages, tools)
-    # These faults meet their calls in the part, which spares the calls a shuffle of their own.
-    faults_alone = link_faults.select("conv_id", "place", F.array("fault").alias("faults"))
-    item = F.when(F.col("json").isNotNull(), F.struct("place", "type", "json"))
-    parts = (
-        others.union(called)
-        .unionByName(faults_alone, allowMissingColumns=True)
-        .join(F.broadcast(blocks) if fits_broadcast(blocks) else blocks, in_block, "left")
-        .groupBy("conv_id", stretch, piece.alias("piece"))
-        .agg(F.sort_array(F.collect_set(item)).alias("items"), F.collect_set("faults").alias("faults"))
-    )
-    return parts.select(
-        "conv_id",
-        F.col("items")[0]["place"]["turn"].alias("first_turn"),
-        "piece",
-        F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]")).alias("chat"),
-        F.size("items").alias("n_items"),
-        F.size(F.filter("items", lambda item: item["type"] == "tool_call")).alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten("faults"))).alias("faults"),
-    )
+    headers = materialize(_headers(_steps(messages)))
+    findings = _findings(headers)
+
+    def entries(some: DataFrame, their_findings: DataFrame) -> DataFrame:
+        return _items(_steps(some), tools).unionByName(their_findings, allowMissingColumns=True)
+
+    # All items of a short chat lie in part 0, so only the others need to be ranked.
+    sizes = headers.groupBy("conv_id").agg(F.count("*").alias("n_items"))
+    long_chats, n_long = materialize_counting(sizes.where(F.col("n_items") > part_items).select("conv_id"))
+    if not n_long:
+        return _assembled(entries(messages, findings).withColumn("part", F.lit(0).cast("long")))
+    long, findings = BloomFilter.of(long_chats, n_long), materialize(findings)
+    parts = _parts(long.passing(headers), long.passing(findings), part_items)
+    cut = look_up(entries(long.passing(messages), long.passing(findings)).select("*", _key()), parts, "key")
+    whole = entries(long.failing(messages), long.failing(findings)).withColumn("part", F.lit(0))
+    return _assembled(cut.drop("key").unionByName(whole))
 
 
 def link_tool_calls(messages: DataFrame, tools: ToolSchemas) -> DataFrame:
     """One row per message, call and result: `conv_id`, a sortable `place`, `type`, `json` and `faults`.
 
     A message is followed by its calls, each after those that it depends on, and each call by its result.
-    `json` has sorted keys, no white space and plain numbers, also within arguments. `tools` gives the JSON
-    Schema of each tool's arguments.
+    `json` has sorted keys, no white space and the numbers of `respell_numbers`, also within arguments.
+    `tools` gives the JSON Schema of each tool's arguments.
 
     Nothing is dropped; `faults` says what is wrong. If an id is used again in a conversation, its first
     call and first result are linked. Other results stay where they were. A null text stays null and a long
     one whole, a null turn comes last, and tied turns go by a hash of the message. Repeated rows give
     repeated items. The two tool columns are optional, and other columns are ignored.
     """
-    called, others, link_faults = _items(messages, tools)
-    call = F.struct("conv_id", "place").alias("call")
-    per_call = link_faults.groupBy(call).agg(F.sort_array(F.collect_set("fault")).alias("link_faults"))
-    linked = look_up(called.select("*", call), per_call.hint("shuffle_hash"), "call")
-    all_faults = F.concat("faults", F.coalesce("link_faults", F.array()))
-    return others.union(linked.withColumn("faults", all_faults).select(*others.columns))
-
-
-def _items(messages: DataFrame, tools: ToolSchemas) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The items of the calls, all other items, and the further faults that linking finds in calls."""
-    rows = _with_places(messages)
-    is_result = F.col("role").eqNullSafe("tool")
-    calls = _ordered_calls(rows)
-    # Linking needs no arguments, which make up nearly all the bytes of a call.
-    headers = materialize(calls.select("conv_id", "place", "id", "outside_needs"))
-    results = rows.where(is_result).select("conv_id", "place", "text", F.col("tool_call_id").alias("id"))
-    links = materialize(_first_uses(headers, results)).hint("shuffle_hash")
-    spoken = rows.where(~is_result).select(*_item("message", [], content="text", role="role"))
-    others = spoken.union(_result_items(results, links))
-    return _call_items(calls, tools), others, _link_faults(headers, links)
-
-
-def _turn() -> Column:
-    return F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-
-
-def _block(turn: Column, size: int) -> Column:
-    return turn - F.pmod(turn, F.lit(size))
-
-
-def _blocks_of_long_chats(messages: DataFrame, size: int) -> DataFrame:
-    """For conversations of over `size` messages, each block of turns and the pieces that it needs."""
-    blocks = messages.groupBy(F.struct("conv_id").alias("chat"), _block(_turn(), size).alias("block")).count()
-    long_chats = blocks.groupBy("chat").agg(F.sum("count").alias("total")).where(F.col("total") > size)
-    return look_up(blocks, long_chats, "chat", "inner").select(
-        F.col("chat.conv_id").alias("chat_id"), "block", F.ceil(F.col("count") / size).alias("n_pieces")
+    steps = _steps(messages)
+    found = F.sort_array(F.flatten(F.collect_set("faults"))).alias("link_faults")
+    notes = _findings(materialize(_headers(steps))).groupBy(_key()).agg(F.max("moved").alias("moved"), found)
+    return look_up(_items(steps, tools).select("*", _key()), notes.hint("shuffle_hash"), "key").select(
+        "conv_id",
+        F.coalesce("moved", "logged").alias("place"),
+        "type",
+        "json",
+        F.concat("faults", F.coalesce("link_faults", F.array())).alias("faults"),
     )
 
 
-def _link(call_id: str) -> Column:
-    return F.struct("conv_id", F.col(call_id).alias("id"))
+def _key() -> Column:
+    """What tells an item from all but its repeats."""
+    return F.struct("conv_id", "logged").alias("key")
 
 
-def _with_places(messages: DataFrame) -> DataFrame:
+def _steps(messages: DataFrame) -> DataFrame:
+    """A row per message and call, with the place where it was `logged`.
+
+    A call's step is odd, which leaves the next one for its result.
+    """
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
     content = ["role", "text", *optional]
-    digest = F.shiftrightunsigned(F.xxhash64(*content), 64 - _DIGEST_BITS)
-    place = F.struct(_turn().alias("turn"), digest.alias("message"), F.lit(0).alias("step"))
-    return messages.withColumns(absent).select("conv_id", place.alias("place"), *content)
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
+    # A hash passes over nulls, so the fields are named to it.
+    digest = F.xxhash64(F.to_json(F.struct(*content))).alias("message")
+    calls = F.concat(F.array(F.lit(None)), _in_order(F.col("tool_calls")))
+    step = F.greatest(2 * F.col("rank") - 1, F.lit(0)).alias("step")
+    kind = F.when(F.col("rank") > 0, CALL).when(F.col("role") == "tool", RESULT).otherwise(MESSAGE)
+    return (
+        messages.withColumns(absent)
+        .select("conv_id", turn, digest, *content)
+        .select("*", F.posexplode_outer(calls).alias("rank", "ordered"))
+        .withColumns({"logged": F.struct("turn", "message", step), "type": kind})
+        .withColumn("id", F.when(_is(RESULT), F.col("tool_call_id")).otherwise(F.col("ordered.call.id")))
+        .select("conv_id", "logged", "type", "id", "role", "text", "ordered.*")
+    )
 
 
-def _ordered_calls(rows: DataFrame) -> DataFrame:
-    """One row per call. Its step is odd, which leaves the next one for its result."""
-    listed, ids, numbers, needs = map(F.col, ("tool_calls", "ids", "numbers", "needs"))
+def _in_order(calls: Column) -> Column:
+    """A message's calls by the length of their longest chain of needs. Those behind a cycle come last."""
+    ids = calls["id"]
 
     def needed_numbers(call: Column) -> Column:
-        """The calls of the same message that this one depends on."""
         places = F.transform(call["depends_on"], lambda needed: F.array_position(ids, needed).cast("int") - 1)
         return F.coalesce(F.filter(places, lambda place: place >= 0), F.array())
 
-    def add_ready(done: Column, _: Column) -> Column:
-        """A round of Kahn's algorithm: add the calls all of whose needs are done."""
+    def levels_of(needs: Column) -> Column:
+        def add_level(levels: Column, level: Column) -> Column:
+            """A round of Kahn's algorithm, unless the round before found nothing."""
 
-        def is_done(number: Column) -> Column:
-            return F.array_contains(done, number)
+            def own_level(needed: Column, number: Column) -> Column:
+                is_ready = F.forall(needed, lambda other: levels[other].isNotNull())
+                return F.coalesce(levels[number], F.when(is_ready, level))
 
-        ready = F.filter(numbers, lambda number: ~is_done(number) & F.forall(needs[number], is_done))
-        return F.when(F.size(done) < F.size(numbers), F.concat(done, ready)).otherwise(done)
+            goes_on = F.zeroifnull(F.array_max(levels) + 1) == level
+            return F.when(goes_on, F.transform(needs, own_level)).otherwise(levels)
 
-    call = listed[F.col("number")]
-    # The first generator keeps the optimizer from working out `needs` anew inside the loop.
-    return (
-        rows.where(F.array_size(listed) > 0)
-        .select("conv_id", "place.turn", "place.message", listed)
-        .withColumns({"ids": listed["id"], "numbers": F.sequence(F.lit(0), F.size(listed) - 1)})
-        .withColumn("needs", F.explode(F.array(F.transform(listed, needed_numbers))))
-        .withColumn("sorted", F.aggregate(numbers, F.array().cast("array<int>"), add_ready))
-        .select("*", F.posexplode(F.array_union("sorted", numbers)).alias("rank", "number"))
-        .select(
-            "conv_id",
-            F.struct("turn", "message", (2 * F.col("rank") + 1).alias("step")).alias("place"),
-            *(call[field].alias(field) for field in ("id", "name", "arguments")),
-            F.array_except(call["depends_on"], ids).alias("outside_needs"),
-            (F.col("rank") >= F.size("sorted")).alias("cyclic"),
-        )
-    )
+        unknown = F.transform(needs, lambda _: F.lit(None).cast("int"))
+        return F.aggregate(F.transform(needs, lambda _, number: number), unknown, add_level)
+
+    def described(level: Column, number: Column) -> Column:
+        order = level.isNull().alias("cyclic"), level.alias("level"), number.alias("number")
+        outside = F.array_except(calls[number]["depends_on"], ids)
+        return F.struct(*order, calls[number].alias("call"), outside.alias("outside_needs"))
+
+    return F.sort_array(F.transform(let(F.transform(calls, needed_numbers), levels_of), described))
 
 
-def _first_uses(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per conversation and id, the places of its first call and of its first result."""
-    uses = calls.select("conv_id", "id", F.col("place").alias("call")).unionByName(
-        results.select("conv_id", "id", F.col("place").alias("result")), allowMissingColumns=True
+def _is(item_type: str) -> Column:
+    return F.col("type") == item_type
+
+
+def _headers(steps: DataFrame) -> DataFrame:
+    return steps.select("conv_id", "logged", "type", "id", "outside_needs")
+
+
+def _findings(headers: DataFrame) -> DataFrame:
+    """What linking by id finds: where a result is `moved` to, and `faults` of calls and results."""
+    logged, first_call, first_result = map(F.col, ("logged", "first_call", "first_result"))
+    links = (
+        headers.where(F.isnotnull("id"))
+        .groupBy(F.struct("conv_id", "id").alias("link"))
+        .agg(*(F.min(F.when(_is(kind), logged)) for kind in (CALL, RESULT)))
+        .toDF("link", "first_call", "first_result")
+    )
+    mentioned = F.posexplode(F.concat(F.array("id"), F.coalesce("outside_needs", F.array())))
+    mentions = headers.where(~_is(MESSAGE)).select("conv_id", logged, "type", mentioned.alias("number", "id"))
+    is_need, is_first_result = F.col("number") > 0, first_result == logged
+    fault_of_call = (
+        F.when(is_need, F.when(~(first_call < logged).eqNullSafe(True), "unmet_dependency"))
+        .when(first_call != logged, "repeated_call_id")
+        .when(first_result.isNull(), "unanswered_call")
     )
+    fault = (
+        F.when(_is(CALL), fault_of_call)
+        .when(first_call.isNull(), "orphan_result")
+        .when(~is_first_result, "repeated_result")
+        .when(logged["turn"] < first_call["turn"], "result_before_call")
+    )
+    moved = F.when(is_first_result, first_call.withField("step", first_call["step"] + 1))
     return (
-        uses.where(F.col("id").isNotNull())
-        .groupBy(_link("id").alias("link"))
-        .agg(F.min("call").alias("first_call"), F.min("result").alias("first_result"))
+        look_up(mentions.withColumn("link", F.struct("conv_id", "id")), links.hint("shuffle_hash"), "link")
+        .where(moved.isNotNull() | fault.isNotNull())
+        .select("conv_id", logged, moved.alias("moved"), F.array_compact(F.array(fault)).alias("faults"))
     )
 
 
-def _link_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """The few calls that reuse an id, have no result, or need a call that didn't come before them."""
-    mentioned = F.concat(F.array("id"), F.coalesce("outside_needs", F.array()))
-    mentions = calls.select("conv_id", "place", F.posexplode(mentioned).alias("number", "mentioned"))
-    is_own, first_call, place = F.col("number") == 0, F.col("first_call"), F.col("place")
-    fault = (
-        F.when(is_own & (first_call != place), "repeated_call_id")
-        .when(is_own & F.isnull("first_result"), "unanswered_call")
-        .when(~is_own & ~(first_call < place).eqNullSafe(True), "unmet_dependency")
+def _parts(headers: DataFrame, findings: DataFrame, part_items: int) -> DataFrame:
+    """The `part` of each item's `key`, by its rank in the chat."""
+    places = (
+        headers.unionByName(findings, allowMissingColumns=True)
+        .groupBy(_key())
+        .agg(F.max("moved").alias("moved"))
+        .withColumns({"chat": F.struct("key.conv_id"), "place": F.coalesce("moved", "key.logged")})
+        .withColumn("one", F.struct(F.lit(1).alias("n")))
     )
+    ranked = with_running_product(places, "chat", ["place"], "one", Sums("n"), "rank")
+    return ranked.selectExpr("key", f"(rank.n - 1) div {part_items} as part")
+
+
+def _assembled(entries: DataFrame) -> DataFrame:
+    """Gather each part. Sorted by where they were logged, a finding stands just before its result."""
+    entry = F.when(F.isnotnull("json") | F.isnotnull("moved"), F.struct("logged", "type", "json", "moved"))
+    gathered = F.col("gathered")
+
+    def placed(own: Column, number: Column) -> Column:
+        place = F.coalesce(F.get(gathered, number - 1)["moved"], own["logged"])
+        return F.when(own["moved"].isNull(), own.withField("logged", place))
+
     return (
-        look_up(mentions.withColumn("link", _link("mentioned")), links, "link")
-        .where(fault.isNotNull())
-        .select("conv_id", "place", fault.alias("fault"))
+        entries.groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(entry)).alias("gathered"), F.collect_set("faults").alias("faults"))
+        .withColumn("items", F.sort_array(F.array_compact(F.transform(gathered, placed))))
+        .select(
+            "conv_id",
+            "part",
+            F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]")).alias("chat"),
+            F.size("items").alias("n_items"),
+            F.size(F.filter("items", lambda item: item["type"] == CALL)).alias("n_calls"),
+            F.sort_array(F.array_distinct(F.flatten("faults"))).alias("faults"),
+        )
     )
 
 
-def _call_items(calls: DataFrame, tools: ToolSchemas) -> DataFrame:
-    parsed = F.col("parsed")
+def _items(steps: DataFrame, tools: ToolSchemas) -> DataFrame:
+    """Each step's `json`, and the `faults` that show without looking at other messages."""
+    parsed, name = F.col("parsed"), F.col("call.name")
     broken_rules = F.coalesce(
-        *(F.when(F.col("name") == name, violations(parsed, schema)) for name, schema in tools.items()),
+        *(F.when(name == tool, violations(parsed, schema)) for tool, schema in tools.items()),
         F.array(F.lit("unknown_tool")),
     )
-    faults = [F.when(F.col("cyclic"), "cyclic_dependency"), F.when(parsed.isNull(), "malformed_arguments")]
+    own_faults = F.array(
+        F.when(F.col("cyclic"), "cyclic_dependency"),
+        F.when(parsed.isNull(), "malformed_arguments").when(F.col("respelled.is_lost"), "inexact_number"),
+    )
+    faults = F.when(_is(CALL), F.concat(F.array_compact(own_faults), broken_rules)).otherwise(F.array())
     # Malformed arguments are kept, as a JSON string.
-    as_string = F.try_variant_get(F.to_variant_object(F.array("arguments")), "$[0]", "variant")
-    arguments = F.coalesce(parsed, as_string)
-    item = _item("tool_call", faults, broken_rules, arguments=arguments, id="id", name="name")
-    return calls.withColumn("parsed", parse_strictly(F.col("arguments"))).select(*item)
-
-
-def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:
-    first_call, logged = F.col("first_call"), F.col("logged")
-    is_first = F.col("first_result") == logged
-    after_call = F.when(is_first, first_call.withField("step", first_call["step"] + 1))
-    faults = [
-        F.when(first_call.isNull(), "orphan_result")
-        .when(~is_first, "repeated_result")
-        .when(logged["turn"] < first_call["turn"], "result_before_call")
-    ]
+    as_string = F.try_variant_get(F.to_variant_object(F.array("call.arguments")), "$[0]", "variant")
+    written = (
+        F.when(_is(CALL), _json(arguments=F.coalesce(parsed, as_string), id=F.col("id"), name=name))
+        .when(_is(RESULT), _json(content=F.col("text"), id=F.col("id")))
+        .otherwise(_json(content=F.col("text"), role=F.col("role")))
+    )
     return (
-        look_up(results.withColumn("link", _link("id")), links, "link")
-        .withColumnRenamed("place", "logged")
-        .withColumn("place", F.coalesce(after_call, logged))
-        .select(*_item("tool_result", faults, content="text", id="id"))
+        steps.withColumn("respelled", respell_numbers(F.col("call.arguments")))
+        .withColumn("parsed", parse_strictly(F.col("respelled.text")))
+        .select("conv_id", "logged", "type", written.alias("json"), faults.alias("faults"))
     )
 
 
-def _item(item_type: str, faults: list[Column], *fault_lists: Column, **fields: Column | str) -> list[Column]:
-    members = {"type": F.lit(item_type)} | {
-        name: F.col(value) if isinstance(value, str) else value for name, value in fields.items()
-    }
+def _json(**members: Column) -> Column:
+    members["type"] = F.col("type")
     record = F.struct(*(members[name].alias(name) for name in sorted(members)))
-    return [
-        F.col("conv_id"),
-        F.col("place"),
-        F.lit(item_type).alias("type"),
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("json"),
-        F.concat(F.array_compact(F.array(*faults).cast("array<string>")), *fault_lists).alias("faults"),
-    ]
+    return F.to_json(record, {"ignoreNullFields": "false"})

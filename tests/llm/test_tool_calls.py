@@ -12,6 +12,7 @@ from flybyte.llm.queries import read_table
 from flybyte.llm.tool_calls import TOOL_CALLS, format_chats, link_tool_calls
 from flybyte.sources.scratch import small_table
 from tests.llm.corpora import plan_of, with_clashing_columns
+from tests.llm.plain_chats import plain_chats
 
 TOOLS = {"add": {"type": "object", "properties": {"a": {"type": "number"}}, "required": ["a"]}}
 UNTIDY_ARGUMENTS = ' { "z" : {"y":[1.50, null], "x":"\\u00e9"}, "a":2.0 } '
@@ -65,7 +66,7 @@ def test_a_chat_is_ordered_by_dependencies_and_canonical_without_python(spark):
     canonical = json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(chats))
     assert "ShuffledHashJoin" in plan_of(chats)
-    assert [tuple(row) for row in chats.collect()] == [(1, 0, 0, canonical, 7, 2, [])]
+    assert [tuple(row) for row in chats.collect()] == [(1, 0, canonical, 7, 2, [])]
 
 
 def test_random_dependency_graphs_come_out_in_topological_order(spark):
@@ -173,10 +174,58 @@ def test_odd_rows(spark):
 def test_a_huge_conversation_comes_in_bounded_parts(spark):
     rows = [says(1, turn, "next") for turn in range(300)] + [says(1, 70, f"tie {n}") for n in range(400)]
     table = messages(spark, [*rows, asks(1, 5, call("a")), answers(1, 290, "a")])
-    parts = sorted(format_chats(table, TOOLS, part_messages=50).collect())
+    parts = sorted(format_chats(table, TOOLS, part_items=50).collect())
     whole = [json.loads(item.json) for item in link_tool_calls(table, TOOLS).orderBy("place").collect()]
     assert [item for part in parts for item in json.loads(part.chat)] == whole
-    assert max(part.n_items for part in parts) < 75
+    assert [(part.part, part.n_items) for part in parts] == [*enumerate([50] * 14 + [3])]
+
+
+def test_random_traces_equal_a_plain_version_whatever_their_repeats_and_gaps(spark):
+    draw = random.Random(4)
+    ids = [*"abcdef", None]
+    arguments = ['{"a": 1}', '{"b": [1.50, "x"], "a": 2e1}', '{"a": "1"}', "{}", "[]", '{"a"', None]
+
+    def message(conv_id, turn):
+        calls = [
+            call(draw.choice(ids), *draw.sample(ids[:-1], draw.randrange(3)), **options)
+            for _ in range(draw.randrange(5))
+            for options in [{"name": draw.choice(["add", "add", "cut"]), "arguments": draw.choice(arguments)}]
+        ]
+        kinds = [asks(conv_id, turn, *calls), answers(conv_id, turn, draw.choice(ids), str(turn))]
+        return draw.choice([*kinds, says(conv_id, turn, draw.choice(["é\t", None]))])
+
+    turns = {conv_id: draw.sample(range(10**6), draw.randrange(1, 16)) for conv_id in range(80)}
+    rows = [message(conv_id, turn) for conv_id in turns for turn in turns[conv_id]]
+    chats = format_chats(messages(spark, rows + rows[::2]), TOOLS, part_items=12)
+    assert sorted(map(tuple, chats.collect())) == list(plain_chats(rows, part_items=12))
+
+
+def test_equal_numbers_give_equal_bytes_and_a_lost_one_is_a_fault(spark):
+    spellings = {
+        "100": ["100", "100.0", "1e2", "0.001E+5", "1000e-1", f"100.{'0' * 60}"],
+        "0.00001": ["0.00001", "1e-5"],
+        "-12.5": ["-12.50", "-125e-1"],
+        "0": ["-0", "-0.0", "0e99999999999"],
+        "9" * 38: ["9" * 38, f"0.{'9' * 38}e38"],
+        "1.5E300": ["15e299", f"15{'0' * 299}"],
+        "1.0E-39": ["1e-39", f"0.{'0' * 38}1"],
+        '"1e999"': ["1e999", "10.0e998"],
+        '"-1e-999"': ["-1e-999"],
+        f'"{"12" * 21}3e0"': [f"{'12' * 21}3"],
+    }
+    cases = [(given, written) for written in spellings for given in spellings[written]]
+    frame = '{{"a":{},"b":"1e2 \\" 1e2"}}'
+    rows = [asks(n, 0, call("c", arguments=frame.format(given))) for n, (given, _) in enumerate(cases)]
+    items = link_tool_calls(messages(spark, rows), TOOLS).where("type = 'tool_call'").orderBy("conv_id")
+    for item, (_, written) in zip(items.collect(), cases, strict=True):
+        assert item.json.startswith(f'{{"arguments":{frame.format(written)},')
+        assert item.faults[:-1] == (["inexact_number", "$.a: type"] if written.startswith('"') else [])
+
+
+def test_a_long_chain_of_calls_listed_backwards_is_put_in_order(spark):
+    chain = [call(str(n), str(n - 1)) for n in range(1, 1_500)]
+    items = link_tool_calls(messages(spark, [asks(1, 0, *chain[::-1], call("0"))]), TOOLS).collect()
+    assert [int(json.loads(item.json)["id"]) for item in sorted(items)[1:]] == list(range(1_500))
 
 
 def test_plain_conversations_need_no_tool_columns(spark, tiny_data):
