@@ -20,6 +20,9 @@ WINDOW_GRAMS = 4
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _GRAMS_PER_WINDOW_STEP = 12
 _CELLS_PER_PASS = 1 << 20
+# A candidate has at least this share of the fingerprints that the shortest match has if it is unedited.
+_MIN_VOTE_SHARE = 1 / 8
+_TEMPLATE_STRIDE = 1 << 40
 
 # An alignment cell packs its score, matched words and start into one integer, so a maximum picks all three.
 _FIELD_BITS = 20
@@ -36,6 +39,7 @@ class Alignment(NamedTuple):
     coverage: float
     start: int
     end: int
+    is_tag: bool
 
 
 class LicenseIndex:
@@ -43,6 +47,7 @@ class LicenseIndex:
 
     def __init__(self, templates: Sequence[LicenseTemplate]) -> None:
         self._licenses = [template.license for template in templates]
+        self._are_tags = [template.is_tag for template in templates]
         words = split_words(pa.array([template.text for template in templates], pa.string()))
         self._vocabulary = words.terms.unique()
         self._templates = self._by_text(words)
@@ -58,11 +63,13 @@ class LicenseIndex:
             for fingerprint, offset in _winnow(_gram_hashes(codes, np.arange(len(codes) - GRAM_WORDS + 1)))
         )
         self._fingerprints, self._owners, self._offsets = np.array(entries).T.copy()
+        self._lengths = np.array(lengths)
 
-    def find(self, words: Words, min_coverage: float, band: int) -> Iterator[Alignment]:
-        """Every alignment that matches `min_coverage` of a template's words, its key words among them."""
-        codes = self._codes(words)
-        candidates = self._candidates(codes, words.offsets, band)
+    def find(self, words: Words, min_coverage: float, ample_words: int, band: int) -> Iterator[Alignment]:
+        """Every alignment that has a template's key words, and `min_coverage` or `ample_words` of it."""
+        codes, least = self._codes(words), np.minimum(min_coverage, ample_words / self._lengths)
+        min_votes = (np.bincount(self._owners) * least * _MIN_VOTE_SHARE).astype(int)
+        candidates = self._candidates(codes, words.offsets, min_votes, band)
         for template in np.unique(candidates[0]):
             _, rows, diagonals = candidates[:, candidates[0] == template]
             around = np.arange(-band, len(self._templates[template]) + band)
@@ -70,7 +77,7 @@ class LicenseIndex:
                 places = diagonals[some, None] + around
                 firsts, ends = words.offsets[rows[some, None]], words.offsets[rows[some, None] + 1]
                 passages = np.where((firsts <= places) & (places < ends), codes.take(places, mode="clip"), -1)
-                yield from self._verified(template, passages, rows[some], places[:, 0], min_coverage)
+                yield from self._verified(template, passages, rows[some], places[:, 0], least[template])
 
     def _verified(
         self, template: int, passages: np.ndarray, rows: np.ndarray, origins: np.ndarray, min_coverage: float
@@ -78,10 +85,12 @@ class LicenseIndex:
         scores, matched, starts, ends = align(self._templates[template], passages)
         coverages = matched / len(self._templates[template])
         key_words = set(self._key_words[template].tolist())
-        for n in np.flatnonzero(coverages >= min_coverage):
+        name, is_tag = self._licenses[template], self._are_tags[template]
+        is_match = scores == 2 * self._lengths[template] if is_tag else coverages >= min_coverage
+        for n in np.flatnonzero(is_match):
             if key_words.issubset(passages[n, starts[n] : ends[n]].tolist()):
                 span = origins[n] + starts[n], origins[n] + ends[n]
-                yield Alignment(rows[n], scores[n], self._licenses[template], coverages[n], *span)
+                yield Alignment(rows[n], scores[n], name, coverages[n], *span, is_tag)
 
     def _codes(self, words: Words) -> np.ndarray:
         return pc.index_in(words.terms, self._vocabulary).fill_null(-1).to_numpy()
@@ -90,8 +99,10 @@ class LicenseIndex:
         codes = self._codes(words)
         return [codes[start:end] for start, end in pairwise(words.offsets)]
 
-    def _candidates(self, codes: np.ndarray, offsets: np.ndarray, band: int) -> np.ndarray:
-        """Rows of template, text and the word at which a shared fingerprint puts the template's start."""
+    def _candidates(
+        self, codes: np.ndarray, offsets: np.ndarray, min_votes: np.ndarray, band: int
+    ) -> np.ndarray:
+        """Rows of template, text and a word near which enough fingerprints put the template's start."""
         known = np.flatnonzero(codes >= 0)
         lasts = known[GRAM_WORDS - 1 :]
         starts = lasts[lasts - known[: len(lasts)] == GRAM_WORDS - 1] - (GRAM_WORDS - 1)
@@ -103,7 +114,11 @@ class LicenseIndex:
         rows = np.searchsorted(offsets, starts[grams], "right") - 1
         diagonals = starts[grams] - self._offsets[entries]
         diagonals -= (diagonals - offsets[rows]) % step
-        return np.unique(np.stack([self._owners[entries], rows, diagonals]), axis=1)
+        owners = self._owners[entries]
+        votes = owners * _TEMPLATE_STRIDE + diagonals
+        ranked = np.sort(votes)
+        n_near = ranked.searchsorted(votes + 2 * band, "right") - ranked.searchsorted(votes - 2 * band)
+        return np.unique(np.stack([owners, rows, diagonals])[:, n_near >= min_votes[owners]], axis=1)
 
 
 def align(template: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:

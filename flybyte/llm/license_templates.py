@@ -1,14 +1,19 @@
 """The wording of common public licenses and of the notices that refer to them, under their SPDX ids."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a license. A match must hold all of `key_words`, which tell it from its relatives."""
+    """One wording of a license. A match must hold all of `key_words`, which tell it from its relatives.
+
+    An SPDX tag matches only word for word, and the expression that it opens can name further licenses.
+    """
 
     license: str
     text: str
     key_words: str = ""
+    is_tag: bool = False
 
 
 # How one-line notices name each license, and the words of the name that matter.
@@ -86,14 +91,22 @@ This program is free software: you can redistribute it and/or modify it under th
 the License, or (at your option) any later version."""
 
 _GNU_LICENSES = (
+    ("GPL-1.0", "", "1"),
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
 )
 
-TEMPLATES = (
+# The long licenses, verbatim as their stewards publish them, in one file per SPDX id.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files("flybyte.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+_WORDINGS = (
     LicenseTemplate("MIT", _MIT, "sublicense"),
     LicenseTemplate("ISC", _ISC),
     LicenseTemplate("BSD-2-Clause", _BSD),
@@ -119,8 +132,13 @@ TEMPLATES = (
             (spelled, f"Licensed under a Creative Commons {spelled} 4.0 International License"),
         )
     ),
+    *map(LicenseTemplate, FULL_TEXTS, FULL_TEXTS.values()),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
     *(
-        LicenseTemplate(spdx_id, f"SPDX-License-Identifier: {spdx_id}", spdx_id)
-        for spdx_id in dict.fromkeys(spdx_id for spdx_id, _, _ in _NAMES)
+        LicenseTemplate(spdx_id, f"SPDX-License-Identifier: {spdx_id}", is_tag=True)
+        for spdx_id in dict.fromkeys(template.license for template in _WORDINGS)
     ),
 )

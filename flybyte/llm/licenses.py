@@ -1,6 +1,7 @@
 """Finding license texts and notices in a corpus."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,21 @@ from flybyte.llm.corpus import utf8_text
 from flybyte.llm.license_index import Alignment, LicenseIndex
 from flybyte.llm.license_templates import TEMPLATES, LicenseTemplate
 from flybyte.llm.tasks import WorkerValue, sliced_udf
-from flybyte.llm.words import split_words
+from flybyte.llm.words import Words, split_words
 
 MIN_COVERAGE = 0.8
+AMPLE_WORDS = 300
 BAND_WORDS = 16
 
 # Several times all the licenses that SPDX lists.
 MAX_TEMPLATE_CHARACTERS = 16 << 20
 
 _MATCHES = "array<struct<license:string,coverage:double,start:long,end:long>>"
+# What follows a license in an SPDX expression, up to and including the next one.
+_NEXT_OPERAND = re.compile(
+    rb"[\w.+-]*+[ \t)]*+(?:WITH[ \t]++[\w.-]++[ \t)]*+)?(?:AND|OR)[ \t(]++([\w.-]*\w)", re.IGNORECASE
+)
+_VERSION_SUFFIX = re.compile(rb"-(only|or-later)\Z")
 
 
 def scan_licenses(
@@ -27,32 +34,53 @@ def scan_licenses(
     templates: Sequence[LicenseTemplate] = TEMPLATES,
     min_coverage: float = MIN_COVERAGE,
     band_words: int = BAND_WORDS,
+    ample_words: int = AMPLE_WORDS,
 ) -> DataFrame:
     """Add `licenses`: each match's `license`, `coverage` and characters from `start` to before `end`.
 
     Case, punctuation and line breaks don't matter. `coverage` is the share of the template's words that
-    the text has in the same order, within `band_words` of their places. Of matches that overlap, the one
-    with the best alignment stays; ties go to the greater coverage, then to the first license by name.
+    the text has in the same order, within `band_words` of their places. A match has `min_coverage`, or else
+    `ample_words`, as a long license that was cut off does. Of matches that overlap, the one with the best
+    alignment stays, so a license text hides the others that it mentions. Ties go to the greater coverage,
+    then to the first license by name. Each known license of an SPDX expression is a match.
 
     Whole texts are scanned, row by row and without a shuffle, so ids play no part and repeated rows get
-    equal results. Null and empty texts get an empty list. An existing `licenses` column is replaced.
+    equal results. Null and empty texts get an empty list. An existing `licenses` column is replaced, and
+    an empty corpus stays empty. A long text takes some twenty times its size in one task's memory.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage is a share above 0")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too large to broadcast; scan with one part at a time")
     index = WorkerValue(docs.sparkSession, LicenseIndex(templates))
-    scan = sliced_udf(lambda texts: _scan(texts, index.get(), min_coverage, band_words), _MATCHES)
-    return docs.withColumn("licenses", scan(utf8_text()))
+    tagged = {each.license.lower().encode(): each.license for each in templates if each.is_tag}
 
+    def scan(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        found = index.get().find(words, min_coverage, ample_words, band_words)
+        return _as_matches(texts, _in_bytes(texts, words, _without_overlaps(found, len(words.terms)), tagged))
 
-def _scan(texts: pa.Array, index: LicenseIndex, min_coverage: float, band: int) -> pa.Array:
-    words = split_words(texts)
-    found = _without_overlaps(index.find(words, min_coverage, band), len(words.terms))
-    rows, firsts, lasts = np.array([(a.row, a.start, a.end - 1) for a in found], np.int64).reshape(-1, 3).T
-    data, offsets = flat_bytes(texts)
-    byte_ends = words.byte_starts[lasts] + np.diff(flat_bytes(words.terms)[1])[lasts]
-    bounds = np.stack([offsets[rows], words.byte_starts[firsts], byte_ends])
+    return docs.withColumn("licenses", sliced_udf(scan, _MATCHES)(utf8_text()))
+
+
+def _in_bytes(
+    texts: pa.Array, words: Words, found: Iterable[Alignment], tagged: Mapping[bytes, str]
+) -> Iterator[Alignment]:
+    """The alignments with their spans in bytes, each tag followed by the other licenses that it names."""
+    (data, offsets), word_sizes = flat_bytes(texts), np.diff(flat_bytes(words.terms)[1])
+    for match in found:
+        end = words.byte_starts[match.end - 1] + word_sizes[match.end - 1]
+        yield match._replace(start=words.byte_starts[match.start], end=end)
+        while match.is_tag and (operand := _NEXT_OPERAND.match(data.data, end, offsets[match.row + 1])):
+            end = operand.end()
+            if name := tagged.get(_VERSION_SUFFIX.sub(b"", bytes(operand[1]).lower())):
+                yield match._replace(license=name, start=operand.start(1), end=end)
+
+
+def _as_matches(texts: pa.Array, located: Iterable[Alignment]) -> pa.Array:
+    found, (data, offsets) = list(located), flat_bytes(texts)
+    rows, *spans = np.array([(a.row, a.start, a.end) for a in found], np.int64).reshape(-1, 3).T
+    bounds = np.stack([offsets[rows], *spans])
     # Every byte but a UTF-8 continuation byte starts a character.
     origins, starts, ends = bounds - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), bounds)
     matches = {

@@ -1,9 +1,11 @@
 import random
+import re
 
 import numpy as np
+import pytest
 
 from flybyte.llm.license_index import align
-from flybyte.llm.license_templates import TEMPLATES, LicenseTemplate
+from flybyte.llm.license_templates import FULL_TEXTS, TEMPLATES, LicenseTemplate
 from flybyte.llm.licenses import scan_licenses
 from flybyte.llm.queries import license_report, read_table
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, plan_of, prose, with_clashing_columns
@@ -26,6 +28,72 @@ def best_local_score(template: list[int], passage: list[int]) -> int:
     return max(scores.values())
 
 
+def best_alignment(template: list[str], words: list[str]) -> tuple[int, int, int, int]:
+    """Score, matched words, start and end, over every pair of places and without an index or band."""
+    cells, best = {}, (0, 0, 0, 0)
+    for i, wanted in enumerate(template):
+        for j, word in enumerate(words):
+            score, matched, start = max(cells.get((i - 1, j - 1), (0, 0, j)), (0, 0, j))
+            paired = (score + 2, matched + 1, start) if word == wanted else (score - 1, matched, start)
+            gaps = [cells[place] for place in ((i - 1, j), (i, j - 1)) if place in cells]
+            cells[i, j] = max([paired, *((gap[0] - 1, *gap[1:]) for gap in gaps)])
+            best = (*cells[i, j], j + 1) if cells[i, j] > best[:3] else best
+    return best
+
+
+def test_the_index_finds_what_aligning_every_template_everywhere_does(spark):
+    draw, common = random.Random(1), prose(4, 150).split()
+    # License wordings and their edits, made up for the test.
+    wordings = {name: draw.sample(common, size) for name, size in zip("ABC", (45, 60, 90), strict=True)}
+    texts, expected = [], []
+    for wording in [*wordings.values()] * 12:
+        rate = draw.uniform(0, 0.12)
+        options = ([[word], [], ["changed"], [word, "added"]] for word in wording)
+        edited = [word for each in options for word in draw.choices(each, [1 - 3 * rate, *[rate] * 3])[0]]
+        words = [*draw.choices(common, k=25), *edited, *draw.choices(common, k=25)]
+        texts.append(" ".join(words))
+        expected.append([])
+        for name, template in wordings.items():
+            _, matched, start, end = best_alignment(template, words)
+            span = len(" ".join([*words[:start], ""])), len(" ".join(words[:end]))
+            expected[-1] += [(name, matched / len(template), *span)] * (matched / len(template) >= 0.8)
+    assert 0 < expected.count([]) < 12
+    templates = [LicenseTemplate(name, " ".join(words)) for name, words in wordings.items()]
+    assert scan(spark, *texts, templates=templates) == expected
+
+
+def test_a_long_license_without_its_appendix_is_that_license_and_no_other(spark):
+    appendix = r"END OF TERMS AND CONDITIONS|ADDENDUM: How|(?i:Exhibit A -)"
+    found = scan(spark, *(re.split(appendix, text)[0] for text in FULL_TEXTS.values()))
+    assert [[match.license for match in matches] for matches in found] == [[name] for name in FULL_TEXTS]
+
+
+def test_a_cut_or_edited_long_license_gives_its_coverage_and_span(spark):
+    words = re.findall("[A-Za-z0-9]+", FULL_TEXTS["GPL-3.0"])
+    # Cut and edited for the test.
+    second_half = " ".join(words[len(words) // 2 :])
+    edited = " ".join("changed" if at % 10 == 5 else word for at, word in enumerate(words[:5_001]))
+    before = f"{prose(1, 40)} "
+    (cut,), (changed,) = scan(spark, *(f"{before}{text} {prose(2, 40)}" for text in (second_half, edited)))
+    assert cut == ("GPL-3.0", pytest.approx(0.5, abs=1e-3), len(before), len(before + second_half))
+    share = pytest.approx(4_501 / len(words), abs=1e-3)
+    assert changed == ("GPL-3.0", share, len(before), len(before + edited))
+
+
+def test_spdx_expressions_name_each_known_license(spark):
+    expected = {
+        "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+        "MIT AND GPL-3.0": ["MIT", "GPL-3.0"],
+        "(GPL-2.0+ WITH Some-exception) OR (Zlib and lgpl-2.1-or-later) */": ["GPL-2.0", "LGPL-2.1"],
+        "GPL-3.0-only\nor MIT, on the next line": ["GPL-3.0"],
+        "CC-BY-NC-3.0": [],
+    }
+    texts = [f"// SPDX-License-Identifier: {expression}" for expression in expected]
+    found = scan(spark, *texts)
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+    assert texts[1][found[1][1].start : found[1][1].end] == "GPL-3.0"
+
+
 def test_banded_alignment_equals_plain_dynamic_programming():
     draw = np.random.default_rng(0)
     template, passages = draw.integers(0, 5, 20), draw.integers(0, 5, (200, 28))
