@@ -30,6 +30,7 @@ def contamination(
     Null and empty texts have no words, on either side, and texts of any length count whole. Every row is
     judged by itself, also with a null or repeated id. Repeated items count once, and an item without an id
     hits words but isn't listed in `item_ids`. Other columns are ignored. An empty benchmark hits nothing.
+    A long text takes some twenty times its size in one task's memory.
     """
     if isinstance(docs, DataFrame):
         docs = PositionalIndex.build(docs, new_folder(docs.sparkSession, "word-index"))

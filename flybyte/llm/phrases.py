@@ -4,23 +4,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from flybyte.llm.arrays import bounded_slices, expand_ranges, offsets_of
+from flybyte.llm.arrays import bounded_slices, expand_ranges, offsets_of, row_numbers
 from flybyte.llm.words import split_words
 
 _PHRASES_PER_PASS = 1 << 16
 _CANDIDATES_PER_PASS = 1 << 20
 _POSITION_BITS = 32
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Postings:
-    """The positions of terms that are numbered from 0."""
-
-    def __init__(self, terms: np.ndarray, positions: np.ndarray, n_terms: int) -> None:
-        self.counts = np.bincount(terms, minlength=n_terms)
-        self._offsets = offsets_of(self.counts)
-        entries = terms.astype(np.int64) << _POSITION_BITS | positions
-        self._entries = np.append(np.sort(entries), np.iinfo(np.int64).max)
+    """The position lists of some terms, which are numbered from 0. The next number stands for any other."""
+
+    def __init__(self, terms: pa.Array, positions: np.ndarray, offsets: np.ndarray) -> None:
+        self._terms, self._offsets = terms, offsets
+        self.counts = np.append(np.diff(offsets), 0).astype(np.int32)
+        numbers = row_numbers(offsets)
+        self._entries = np.append(numbers << _POSITION_BITS | positions, np.iinfo(np.int64).max)
+        self._term_at = np.full(positions.max(initial=0) + 2, -1, np.int32)
+        self._term_at[positions] = numbers
+
+    def numbers_of(self, terms: pa.Array) -> np.ndarray:
+        """The number of each term."""
+        return pc.index_in(terms, self._terms).fill_null(len(self._terms)).to_numpy()
+
+    def occur_at(self, terms: np.ndarray, positions: np.ndarray, slop: int) -> np.ndarray:
+        """Whether each term stands at a position, or up to `slop` later."""
+        if slop:
+            return self.distance_to(terms, positions) <= slop
+        return self._term_at.take(positions, mode="clip") == terms
 
     def positions_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every position of any of `terms`: the index into `terms`, and the position."""
@@ -29,29 +44,31 @@ class Postings:
 
     def distance_to(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How far each term's next occurrence lies from a position on; billions if there is none."""
-        wanted = (terms << _POSITION_BITS) + positions
+        wanted = (terms.astype(np.int64) << _POSITION_BITS) + positions
         return self._entries[np.searchsorted(self._entries, wanted)] - wanted
 
 
 class PhraseSet:
-    """Every window of consecutive words in a block of items; a shorter item is one phrase."""
+    """The distinct windows of consecutive words in each of some items; a shorter item is one phrase."""
 
-    def __init__(self, items: pa.Table, window_words: int) -> None:
-        words = split_words(items["text"].combine_chunks())
+    def __init__(self, items: pa.RecordBatch, window_words: int) -> None:
+        words = split_words(items["text"])
         coded = words.terms.dictionary_encode()
-        self.item_ids, self.terms = items["item_id"].combine_chunks(), coded.dictionary
-        self._codes = coded.indices.to_numpy().astype(np.int64)
-        self._offsets = words.offsets
-        self._widths = np.minimum(np.diff(words.offsets), window_words)
+        self.item_ids, self._terms = items["item_id"], coded.dictionary.cast(pa.binary())
+        self._codes = coded.indices.to_numpy()
+        self._windows = []
+        widths = np.minimum(np.diff(words.offsets), window_words)
+        for width in np.unique(widths[widths > 0]):
+            chosen = np.flatnonzero(widths == width)
+            owners, starts = expand_ranges(words.offsets[chosen], words.offsets[chosen + 1] - width + 1)
+            kept = self._first_copies(owners, starts, width)
+            self._windows.append((width, *np.stack([chosen[owners], starts])[:, kept].astype(np.int32)))
 
     def occurrences(self, postings: Postings, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of item number, start and end of every occurrence of a phrase."""
-        for items, phrases in self._phrases():
-            possible = postings.counts[phrases].all(axis=1)
-            distinct = np.unique(np.column_stack([items, phrases])[possible], axis=0)
-            items, phrases = distinct[:, 0], distinct[:, 1:]
+        for items, phrases in self._possible_phrases(postings):
             counts = postings.counts[phrases]
-            for some in bounded_slices(counts.min(axis=1) * (slop + 1), _CANDIDATES_PER_PASS):
+            for some in bounded_slices(counts.min(axis=1).astype(int) * (slop + 1), _CANDIDATES_PER_PASS):
                 found, starts = _intersect(postings, phrases[some], counts[some].argsort(axis=1), slop)
                 if slop:
                     found, starts, ends = _in_order(postings, phrases[some], found, starts, slop)
@@ -59,14 +76,28 @@ class PhraseSet:
                     ends = starts + phrases.shape[1]
                 yield items[some][found], starts, ends
 
-    def _phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of equally long phrases: their item numbers, and their terms as a matrix."""
-        for width in np.unique(self._widths[self._widths > 0]):
-            items = np.flatnonzero(self._widths == width)
-            owners, starts = expand_ranges(self._offsets[items], self._offsets[items + 1] - width + 1)
-            for first in range(0, len(starts), _PHRASES_PER_PASS):
-                some = slice(first, first + _PHRASES_PER_PASS)
-                yield items[owners[some]], self._codes[starts[some, None] + np.arange(width)]
+    def _first_copies(self, owners: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        """Which windows don't repeat one of the same item. Sorting by a hash brings repeats together."""
+        hashes = owners.astype(np.uint64) << _POSITION_BITS
+        for offset in range(width):
+            hashes = (hashes + self._codes[starts + offset].astype(np.uint64)) * _MULTIPLIER
+        order = np.argsort(hashes)
+        tied = np.flatnonzero(np.diff(hashes[order]) == 0)
+        before, after = order[tied], order[tied + 1]
+        repeats = owners[before] == owners[after]
+        for offset in range(width):
+            repeats &= self._codes[starts[before] + offset] == self._codes[starts[after] + offset]
+        return np.bincount(after[repeats], minlength=len(starts)) == 0
+
+    def _possible_phrases(self, postings: Postings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of equally long phrases whose terms all occur: their items, and their terms as a matrix."""
+        numbers = postings.numbers_of(self._terms)[self._codes]
+        n_absent = offsets_of(postings.counts[numbers] == 0)
+        for width, items, starts in self._windows:
+            possible = np.flatnonzero(n_absent[starts + width] == n_absent[starts])
+            for first in range(0, len(possible), _PHRASES_PER_PASS):
+                some = possible[first : first + _PHRASES_PER_PASS]
+                yield items[some], sliding_window_view(numbers, width)[starts[some]]
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
@@ -89,7 +120,8 @@ def _intersect(
     candidates, starts = expand_ranges((latest - slop).clip(0), (latest + 1).clip(0))
     found = found[candidates]
     for offsets in rarest_first.T[1:]:
-        near = postings.distance_to(phrases[found, offsets[found]], starts + offsets[found]) <= slop
+        own = offsets[found]
+        near = postings.occur_at(phrases[found, own], starts + own, slop)
         found, starts = found[near], starts[near]
     return found, starts
 

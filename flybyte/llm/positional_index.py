@@ -5,7 +5,8 @@ So a very common word is spread over all segments, and a phrase is found within
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flybyte.llm.arrays import flat_values, list_array, offsets_of, row_numbers
+from flybyte.llm.arrays import flat_values, list_array, offsets_of
 from flybyte.llm.corpus import DOCUMENT_KEY, document_id, document_key, utf8_text
 from flybyte.llm.phrases import PhraseSet, Postings, merge_spans
-from flybyte.llm.tasks import WorkerValue, text_slices
+from flybyte.llm.tasks import text_slices
 from flybyte.llm.words import split_words
+from flybyte.operators.bloom import BloomFilter
+from flybyte.sources.scratch import materialize_counting
 
 SEGMENT_BYTES = 4 << 20
-QUERY_BLOCK_BYTES = 4 << 20
+QUERY_BLOCK_BYTES = 32 << 20
 
 # A row with a term lists its positions. A row without one is a document: its positions are that of its
 # first word and the one after its last. One table for both commits them together.
@@ -60,23 +63,28 @@ class PositionalIndex:
         row per `segment`, `document`, `item_id` as a string, and stretch of words from `start` to before
         `end` that the item's occurrences cover.
 
-        Items are measured and broadcast in blocks of about `block_bytes`, each with a pass of its own.
+        The index is scanned once, for the items' terms. Its segments are dealt to lanes and the items to
+        blocks of about `block_bytes`. A task holds one block while the segments of one lane stream past.
         """
-        texts = items.select(F.col("item_id").cast("string"), utf8_text().alias("text"))
-        total = texts.agg(F.zeroifnull(F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES))).first()[0]
-        n_blocks = total // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        blocks = (texts.where(block == number).toArrow() for number in range(n_blocks))
-        return reduce(DataFrame.union, (self._search(PhraseSet(rows, window_words), slop) for rows in blocks))
-
-    def _search(self, phrases: PhraseSet, slop: int) -> DataFrame:
-        spark = self._rows.sparkSession
-        terms = spark.createDataFrame(pa.table({"term": phrases.terms.cast(pa.binary())}), "term binary")
-        wanted = self._rows.join(F.broadcast(terms), "term", "left_semi")
-        rows = wanted.unionByName(self._rows.where(F.col("term").isNull())).drop("doc_id", "key")
-        shared = WorkerValue(spark, phrases)
-        return rows.groupBy("segment").applyInArrow(
-            lambda segment: _search_segment(segment, shared.get(), slop), _MATCHES
+        texts, n_bytes = materialize_counting(
+            items.select(F.col("item_id").cast("string"), utf8_text().alias("text")).distinct(),
+            F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES),
+        )
+        terms, n_terms = materialize_counting(texts.mapInArrow(_wanted_terms, "term binary").distinct())
+        wanted = BloomFilter.of(terms, n_terms).passing(self._rows.drop("doc_id", "key"))
+
+        n_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_lanes, n_blocks = min(n_tasks, self._rows.rdd.getNumPartitions()) or 1, n_bytes // block_bytes + 1
+        n_cells = n_lanes * n_blocks
+        block, lane = F.pmod(F.hash("item_id", "text"), n_blocks), F.pmod(F.hash("segment"), n_lanes)
+        of_block = F.sequence(block * n_lanes, (block + 1) * n_lanes - 1)
+        of_lane = F.sequence(lane, F.lit(n_cells - 1), F.lit(n_lanes))
+        return (
+            wanted.withColumn("cell", F.explode(of_lane))
+            .unionByName(texts.withColumn("cell", F.explode(of_block)), allowMissingColumns=True)
+            .repartitionById(n_cells, "cell")
+            .sortWithinPartitions("segment")
+            .mapInArrow(partial(_search_lane, window_words=window_words, slop=slop), _MATCHES)
         )
 
 
@@ -112,14 +120,38 @@ def _index_segments(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> It
         )
 
 
-def _search_segment(rows: pa.Table, phrases: PhraseSet, slop: int) -> pa.Table:
-    documents = rows.filter(pc.field("term").is_null()).sort_by("document")
-    extents = flat_values(documents["positions"])[0].reshape(-1, 2)
-    lists = rows.filter(pc.field("term").is_valid())
-    codes = pc.index_in(lists["term"], phrases.terms).to_numpy()
-    positions, offsets = flat_values(lists["positions"])
-    postings = Postings(codes[row_numbers(offsets)], positions, len(phrases.terms))
+def _wanted_terms(items: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items' terms, and the null that stands for the rows of the documents."""
+    for some in text_slices(items):
+        terms = split_words(some["text"]).terms.unique().cast(pa.binary())
+        yield pa.record_batch({"term": pa.concat_arrays([terms, pa.nulls(1, pa.binary())])})
+
+
+def _search_lane(batches: Iterable[pa.RecordBatch], window_words: int, slop: int) -> Iterator[pa.RecordBatch]:
+    """The rows come sorted: first the items, which have no segment, and then segment after segment."""
+    phrase_sets: list[PhraseSet] = []
+    for segment, pieces in groupby(_cut_at_segments(batches), lambda piece: piece["segment"][0].as_py()):
+        rows = pa.Table.from_batches(pieces)
+        if segment is None:
+            items = text_slices(rows.combine_chunks().to_batches())
+            phrase_sets = [PhraseSet(some, window_words) for some in items]
+            continue
+        documents = rows.filter(pc.field("term").is_null()).sort_by("document")
+        extents = flat_values(documents["positions"])[0].reshape(-1, 2)
+        lists = rows.filter(pc.field("term").is_valid())
+        postings = Postings(lists["term"].combine_chunks(), *flat_values(lists["positions"]))
+        yield from (_search_segment(segment, extents, postings, phrases, slop) for phrases in phrase_sets)
+
+
+def _cut_at_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["segment"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
 
+def _search_segment(
+    segment: int, extents: np.ndarray, postings: Postings, phrases: PhraseSet, slop: int
+) -> pa.RecordBatch:
     spans = np.empty((3, 0), np.int64)
     for found, starts, ends in phrases.occurrences(postings, slop):
         owners = np.searchsorted(extents[:, 0], starts, "right") - 1
@@ -127,9 +159,9 @@ def _search_segment(rows: pa.Table, phrases: PhraseSet, slop: int) -> pa.Table:
         new = np.stack([owners * len(phrases.item_ids) + found, starts, ends])[:, inside]
         spans = merge_spans(np.concatenate([spans, new], axis=1))
     owners, items = np.divmod(spans[0], len(phrases.item_ids))
-    return pa.table(
+    return pa.record_batch(
         {
-            "segment": np.full(len(owners), rows["segment"][0].as_py()),
+            "segment": np.full(len(owners), segment),
             "document": owners.astype(np.int32),
             "item_id": phrases.item_ids.take(items),
             "start": (spans[1] - extents[owners, 0]).astype(np.int32),
