@@ -4,11 +4,13 @@ The sample's nearest-neighbour graph is cut into equal parts that sever few edge
 then learns those parts, which extends them to every vector.
 """
 
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from flybyte.llm.arrays import ranks_within
+from flybyte.llm.arrays import offsets_of, ranks_within
 
 _NEIGHBOURS = 10
 _ROWS_PER_PASS = 512
@@ -20,14 +22,38 @@ _RIDGE = 1e-4
 
 
 class Router(NamedTuple):
-    """A linear softmax classifier over directions."""
+    """A linear softmax classifier over directions. Each class is a partition, or has an `inner` router."""
 
     weights: np.ndarray
     biases: np.ndarray
-
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector, the log-probability of each partition, up to a constant."""
-        return directions(vectors) @ self.weights + self.biases
+    inner: tuple["Router", ...] = ()
+
+    @property
+    def n_partitions(self) -> int:
+        """The number of classes that aren't divided further."""
+        return sum(router.n_partitions for router in self.inner) or len(self.biases)
+
+    def refined(self, routers: Iterator["Router"]) -> "Router":
+        """This router with each of its partitions divided by the next of `routers`."""
+        inner = (router.refined(routers) for router in self.inner)
+        return self._replace(inner=tuple(inner) or tuple(islice(routers, len(self.biases))))
+
+    def log_probabilities(self, points: np.ndarray) -> np.ndarray:
+        """Per unit vector, those of all partitions."""
+        own = points @ self.weights + self.biases
+        own -= np.logaddexp.reduce(own, axis=1, keepdims=True)
+        parts = [own[:, [at]] + router.log_probabilities(points) for at, router in enumerate(self.inner)]
+        return np.hstack(parts) if parts else own
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        """Per unit vector, the partition reached by taking the most probable class at each level."""
+        classes = (points @ self.weights + self.biases).argmax(axis=1)
+        if not self.inner:
+            return classes
+        partitions = offsets_of([router.n_partitions for router in self.inner])[classes]
+        for chosen in np.unique(classes):
+            partitions[classes == chosen] += self.inner[chosen].place(points[classes == chosen])
+        return partitions
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flybyte.llm.arrays import binary_array, bounded_slices, flat_values, list_array, offsets_of, ranks_within
-from flybyte.llm.learned_partitions import Router, fit_router
+from flybyte.llm.learned_partitions import Router, directions, fit_router
 from flybyte.llm.tasks import sliced_udf
 from flybyte.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ PARTITION_ROWS = 20_000
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 256
 BLOCK_VALUES = 1 << 21
+MAX_ROUTER_BYTES = 512 << 20
 
 _MIN_SAMPLE_PER_PARTITION = 16
 _SCORES_PER_PASS = 1 << 20
@@ -52,25 +53,60 @@ class PartitionIndex:
     ) -> "PartitionIndex":
         """Learn the partitions from a repeatable sample of at most `sample_rows`, and index every row.
 
-        By default there is a partition per `PARTITION_ROWS` rows, and at least `MIN_PARTITIONS`. The number
-        is rounded down to a power of two that the sample can support.
+        By default there is a partition per `PARTITION_ROWS` rows, and `MIN_PARTITIONS` if the sample allows.
+        The number is rounded down to a power of two. Where one sample can't support so many, partitions are
+        divided again, each by a sample of its own, until there are at least that many. It is an error if the
+        vectors are too few or too alike for a number that was asked for.
         """
         usable = _usable(vectors)
-        values, offsets = flat_values(_drawn(usable, sample_rows, seed)["embedding"])
-        lengths = np.diff(offsets)
-        dimension = int(np.bincount(lengths, minlength=2)[1:].argmax()) + 1
-        sample = np.unique(values[np.repeat(lengths == dimension, lengths)].reshape(-1, dimension), axis=0)
-        n_partitions = n_partitions or max(MIN_PARTITIONS, vectors.count() // PARTITION_ROWS)
-        supported = max(1, min(n_partitions, len(sample) // _MIN_SAMPLE_PER_PARTITION))
-        router = fit_router(sample, supported.bit_length() - 1, seed)
+        drawn = _drawn(usable, sample_rows, seed)["embedding"]
+        dimension = int(np.bincount(np.diff(flat_values(drawn)[1]), minlength=2)[1:].argmax()) + 1
+        n_rows, n_misfits = usable.agg(F.count("*"), F.count_if(F.size("embedding") != dimension)).first()
+        if n_misfits:
+            log.warning("%d vectors don't have %d components and are left out", n_misfits, dimension)
+        needed = 1 << _levels(n_partitions or n_rows // PARTITION_ROWS)
+        if 2 * needed * dimension * np.float32().nbytes > MAX_ROUTER_BYTES:
+            raise ValueError(f"a router to {needed} partitions is too large for the tasks; ask for fewer")
+
+        router = _fit(drawn, dimension, _levels(n_partitions or max(needed, MIN_PARTITIONS)), seed)
+        index = cls._placed(_one_per_id(usable, dimension), router)
+        while len(index.sizes) < needed:
+            router = index.router.refined(index._inner_routers(needed, sample_rows, seed))
+            if router.n_partitions == len(index.sizes):
+                shortfall = f"the vectors allow only {router.n_partitions} of {needed} partitions"
+                if n_partitions:
+                    raise ValueError(shortfall)
+                log.warning(shortfall)
+                break
+            index = cls._placed(index.rows, router)
+        return index
 
+    @classmethod
+    def _placed(cls, rows: DataFrame, router: Router) -> "PartitionIndex":
         def place(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_matrix(embeddings)).argmax(axis=1), pa.int32())
+            return pa.array(router.place(directions(_matrix(embeddings))), pa.int32())
 
-        partition = sliced_udf(place, "int")("embedding")
-        rows = materialize(_one_per_id(usable, dimension).withColumn("partition", partition))
+        rows = materialize(rows.withColumn("partition", sliced_udf(place, "int")("embedding")))
         return cls(rows, router, _count_by_partition(rows, router))
 
+    def _inner_routers(self, n_wanted: int, sample_rows: int, seed: int) -> Iterator[Router]:
+        """For each partition, a router to its share of `n_wanted`, fitted on about `sample_rows`."""
+        dimension, sizes = len(self.router.weights), self.sizes
+        levels = np.ceil(np.log2((sizes * n_wanted / max(sizes.sum(), 1)).clip(1))).astype(int)
+
+        def fit_inside(rows: pa.Table) -> pa.Table:
+            partition = rows["partition"][:1]
+            weights, biases, _ = _fit(rows["embedding"], dimension, int(levels[partition[0].as_py()]), seed)
+            return pa.table({"partition": partition, "values": [np.float32(np.append(weights, biases))]})
+
+        draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(sizes.tolist())[F.col("partition")])
+        samples = self.rows.where(draw < sample_rows).groupBy("partition")
+        fitted = samples.applyInArrow(fit_inside, "partition int, values array<float>").toArrow()
+        found = dict(zip(fitted["partition"].to_pylist(), fitted["values"].to_numpy(), strict=True))
+        for partition in range(len(sizes)):
+            values = found.get(partition, np.zeros(dimension + 1, np.float32)).reshape(dimension + 1, -1)
+            yield Router(values[:-1], values[-1])
+
     def recall_curve(self, queries: DataFrame, k: int, n_queries: int = CALIBRATION_QUERIES) -> np.ndarray:
         """The recall of 1, 2, ... probes, by brute force over all rows for a sample of the queries."""
         sample = _drawn(self._prepared(queries), n_queries, seed=0)
@@ -148,9 +184,22 @@ def _drawn(rows: DataFrame, limit: int, seed: int) -> pa.Table:
     return chosen.orderBy(draw, "embedding").limit(limit).toArrow()
 
 
+def _levels(n_partitions: int) -> int:
+    """How often a set can be halved without exceeding a number of parts."""
+    return max(n_partitions, 1).bit_length() - 1
+
+
+def _fit(embeddings: pa.ChunkedArray, dimension: int, levels: int, seed: int) -> Router:
+    """A router to 2 ** `levels` partitions, or to as many as the sample's distinct vectors support."""
+    values, offsets = flat_values(embeddings)
+    lengths = np.diff(offsets)
+    sample = np.unique(values[np.repeat(lengths == dimension, lengths)].reshape(-1, dimension), axis=0)
+    return fit_router(sample, min(levels, _levels(len(sample) // _MIN_SAMPLE_PER_PARTITION)), seed)
+
+
 def _count_by_partition(rows: DataFrame, router: Router) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(len(router.biases))])
+    return np.array([counts.get(partition, 0) for partition in range(router.n_partitions)])
 
 
 def _in_blocks(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
@@ -169,14 +218,17 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _most_probable_first(router: Router, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.argsort(-router.logits(_matrix(embeddings)), axis=1, kind="stable")
+    return np.argsort(-router.log_probabilities(directions(_matrix(embeddings))), axis=1, kind="stable")
 
 
 def _route(embeddings: pa.Array, router: Router, sizes: np.ndarray, n_probes: int, k: int) -> pa.Array:
-    order = _most_probable_first(router, embeddings)
-    rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-    probed = ((np.arange(len(sizes)) < n_probes) | (rows_before <= k)) & (sizes[order] > 0)
-    return list_array(order[probed].astype(np.int32), offsets_of(probed.sum(axis=1)))
+    lists = []
+    for some in bounded_slices(np.full(len(embeddings), len(sizes)), _SCORES_PER_PASS):
+        order = _most_probable_first(router, embeddings[some])
+        rows_before = sizes[order].cumsum(axis=1) - sizes[order]
+        probed = ((np.arange(len(sizes)) < n_probes) | (rows_before <= k)) & (sizes[order] > 0)
+        lists.append(list_array(order[probed].astype(np.int32), offsets_of(probed.sum(axis=1))))
+    return pa.concat_arrays(lists)
 
 
 def _scan(batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from flybyte.llm import neighbours
 from flybyte.llm.learned_partitions import balanced_parts, directions, neighbour_graph
 from flybyte.llm.neighbours import PartitionIndex
 from flybyte.llm.queries import nearest_neighbours, read_table
@@ -18,10 +19,10 @@ def clustered(n_rows: int) -> np.ndarray:
     return (centres + 0.3 * random.standard_normal(centres.shape)) * random.uniform(0.8, 1.25, (n_rows, 1))
 
 
-def exact(vectors: np.ndarray, k: int) -> list[tuple]:
-    """Query, rank and neighbour for every twentieth vector."""
+def exact(vectors: np.ndarray, k: int, every: int = 20) -> list[tuple]:
+    """Query, rank and neighbour for every twentieth vector, or as told."""
     found = []
-    for query in range(0, len(vectors), 20):
+    for query in range(0, len(vectors), every):
         order = np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")
         found += [(query, rank, int(row)) for rank, row in enumerate(order[order != query][:k], start=1)]
     return found
@@ -32,10 +33,10 @@ def recall(found: list, truth: list[tuple]) -> float:
 
 
 def test_parts_are_balanced_and_cut_few_edges():
-    neighbours = neighbour_graph(directions(clustered(2_001)))
-    parts = balanced_parts(neighbours, 3, np.random.default_rng(0))
+    graph = neighbour_graph(directions(clustered(2_001)))
+    parts = balanced_parts(graph, 3, np.random.default_rng(0))
     assert sorted(set(np.bincount(parts))) == [250, 251]
-    assert (parts[neighbours] != parts[:, None]).mean() < 0.15
+    assert (parts[graph] != parts[:, None]).mean() < 0.15
 
 
 def test_a_few_probes_suffice_where_the_data_has_structure(spark):
@@ -48,6 +49,22 @@ def test_a_few_probes_suffice_where_the_data_has_structure(spark):
     assert index.recall_curve(queries, 10)[2] == pytest.approx(measured)
 
 
+def test_the_partitions_follow_the_rows_beyond_what_one_sample_supports(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PARTITION_ROWS", 40)
+    vectors = clustered(42_000)
+    rows = table(spark, enumerate(vectors.tolist()))
+    index, queries = PartitionIndex.build(rows, sample_rows=1_100), rows.where("vec_id % 400 = 0")
+    assert len(index.sizes) >= 1_024
+    assert index.sizes.sum() == len(vectors)
+    assert index.recall_curve(queries, 10)[len(index.sizes) // 8] > 0.9
+    assert recall(index.search(queries, 10).collect(), exact(vectors, 10, every=400)) > 0.9
+
+
+def test_a_number_of_partitions_that_cannot_be_met_is_refused(spark):
+    with pytest.raises(ValueError, match="of 64 partitions"):
+        PartitionIndex.build(table(spark, enumerate(clustered(40).tolist())), 64)
+
+
 def test_probing_everything_in_small_blocks_is_exact_despite_many_copies(spark):
     vectors = clustered(600)
     vectors[::3] = vectors[0]
@@ -57,13 +74,14 @@ def test_probing_everything_in_small_blocks_is_exact_despite_many_copies(spark):
     assert sorted(row[:3] for row in found.collect()) == exact(vectors, 5)
 
 
-def test_odd_rows_take_no_part(spark):
+def test_odd_rows_take_no_part(spark, caplog):
     usable = [*[(1, [1.0, 0.0])] * 2, (2, [2.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
     faulty = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     vectors = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(faulty, 10)])
     rows = with_clashing_columns(vectors, "partition")
     found = PartitionIndex.build(rows).search(rows.where("vec_id is null or vec_id not between 2 and 4"), 20)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
+    assert "1 vectors don't have 2 components" in caplog.text
 
 
 def test_an_empty_side_gives_nothing(spark):
