@@ -12,7 +12,6 @@ import numpy as np
 from flybyte.llm.text_features import SparseRows
 
 _NEW_FEATURES_PER_ROUND = 100
-_MAX_ROUNDS = 30
 _MAX_STEPS = 150
 _MEMORY = 10
 _TOLERANCE = 1e-6
@@ -44,7 +43,7 @@ def fit_ordinal(cells: SparseRows, ratings: np.ndarray, penalty: float) -> Ordin
     """Minimize the negative log-likelihood plus `penalty` times the sum of absolute weights.
 
     Few features earn a weight. So each round fits only those, and then admits the others whose gradient
-    outweighs the penalty most, until there are none.
+    outweighs the penalty most. It ends at the optimum: when there are none, or they lower the loss no more.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     n_cuts = len(grades) - 1
@@ -52,12 +51,19 @@ def fit_ordinal(cells: SparseRows, ratings: np.ndarray, penalty: float) -> Ordin
     start = np.log(below / (1 - below))
     parameters = np.concatenate([start[:1], np.log(np.diff(start))])
     active, scores = np.empty(0, np.int64), np.zeros(len(levels))
-    for _ in range(_MAX_ROUNDS if n_cuts else 0):
-        pull = _gradient_sizes(cells, _likelihood(scores, parameters[:n_cuts], levels)[1])
+    least_loss = np.inf
+    while n_cuts:
+        loss, slopes, _ = _likelihood(scores, parameters[:n_cuts], levels)
+        weights = parameters[n_cuts:]
+        loss += penalty * np.abs(weights).sum() + _RIDGE / 2 * weights @ weights
+        if not np.isfinite(loss):
+            raise ArithmeticError("the ordinal fit diverged")
+        pull = _gradient_sizes(cells, slopes)
         pull[active] = 0
         wanting = np.flatnonzero(pull > 1.05 * penalty)
-        if not len(wanting):
+        if not len(wanting) or loss > (1 - _TOLERANCE) * least_loss:
             break
+        least_loss = loss
         admitted = wanting[np.argsort(-pull[wanting], kind="stable")[:_NEW_FEATURES_PER_ROUND]]
         active, parameters = np.append(active, admitted), np.append(parameters, np.zeros(len(admitted)))
         parameters, scores = _fit_active(_columns(cells, active), levels, parameters, n_cuts, penalty)

@@ -1,5 +1,6 @@
 """A quality classifier that learns from graded ratings, by ordinal regression on hashed text."""
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 from functools import partial
@@ -18,6 +19,8 @@ from flybyte.llm.tasks import sliced_udf
 from flybyte.llm.text_features import SparseRows, text_features
 from flybyte.operators.ordered import rows_before
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 5_000
 MAX_CELLS = 8_000_000
 PENALTY = 0.5
@@ -42,7 +45,7 @@ def fit_quality_model(
     One task fits on a repeatable sample of at most `max_examples` rated documents, each whole, and stops
     taking more once they have `max_cells` features together. Ratings without an id, a grade or a document
     are ignored. A document counts once, with its lowest rating and, if its id repeats, its smallest text.
-    With fewer than two grades there is nothing to learn, and the model passes every text.
+    With fewer than two grades there is nothing to learn, which is logged, and the model passes every text.
     """
     rated = (
         ratings.select(document_id(), F.col("grade").cast("double"))
@@ -64,7 +67,10 @@ def fit_quality_model(
         .coalesce(1)
     )
     fitted = examples.mapInArrow(partial(_fit, penalty=penalty), from_arrow_schema(_MODEL)).collect()
-    return OrdinalModel(*fitted[0]) if fitted else OrdinalModel([], [], [], [])
+    model = OrdinalModel(*fitted[0]) if fitted else OrdinalModel([], [], [], [])
+    if len(model.grades) < 2:
+        log.warning("the ratings have only the grades %s, so every text will pass", model.grades)
+    return model
 
 
 def grade_documents(
@@ -75,7 +81,8 @@ def grade_documents(
     `tail_probability` is that of `min_grade` or better, by default of the best grade. A document is
     selected if it reaches `min_probability`. Texts of any length count whole; null and empty ones are
     scored without features and never selected. Rows are scored one by one, whatever their ids, and an
-    empty corpus stays empty. A model without any grades gives a null `expected_grade`.
+    empty corpus stays empty. A model without any grades gives a null `expected_grade`. A long text takes
+    some thirty times its size in one task's memory.
     """
     if min_grade is not None and min_grade > max(model.grades, default=min_grade):
         raise ValueError(f"no rating reached grade {min_grade}")

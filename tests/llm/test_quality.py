@@ -1,16 +1,21 @@
 import json
 import random
+import re
+import zlib
+from collections import Counter
 from dataclasses import asdict
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flybyte.llm import ordinal
 from flybyte.llm.ordinal import OrdinalModel, fit_ordinal
 from flybyte.llm.quality import fit_quality_model, grade_documents, keep_selected
 from flybyte.llm.queries import quality_grades, read_ratings, read_table
-from flybyte.llm.text_features import SparseRows, text_features
+from flybyte.llm.text_features import N_FEATURES, SparseRows, text_features
 from flybyte.sources.scratch import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, plan_of, prose, with_clashing_columns
 
@@ -31,6 +36,59 @@ def graded_texts(ids: range) -> list[tuple[int, str, int]]:
     ]
 
 
+def plain_features(text: bytes) -> Counter:
+    patterns = [rb"[a-z\x80-\xff]", b"[A-Z]", b"[0-9]", b"[ \t\r]", b"\n", b"[.,;:'\"()-]", b"[!?]"]
+    kind_of = {ord(byte): kind for kind, some in enumerate(patterns, 1) for byte in re.findall(some, text)}
+    pairs = Counter(8 * kind_of.get(a, 0) + kind_of.get(b, 0) for a, b in pairwise(text))
+    cells = Counter({column: 8 * (n / pairs.total()) ** 0.5 for column, n in pairs.items()})
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", text.lower())
+    for gap in (1, 2, 3):
+        cells[63 + gap] = 8 * sum(map(bytes.__eq__, words, words[gap:])) / max(len(words), 1)
+
+    def column(form: bytes, seed: int) -> int:
+        return 67 + zlib.crc32(form, seed) % (N_FEATURES - 67)
+
+    cells.update({column(word, 0) for word in words})
+    for seed, size in enumerate((4, 5, 6), 1):
+        most = Counter()
+        for passage in batched(words, 1_024):
+            most |= Counter(column(word[:size], seed) for word in passage if len(word) >= size)
+        shares = {beginning: (n - 1) / min(len(words), 1_024) for beginning, n in most.items()}
+        cells.update({beginning: 1 + 4 * share / (share + 0.01) for beginning, share in shares.items()})
+    return +cells
+
+
+def test_features_equal_those_of_a_plain_count():
+    texts = [(text or "").encode() for _, text in ODD_DOCUMENTS] + [b"No! No, no? 12 a b a b a"]
+    found = [Counter() for _ in texts]
+    for row, column, value in zip(*text_features(pa.array(texts, pa.binary())), strict=True):
+        found[row][column] += value
+    assert found == [pytest.approx(dict(plain_features(text))) for text in texts]
+
+
+def test_the_fit_reaches_the_optimum_of_a_plain_dense_descent_however_many_rounds_it_takes(monkeypatch):
+    monkeypatch.setattr(ordinal, "_NEW_FEATURES_PER_ROUND", 1)
+    draw = np.random.default_rng(1)
+    matrix = draw.normal(size=(400, 50)) * (draw.random((400, 50)) < 0.3)
+    grades = np.digitize(matrix @ draw.normal(size=50) + draw.logistic(size=400), [-1, 1])
+
+    def loss(point: np.ndarray) -> float:
+        tails = 1 / (1 + np.exp([-np.inf, *point[:2], np.inf] - (matrix @ point[2:])[:, None]))
+        return -np.log(-np.diff(tails)[range(400), grades]).sum() + 0.005 * point[2:] @ point[2:]
+
+    best, penalties, rate = np.array([(-1, 0, 0.003), (1, 0, 0.003), *[(0, 1, 0.02)] * 50]).T
+    for _ in range(300):
+        best -= rate * (np.array([loss(best + nudge) for nudge in 1e-6 * np.eye(52)]) - loss(best)) / 1e-6
+        best = np.sign(best) * (np.abs(best) - rate * penalties).clip(0)
+
+    cells = SparseRows(*np.nonzero(matrix), matrix[matrix != 0])
+    fitted = fit_ordinal(cells, grades, penalty=1.0)
+    point = np.array([*fitted.thresholds, *np.bincount(fitted.features, fitted.weights, 50)])
+    assert len(fitted.features) > 35
+    assert point == pytest.approx(best, abs=0.02)
+    assert fitted.scores(cells, 400) == pytest.approx(matrix @ point[2:])
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     rows = graded_texts(range(400))
@@ -86,11 +144,12 @@ def test_odd_rows_are_graded_whole_and_without_a_shuffle(spark, model):
 
 
 @pytest.mark.parametrize("known", [[], [(1, 3)]])
-def test_without_two_grades_every_text_passes(spark, known):
+def test_without_two_grades_every_text_passes(spark, known, caplog):
     docs = corpus(spark, [(1, "some text"), (2, None)])
     blank = fit_quality_model(docs, ratings(spark, known))
     assert [row.doc_id for row in keep_selected(docs, blank).collect()] == [1]
     assert grade_documents(corpus(spark, []), blank).collect() == []
+    assert "every text will pass" in caplog.text
 
 
 def test_a_recurring_word_family_is_told_from_a_chance_mention(spark):
@@ -134,3 +193,6 @@ def test_query_grades_every_document(spark, tiny_data):
     rows = quality_grades(spark, tiny_data).collect()
     assert len({row.doc_id for row in rows}) == read_table(spark, tiny_data, "documents").count()
     assert all(0 <= row.expected_grade <= 2 and row.selected == (row.tail_probability >= 0.5) for row in rows)
+    selected, known = {row.doc_id for row in rows if row.selected}, read_ratings(spark, tiny_data).collect()
+    assert np.mean([row.doc_id in selected for row in known if row.grade == 2]) > 0.95
+    assert np.mean([row.doc_id in selected for row in known if row.grade < 2]) < 0.1
