@@ -12,7 +12,7 @@ regrouped by each member's rarest shingles, of which any two similar sets have o
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ MIN_PERCENT = 80
 CROWD_SIZE = 32
 
 _PIVOT_GROWTH = 32
-_PAIRS_PER_CELL = 1 << 18
+_CELL = ["bucket", "row", "column"]
+_CELL_SIDE = 128
 _SHINGLES_PER_CELL = 1 << 19
 _SIGNED = "struct<digest:binary,size:long,buckets:array<long>,sketch:array<long>>"
 # `reach` is the largest overlap that a member can have with another one that it first meets in this bucket.
@@ -148,22 +149,29 @@ def _is_pivot(n_pivots: int) -> Column:
 
 
 def _pivot_pairs(members: DataFrame, n_pivots: int, scheme: MinMaxScheme) -> DataFrame:
-    """The pairs of a pivot and a member of another component that sizes and sketches don't rule out."""
-    n_members = F.col("n_members")
-    n_cells = F.ceil(n_members / _PAIRS_PER_CELL * F.least(n_members, F.lit(n_pivots)))
-    own_cell, every_cell = F.pmod(F.hash("node"), n_cells), F.explode(F.sequence(F.lit(0), n_cells - 1))
+    """The pairs of a pivot and a member of another component that sizes and sketches don't rule out.
+
+    They meet in a grid over each bucket, so that no task has many of either.
+    """
+    n_rows = F.ceil(F.col("n_members") / _CELL_SIDE)
+    n_columns = F.least(n_rows, F.lit(ceil(n_pivots / _CELL_SIDE)))
     # The count is stated, or Spark would merge these partitions by their bytes and not by their pairs.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_cells(rows: DataFrame, cell: Column, name: str) -> DataFrame:
-        placed = rows.select("bucket", cell.alias("cell"), F.struct(*_MEMBER).alias(name))
-        return placed.repartition(n_tasks, "bucket", "cell")
+    def dealt(side: DataFrame, name: str, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+        return side.select(
+            "bucket",
+            F.pmod(F.hash("node"), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+            F.struct(*_MEMBER).alias(name),
+        ).repartition(n_tasks, *_CELL)
 
-    spread, pivots = in_cells(members, own_cell, "a"), in_cells(members.where("is_pivot"), every_cell, "b")
+    spread = dealt(members, "a", "row", n_rows, "column", n_columns)
+    pivots = dealt(members.where("is_pivot"), "b", "column", n_columns, "row", n_rows)
     a, b = F.col("a"), F.col("b")
     sizes = a["size"] + b["size"]
     return (
-        spread.join(pivots.hint("shuffle_hash"), ["bucket", "cell"])
+        spread.join(pivots.hint("shuffle_hash"), _CELL)
         .where(a["component"] != b["component"])
         .where(_is_similar(F.least(a["reach"], b["reach"]), sizes, scheme.min_percent))
         .where(scheme.may_be_similar(a["sketch"], b["sketch"]))

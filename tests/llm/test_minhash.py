@@ -95,7 +95,7 @@ def test_bands_follow_the_similarity_and_a_hopeless_one_is_refused():
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("crowd_size", [4, 1_000])
 def test_no_link_is_lost_among_copies_around_the_threshold(spark, monkeypatch, crowd_size):
-    monkeypatch.setattr(minhash, "_PAIRS_PER_CELL", 500)
+    monkeypatch.setattr(minhash, "_CELL_SIDE", 20)
     monkeypatch.setattr(minhash, "_SHINGLES_PER_CELL", 50_000)
     texts = [edited(prose(1, 120), 2 + seed % 2, seed) for seed in range(150)]
     chain = [prose(2, 100)]
