@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flybyte.operators.bloom import BloomFilter
 from flybyte.operators.keyed import fits_broadcast
 
 DOCUMENT_KEY = "struct<id:long,content:long>"
@@ -31,14 +32,17 @@ def document_key() -> Column:
 
 
 def filter_by_keys(docs: DataFrame, listed: DataFrame, keep_listed: bool) -> DataFrame:
-    """The rows of `docs` whose `document_key` is, or isn't, a `key` of `listed`, which is read twice.
+    """The rows of `docs` whose `document_key` is, or isn't, a `key` of `listed`, which is read repeatedly.
 
-    The texts stay where they are if the keys fit a broadcast. Otherwise they are shuffled, but not sorted.
+    The texts stay where they are if the keys fit a broadcast. Otherwise those that may be listed move.
     """
-    keys = listed.select("key.*")
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")
+    keys, how = listed.select("key.*"), "left_semi" if keep_listed else "left_anti"
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key")).select("row", "key.*")
-    return rows.join(keys, keys.columns, "left_semi" if keep_listed else "left_anti").select("row.*")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, how).select("row.*")
+    likely = BloomFilter.of(keys, keys.count())
+    decided = likely.passing(rows).join(keys.hint("shuffle_hash"), keys.columns, how)
+    return (decided if keep_listed else decided.unionByName(likely.failing(rows))).select("row.*")
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

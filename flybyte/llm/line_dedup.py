@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from flybyte.llm.arrays import list_array, offsets_of, row_numbers
 from flybyte.llm.corpus import DOCUMENT_KEY, document_key, unpack, utf8_text
 from flybyte.llm.tasks import text_slices
+from flybyte.operators.bloom import BloomFilter
 from flybyte.operators.keyed import look_up
-from flybyte.sources.scratch import materialize
+from flybyte.sources.scratch import materialize, materialize_counting
 
 MIN_LINES = 3
 MIN_WORDS = 50
@@ -44,19 +45,24 @@ def remove_repeated_lines(
 
     All rows and columns stay. Null and empty texts are unchanged, and a text that loses every line becomes
     empty. Rows with the same id and text are one document and get the same result; other ties in id go by
-    a hash of the text, and null ids come last.
+    a hash of the text, and null ids come last. A long text counts whole and must fit one task's memory
+    several times over. An empty corpus stays empty.
     """
     spans = repeated_runs(docs, min_lines, min_words)
     cuts = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts, n_cut = materialize_counting(cuts)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    # Most documents lose nothing, and their texts stay where they are.
+    edited = BloomFilter.of(cuts.select("key"), n_cut)
+    joined = look_up(edited.passing(rows), cuts.hint("shuffle_hash"), "key")
+    joined = joined.unionByName(edited.failing(rows), allowMissingColumns=True)
     cut, text = F.col("cuts").isNotNull(), F.col("row.text")
     lines = F.when(cut, F.split(text, "\n"))
-    joined = look_up(rows, cuts.hint("shuffle_hash"), "key").withColumn("lines", lines)
     result = F.struct(
         F.when(cut, F.array_join("kept", "\n")).otherwise(text).alias("text"),
         F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).alias("n_lines_removed"),
     )
-    kept = joined.withColumn("kept", _outside(F.col("lines"), F.col("cuts")))
+    kept = joined.withColumn("lines", lines).withColumn("kept", _outside(F.col("lines"), F.col("cuts")))
     return unpack(kept.select("row", result.alias("result")))
 
 

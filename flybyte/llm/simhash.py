@@ -19,7 +19,7 @@ from flybyte.llm.bk_tree import BkTree, build_tree, search_tree
 from flybyte.llm.components import connected_components
 from flybyte.llm.corpus import document_id, document_key, filter_by_keys, utf8_text
 from flybyte.llm.tasks import sliced_udf
-from flybyte.operators.keyed import MAX_BROADCAST_BYTES, look_up
+from flybyte.operators.keyed import MAX_BROADCAST_BYTES, keep_first, look_up
 from flybyte.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     missed. `component_id` is the smallest id that links reach. Texts of any length count whole; null and
     empty ones share fingerprint zero. A row without an id joins its group but never names it, so a group
     of only such rows has a null `component_id`. Repeated rows get equal results, other columns are
-    ignored, and an empty corpus gives no rows.
+    ignored, and an empty corpus gives no rows. A long text takes some twenty times its size in memory.
     """
     signed = materialize(docs.select(document_id(), simhash(shingle_words).alias("fingerprint")))
     classes = _least_per_group(signed, "doc_id", max_distance, shard_size)
@@ -95,6 +95,31 @@ def drop_near_duplicates(
     return filter_by_keys(docs, contested, keep_listed=False).union(repeated_winners.select("row.*"))
 
 
+def drop_edited_near_duplicates(
+    docs: DataFrame,
+    originals: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """Of the documents that were near duplicates before lines were deleted from them, keep the first.
+
+    Deleting repeated lines edits only the later of two near copies, after which they no longer look alike.
+    So documents are grouped by the fingerprints of their `originals`. A row takes part only if an original
+    has its id and all its lines; of several with one id, that with the least fingerprint counts.
+    """
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.hash(line))
+    before = originals.select(document_id(), simhash(shingle_words).alias("fingerprint"), lines.alias("had"))
+    now = docs.select(document_id(), document_key().alias("key"), lines.alias("has"))
+    signed = materialize(
+        look_up(now, keep_first(before, ["doc_id"], ["fingerprint", "had"]), "doc_id", "inner")
+        .where(F.array_size(F.array_except("has", "had")) == 0)
+        .select("key", "fingerprint")
+    )
+    grouped = look_up(signed, _least_per_group(signed, "key", max_distance, shard_size), "fingerprint")
+    return filter_by_keys(docs, materialize(grouped.where("key != least").select("key")), keep_listed=False)
+
+
 def link_fingerprints(
     fingerprints: DataFrame,
     max_distance: int = MAX_DISTANCE,

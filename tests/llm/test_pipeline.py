@@ -1,14 +1,22 @@
+from collections import Counter
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from flybyte.llm.queries import read_table
 from tests.llm import test_decontamination, test_line_dedup, test_simhash
-from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, corpus, huge_text, prose, with_clashing_columns
 
 STAGES = dict(corpus_pipeline.STAGES)
 
 
+def firsts_of_groups(ids, texts):
+    prints = {doc_id: test_simhash.fingerprint_of(texts[doc_id]) for doc_id in ids}
+    links = [(a, b) for a in prints for b in prints if test_simhash.distance(prints[a], prints[b]) <= 2]
+    return set(test_simhash.smallest_reachable(prints, links).values())
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_data, tmp_path, piece_model_path):
     docs = read_table(spark, tiny_data, "documents")
     types, results = docs.dtypes, []
@@ -23,9 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_data, tmp_path,
     labels = read_table(spark, tiny_data, "labels").collect()
     assert sum((row.doc_id in good) == (row.quality > row.toxic) for row in labels) > 0.95 * len(labels)
     assert trimmed == {row[0]: row[1] for row in test_line_dedup.brute_force(good.items(), 3, 50) if row[1]}
-    prints = {doc_id: test_simhash.fingerprint_of(text) for doc_id, text in trimmed.items()}
-    links = [(a, b) for a in prints for b in prints if test_simhash.distance(prints[a], prints[b]) <= 2]
-    assert set(distinct) == set(test_simhash.smallest_reachable(prints, links).values())
+    assert set(distinct) == firsts_of_groups(firsts_of_groups(trimmed, good), trimmed)
     items = read_table(spark, tiny_data, "benchmark").collect()
     hits = test_decontamination.brute_force(distinct.items(), items)
     assert set(clean) == {doc_id for doc_id, n_words, n_hit, _ in hits if not 0 < n_words <= 20 * n_hit}
@@ -41,13 +47,33 @@ def test_a_document_that_loses_every_line_goes(spark, tiny_data):
     assert sorted(map(tuple, kept)) == [rows[0], *rows[2:]]
 
 
+def test_a_near_copy_goes_although_line_deduplication_has_edited_it(spark, tmp_path):
+    lines = [prose(seed, 12) for seed in range(200)]
+    texts = {1: "\n".join(lines), 2: "\n".join([f"{lines[0]} too", *lines[1:]]), 3: prose(900, 99)}
+    texts[4] = texts[1]
+    corpus(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = corpus(spark, (texts | {4: "another text under a known id"}).items())
+    trimmed = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)).collect()
+    assert dict(trimmed)[2] == f"{lines[0]} too"
+    kept = corpus_pipeline.deduplicate_documents(spark, corpus(spark, trimmed), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
+
+
 @pytest.mark.parametrize(
-    ("name", "n_kept"),
-    list(zip(STAGES, (13, 16, 12, 16, 16), strict=True)),
+    ("name", "dropped"),
+    list(zip(STAGES, ([900, 901, None], [], [901, 902, None, 950], [], []), strict=True)),
 )
-def test_stages_take_odd_rows_and_empty_tables(spark, tiny_data, name, n_kept):
-    docs = with_clashing_columns(corpus(spark, ODD_DOCUMENTS), "selected", "original", "n_lines_removed")
+def test_stages_take_odd_rows_huge_texts_and_empty_tables(spark, tiny_data, name, dropped):
+    documents = [*ODD_DOCUMENTS, (2**41, huge_text())]
+    docs = with_clashing_columns(corpus(spark, documents), "selected", "original", "n_lines_removed")
     rows = STAGES[name](spark, docs, tiny_data).collect()
-    assert len(rows) == n_kept
+    assert Counter([*(row.doc_id for row in rows), *dropped]) == Counter(doc_id for doc_id, _ in documents)
     assert all(row[column] == "extra" for row in rows for column in docs.columns[2:])
+    (huge,) = (row for row in rows if row.doc_id == 2**41)
+    assert huge.round_trips if name == "sentencepiece" else len(huge.text) == len(huge_text())
     assert STAGES[name](spark, docs.limit(0), tiny_data).collect() == []
+
+
+def test_the_last_stage_replaces_columns_named_like_its_own(spark, tiny_data):
+    docs = corpus(spark, [(1, "")]).selectExpr("*", "'x' as ids", "'x' as n_tokens", "'x' as round_trips")
+    assert corpus_pipeline.tokenize(spark, docs, tiny_data).collect() == [(1, [2], 1, True)]
