@@ -14,7 +14,7 @@ from flybyte.llm.line_dedup import remove_repeated_lines
 from flybyte.llm.quality import fit_quality_model, keep_selected
 from flybyte.llm.queries import PIECE_MODEL_FILE, read_ratings, read_table, tokenizer_path
 from flybyte.llm.sentence_pieces import encode_pieces
-from flybyte.llm.simhash import drop_near_duplicates
+from flybyte.llm.simhash import drop_edited_near_duplicates, drop_near_duplicates
 from flybyte.sources.scratch import new_folder
 
 
@@ -41,8 +41,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 3-word SimHashes lie within 2 bits of each other."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep the first document of each group whose 3-word SimHashes lie within 2 bits of each other.
+
+    The stage before edits near copies apart. So they are compared as they came, and then as they are now.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    rest = drop_edited_near_duplicates(docs, originals, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(rest, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +58,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece `ids` with the end id, `n_tokens` and `round_trips`.
 
-    The last says whether decoding gives the text back, a null one as empty. No document goes.
+    The last says whether decoding gives the text back, a null one as empty. No document goes. Existing
+    columns with one of those three names are replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), "text")
     encoded = encode_pieces(rows, tokenizer_path(PIECE_MODEL_FILE), with_decoded=True)
