@@ -97,7 +97,7 @@ def with_running_product(
     one product per slice is all that is passed on.
     """
     in_slice = monoid.accumulate(F.col(value), _rows_up_to([by, SLICE], order))
-    slices = materialize(materialize(sliced(rows, [by], order)).withColumn(name, in_slice))
+    slices = materialize(sliced(rows, [by], order).withColumn(name, in_slice))
     edges = slices.groupBy(SLICE).agg(
         F.min(by).alias("_opening"), F.max(by).alias(by), F.max_by(name, F.struct(by, *order)).alias(name)
     )

@@ -84,8 +84,7 @@ def _spoken(turns: DataFrame) -> DataFrame:
 def _fingerprinted(spoken: DataFrame, monoid: SequenceHashes) -> DataFrame:
     """Per stored turn, the fingerprint of its conversation `so_far` and a textless description `last`."""
     slot = F.struct("address.conv_id", "address.turn").alias("slot")
-    versions = F.min("address.checksum") != F.max("address.checksum")
-    tied, n_tied = materialize_counting(spoken.groupBy(slot).agg(versions.alias("is_tied")).where("is_tied"))
+    tied, n_tied = materialize_counting(spoken.groupBy(slot).count().where(F.col("count") > 1))
     described = spoken.select(
         slot,
         "address",
