@@ -1,5 +1,6 @@
 """Running Arrow code in tasks with bounded memory."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -16,6 +17,8 @@ from flybyte.llm.arrays import bounded_slices
 SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 256
+_BATCH_BYTES = 3 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class WorkerValue:
@@ -32,9 +35,18 @@ class WorkerValue:
         return holder["value"]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it states a size of its own.
+
+    Each task keeps several copies of a batch outside the JVM's heap, and Spark's default allows 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with at most `limit` bytes of `text`, or one longer text."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         yield from (batch[rows] for rows in _slices(batch["text"], limit))
 
 
@@ -42,7 +54,7 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Ca
     """An Arrow UDF over a binary or list column, which `function` sees in slices of bounded size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing_memory(batches):
             yield from (function(values[rows]) for rows in _slices(values, SLICE_BYTES))
 
     return F.arrow_udf(apply, return_type)
@@ -50,6 +62,12 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Ca
 
 def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    yield from bounded_slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, limit)
-    # Workers are reused from job to job, and Arrow would keep what one of them needed.
-    pa.default_memory_pool().release_unused()
+    return bounded_slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, limit)
+
+
+def _releasing_memory[Item](batches: Iterable[Item]) -> Iterator[Item]:
+    """Workers are reused from job to job, and would keep what one of them needed, such as its model."""
+    gc.collect()
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
