@@ -15,11 +15,13 @@ from flybyte.llm.quality import fit_quality_model, keep_selected
 from flybyte.llm.queries import PIECE_MODEL_FILE, read_ratings, read_table, tokenizer_path
 from flybyte.llm.sentence_pieces import encode_pieces
 from flybyte.llm.simhash import drop_edited_near_duplicates, drop_near_duplicates
+from flybyte.llm.tasks import limit_arrow_batches
 from flybyte.sources.scratch import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are probably well written and not toxic. Null and empty texts go."""
+    limit_arrow_batches(spark)
     return keep_selected(docs, fit_quality_model(docs, read_ratings(spark, sf_dir)))
 
 
@@ -28,6 +30,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that loses all its text goes. One that had none passes unchanged.
     """
+    limit_arrow_batches(spark)
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     untouched = F.col("n_lines_removed") == 0
     edited = F.col("original").withField("text", F.col("text"))
@@ -45,6 +48,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The stage before edits near copies apart. So they are compared as they came, and then as they are now.
     """
+    limit_arrow_batches(spark)
     originals = read_table(spark, sf_dir, "documents")
     rest = drop_edited_near_duplicates(docs, originals, shingle_words=3, max_distance=2)
     return drop_near_duplicates(rest, shingle_words=3, max_distance=2)
@@ -52,6 +56,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Those without words stay."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -61,6 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last says whether decoding gives the text back, a null one as empty. No document goes. Existing
     columns with one of those three names are replaced.
     """
+    limit_arrow_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), "text")
     encoded = encode_pieces(rows, tokenizer_path(PIECE_MODEL_FILE), with_decoded=True)
     result = F.struct(
