@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -64,11 +65,15 @@ class SequenceHashes:
 
     def without_head(self, whole: Column, head: Column) -> Column:
         """The fingerprint of what follows `head` in `whole`."""
-        rests = (
-            (whole[lane] - head[lane]) * _power(pow(base, -1, p), head["length"], p)
-            for lane, p, base in self._lanes
+        return self.with_other_head(whole, head, self.empty())
+
+    def with_other_head(self, whole: Column, head: Column, other: Column) -> Column:
+        """The fingerprint of `other`, followed by what follows `head` in `whole`."""
+        shift = other["length"] - head["length"]
+        sums = (
+            other[lane] + (whole[lane] - head[lane]) * _power(base, shift, p) for lane, p, base in self._lanes
         )
-        return self._pack(whole["length"] - head["length"], rests)
+        return self._pack(whole["length"] + shift, sums)
 
     def without_tail(self, whole: Column, tail: Column) -> Column:
         """The fingerprint of what precedes `tail` in `whole`."""
@@ -117,9 +122,17 @@ def _rows_up_to(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 
 def _power(base: int, exponent: Column, prime: int) -> Column:
-    """By squaring, in one step per binary digit of the exponent."""
+    """One table lookup per byte of the exponent, which stays in generated code.
+
+    Powers repeat after `prime - 1` steps, so four bytes cover every exponent, negative ones too.
+    """
+    reduced, factors = F.pmod(exponent, F.lit(prime - 1)).cast("int"), []
+    for shift in range(0, prime.bit_length(), 8):
+        factors.append(_powers(pow(base, 1 << shift, prime), prime)[F.shiftright(reduced, shift) % 256])
+    return reduce(lambda product, factor: product * factor % prime, factors)
 
-    def step(power: Column, digit: Column) -> Column:
-        return power * power % prime * F.when(digit == "1", base).otherwise(1) % prime
 
-    return F.aggregate(F.split(F.bin(exponent), ""), F.lit(1).cast("long"), step)
+def _powers(base: int, prime: int) -> Column:
+    """The first 256 powers. As one text they are a single node of the plan, which Spark folds to an array."""
+    listed = ",".join(str(pow(base, exponent, prime)) for exponent in range(256))
+    return F.split(F.lit(listed), ",").cast("array<long>")

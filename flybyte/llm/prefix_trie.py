@@ -132,7 +132,7 @@ def _prefixes(stored: DataFrame, splices: DataFrame, monoid: SequenceHashes) ->
     suffixes = (
         look_up(stored, splices, "conv_id", "inner")
         .where(so_far["length"] > dropped["length"])
-        .withColumn("node", monoid.combine(borrowed, monoid.without_head(so_far, dropped)))
+        .withColumn("node", monoid.with_other_head(so_far, dropped, borrowed))
     )
     rows = suffixes.select(*roots.columns).union(heads.select(*roots.columns)).union(roots)
     is_end = F.col("node.length") == F.col("n_turns")

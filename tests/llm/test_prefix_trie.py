@@ -114,11 +114,28 @@ def test_fingerprints_obey_the_laws_of_concatenation(spark):
         monoid.combine(monoid.empty(), a) == monoid.combine(a, monoid.empty()),
         monoid.without_head(ab, a) == b,
         monoid.without_tail(ab, b) == a,
+        monoid.with_other_head(ab, a, bc) == monoid.combine(bc, b),
+        monoid.with_other_head(monoid.combine(ab, c), ab, b) == bc,
         monoid.combine(b, a) != ab,
     )
     assert all(laws.first())
 
 
+def test_the_laws_hold_for_sequences_of_any_length(spark):
+    monoid, (run, a) = HASHES[0], map(F.col, ["run", "a"])
+    single = spark.range(1).select(monoid.single(F.lit("a")).alias("a"))
+    lengths = [0, 1, 255, 256, 65_535, 65_536, 2**24, 2**31 - 3, 2**31, 2**40]
+    runs = single.withColumn("length", F.explode(F.lit(lengths))).select(
+        "a", a.withField("length", F.col("length")).alias("run")
+    )
+    pairs = runs.withColumns({"run_a": monoid.combine(run, a), "a_run": monoid.combine(a, run)})
+    laws = pairs.select(
+        monoid.combine(F.col("run_a"), run) == monoid.combine(run, F.col("a_run")),
+        monoid.without_head(F.col("run_a"), run) == a,
+    )
+    assert list(map(tuple, laws.collect())) == [(True, True)] * len(lengths)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_products_and_digests_of_a_group_that_spans_tasks_and_batches(spark):
     rows = spark.range(30_000).select("id", F.greatest(F.col("id") - 29_990, F.lit(0)).alias("group"))
