@@ -6,16 +6,26 @@ of which files are in use: a session can lose its catalog, and makes these entri
 """
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flybyte.dates import ALL_DATES, DateRange
-from flybyte.sources.files import Location
-from flybyte.store.daily_table import DailyTable, folder_of
-from flybyte.store.keyed_table import TableSpec
+from flybyte.sources.files import Location, NumberedFiles
+from flybyte.store.daily_table import DailyTable, FileRange, folder_of
+from flybyte.store.keyed_table import Batch, Index, TableSpec, parts_of
+
+log = logging.getLogger(__name__)
+
+# A join sorts each bucket in one task. A table with more rows per bucket needs more buckets.
+BUCKET_ROWS = 20_000_000
+
+# A batch with this many rows per bucket misses under one bucket in fifty.
+_ROWS_TO_HIT_ALL = 4
 
 _FOLDER = "write_folder"
 
@@ -25,32 +35,81 @@ class BucketedTable(DailyTable):
 
     It is `n_buckets`, by default the power of two that gives each core one. A write or a join has a task
     per bucket. The whole key is hashed, so neither a crowded day nor a busy object unbalances them.
+
+    Only `rebucket` changes the number. Each index records the one that its files have, so readers are
+    right at every moment of such a change.
     """
 
     def __init__(self, folder: Location, spec: TableSpec, n_buckets: int | None = None, **rest: Any) -> None:
         super().__init__(folder, spec, **rest)
         self._wanted_buckets = n_buckets
-        self._layout = folder / "_buckets.json"
+        self._layouts = NumberedFiles(folder / "_buckets")
 
     def read_for_join(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows whose event time lies in `dates`, known to Spark as partitioned by the key."""
-        files = self._files_with(self._indexes.last_entry(), dates.day_numbers())
+        index = self._indexes.last_entry()
+        files = self._files_with(index, dates.day_numbers())
         if not files:
             return self.read(dates)
         folders, names = sorted({*map(folder_of, files)}), (file.partition("/")[2] for file in files)
         # Spark applies both conditions to its listing, so superseded files are never opened.
         in_use = f"{_FOLDER} IN ({_quoted(folders)}) AND _metadata.file_name IN ({_quoted(names)})"
-        return self._served(self._spark.table(self._catalog_table(folders)).where(in_use), dates)
+        name = self._catalog_table(folders, index["n_buckets"])
+        return self._served(self._spark.table(name).where(in_use), dates)
+
+    def rebucket(self, n_buckets: int) -> None:
+        """Rewrite the table in `n_buckets`. The folder's other tables follow with their next write."""
+        if not 1 <= n_buckets <= self._max_buckets():
+            raise ValueError(f"a table takes 1 to {self._max_buckets()} buckets, not {n_buckets}")
+        layout, index = self._layouts.last_entry(), self._indexes.last_entry()
+        if not layout or layout["n_buckets"] != n_buckets:
+            self._layouts.add_entry({"n_buckets": n_buckets}, after=layout)
+        self._wanted_buckets = n_buckets
+        if index and index["n_buckets"] != n_buckets:
+            self._replace_files(index, [], self._scan([]))
+
+    def fitting_buckets(self) -> int:
+        """The folder's number of buckets, doubled until none of this table has over `BUCKET_ROWS` rows."""
+        n_rows = sum(FileRange(*known).n_rows for known in parts_of(self._indexes.last_entry()).values())
+        n_buckets = self._n_buckets()
+        while n_rows > n_buckets * BUCKET_ROWS and 2 * n_buckets <= self._max_buckets():
+            n_buckets *= 2
+        return n_buckets
 
     def _n_buckets(self) -> int:
-        if not self._layout.exists():
+        """The number of buckets that a write makes."""
+        if not (layout := self._layouts.last_entry()):
             one_per_core = 1 << (self._spark.sparkContext.defaultParallelism - 1).bit_length()
-            self._layout.create_json({"n_buckets": self._wanted_buckets or one_per_core})
-        fixed = self._layout.read_json()["n_buckets"]
+            layout = {"n_buckets": self._wanted_buckets or one_per_core}
+            self._layouts.add_entry(layout, after=None)
+        fixed = layout["n_buckets"]
         if self._wanted_buckets not in (None, fixed):
             raise ValueError(f"this store was written with {fixed} buckets, not {self._wanted_buckets}")
         return fixed
 
+    def _max_buckets(self) -> int:
+        return int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+    def _files_holding(self, files: list[str], batch: Batch) -> list[str]:
+        """A small batch opens only the files of its own buckets."""
+        index = self._indexes.last_entry()
+        if files and batch.n_rows < _ROWS_TO_HIT_ALL * index["n_buckets"]:
+            bucket = F.pmod(F.hash(*self._order()), F.lit(index["n_buckets"]))
+            own = {number for (number,) in self._stamped(batch.rows, index).select(bucket).collect()}
+            files = [file for file in files if _bucket_of(file) in own]
+        return super()._files_holding(files, batch)
+
+    def _replace_files(self, index: Index, replaced: list[str], rows: DataFrame) -> None:
+        if index and index["n_buckets"] != self._n_buckets():
+            others = sorted(parts_of(index).keys() - replaced)
+            replaced, rows = [*replaced, *others], self._spread(rows.unionByName(self._scan(others)))
+        super()._replace_files(index, replaced, rows)
+        if self.fitting_buckets() > self._n_buckets():
+            log.warning("%s has outgrown its buckets; compact the store", self.spec.name)
+
+    def _commit(self, parts: dict, index: Index, **layout: int) -> None:
+        super()._commit(parts, index, **layout, n_buckets=self._n_buckets())
+
     def _least_files(self) -> int:
         return self._n_buckets() if self.exists() else 1
 
@@ -62,9 +121,9 @@ class BucketedTable(DailyTable):
         self._writer(rows).bucketBy(self._n_buckets(), *order).sortBy(*order).saveAsTable(name, path=path)
         self._spark.sql(f"DROP TABLE {name}")
 
-    def _catalog_table(self, folders: list[str]) -> str:
+    def _catalog_table(self, folders: list[str], n_buckets: int) -> str:
         """The name of an external table over all files of `folders`."""
-        n_buckets, order = self._n_buckets(), ", ".join(self._order())
+        order = ", ".join(self._order())
         identity = hashlib.sha256(f"{n_buckets} {self._folder.path}".encode()).hexdigest()[:16]
         name, location = f"{self.spec.name}_files_{identity}", self._folder.qualified()
         self._spark.sql(
@@ -81,5 +140,10 @@ class BucketedTable(DailyTable):
         return name
 
 
+def _bucket_of(file: str) -> int:
+    """Spark ends a file's name with its bucket, as in `part-00003-<id>_00003.c000.parquet`."""
+    return int(file.partition(".")[0].rpartition("_")[2])
+
+
 def _quoted(texts: Iterable[str]) -> str:
     return ", ".join("'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'")) for text in texts)

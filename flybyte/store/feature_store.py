@@ -117,6 +117,19 @@ class FeatureStore:
         """The predictions beside their current labels. Once both tables are written, nothing is shuffled."""
         return join_labels(self.predictions.read_for_join(dates), self.history.read_for_join(dates))
 
+    def rebucket(self, n_buckets: int) -> None:
+        """Rewrite history and predictions in `n_buckets`. The rows stay the same.
+
+        If this stops between the two, their join shuffles until the next write of the second completes it.
+        """
+        self.history.rebucket(n_buckets)
+        self.predictions.rebucket(n_buckets)
+
+    def grow_buckets(self) -> None:
+        """Double the buckets as often as the larger table calls for, so that a join's tasks stay bounded."""
+        if written := [each for each in (self.history, self.predictions) if each.exists()]:
+            self.rebucket(max(each.fitting_buckets() for each in written))
+
     def create_view(self, view: FeatureView) -> FeatureView:
         """Keep a view's definition for later jobs, and create its table if that is absent."""
         self._own[view.table].create()

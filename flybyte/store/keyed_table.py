@@ -194,9 +194,9 @@ class KeyedTable(ABC):
         paths = ((self._folder / name).path for name in parts)
         return self._spark.read.schema(self._stored_schema()).parquet(*paths)
 
-    def _commit(self, parts: dict, index: Index) -> None:
+    def _commit(self, parts: dict, index: Index, **layout: int) -> None:
         replaced = [name for name in parts_of(index) if name not in parts]
-        self._indexes.add_entry({"parts": parts, "replaced": replaced}, after=index)
+        self._indexes.add_entry({"parts": parts, "replaced": replaced, **layout}, after=index)
         self._on_change(self.spec)
 
 

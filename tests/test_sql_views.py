@@ -10,6 +10,7 @@ from flybyte.plans.audit import audit_store
 from flybyte.plans.views import publish_views
 from flybyte.queries.performance import label_join
 from flybyte.schema import LABEL
+from flybyte.store import bucketed_table
 from flybyte.store.feature_store import FeatureStore
 from tests.builders import TODAY, day, features, flat_row, prediction, predictions, values
 
@@ -45,6 +46,40 @@ def test_a_session_that_lost_its_catalog_still_joins_by_bucket(spark, store):
         FeatureStore(spark, store.root.path, n_buckets=3).add_predictions(predictions(prediction()))
 
 
+@pytest.fixture
+def scored_store(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = FeatureStore(spark, str(tmp_path), n_buckets=2)
+    store.history.upsert(features(*(flat_row(f"o{n}") for n in range(60))))
+    store.add_predictions(predictions(*(prediction(f"o{n}") for n in range(20))))
+    return store
+
+
+def test_buckets_double_with_the_rows_and_the_join_keeps_its_plan(scored_store, plan, monkeypatch):
+    store, earlier = scored_store, scored_store.labelled_predictions()
+    store.grow_buckets()
+    assert store.superseded_paths() == []
+    monkeypatch.setattr(bucketed_table, "BUCKET_ROWS", 10)
+    store.grow_buckets()
+    joined = store.labelled_predictions()
+    assert "Exchange" not in plan(joined)
+    assert joined.rdd.getNumPartitions() == 8
+    assert values(joined) == values(earlier)
+    assert store.history.read().count() == 60
+    with pytest.raises(ValueError, match="buckets"):
+        store.rebucket(0)
+
+
+def test_a_change_of_buckets_that_stopped_halfway_is_completed_by_the_next_write(spark, scored_store, plan):
+    before = values(scored_store.labelled_predictions())
+    scored_store.history.rebucket(3)
+    store = FeatureStore(spark, scored_store.root.path)
+    assert values(store.labelled_predictions()) == before
+    store.add_predictions(predictions(prediction("o7", p=0.1)))
+    assert "Exchange" not in plan(store.labelled_predictions())
+    assert values(store.labelled_predictions(), "hazard_probability") == [0.1] + [0.9] * 19
+
+
 def test_names_hide_the_label_push_filters_down_and_follow_later_writes(spark, store, tmp_path, plan):
     store.add_features(features(flat_row("a", day(-9))))
     publish_views(store)

@@ -102,6 +102,21 @@ def test_an_update_rewrites_one_of_a_days_files_and_an_insert_none(
     assert values(target.read(), "n") == [-7, -1, *range(7), *range(8, 1_000)]
 
 
+def test_a_small_batch_opens_only_the_files_of_its_own_buckets(spark, open_table, tmp_path):
+    target = open_table(kind=BucketedTable, n_buckets=8)
+    target.upsert(rows(*busy_day(JUNE)))
+    (own,) = values(spark.read.parquet(*map(str, files(tmp_path))).where("id = '7'"), "_metadata.file_name")
+    others = {path: path.read_bytes() for path in files(tmp_path) if path.name != own}
+    assert len(others) == 7
+    # The damage is made up for the test: opening any of these files would fail.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    target.upsert(rows(("7", JUNE, -7)))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert values(target.read(), "n") == [-7, *range(7), *range(8, 1_000)]
+
+
 def test_replacing_a_day_keeps_the_other_days_of_its_file(spark, open_table, tmp_path):
     target = open_table()
     target.upsert(rows(("a", MAY, 1), ("a", JUNE, 1)))
