@@ -106,10 +106,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", _refresh)
     add("ledger", _ledger)
     add("quarantine", _quarantine)
+    add("damage", _damage)
     add("create-views", _create_views)
     add("audit", _audit)
     add("sql", _sql).add_argument("statement")
     add("compact", _compact)
+    add("rebucket", _rebucket).add_argument("n_buckets", type=int)
     add("superseded", _superseded)
 
     train, cold_start = add("train", _train), add("cold-start", _cold_start)
@@ -151,6 +153,7 @@ def _ingest(work: Workspace, args: Namespace) -> None:
     windows = {"daily": single_day(args.run_date), "weekly": feed_week(args.run_date, args.start_date)}
     if args.mode != "parsed":
         _set_aside_feed_damage(work, windows.get(args.mode, ALL_DATES))
+        _set_aside_damage(work, args, LOOKUPS)
     if args.mode == "daily":
         ingest.ingest_day(store, tables.feed, tables.lookups, args.run_date, args.strict)
     elif args.mode == "weekly":
@@ -165,6 +168,7 @@ def _ingest(work: Workspace, args: Namespace) -> None:
 
 def _backfill(work: Workspace, args: Namespace) -> None:
     """Store the objects of the landed catalogue pages."""
+    _set_aside_damage(work, args, CATALOG)
     ingest.backfill_catalog(
         work.store, work.tables.catalog, args.start_page, args.max_pages, args.strict
     )
@@ -173,6 +177,7 @@ def _backfill(work: Workspace, args: Namespace) -> None:
 def _daily(work: Workspace, args: Namespace) -> DataFrame:
     """Ingest and then score the run date."""
     _set_aside_feed_damage(work, single_day(args.run_date))
+    _set_aside_damage(work, args, LOOKUPS)
     result = lifecycle.ingest_and_score_day(
         work.store, work.registry, work.tables.feed, work.tables.lookups, args.run_date, args.strict
     )
@@ -191,23 +196,29 @@ def _rebuild(work: Workspace, args: Namespace) -> DataFrame:
 
 def _refresh(work: Workspace, _: Namespace) -> DataFrame:
     """Carry revised sizes, orbits and labels from the lookups into all stored approaches."""
+    _set_aside_damage(work, args, LOOKUPS)
     return ingest.refresh_revisions(work.store, work.tables.lookups).batch
 
 
 def _ledger(work: Workspace, _: Namespace) -> DataFrame:
     """Account for every landed feed object by the day of its fetch, starting from the input's history."""
+    _set_aside_damage(work, args, FEED, LOOKUPS)
     return ingest.record_ledger(work.store, work.tables.feed, work.tables.lookups, work.tables.history)
 
 
 def _quarantine(work: Workspace, args: Namespace) -> DataFrame:
     """Keep all damaged lines and misnamed files, and list the malformed feed and catalogue objects."""
-    for table in filter(work.tables.has, (FEED, LOOKUPS, CATALOG)):
-        rejects.set_aside_damage(work.store, work.tables.scan(table), f"{table}_{args.run_date}")
+    _set_aside_damage(work, args, FEED, LOOKUPS, CATALOG)
     return rejects.quarantine_rejected_objects(
         work.store, work.tables.feed, work.tables.catalog, args.run_date
     )
 
 
+def _damage(work: Workspace, _: Namespace) -> DataFrame:
+    """List the files in which jobs and streams found damage, with its kind and amount."""
+    return rejects.damage_report(work.store)
+
+
 def _create_views(work: Workspace, _: Namespace) -> DataFrame:
     """Create the inference, training and monitoring views."""
     return views.create_views(work.store)
@@ -225,13 +236,19 @@ def _sql(work: Workspace, args: Namespace) -> DataFrame:
 
 
 def _compact(work: Workspace, _: Namespace) -> None:
-    """Merge the small files and the layers that upserts have added. Stop the tables' writers first."""
+    """Merge small files and layers, and add buckets if the rows call for it. Stop all writers first."""
     store = work.store
+    store.grow_buckets()
     of_streams = map(store.table, (LATEST_PARSED, ORBITS, AWAITING_ORBIT, MODEL_CONFUSION))
     for table in (store.history, store.latest, store.predictions, *of_streams):
         print(f"{table.spec.name}: merged {table.compact()} parts")
 
 
+def _rebucket(work: Workspace, args: Namespace) -> None:
+    """Rewrite history and predictions in another number of buckets. Stop their writers first."""
+    work.store.rebucket(args.n_buckets)
+
+
 def _superseded(work: Workspace, _: Namespace) -> None:
     """Print the table files and folders that upserts have replaced. Nothing is deleted."""
     for path in work.store.superseded_paths():
@@ -248,6 +265,7 @@ def _train(work: Workspace, args: Namespace) -> DataFrame:
 
 def _cold_start(work: Workspace, args: Namespace) -> DataFrame:
     """Backfill, ingest, train, score, monitor and report in one go."""
+    _set_aside_damage(work, args, FEED, LOOKUPS, CATALOG)
     inputs = work.tables.catalog, work.tables.feed, work.tables.lookups
     options = args.run_date, _params(args), _shares(args)
     return lifecycle.cold_start(work.store, work.registry, *inputs, *options)
@@ -305,6 +323,8 @@ def _stream(work: Workspace, args: Namespace) -> None:
     """Start or resume a stream."""
     store, arriving = work.store, partial(work.tables.stream, max_files_per_batch=args.max_files)
     lookups = arriving if args.interval else work.tables.read
+    if args.name == "feed" and not args.interval:
+        _set_aside_damage(work, args, LOOKUPS)
     starters = {
         "feed": lambda: stream_feed(store, arriving(FEED), lookups(LOOKUPS), args.interval),
         "latest": lambda: stream_latest(store, arriving(PARSED), args.interval),
@@ -321,6 +341,10 @@ def _stream(work: Workspace, args: Namespace) -> None:
     starters[args.name]().awaitTermination()
 
 
+def _set_aside_damage(work: Workspace, args: Namespace, *tables: str) -> None:
+    rejects.inspect_tables(work.store, work.tables, tables, args.run_date)
+
+
 def _set_aside_feed_damage(work: Workspace, dates: DateRange) -> None:
     rejects.set_aside_damage(work.store, feed_within(work.tables.scan(FEED), dates), f"feed_{dates}")
 

@@ -1,21 +1,33 @@
 """Jobs that keep damaged input and malformed objects for inspection instead of losing them silently."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flybyte.operators.catalog import rejected_catalog_objects
 from flybyte.operators.feed import FEED_POSITION, describe_documents, rejected_feed_objects
-from flybyte.operators.responses import DAMAGE, DAMAGE_COLUMNS, intact, is_usable, with_documents
-from flybyte.schema import OBJECT_ID
+from flybyte.operators.responses import (
+    DAMAGE,
+    DAMAGE_COLUMNS,
+    DAMAGED_TEXT,
+    FILE,
+    intact,
+    is_usable,
+    with_documents,
+)
+from flybyte.schema import OBJECT_ID, STRING, struct_type
 from flybyte.sources.scratch import materialize_counting
+from flybyte.sources.tables import InputTables
 from flybyte.store.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
 
 DAMAGED_INPUT = "damaged_input"
 
+_EXAMPLE_CHARACTERS = 200
+
 
 def set_aside_damage(store: FeatureStore, scanned: DataFrame, run: str) -> dict[str, int]:
     """Quarantine any damaged lines or files of a scan with their place and text, and count them by reason."""
@@ -28,6 +40,24 @@ def set_aside_damage(store: FeatureStore, scanned: DataFrame, run: str) -> dict[
     return counts
 
 
+def inspect_tables(
+    store: FeatureStore, tables: InputTables, names: Iterable[str], run: object
+) -> dict[str, dict[str, int]]:
+    """`set_aside_damage` for each of the named tables of responses that exists."""
+    present = filter(tables.has, names)
+    return {name: set_aside_damage(store, tables.scan(name), f"{name}_{run}") for name in present}
+
+
+def damage_report(store: FeatureStore) -> DataFrame:
+    """What jobs and streams have set aside: per `run`, `file` and `damage`, the count and an example.
+
+    This is the list of files to fetch again. A line that several runs came across counts for each of them.
+    """
+    kept = store.quarantine.read_all(DAMAGED_INPUT, struct_type(**dict.fromkeys(DAMAGE_COLUMNS, STRING)))
+    example = F.min(F.left(DAMAGED_TEXT, F.lit(_EXAMPLE_CHARACTERS)))
+    return kept.groupBy("run", FILE, DAMAGE).agg(F.count("*").alias("n_damaged"), example.alias("example"))
+
+
 def inspect_feed(store: FeatureStore, scanned: DataFrame, run: str) -> DataFrame:
     """Describe each usable response of a scanned feed and set aside its damage, reading the files once."""
     notable = with_documents(scanned).where(is_usable() | F.isnotnull(DAMAGE))

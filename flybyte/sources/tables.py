@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from flybyte import schema
 from flybyte.functions.values import without_nan
-from flybyte.operators.responses import DAMAGE_COLUMNS, intact
+from flybyte.operators.responses import DAMAGE, DAMAGE_COLUMNS, intact
 from flybyte.sources.documents import scan_documents
 from flybyte.sources.files import Location
 from flybyte.sources.landing import scan_lines
@@ -65,18 +65,20 @@ class InputTables:
     def read(self, table: str) -> DataFrame:
         """All rows of a table, but for those that `scan` finds damaged."""
         rows = self._load(self.spark.read, table, self._location(table))
+        rows = intact(rows) if DAMAGE in rows.columns else rows
         return across_all_cores(rows, "response_id") if "body" in rows.columns else rows
 
     def scan(self, table: str) -> DataFrame:
         """All that was landed for a table of responses, with the columns that tell of any damage."""
         if self._format(table) == PARQUET:
             return self.read(table).withColumns(dict.fromkeys(DAMAGE_COLUMNS, F.lit(None).cast("string")))
-        return self._scan_landed(self.spark.read, table, self._location(table))
+        return self._load(self.spark.read, table, self._location(table))
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which takes up the files there now and those that land later.
 
         By default a batch takes up to a gigabyte per core, so a large backlog is committed in steps.
+        Responses landed as JSON come as in `scan`, and the library's streams set their damage aside.
         """
         if max_files_per_batch:
             reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -91,9 +93,6 @@ class InputTables:
     def _load(self, reader: Reader, table: str, location: Location) -> DataFrame:
         if self._format(table) == PARQUET:
             return without_nan(reader.load(location.path, PARQUET, SCHEMAS[table]))
-        return intact(self._scan_landed(reader, table, location))
-
-    def _scan_landed(self, reader: Reader, table: str, location: Location) -> DataFrame:
         if self._format(table) == LINES:
             return scan_lines(reader, location.path, SCHEMAS[table])
         return scan_documents(reader, location, SCHEMAS[table])

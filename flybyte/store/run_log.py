@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flybyte.schema import STRING, struct_type
 from flybyte.sources.files import Location
+from flybyte.sources.scratch import small_table
 
 
 class RunLog:
@@ -33,6 +36,16 @@ class RunLog:
             raise LookupError(f"nothing is recorded for {kind} of {run}")
         return self._read(attempt)
 
+    def read_all(self, kind: str, schema: StructType) -> DataFrame:
+        """Every run's last completed attempt at an unpartitioned output, with the `run` of each row."""
+        spark = self._folder.spark
+        attempts = (self._last_attempt(kind, run) for run in (self._folder / kind).names())
+        if not (paths := [attempt.path for attempt in attempts if attempt]):
+            return small_table(spark, [], struct_type(schema, run=STRING))
+        in_path = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        run = F.url_decode(F.replace(in_path, F.lit("+"), F.lit("%2B")))
+        return spark.read.schema(schema).parquet(*paths).withColumn("run", run)
+
     def runs(self, kind: str) -> list[str]:
         """The runs that have recorded an output of this kind."""
         return [run for run in (self._folder / kind).names() if self._last_attempt(kind, run)]

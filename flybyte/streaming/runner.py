@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flybyte.operators.keyed import narrowed
+from flybyte.operators.responses import DAMAGE, intact
+from flybyte.plans.rejects import set_aside_damage
 from flybyte.schema import APPROACH_DATE, APPROACH_KEY
 from flybyte.store.feature_store import FeatureStore
 from flybyte.store.keyed_table import Batch, KeyedTable, TableSpec
@@ -25,10 +27,19 @@ def start(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run every `interval`, such as "5 minutes"; without one, catch up on the input and stop."""
+    """Run every `interval`, such as "5 minutes"; without one, catch up on the input and stop.
+
+    Damaged lines and files never reach `handle`. They are quarantined under the stream's name and the
+    batch's number before the batch is committed, so a replay neither loses nor doubles them.
+    """
+
+    def handle_intact(scanned: DataFrame, batch_id: int) -> None:
+        set_aside_damage(store, scanned, f"{name}_stream_{batch_id}")
+        handle(intact(scanned), batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_intact if DAMAGE in stream.columns else handle)
         .outputMode(output_mode)
         .option("checkpointLocation", (store.root / "streams" / name).path)
         .trigger(**trigger)

@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flybyte.dates import single_day
 from flybyte.operators.catalog import flatten_catalog
@@ -12,12 +13,13 @@ from flybyte.operators.feed import flatten_feed
 from flybyte.operators.orbits import newest_orbits
 from flybyte.plans.archive import rebuild_store, write_archive
 from flybyte.plans.ingest import ingest_day
-from flybyte.plans.rejects import DAMAGED_INPUT, inspect_feed, set_aside_damage
+from flybyte.plans.rejects import DAMAGED_INPUT, damage_report, inspect_feed, set_aside_damage
 from flybyte.queries.streams import stream_orbit_table
 from flybyte.schema import FEED_RESPONSES
 from flybyte.sources import landing
 from flybyte.sources.documents import land_documents
 from flybyte.sources.tables import CATALOG, FEED, LOOKUPS, InputTables
+from flybyte.streaming.ingest import stream_feed
 from tests.builders import (
     ABSENT,
     NOON,
@@ -167,3 +169,40 @@ def test_a_damaged_line_is_counted_and_quarantined_and_the_scan_goes_on(spark, s
     assert [file.endswith("2025-06-30/torn.json") for file in values(kept, "file")] == [True] * 3
     assert "'unreadable_line': 2" in caplog.text
     assert set_aside_damage(store, scanned, "all") == {"unreadable_line": 3, "incomplete_line": 1}
+
+
+def test_a_stream_quarantines_each_damaged_line_and_file_once(spark, store, archive, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    def catch_up():
+        stream_feed(store, landed.stream(FEED), landed.stream(LOOKUPS)).awaitTermination()
+
+    landed = InputTables(spark, str(archive))
+    landing.land_feed(feed(feed_response(1, neo("a"))), str(archive / f"{FEED}.json"))
+    put(archive / f"{FEED}.json" / "start_date=2025-06-30" / "torn.json", b'{"respo\n{"bo\n{"body":"{}"}')
+    put(archive / f"{LOOKUPS}.documents" / "a.json", neo("a"))
+    put(archive / f"{LOOKUPS}.documents" / "a.txt", b"stray")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(store, "table", stop)
+        catch_up()
+    catch_up()
+    assert values(store.history.read(), "asteroid_id") == ["a"]
+    found = [(run, os.path.basename(file), *rest) for run, file, *rest in values(damage_report(store))]
+    incomplete = '{"start_date":"2025-06-30","body":"{}"}'
+    assert found == [
+        ("feed_with_lookups_stream_0", "torn.json", "incomplete_line", 1, incomplete),
+        ("feed_with_lookups_stream_0", "torn.json", "unreadable_line", 2, '{"bo'),
+        ("feed_with_lookups_stream_0", "a.txt", "misnamed", 1, "stray"),
+    ]
+
+
+def test_the_damage_report_covers_every_run_and_is_empty_without_damage(spark, store, archive):
+    columns = damage_report(store).dtypes
+    assert values(damage_report(store)) == []
+    put(archive / f"{LOOKUPS}.json" / "torn.json", b"x" * 1_000)
+    for run in ("first", "a+b 100%", "first"):
+        set_aside_damage(store, InputTables(spark, str(archive)).scan(LOOKUPS), run)
+    report = damage_report(store)
+    assert values(report, "run", "n_damaged") == [("a+b 100%", 1), ("first", 1)]
+    assert (report.dtypes, values(report, "example")) == (columns, ["x" * 200] * 2)

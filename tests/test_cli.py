@@ -2,11 +2,14 @@ import pytest
 
 from flybyte.cli import main
 from flybyte.errors import InvalidDateError
+from flybyte.schema import CATALOG_RESPONSES
+from flybyte.sources.landing import land_responses
 from flybyte.sources.tables import CATALOG, FEED, LOOKUPS, PARSED
 from tests.builders import (
     approach,
     catalog_response,
     feed_response,
+    frame,
     land,
     lookup_response,
     neo,
@@ -68,6 +71,19 @@ def test_a_store_is_rebuilt_from_its_archive_and_queried_in_sql(run, tmp_path, c
     assert "recovered" in capsys.readouterr().out
 
 
+def test_a_backfill_reports_its_damaged_lines_and_survives_a_change_of_buckets(run, tmp_path, capsys):
+    folder = tmp_path / "data" / f"{CATALOG}.json"
+    land_responses(frame([catalog_response(1, 0, neo("sound"))], CATALOG_RESPONSES), str(folder))
+    # The torn line is made up for the test.
+    (folder / "torn.json").write_text('{"response_id": 2, "page')
+    run("backfill")
+    run("rebucket", "3")
+    run("damage")
+    run("sql", "SELECT asteroid_id FROM asteroid_features")
+    shown = capsys.readouterr().out
+    assert "unreadable_line" in shown and "sound" in shown
+
+
 def test_malformed_and_missing_dates_are_refused(run):
     with pytest.raises(SystemExit):
         run("report", "--start-date", "June")
