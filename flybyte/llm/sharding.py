@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flybyte.llm.corpus import document_id, unpack, utf8_text
-from flybyte.operators.ordered import rows_before
+from flybyte.operators.ordered import rows_before, with_running_totals
 from flybyte.sources.scratch import materialize
 
 VIRTUAL_NODES = 128
@@ -32,25 +32,23 @@ def assign_shards(
 
     No shard gets more than 1 + `slack` times the mean number of rows, rounded up; without slack, counts are
     at most one apart. More slack lets more rows stay at their own node, so fewer move when rows or shards
-    are added. `key` puts a row on the ring and should be close to unique. It defaults to `doc_id`, and to
-    the text for rows without an id; otherwise texts play no part, be they null, long or copies.
+    are added. `key` puts a row on the ring. It defaults to `doc_id`, and to the text for rows without an
+    id; otherwise texts play no part, be they null, long or copies.
 
     Every row gets a slot of its own, repeated ones too. Rows with equal keys are ordered by a hash of all
-    their columns. The rows are shuffled once. An empty corpus stays empty.
+    their columns, and spread over as many tasks as their number calls for. The rows are shuffled once and
+    checkpointed once. An empty corpus stays empty.
     """
     n_nodes = n_shards * virtual_nodes
     if min(n_shards, virtual_nodes) < 1 or n_nodes > MAX_NODES or slack < 0:
         raise ValueError(f"the ring takes 1 to {MAX_NODES} nodes in all, and slack can't be negative")
     key = F.coalesce(document_id(), F.xxhash64(utf8_text())) if key is None else key
     rows = docs.select(F.struct("*").alias("row"), _ring_position(key).alias("position"))
-    # Rows are ranked within cells of the ring, so there are enough cells to share evenly among the tasks.
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell_bits = _RING_BITS - min(max(n_nodes, 8 * n_tasks), MAX_NODES).bit_length() + 1
+    cell_bits = _RING_BITS - n_nodes.bit_length() + 1
     arcs = _arcs(docs.sparkSession, n_shards, virtual_nodes, cell_bits)
     census = materialize(
         arcs.join(_on_arcs(rows, arcs, cell_bits).groupBy("last").count(), "last", "left").withColumns(
             {
-                "before": F.zeroifnull(F.sum("count").over(rows_before((), ["last"]))),
                 "reached": F.zeroifnull(F.sum("count").over(Window.orderBy("last"))),
                 "total": F.zeroifnull(F.sum("count").over(Window.partitionBy())),
             }
@@ -61,11 +59,7 @@ def assign_shards(
     runs = _runs(census, n_shards, room=total + int(total * slack)).withColumn(
         "stretch", F.explode(F.sequence(_quotient("first_rank", stride), _quotient("last_rank", stride)))
     )
-    in_arc = Window.partitionBy("last").orderBy("position", F.xxhash64(F.to_json("row")))
-    ranked = _on_arcs(rows, census, cell_bits).select(
-        "row", (F.col("before") + F.row_number().over(in_arc) - 1).alias("rank")
-    )
-    rank = F.col("rank")
+    ranked, rank = _ranked(rows), F.col("rank")
     in_stretch = _quotient("rank", stride) == F.col("stretch")
     in_run = in_stretch & rank.between(F.col("first_rank"), F.col("last_rank"))
     result = F.struct("shard", (F.col("first_slot") + rank - F.col("first_rank")).alias("slot"))
@@ -82,6 +76,13 @@ def _ring_position(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _RING_BITS)
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Each `row` with its `rank` along the ring. The task that read it tells a row from its copies."""
+    content, origin = F.xxhash64(F.to_json("row")), F.spark_partition_id()
+    queued = rows.select("row", F.struct("position", content, origin).alias("turn"), F.lit(1).alias("rows"))
+    return with_running_totals(queued, F.col("turn"), ["rows"]).selectExpr("row", "rows_before as rank")
+
+
 def _quotient(column: str, divisor: int) -> Column:
     return F.expr(f"{column} div {divisor}")
 

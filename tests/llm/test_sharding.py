@@ -69,6 +69,16 @@ def test_odd_rows_each_get_a_slot_without_python(spark):
     assert assign_shards(corpus(spark, []), 3).collect() == []
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_no_task_ranks_all_copies_of_a_row_that_fills_half_the_corpus(spark):
+    ids = spark.range(8_000, numPartitions=16).selectExpr("if(id % 2 = 0, id, null) as doc_id")
+    sharded = assign_shards(ids.withColumn("text", F.lit("the same text")), 5)
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 8_000
+    assert_even_and_gapless(rows, 5)
+    assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < 3_000
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(numbered(spark, 100), 4), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=2").glob("*.parquet"))
