@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flybyte.llm.corpus import document_id, unpack, utf8_text
-from flybyte.operators.ordered import rows_before, with_running_totals
+from flybyte.operators.ordered import SLICE, rows_before, sliced
 from flybyte.sources.scratch import materialize
 
 VIRTUAL_NODES = 128
 
-# Every broadcast and every one-task step here has at most four times as many rows.
+# Every broadcast and every one-task step here has at most four times as many rows, or one per task.
 MAX_NODES = 1 << 17
 
 _RING_BITS = 62
@@ -79,8 +79,14 @@ def _ring_position(*columns: Column) -> Column:
 def _ranked(rows: DataFrame) -> DataFrame:
     """Each `row` with its `rank` along the ring. The task that read it tells a row from its copies."""
     content, origin = F.xxhash64(F.to_json("row")), F.spark_partition_id()
-    queued = rows.select("row", F.struct("position", content, origin).alias("turn"), F.lit(1).alias("rows"))
-    return with_running_totals(queued, F.col("turn"), ["rows"]).selectExpr("row", "rows_before as rank")
+    queued = rows.select("row", F.struct("position", content, origin).alias("turn"))
+    ordered = sliced(queued, (), ["turn"]).sortWithinPartitions("turn")
+    # A task numbers its rows consecutively, so each slice only has to be shifted to its place.
+    slices = materialize(ordered.select("row", SLICE, F.monotonically_increasing_id().alias("number")))
+    spans = slices.groupBy(SLICE).agg(F.count("*").alias("n_rows"), F.min("number").alias("first"))
+    before = F.zeroifnull(F.sum("n_rows").over(rows_before((), [SLICE])))
+    shifts = spans.select(SLICE, (before - F.col("first")).alias("shift"))
+    return slices.join(F.broadcast(shifts), SLICE).selectExpr("row", "number + shift as rank")
 
 
 def _quotient(column: str, divisor: int) -> Column:
