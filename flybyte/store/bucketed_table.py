@@ -9,6 +9,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -66,7 +67,7 @@ class BucketedTable(DailyTable):
             self._layouts.add_entry({"n_buckets": n_buckets}, after=layout)
         self._wanted_buckets = n_buckets
         if index and index["n_buckets"] != n_buckets:
-            self._replace_files(index, [], self._scan([]))
+            self._replace_files(index, [])
 
     def fitting_buckets(self) -> int:
         """The folder's number of buckets, doubled until none of this table has over `BUCKET_ROWS` rows."""
@@ -99,11 +100,12 @@ class BucketedTable(DailyTable):
             files = [file for file in files if _bucket_of(file) in own]
         return super()._files_holding(files, batch)
 
-    def _replace_files(self, index: Index, replaced: list[str], rows: DataFrame) -> None:
+    def _replace_files(self, index: Index, replaced: list[str], *portions: DataFrame) -> None:
         if index and index["n_buckets"] != self._n_buckets():
             others = sorted(parts_of(index).keys() - replaced)
-            replaced, rows = [*replaced, *others], self._spread(rows.unionByName(self._scan(others)))
-        super()._replace_files(index, replaced, rows)
+            whole = reduce(DataFrame.unionByName, portions, self._scan(others))
+            replaced, portions = [*replaced, *others], (self._spread(whole),)
+        super()._replace_files(index, replaced, *portions)
         if self.fitting_buckets() > self._n_buckets():
             log.warning("%s has outgrown its buckets; compact the store", self.spec.name)
 

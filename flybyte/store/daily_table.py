@@ -2,6 +2,9 @@
 
 Rows are sorted by date, so a file covers a short run of days, which the index records. An upsert reads the
 key columns of the files that may have its days, and learns from Spark which of them its keys came from.
+
+A file that is mostly other days is cut in passing: those are copied, unshuffled, to files of their own. So a
+stream that keeps revising one day soon rewrites nothing else.
 """
 
 from bisect import bisect_left
@@ -21,6 +24,9 @@ FILE_ROWS = 2_000_000
 # Once this many writes have left small files on a batch's days, it takes in those of the smaller half.
 MAX_SMALL_WRITES = 32
 
+# Files that reach beyond a batch's days are cut there if they have over this many rows for each of its own.
+CUT_RATIO = 4
+
 
 class FileRange(NamedTuple):
     """What the index knows about a file. Days are counted from 1970."""
@@ -47,9 +53,11 @@ class DailyTable(KeyedTable):
         """Make `rows`, one per key, all that the table has for their days and those of `batch`."""
         index, new = self._indexes.last_entry(), Batch.of(rows, self.spec)
         days = sorted({*batch.days, *new.days})
-        hit = self._files_of(self._located([*self._files_with(index, days)]).where(self._is_on(days)))
-        other_days = self._scan(hit).where(~self._is_on(days))
-        self._replace_files(index, hit, self._spread(other_days.unionByName(self._stamped(new.rows, index))))
+        nearby = self._files_with(index, days)
+        hit = self._files_of(self._located([*nearby]).where(self._is_on(days)))
+        stored, beyond = self._cut({name: nearby[name] for name in hit}, days, max(batch.n_rows, new.n_rows))
+        changed = stored.where(~self._is_on(days)).unionByName(self._stamped(new.rows, index))
+        self._replace_files(index, hit, self._spread(changed), *beyond)
 
     def compact(self) -> int:
         """Merge all files of under half the full size, and return their number."""
@@ -69,10 +77,24 @@ class DailyTable(KeyedTable):
     def _merge(self, index: Index, batch: Batch) -> None:
         nearby = self._files_with(index, batch.days)
         replaced = sorted({*self._files_holding([*nearby], batch), *self._piled_up(nearby)})
-        stored = self._scan(replaced) if index else self._unwritten_rows()
+        stored, beyond = self._cut({name: nearby[name] for name in replaced}, batch.days, batch.n_rows)
+        stored = stored if index else self._unwritten_rows()
         # One shuffle both matches the keys and lays out the files.
         candidates = self._spread(stored.unionByName(self._stamped(batch.rows, index)))
-        self._replace_files(index, replaced, self._winners(candidates))
+        self._replace_files(index, replaced, self._winners(candidates), *beyond)
+
+    def _cut(
+        self, files: dict[str, FileRange], days: Sequence[int], n_changes: int
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows of `files` that are to meet some changes, and any earlier and later ones set apart."""
+        earlier = [name for name, covered in files.items() if covered.first_day < days[0]]
+        later = [name for name, covered in files.items() if covered.last_day > days[-1]]
+        if sum(files[name].n_rows for name in {*earlier, *later}) <= CUT_RATIO * n_changes:
+            return self._scan([*files]), []
+        day = F.col(self.spec.event_time)
+        sides = (earlier, day < _date(days[0])), (later, day > _date(days[-1]))
+        beyond = [self._scan(names).where(is_beyond) for names, is_beyond in sides if names]
+        return self._scan([*files]).where(self._is_within(days)), beyond
 
     def _files_with(self, index: Index, days: Sequence[int]) -> dict[str, FileRange]:
         ranges = {name: FileRange(*known) for name, known in parts_of(index).items()}
@@ -82,7 +104,8 @@ class DailyTable(KeyedTable):
         """Stored keys are shuffled only if the batch's don't fit a broadcast, and then only likely ones."""
         if not files:
             return []
-        stored, keys = self._located(files), batch.rows.select(*self.spec.key)
+        stored = self._located(files).where(self._is_within(batch.days))
+        keys = batch.rows.select(*self.spec.key)
         if batch.key_bytes <= self._broadcast_limit:
             keys = F.broadcast(keys)
         else:
@@ -111,15 +134,23 @@ class DailyTable(KeyedTable):
     def _files_of(self, located: DataFrame) -> list[str]:
         return [name for (name,) in located.select("_file").distinct().collect()]
 
+    def _is_within(self, days: Sequence[int]) -> Column:
+        """From the first to the last of some sorted days. Parquet skips the pages outside such a range."""
+        return F.col(self.spec.event_time).between(_date(days[0]), _date(days[-1]))
+
     def _is_on(self, days: Sequence[int]) -> Column:
+        if not days:
+            return F.lit(False)
         listed = ",".join(map(str, days))
-        return F.expr(f"unix_date(`{self.spec.event_time}`) IN ({listed})") if days else F.lit(False)
+        return self._is_within(days) & F.expr(f"unix_date(`{self.spec.event_time}`) IN ({listed})")
 
-    def _replace_files(self, index: Index, replaced: list[str], rows: DataFrame) -> None:
-        name, gone = new_folder_name(index), set(replaced)
-        self._save(rows, (self._folder / name).path)
+    def _replace_files(self, index: Index, replaced: list[str], *portions: DataFrame) -> None:
+        """Write each portion of rows to a folder of its own, and then switch to all of them at once."""
+        folders, gone = [new_folder_name(index) for _ in portions], set(replaced)
+        for name, rows in zip(folders, portions, strict=True):
+            self._save(rows, (self._folder / name).path)
         day = F.unix_date(self.spec.event_time)
-        written = self._located([name]).groupBy("_file").agg(F.min(day), F.max(day), F.count("*")).collect()
+        written = self._located(folders).groupBy("_file").agg(F.min(day), F.max(day), F.count("*")).collect()
         kept = {file: known for file, known in parts_of(index).items() if file not in gone}
         self._commit(kept | {file: known for file, *known in written}, index)
 
@@ -146,3 +177,7 @@ class DailyTable(KeyedTable):
 def folder_of(file: str) -> str:
     """The folder of the write that made a file."""
     return file.partition("/")[0]
+
+
+def _date(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day))

@@ -80,6 +80,17 @@ def test_a_change_of_buckets_that_stopped_halfway_is_completed_by_the_next_write
     assert values(store.labelled_predictions(), "hazard_probability") == [0.1] + [0.9] * 19
 
 
+def test_a_write_that_cuts_files_can_also_complete_a_change_of_buckets(spark, scored_store, plan):
+    scored_store.add_predictions(predictions(*(prediction("o30", day(n)) for n in range(-20, 21))))
+    scored_store.history.rebucket(3)
+    store = FeatureStore(spark, scored_store.root.path)
+    for p in (0.2, 0.1):
+        store.add_predictions(predictions(prediction("o30", p=p)))
+        assert values(store.predictions.read(), "hazard_probability") == [p] + [0.9] * 60
+    assert "Exchange" not in plan(store.labelled_predictions())
+    assert values(store.labelled_predictions(), "hazard_probability") == [0.1] + [0.9] * 20
+
+
 def test_names_hide_the_label_push_filters_down_and_follow_later_writes(spark, store, tmp_path, plan):
     store.add_features(features(flat_row("a", day(-9))))
     publish_views(store)

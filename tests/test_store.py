@@ -42,6 +42,14 @@ def busy_day(on: date) -> list[tuple]:
     return [(str(n), on, n) for n in range(1_000)]
 
 
+def revision(on: date, value: int) -> list[tuple]:
+    return [(str(n), on, value) for n in range(100)]
+
+
+def busy_month() -> list[tuple]:
+    return [row for age in range(30) for row in revision(day(-age), 0)]
+
+
 def files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -63,6 +71,49 @@ def test_upserts_behave_like_a_dictionary(open_table, spec, kind, broadcast_limi
     assert values(target.read()) == values(rows(*expected.values()))
 
 
+@pytest.mark.parametrize("kind", [DailyTable, BucketedTable])
+def test_revising_a_day_again_rewrites_no_other_day(spark, open_table, tmp_path, kind):
+    target, root = open_table(kind=kind), Location(spark, str(tmp_path))
+    target.upsert(rows(*busy_month()))
+    target.upsert(rows(*revision(day(-10), 1)))
+    after_the_cut = set(superseded_paths(root))
+    target.upsert(rows(*revision(day(-10), 2)))
+    assert values(spark.read.parquet(*set(superseded_paths(root)) - after_the_cut), "d") == [day(-10)] * 100
+    expected = sorted(row for row in busy_month() if row[1] != day(-10)) + revision(day(-10), 2)
+    assert values(target.read()) == values(target.read_for_join()) == sorted(expected)
+
+
+@pytest.mark.parametrize("kind", [DailyTable, BucketedTable])
+def test_a_cut_shuffles_only_the_batchs_days_and_takes_effect_whole(open_table, monkeypatch, plan, kind):
+    target, plans = open_table(kind=kind), []
+    target.upsert(rows(*busy_month()))
+    batch, save = [*revision(day(-12), 1), *revision(day(-10), 1)], target._save
+
+    def fail_at_last(portion, path):
+        plans.append(plan(portion))
+        if len(plans) == 3:
+            raise OSError("disk full")
+        save(portion, path)
+
+    monkeypatch.setattr(target, "_save", fail_at_last)
+    with pytest.raises(OSError, match="disk full"):
+        target.upsert(rows(*batch))
+    assert ["Exchange" in each for each in plans] == [True, False, False]
+    assert f"GreaterThanOrEqual(d,{day(-12)}), LessThanOrEqual(d,{day(-10)})" in plans[0]
+    assert values(target.read()) == sorted(busy_month())
+    target.upsert(rows(*batch))
+    assert values(target.read()) == sorted({row[:2]: row for row in [*busy_month(), *batch]}.values())
+
+
+def test_replacing_the_last_day_sets_it_apart_from_the_earlier_ones(spark, open_table):
+    target = open_table()
+    target.upsert(rows(*busy_month()))
+    target.replace_around(Batch.of(rows(), BY_DAY), rows(("only", TODAY, 1)))
+    assert values(spark.read.parquet(*target.read(DateRange(TODAY)).inputFiles()), "id") == ["only"]
+    earlier = [row for row in busy_month() if row[1] < TODAY]
+    assert values(target.read()) == sorted([*earlier, ("only", TODAY, 1)])
+
+
 @pytest.mark.parametrize("n_objects", [20, 1_000])
 def test_a_small_batch_rewrites_one_file_of_history_and_no_latest_row(spark, tmp_path, n_objects):
     store = FeatureStore(spark, str(tmp_path), n_buckets=8)
