@@ -48,6 +48,19 @@ def intake_counts() -> list[Column]:
     ]
 
 
+def total_intake(entries: DataFrame) -> DataFrame:
+    """One row of `intake_counts` over `feed_entries`, in which a redelivered response counts once.
+
+    Copies of a response are identical, so a list's counts are divided by how often its first entry occurs.
+    That shuffles a row per list, and none per object.
+    """
+    n_copies = F.count_if(F.col("list_position") == 0).alias("n_copies")
+    lists = entries.groupBy("response_id", "date_key").agg(n_copies, F.struct(*intake_counts()).alias("seen"))
+    names = lists.schema["seen"].dataType.names
+    once = (F.zeroifnull(F.sum(F.expr(f"seen.{name} div n_copies"))).alias(name) for name in names)
+    return lists.where("n_copies > 0").agg(*once)
+
+
 def feed_ids(responses: DataFrame, *keep: str) -> DataFrame:
     """The position and id of every listed object that has an id, well-formed or not.
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from flybyte.dates import ALL_DATES, DateRange, feed_week, single_day
 from flybyte.errors import EmptyBatchError, InvalidDateError
 from flybyte.operators.catalog import first_copies, select_pages
-from flybyte.operators.entries import WELL_FORMED, well_formed
+from flybyte.operators.entries import well_formed
 from flybyte.operators.features import feature_rows, invalid_date_rows, storable_rows
-from flybyte.operators.feed import FEED_POSITION, feed_entries, intake_counts, requested_within
+from flybyte.operators.feed import FEED_POSITION, feed_entries, requested_within, total_intake
 from flybyte.operators.history import newest_per_approach
 from flybyte.operators.keyed import keep_last, narrowed
 from flybyte.operators.ledger import LEDGER_ROWS, feed_ledger
@@ -122,8 +122,7 @@ def record_ledger(store: FeatureStore, feed: DataFrame, lookups: DataFrame, hist
 def take_in(feed: DataFrame) -> tuple[DataFrame, FeedIntake]:
     """Flatten feed responses once: their well-formed rows, and what they held, which is also logged."""
     entries = materialize(feed_entries(feed))
-    once = entries.select(*FEED_POSITION, WELL_FORMED, LABEL).distinct()
-    intake = FeedIntake(*once.agg(*intake_counts()).first())
+    intake = FeedIntake(*total_intake(entries).first())
     log.info("received %d objects and parsed %d rows, of which %d are hazardous", *intake)
     return well_formed(entries), intake
 

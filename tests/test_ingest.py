@@ -55,6 +55,12 @@ def test_a_run_reports_what_it_received_and_parsed_beside_what_it_stored(store,
     assert "received 6 objects and parsed 4 rows, of which 3 are hazardous" in caplog.text
 
 
+def test_the_intake_counts_each_response_once_however_often_it_came():
+    thrice, once = feed_response(1, None, neo("a"), neo("a")), feed_response(2, neo("a"))
+    assert ingest.take_in(feed(thrice, once, thrice, *[feed_response(3)] * 2, thrice))[1] == (4, 3, 3)
+    assert ingest.take_in(feed())[1] == (0, 0, 0)
+
+
 def test_the_ledger_accounts_for_every_object_once_and_a_rerun_replaces_it(store, orbits):
     undated = neo("c", close_approach_data=[approach("soon")])
     lost = [None, neo("never looked up"), neo("c", absolute_magnitude_h=None), undated]
