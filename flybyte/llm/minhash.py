@@ -182,22 +182,30 @@ def _pivot_pairs(members: DataFrame, n_pivots: int, scheme: MinMaxScheme) -> Dat
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs whose full sets are similar.
+    """The pairs whose full sets are similar. A text travels once per cell, and not once per pair."""
+    dealt = _in_cells(pairs)
+    needed = dealt.select("cell", F.explode(F.array("left", "right"))).toDF("wanted_in", "node").distinct()
+    compare = partial(_compare, shingle_words=shingle_words, min_percent=min_percent)
+    return (
+        dealt.groupBy("cell")
+        .cogroup(texts.join(needed.hint("shuffle_hash"), "node").groupBy("wanted_in"))
+        .applyInArrow(lambda some, their_texts: compare(some, their_texts), "left long, right long")
+    )
+
 
-    Pairs are dealt to a grid by their two ends, so a text travels once per cell and not once per pair.
+def _in_cells(pairs: DataFrame) -> DataFrame:
+    """Each pair's `left` and `right` end, and a `cell` whose load doesn't grow with the corpus.
+
+    The two ends pick a square of a grid. All pairs of a large group share their pivot, and so one line of
+    that grid. Its squares are therefore divided again, each by its measured load.
     """
     pairs, n_shingles = materialize_counting(pairs, F.sum("sizes"))
     side = isqrt(n_shingles // _SHINGLES_PER_CELL) + 1
     row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in ("left", "right"))
-    cell = (row * side + column).alias("cell")
-    needed = pairs.select(cell, F.explode(F.array("left", "right")).alias("node")).distinct()
-    compare = partial(_compare, shingle_words=shingle_words, min_percent=min_percent)
-    return (
-        pairs.select(cell, "left", "right")
-        .groupBy("cell")
-        .cogroup(texts.join(needed.hint("shuffle_hash"), "node").groupBy("cell"))
-        .applyInArrow(lambda some, their_texts: compare(some, their_texts), "left long, right long")
-    )
+    placed = pairs.withColumn("square", row * side + column)
+    loads = placed.groupBy("square").agg(F.ceil(F.sum("sizes") / _SHINGLES_PER_CELL).alias("n_cells"))
+    cell = F.pmod(F.hash("left", "right"), "n_cells") * side**2 + F.col("square")
+    return materialize(look_up(placed, loads, "square", "inner").select(cell.alias("cell"), "left", "right"))
 
 
 def _by_rare_shingles(crowded: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

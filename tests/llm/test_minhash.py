@@ -125,6 +125,16 @@ def test_near_copies_and_boilerplate_cost_few_comparisons(spark, compared_pairs)
     assert sum(compared_pairs) < 8 * 800
 
 
+def test_the_pairs_of_one_pivot_fill_many_cells_and_none_grows(spark):
+    n_pairs, sizes = 100_000, minhash._SHINGLES_PER_CELL // 100
+    pivot = n_pairs // 2
+    ends = f"least(id, {pivot}) as left", f"greatest(id, {pivot}) as right"
+    dealt = minhash._in_cells(spark.range(n_pairs).selectExpr(*ends, f"{sizes} as sizes"))
+    loads = [n for _, n in dealt.groupBy("cell").count().collect()]
+    assert sum(loads) == n_pairs
+    assert max(loads) * sizes < 1.5 * minhash._SHINGLES_PER_CELL
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
     documents = [*ODD_DOCUMENTS, (5, prose(901, 20).upper()), (None, prose(8, 9)), (6, "two  words")]
     docs = with_clashing_columns(corpus(spark, documents), "size", "node", "kept", "signed")
