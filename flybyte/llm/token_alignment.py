@@ -16,7 +16,7 @@ from flybyte.llm.corpus import document_id, utf8_text
 from flybyte.llm.tasks import WorkerValue, text_slices
 from flybyte.llm.token_overlaps import TokenizerPair
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, look_up
-from flybyte.sources.scratch import materialize_counting, new_folder
+from flybyte.sources.scratch import materialize_observing, new_folder
 
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = (
@@ -25,6 +25,7 @@ _ALIGNED = (
 )
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20)}
 _PAIR_BYTES = 64
+_FLOORS = [1 << bits for bits in range(63)]
 # Two tokenizations and their links take some eighty times the text.
 _SLICE_BYTES = 1 << 19
 
@@ -49,7 +50,8 @@ def align_tokenizers(
 
     `n_best` counts a document's links whose pair is the commonest of its A id, ties included, and
     `count_sum` adds up `n_documents` over its links. `groups` lists the ids as `a1,a2|b1;a3|b2,b3`. That is
-    several times as long as the text, so `groups_as` can reshape or reduce it before it is stored.
+    several times as long as the text, so `groups_as` can reshape or reduce it before it is stored. The counts
+    of the commonest pairs are broadcast, as many as fit `max_broadcast_bytes`, which changes only the cost.
 
     A text that is null or empty, or that either tokenizer doesn't spell back exactly, has no tokens: zeros
     and an empty listing. A long text counts whole, and takes some eighty times its size in one task's
@@ -69,9 +71,10 @@ def align_tokenizers(
     aligned.write.options(**_WRITE_OPTIONS).parquet(folder)
     aligned = spark.read.schema(aligned.schema).parquet(folder)
 
-    counts, n_pairs = materialize_counting(_count_pairs(aligned, tokenizers.n_b_ids))
-    fits = n_pairs * _PAIR_BYTES <= max_broadcast_bytes
-    scores = _score_texts(aligned, F.broadcast(counts) if fits else counts.hint("shuffle_hash"))
+    reaching = F.array(*(F.count_if(F.col("n_documents") >= floor) for floor in _FLOORS)).alias("n_pairs")
+    counts, seen = materialize_observing(_count_pairs(aligned, tokenizers.n_b_ids), reaching)
+    n_too_low = sum(n_pairs * _PAIR_BYTES > max_broadcast_bytes for n_pairs in seen["n_pairs"])
+    scores = _score_texts(aligned, counts, _FLOORS[n_too_low])
     measures = aligned.join(scores, "digest", "left").select(
         "digest", *_SIZES, *(F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum")), "groups"
     )
@@ -107,11 +110,18 @@ def _count_pairs(aligned: DataFrame, n_b_ids: int) -> DataFrame:
     )
 
 
-def _score_texts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Under a broadcast a text's links stay in one task, and are summed before anything is shuffled."""
-    uses = F.col("uses")
+def _score_texts(aligned: DataFrame, counts: DataFrame, floor: int) -> DataFrame:
+    """The counts from `floor` up are broadcast, and their links are summed where they lie.
+
+    Only the links of rarer pairs are shuffled, so that join is small and has no hot key.
+    """
+    uses, is_common = F.col("uses"), F.col("n_documents") >= floor
     links = aligned.select("digest", uses, F.posexplode("pairs").alias("place", "pair"))
-    counted = look_up(links.withColumn("uses", uses[F.col("place")]), counts, "pair", "inner")
+    links, common = links.withColumn("uses", uses[F.col("place")]), F.broadcast(counts.where(is_common))
+    counted = links.join(common, "pair")
+    if floor > 1:
+        rare = counts.where(~is_common).hint("shuffle_hash")
+        counted = counted.unionByName(look_up(links.join(common, "pair", "left_anti"), rare, "pair", "inner"))
     return counted.groupBy("digest").agg(
         F.sum(F.when(F.col("is_best"), uses)).alias("n_best"),
         F.sum(uses * F.col("n_documents")).alias("count_sum"),
