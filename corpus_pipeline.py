@@ -14,7 +14,7 @@ from flybyte.llm.line_dedup import remove_repeated_lines
 from flybyte.llm.quality import fit_quality_model, keep_selected
 from flybyte.llm.queries import PIECE_MODEL_FILE, read_ratings, read_table, tokenizer_path
 from flybyte.llm.sentence_pieces import encode_pieces
-from flybyte.llm.simhash import drop_edited_near_duplicates, drop_near_duplicates
+from flybyte.llm.simhash import drop_edited_near_duplicates
 from flybyte.llm.tasks import limit_arrow_batches
 from flybyte.sources.scratch import new_folder
 
@@ -50,8 +50,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     limit_arrow_batches(spark)
     originals = read_table(spark, sf_dir, "documents")
-    rest = drop_edited_near_duplicates(docs, originals, shingle_words=3, max_distance=2)
-    return drop_near_duplicates(rest, shingle_words=3, max_distance=2)
+    return drop_edited_near_duplicates(docs, originals, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

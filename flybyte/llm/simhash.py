@@ -19,8 +19,9 @@ from flybyte.llm.bk_tree import BkTree, build_tree, search_tree
 from flybyte.llm.components import connected_components
 from flybyte.llm.corpus import document_id, document_key, filter_by_keys, utf8_text
 from flybyte.llm.tasks import sliced_udf
+from flybyte.operators.bloom import BloomFilter
 from flybyte.operators.keyed import MAX_BROADCAST_BYTES, keep_first, look_up
-from flybyte.sources.scratch import materialize
+from flybyte.sources.scratch import materialize, materialize_counting
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -30,6 +31,7 @@ _SEED = 42
 _SHINGLES_PER_PASS = 1 << 16
 _NODE_BYTES = 16
 _SEARCHES_PER_SHARD = 8
+_STATES = ("before", "now")
 
 
 def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -79,20 +81,8 @@ def drop_near_duplicates(
     key = document_key().alias("key")
     signed = materialize(docs.select(key, simhash(shingle_words).alias("fingerprint")))
     classes = _least_per_group(signed, "key", max_distance, shard_size)
-    # A document that wins and has just one row needs no attention, and most are like that.
-    contested = materialize(
-        look_up(signed.groupBy("key", "fingerprint").count(), classes, "fingerprint")
-        .withColumn("wins", F.col("key") == F.col("least"))
-        .where(~F.col("wins") | (F.col("count") > 1))
-        .select("key", "wins")
-    )
-    repeated_winners = (
-        filter_by_keys(docs, contested.where("wins"), keep_listed=True)
-        .select(F.struct("*").alias("row"), key)
-        .groupBy("key")
-        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    )
-    return filter_by_keys(docs, contested, keep_listed=False).union(repeated_winners.select("row.*"))
+    grouped = look_up(signed.groupBy("key", "fingerprint").count(), classes, "fingerprint")
+    return _one_row_per_winner(docs, grouped.withColumn("wins", F.col("key") == F.col("least")))
 
 
 def drop_edited_near_duplicates(
@@ -102,22 +92,29 @@ def drop_edited_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Of the documents that were near duplicates before lines were deleted from them, keep the first.
+    """`drop_near_duplicates`, for documents from which lines were deleted since they were `originals`.
 
     Deleting repeated lines edits only the later of two near copies, after which they no longer look alike.
-    So documents are grouped by the fingerprints of their `originals`. A row takes part only if an original
-    has its id and all its lines; of several with one id, that with the least fingerprint counts.
+    So the first of each group is chosen by the texts as they were, and then among those by the texts as
+    they are. The fingerprints of both states are linked in one search.
+
+    A row counts as edited if an original has its id and all its lines, but none its text; of several
+    originals with one id, that with the least fingerprint is taken. Any other row was always as it is.
     """
-    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.hash(line))
-    before = originals.select(document_id(), simhash(shingle_words).alias("fingerprint"), lines.alias("had"))
-    now = docs.select(document_id(), document_key().alias("key"), lines.alias("has"))
-    signed = materialize(
-        look_up(now, keep_first(before, ["doc_id"], ["fingerprint", "had"]), "doc_id", "inner")
-        .where(F.array_size(F.array_except("has", "had")) == 0)
-        .select("key", "fingerprint")
-    )
-    grouped = look_up(signed, _least_per_group(signed, "key", max_distance, shard_size), "fingerprint")
-    return filter_by_keys(docs, materialize(grouped.where("key != least").select("key")), keep_listed=False)
+    signed = docs.select(document_key().alias("key"), simhash(shingle_words).alias("now"))
+    signed = materialize(signed.groupBy("key", "now").count())
+    edited = _fingerprints_before_edits(docs, originals, signed.select("key"), shingle_words)
+    both = materialize(signed.join(edited, "key", "left").withColumn("before", F.coalesce("before", "now")))
+    distinct = materialize(both.select(F.explode(F.array(*_STATES)).alias("fingerprint")).distinct())
+    roots = connected_components(link_fingerprints(distinct, max_distance, shard_size))
+
+    winners = both.select("key", *_STATES)
+    for state in _STATES:
+        rooted = look_up(winners, roots.toDF(state, "root"), state)
+        winners = keep_first(rooted.withColumn(state, F.coalesce("root", state)), [state], ["key"])
+        winners = winners.drop(state, "root")
+    judged = both.join(winners.withColumn("wins", F.lit(True)), "key", "left")
+    return _one_row_per_winner(docs, judged.fillna(False, ["wins"]))
 
 
 def link_fingerprints(
@@ -160,6 +157,38 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), signed=True)
 
 
+def _one_row_per_winner(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """`judged` has each document's `key`, the `count` of its rows and whether it `wins`."""
+    # A document that wins and has just one row needs no attention, and most are like that.
+    contested = materialize(judged.where(~F.col("wins") | (F.col("count") > 1)).select("key", "wins"))
+    repeated_winners = (
+        filter_by_keys(docs, contested.where("wins"), keep_listed=True)
+        .select(F.struct("*").alias("row"), document_key().alias("key"))
+        .groupBy("key")
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    )
+    return filter_by_keys(docs, contested, keep_listed=False).union(repeated_winners.select("row.*"))
+
+
+def _fingerprints_before_edits(
+    docs: DataFrame, originals: DataFrame, keys: DataFrame, shingle_words: int
+) -> DataFrame:
+    """The `key` of each edited document and its fingerprint `before`. Few other texts reach Python."""
+    unchanged = originals.select(document_key().alias("key")).distinct()
+    changed, n_changed = materialize_counting(keys.join(unchanged, "key", "left_anti"))
+    ids = BloomFilter.of(changed.select(F.col("key.id").alias("doc_id")), n_changed)
+    earlier, later = (ids.passing(rows.select(document_id(), "text")) for rows in (originals, docs))
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.hash(line))
+    had = earlier.select("doc_id", simhash(shingle_words).alias("before"), lines.alias("had"))
+    has = later.select("doc_id", document_key().alias("key"), lines.alias("has")).join(changed, "key")
+    return (
+        look_up(has, keep_first(had, ["doc_id"], ["before", "had"]), "doc_id", "inner")
+        .where(F.array_size(F.array_except("has", "had")) == 0)
+        .select("key", "before")
+        .distinct()
+    )
+
+
 def _least_per_group(signed: DataFrame, value: str, max_distance: int, shard_size: int) -> DataFrame:
     """Per distinct fingerprint, the `least` value in its group."""
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(value).alias("own")))

@@ -9,7 +9,12 @@ import xxhash
 from flybyte.llm.bk_tree import build_tree, search_tree
 from flybyte.llm.components import connected_components
 from flybyte.llm.queries import read_table, simhash_groups
-from flybyte.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from flybyte.llm.simhash import (
+    drop_edited_near_duplicates,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from flybyte.sources.scratch import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, plan_of, prose, with_clashing_columns
 
@@ -110,5 +115,14 @@ def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_limit
     assert sorted((row[:2] for row in kept.collect()), key=repr) == expected
 
 
+def test_edited_documents_are_grouped_as_they_were_and_then_as_they_are(spark):
+    a, b, c, d = (prose(seed, 20_000) for seed in range(4))
+    before = {1: a, 2: f"{a}\nbye", 3: b, 4: f"{b}\nbye", 5: "bye", 6: f"{c}\nend", 7: f"{d}\nend", 8: a}
+    now = before | {2: "bye", 4: "bye", 6: "end", 7: "end", 8: "a line that it never had"}
+    assert all(distance(fingerprint_of(before[n]), fingerprint_of(before[n + 1])) <= 2 for n in (1, 3))
+    docs, originals = corpus(spark, [*now.items(), (6, "end")]), corpus(spark, [*before.items()] * 2)
+    assert sorted(row[0] for row in drop_edited_near_duplicates(docs, originals).collect()) == [1, 3, 5, 6, 8]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
