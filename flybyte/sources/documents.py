@@ -5,21 +5,24 @@ for a lookup and `17.json` for a catalogue page. A byte that a name can't have i
 digits. Files may lie in any subfolders. A file's modification time says when it was fetched, and so which
 one is the newest, unless its name goes on with `@<microseconds since 1970>@<response_id>`.
 
-Spark's writers end each record with a line break, and its readers pass over empty files. So tasks write
-and list the files through Arrow's file systems, and only the reading is Spark's.
+Spark's writers end each record with a line break. Its readers pass over empty files, and gather the status
+of every other file on the driver. So tasks write, list and read the files through Arrow's file systems, and
+only streams use Spark's reader.
 """
 
+import math
 import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
@@ -28,6 +31,7 @@ from flybyte.functions.values import utc_date, valid_date
 from flybyte.operators.responses import DAMAGE, DAMAGED_TEXT, FILE, HTTP_OK
 from flybyte.schema import DATE, request_fields
 from flybyte.sources.files import Location
+from flybyte.sources.scratch import materialize_observing, small_table
 
 # Tasks receive these functions with their job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +42,16 @@ _MAX_REQUEST_CHARACTERS = 180
 _CONTINUED = "+/"
 # A file that states no id gets its time in milliseconds, followed by this many bits of its path's hash.
 _PATH_BITS = 20
-_LISTED = "path string, is_folder boolean, modified long"
+_LISTED = "path string, is_folder boolean, modified long, size long"
+# The names that Spark's readers pass over, and the characters that they escape in a file's path.
+_HIDDEN = re.compile(r"\.|_[^=]*\Z|.*\._COPYING_\Z")
+_ESCAPED = re.compile(r'[\x00-\x20\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+# A task reads about this much, where opening a file counts as reading some more bytes.
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 4 << 10
+_BATCH_BYTES = 4 << 20
+_BATCH_ENTRIES = 10_000
 
 
 def land_documents(responses: DataFrame, folder: str) -> None:
@@ -63,14 +76,7 @@ def scan_documents(
 
     A cut-off or empty file is a response like any other that isn't usable. A stream skips empty files.
     """
-    files = reader.text(folder.path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias(FILE),
-        F.unix_micros("_metadata.file_modification_time").alias("modified"),
-        F.col("value").alias("body"),
-    )
-    if not files.isStreaming:
-        files = files.union(_empty_files(folder.spark, folder.qualified()))
-
+    files = _streamed_files(reader, folder) if isinstance(reader, DataStreamReader) else _all_files(folder)
     path, fields = F.replace(FILE, F.lit(_CONTINUED)), request_fields(schema)
     stated_time, stated_id = (F.regexp_extract(path, _NAME, group).try_cast("long") for group in (2, 3))
     own_id = F.shiftleft(F.expr("modified div 1000"), _PATH_BITS) + F.pmod(F.hash(FILE), 1 << _PATH_BITS)
@@ -93,39 +99,87 @@ def _request_value(written: Column, field: StructField) -> Column:
     return valid_date(text) if field.dataType == DATE else text.try_cast(field.dataType)
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One task lists the folder itself, and many list its subfolders."""
-    top = spark.range(0, 1, 1, 1).select(F.lit(folder).alias("path"), F.lit(True).alias("is_folder"))
-    return (
-        top.mapInArrow(partial(_list_empty, recursive=False), _LISTED)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(_list_empty, recursive=True), _LISTED)
-        .select(F.replace("path", F.lit("%"), F.lit("%25")), "modified", F.lit(""))
+def _streamed_files(reader: DataStreamReader, folder: Location) -> DataFrame:
+    return reader.text(folder.path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        F.col("value").alias("body"),
     )
 
 
+def _all_files(folder: Location) -> DataFrame:
+    """The files that are there now, dealt evenly to the tasks that read them, whatever their subfolder."""
+    listed, n_bytes = _listing(folder)
+    n_tasks = max(folder.spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+    read = partial(_read_files, folder=folder.qualified())
+    files = listed.repartition(n_tasks).mapInArrow(read, f"{FILE} string, modified long, body binary")
+    return files.withColumn("body", F.col("body").cast("string"))
+
+
+def _listing(folder: Location) -> tuple[DataFrame, int]:
+    """The files under `folder`, and the work of reading them in bytes. Tasks list a level at a time."""
+    is_folder, cores = F.col("is_folder"), folder.spark.sparkContext.defaultParallelism
+    list_folders = partial(_list_folders, folder=folder.qualified())
+    folders, n_folders = small_table(folder.spark, [("",)], "path string"), 1
+    levels, n_bytes = [], 0
+    while n_folders:
+        entries, found = materialize_observing(
+            folders.repartition(min(n_folders, cores)).mapInArrow(list_folders, _LISTED),
+            F.count_if(is_folder).alias("n_folders"),
+            F.zeroifnull(F.sum(F.when(~is_folder, F.col("size") + _OPENING_BYTES))).alias("n_bytes"),
+        )
+        levels.append(entries.where(~is_folder))
+        folders, n_folders = entries.where(is_folder), found["n_folders"]
+        n_bytes += found["n_bytes"]
+    return reduce(DataFrame.union, levels).select("path", "modified"), n_bytes
+
+
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
 
 
-def _list_empty(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its empty files and, unless those are listed too, by its subfolders."""
+def _list_folders(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Replace each `path`, which is relative to `folder`, by the files and subfolders right in it."""
+    file_system, root = _open(folder)
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = (
+            {
+                "path": f"{path}/{info.base_name}",
+                "is_folder": not info.is_file,
+                "modified": (info.mtime_ns or 0) // 1_000_000 * 1_000,
+                "size": info.size or 0,
+            }
+            for info in file_system.get_file_info(fs.FileSelector(root + path))
+            if info.type in (fs.FileType.File, fs.FileType.Directory) and not _HIDDEN.match(info.base_name)
+        )
+        yield from map(pa.RecordBatch.from_pylist, batched(entries, _BATCH_ENTRIES))
+
+
+def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open(folder)
+    files, n_bytes = [], 0
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        found = [entry]
-        if entry["is_folder"]:
-            file_system, root = _open(entry["path"])
-            found = [
-                {
-                    "path": entry["path"] + info.path.removeprefix(root),
-                    "is_folder": not info.is_file,
-                    "modified": (info.mtime_ns or 0) // 1_000_000 * 1_000,
-                }
-                for info in file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
-                if (info.size == 0 if info.is_file else not recursive)
-                and not re.search("/[._]", info.path.removeprefix(root))
-            ]
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
+        place = _ESCAPED.sub(lambda found: quote(found[0]), folder + entry["path"])
+        body = _content(file_system, root + entry["path"])
+        files.append({FILE: place, "modified": entry["modified"], "body": body})
+        n_bytes += len(body) + _OPENING_BYTES
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, n_bytes = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
+def _content(file_system: fs.FileSystem, path: str) -> bytes:
+    """A file's bytes, unpacked. One that can't be unpacked stays as it is, and so counts as damaged."""
+    with file_system.open_input_file(path) as file:
+        stored = file.read()
+    if not (codec := _CODECS.get(path.rpartition(".")[2])):
+        return stored
+    try:
+        return pa.CompressedInputStream(pa.BufferReader(stored), codec).read()
+    except OSError:
+        return stored
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """Responses as one file each, damaged input, and rebuilding a store. The damage is made up for the tests."""
 
+import bz2
+import gzip
 import json
 import os
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -149,6 +152,41 @@ def test_a_rebuild_recovers_every_approach_and_sets_damaged_files_aside(store, a
     assert (values(store.history.read()), values(store.latest.read())) == tables
 
 
+def test_documents_are_listed_and_read_by_tasks_whose_number_follows_the_size(spark, archive, monkeypatch):
+    monkeypatch.setattr("flybyte.sources.documents._TASK_BYTES", 20_000, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    ids = sorted(f"o{n}" for n in range(10 * cores))
+    for name in ids:
+        put(archive / f"{LOOKUPS}.documents" / "2025" / "June" / f"{name}.json", neo(name))
+    scanned = InputTables(spark, str(archive)).scan(LOOKUPS)
+    assert scanned.inputFiles() == []
+    assert scanned.rdd.getNumPartitions() > 2 * cores
+    assert values(scanned, "asteroid_id") == ids
+
+
+def test_a_scan_finds_the_files_paths_and_texts_that_spark_reads(spark, archive):
+    folder, body = archive / f"{LOOKUPS}.documents", json.dumps(neo()).encode()
+    hidden = ["_draft", ".a.json", "_old/a.json", "a.json._COPYING_"]
+    for name in [*hidden, "_day=1/a.json", "x/y/a b%20#?+&é\N{NO-BREAK SPACE}^|.json"]:
+        put(folder / name, body)
+    put(folder / "b.json.gz", gzip.compress(body))
+    put(folder / "c.json.bz2", bz2.compress(body))
+    put(folder / "d.json.zst", pa.compress(body, "zstd", asbytes=True))
+    read = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    scanned = values(InputTables(spark, str(archive)).scan(LOOKUPS), "file", "body")
+    assert scanned == values(read, "_metadata.file_path", "value")
+    assert [text for _, text in scanned] == [body.decode()] * 5
+
+
+def test_a_cut_off_packed_file_and_a_folder_without_files_do_not_stop_a_rebuild(store, archive):
+    packed = gzip.compress(json.dumps(neo("a", orbital_data=orbit(0.1))).encode())
+    put(archive / f"{LOOKUPS}.documents" / "a.json.gz", packed)
+    put(archive / f"{LOOKUPS}.documents" / "b.json.gz", packed[:-20])
+    (archive / f"{FEED}.documents").mkdir()
+    assert rebuild_store(store, str(archive)).damaged_files == {"not_utf8": 1}
+    assert values(store.history.read(), "asteroid_id") == ["a"]
+
+
 def test_a_folder_without_an_archive_is_refused(store, archive):
     with pytest.raises(FileNotFoundError):
         rebuild_store(store, str(archive))
