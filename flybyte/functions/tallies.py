@@ -1,13 +1,14 @@
 """Counting positives and negatives per distinct score, on Arrow batches."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import Column
 
 # Tasks receive these functions with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,7 +19,16 @@ PACKED = pa.schema(
 )
 SLICE_TOTALS = pa.schema({**_PLACE, "n_positive": pa.int64(), "n_negative": pa.int64(), "wins": pa.float64()})
 
-_TALLY_BYTES = 64 << 20
+_TALLY_BYTES = 8 << 20
+
+Scorer = Callable[[pa.Table], Iterable[np.ndarray]]
+
+
+class ScoreSeries(NamedTuple):
+    """Many scores per row. From a table of the `inputs`, `compute` gives one position's scores at a time."""
+
+    inputs: Sequence[Column]
+    compute: Scorer
 
 
 class Slicing(NamedTuple):
@@ -36,18 +46,23 @@ class Slicing(NamedTuple):
         return stretches * self.steps + (shares * self.steps).clip(0, self.steps - 1).astype(int)
 
 
-def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays, with one matrix row per array position."""
-    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1).T
+def array_series(arrays: Column) -> ScoreSeries:
+    """The scores in a column of equally long arrays."""
+
+    def compute(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["scores"]).to_numpy().reshape(len(rows), -1).T
+
+    return ScoreSeries([arrays.alias("scores")], compute)
 
 
-def pack(slicing: Slicing | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `label` and `scores` into `PACKED` tallies, one per position, slice and label."""
+def pack(
+    compute: Scorer, slicing: Slicing | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a label and a series' inputs into `PACKED` tallies, one per position, slice and label."""
     for rows in _gathered(batches):
-        labels, matrix = rows["label"].to_numpy(), as_matrix(rows["scores"])
-        for label in np.unique(labels):
-            own = np.ascontiguousarray(matrix[:, labels == label])
-            yield pa.concat_batches([_tallies(slicing, label, *numbered) for numbered in enumerate(own)])
+        for label in rows[0].unique().drop_null().to_pylist():
+            for position, scores in enumerate(compute(rows.filter(pc.equal(rows[0], label)))):
+                yield _tallies(slicing, label, position, scores)
 
 
 def count_wins(tallies: pa.Table) -> pa.Table:

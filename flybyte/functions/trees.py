@@ -5,7 +5,7 @@ Comparing whole feature vectors per split is faster than that and takes no time
 """
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flybyte.functions.tallies import ScoreSeries
+
 # Tasks receive these functions with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -65,14 +67,17 @@ def margins(ensembles: Sequence[Ensemble]) -> Column:
     return over_batches(compute, features, "array<double>")
 
 
-def staged_margins(ensemble: Ensemble) -> Column:
-    """An array with each row's margin after one tree, after two, and so on."""
+def staged_margins(ensemble: Ensemble) -> ScoreSeries:
+    """Each row's margin after one tree, after two, and so on. Only the running sum is held in memory."""
 
-    def compute(batch: Batch) -> np.ndarray:
-        per_tree = [_leaf_values(tree, batch) for tree in ensemble.trees]
-        return ensemble.base_margin + np.cumsum(per_tree, axis=0)
+    def compute(rows: pa.Table) -> Iterator[np.ndarray]:
+        batch = {name: rows[name].to_numpy() for name in ensemble.features}
+        total = np.zeros(len(rows))
+        for tree in ensemble.trees:
+            total += _leaf_values(tree, batch)
+            yield ensemble.base_margin + total
 
-    return over_batches(compute, ensemble.features, "array<double>")
+    return ScoreSeries([F.col(name).cast("double").alias(name) for name in ensemble.features], compute)
 
 
 def swapped_margins(ensemble: Ensemble, substitutes: Mapping[str, str]) -> Column:

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flybyte.functions.tallies import PACKED, SLICE_TOTALS, Slicing, as_matrix, count_wins, pack
+from flybyte.functions.tallies import PACKED, SLICE_TOTALS, ScoreSeries, Slicing, array_series, count_wins, pack
 from flybyte.functions.values import ratio_or_zero
 from flybyte.operators.ordered import SLICE, rows_before, sliced, with_running_totals
 from flybyte.schema import LABEL, PREDICTED, PROBABILITY
@@ -92,23 +93,25 @@ def area_of_tallies(tallies: DataFrame, by: Sequence[str], score: str) -> DataFr
 
 
 def roc_auc_per_position(
-    rows: DataFrame, scores: Column, label: str = LABEL, rows_per_slice: int = 2_000_000
+    rows: DataFrame, scores: Column | ScoreSeries, label: str = LABEL, rows_per_slice: int = 250_000
 ) -> DataFrame:
-    """`roc_auc` for each `position` of an array of scores. `rows` is read more than once.
+    """`roc_auc` for each `position` of an array or series of scores. `rows` is read more than once.
 
     With hundreds of scores a row, one shuffled row per score would be the whole cost. So each task
     tallies its scores and ships them as arrays, cut into ranges of about `rows_per_slice` rows.
     """
+    inputs, compute = array_series(scores) if isinstance(scores, Column) else scores
     n_rows, slicing = rows.count(), None
     if (n_slices := math.ceil(n_rows / rows_per_slice)) > 1:
         n_stretches = min(n_slices, _MAX_KNOTS)
         share = min(1.0, _DRAWS_PER_KNOT * n_stretches / n_rows)
-        drawn = as_matrix(rows.sample(share, seed=0).select(scores).toArrow()[0])
-        knots = np.quantile(drawn, np.linspace(0, 1, n_stretches + 1), axis=1, method="lower").T
+        drawn = compute(rows.sample(share, seed=0).select(*inputs).toArrow())
+        levels = np.linspace(0, 1, n_stretches + 1)
+        knots = np.array([np.quantile(each, levels, method="lower") for each in drawn])
         slicing = Slicing(knots, steps=math.ceil(n_slices / n_stretches))
     slices = (
-        rows.select(F.col(label).alias("label"), scores.alias("scores"))
-        .mapInArrow(lambda batches: pack(slicing, batches), from_arrow_schema(PACKED))
+        rows.select(F.col(label).alias("_label"), *inputs)
+        .mapInArrow(partial(pack, compute, slicing), from_arrow_schema(PACKED))
         .groupBy("position", "slice")
         .applyInArrow(count_wins, from_arrow_schema(SLICE_TOTALS))
     )
