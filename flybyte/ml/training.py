@@ -1,4 +1,4 @@
-"""Fitting the class-weighted boosted-tree classifier with MLlib."""
+"""Fitting the class-weighted boosted-tree classifier."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -16,9 +18,11 @@ from pyspark.sql import functions as F
 from flybyte.errors import MissingClassError
 from flybyte.functions.trees import Ensemble
 from flybyte.functions.values import nan_to_null
+from flybyte.ml.boosting import Candidates, SplitSearch, boost
 from flybyte.ml.export import node_table
 from flybyte.ml.nodes import build_ensemble
 from flybyte.ml.splits import SEED
+from flybyte.ml.thresholds import draw_rows, drawn_share, thresholds
 from flybyte.schema import LABEL, MODEL_FEATURES, OBJECT_ID
 from flybyte.sources.scratch import materialize
 
@@ -26,6 +30,11 @@ _ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 # What a missing value is replaced by in the two copies of its feature: less and more than any measurement.
 _STAND_INS = (-1e300, 1e300)
+# Up to this many rows a fit's time goes to starting its jobs, which MLlib does faster.
+_MAX_MLLIB_ROWS = 50_000
+
+# A feature, and what stands in for its gaps if it has any.
+_Input = tuple[str, float | None]
 
 
 @dataclass(frozen=True)
@@ -70,6 +79,11 @@ class ClassBalance:
         """A positive row's weight. The full ratio would trade too much precision for recall."""
         return math.sqrt(self.ratio)
 
+    @property
+    def total_weight(self) -> float:
+        """The weight of all rows."""
+        return self.n_negative + self.weight * self.n_positive
+
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -100,6 +114,9 @@ def fit(
     Each node learns which side missing values take. MLlib refuses them, so it sees a feature with gaps
     twice, filled once below and once above all values, and a node's choice of copy is its choice of side.
     The exported trees name the feature itself. Where training had no gaps, they go with the heavier child.
+
+    Large tables get the same trees faster from `boosting`, unless the settings ask for MLlib's random
+    choices of rows or features.
     """
     values = (nan_to_null(F.col(name).cast("double")).alias(name) for name in features)
     typed = train.select(OBJECT_ID, LABEL, *values)
@@ -115,15 +132,8 @@ def fit(
         for name, is_incomplete in zip(features, has_gaps, strict=True)
         for stand_in in (_STAND_INS if is_incomplete else [None])
     ]
-    filled = (F.coalesce(name, F.lit(stand_in)) for name, stand_in in inputs)
-    examples = rows.select(
-        array_to_vector(F.array(*filled)).alias("features"),
-        F.col(LABEL).alias("label"),
-        F.when(F.col(LABEL) == 1, balance.weight).otherwise(1.0).alias("weight"),
-    )
-    model = _classifier(params, balance).fit(examples)
-
-    nodes = node_table(train.sparkSession, model, *zip(*inputs, strict=True))
+    is_binned = sum(sizes) > _MAX_MLLIB_ROWS and params.row_share == params.feature_share == 1
+    nodes = (_fit_binned if is_binned else _fit_mllib)(rows, inputs, params, balance)
     ensemble = build_ensemble(nodes.to_pylist(), features, base_margin=0.0)
     return FittedModel(ensemble, train.sparkSession.createDataFrame(nodes), params, balance)
 
@@ -137,6 +147,41 @@ def side_by_side[Item, Result](
         return [each.result() for each in started]
 
 
+def _fit_mllib(
+    rows: DataFrame, inputs: Sequence[_Input], params: BoostingParams, balance: ClassBalance
+) -> pa.Table:
+    filled = (F.coalesce(name, F.lit(stand_in)) for name, stand_in in inputs)
+    examples = rows.select(
+        array_to_vector(F.array(*filled)).alias("features"),
+        F.col(LABEL).alias("label"),
+        F.when(F.col(LABEL) == 1, balance.weight).otherwise(1.0).alias("weight"),
+    )
+    model = _classifier(params, balance).fit(examples)
+    return node_table(rows.sparkSession, model, *zip(*inputs, strict=True))
+
+
+def _fit_binned(
+    rows: DataFrame, inputs: Sequence[_Input], params: BoostingParams, balance: ClassBalance
+) -> pa.Table:
+    # Copying hands the settings to MLlib, which refuses those that are out of range.
+    _classifier(params, balance).copy()
+    labelled, n_rows = rows.drop(OBJECT_ID), balance.n_negative + balance.n_positive
+    if labelled.count() != n_rows:
+        raise ValueError("every training row needs a label of 0 or 1")
+    share = drawn_share(n_rows, params.max_bins)
+    drawn = draw_rows(labelled, share, params.seed)
+    weights = np.where(drawn[LABEL].to_numpy() == 1, balance.weight, 1.0)
+
+    def candidates(name: str, stand_in: float | None) -> Candidates:
+        values = (drawn[name] if stand_in is None else drawn[name].fill_null(stand_in)).to_numpy()
+        found = thresholds(values, weights, share * balance.total_weight, params.max_bins)
+        return Candidates(name, stand_in, found)
+
+    limits = params.min_node_weight, params.min_gain
+    search = SplitSearch([candidates(*each) for each in inputs], n_rows, balance.weight, *limits)
+    return boost(labelled, search, params.n_estimators, params.max_depth, params.learning_rate)
+
+
 def _class_sizes() -> list[Column]:
     label = F.col(LABEL)
     return [F.count_if(label == 0).alias("n_negative"), F.count_if(label == 1).alias("n_positive")]
@@ -148,7 +193,7 @@ def _task_count(n_rows: int) -> int:
 
 
 def _classifier(params: BoostingParams, balance: ClassBalance) -> GBTClassifier:
-    node_share = params.min_node_weight / (balance.n_negative + balance.weight * balance.n_positive)
+    node_share = params.min_node_weight / balance.total_weight
     can_split = node_share < 0.5
     return GBTClassifier(
         weightCol="weight",
