@@ -5,8 +5,11 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
 from flybyte.ml import training
+from flybyte.ml.splits import part
 from flybyte.ml.training import BoostingParams, fit
+from flybyte.plans.training import train_model
 from flybyte.schema import LABEL
+from tests.builders import TODAY, features, population
 
 NAMES = ("x", "y", "flag", "constant")
 
@@ -70,3 +73,13 @@ def test_tasks_and_renewed_caches_change_no_bit_of_the_trees_and_leave_no_cache(
     cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     assert fit(rows, params, NAMES).ensemble == expected
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_model_from_histograms_is_promoted_and_loaded_back_unchanged(store, registry, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_MLLIB_ROWS", 0)
+    store.add_features(features(*population(600)))
+    params = BoostingParams(n_estimators=2, learning_rate=0.3)
+    result = train_model(store, registry, TODAY, params)
+    champion = registry.load_champion()
+    assert champion.record.metrics["roc_auc"] > 0.95
+    assert champion.ensemble == fit(part(result.sets, "train"), params).ensemble
