@@ -5,7 +5,7 @@ are dealt to tasks, and a node's histogram is its parent's less its sibling's.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,58 +67,75 @@ def as_blocks(offsets: np.ndarray, encoded: Iterable[tuple[bytes]]) -> Iterator[
 
 def advanced(trees: Sequence[Leaves], block: Block) -> Block:
     """The block with the leaves of more trees added to its log-odds."""
-    cells, log_odds = block
-    reached = {(): np.ones(len(log_odds), bool)}
+    cells, log_odds = block[0], block[1].copy()
     for leaves in trees:
         numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
         paths, values = zip(*leaves, strict=True)
-        masks = (_reaches(path, cells, reached).view(np.uint8) for path in paths)
-        log_odds = log_odds + np.take(values, sum(map(np.multiply, masks, numbers)))
+        log_odds += np.take(values, _leaf_reached(list(zip(paths, numbers, strict=True)), cells))
     return cells, log_odds
 
 
 def node_histograms(
-    offsets: np.ndarray, unit: float, trees: Sequence[Leaves], nodes: Sequence[Path], blocks: Iterable[Block]
+    offsets: np.ndarray,
+    unit: float,
+    trees: Sequence[Leaves],
+    nodes: Mapping[Path, bool],
+    blocks: Iterable[Block],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node's number, with its rows per cell and their summed errors in units, once `trees` are added.
+    """Each node's number, with its rows' summed errors per cell in units, once `trees` are added.
 
-    A row's error is the probability that the trees give to the label that it doesn't have.
+    A row's error is the probability that the trees give to the label that it doesn't have. Where `nodes`
+    says so, the number of rows per cell comes before the errors.
     """
-    sums = np.zeros((len(nodes), 2, offsets[-1]), np.int64)
+    sums = [np.zeros((1 + with_counts, offsets[-1]), np.int64) for with_counts in nodes.values()]
     for cells, log_odds in blocks:
-        reached = {(): np.ones(len(log_odds), bool)}
-        for path, (counts, errors) in zip(nodes, sums, strict=True):
-            own = cells, log_odds
+        all_errors = _errors(unit, trees, (cells, log_odds)) if () in nodes else None
+        for path, totals in zip(nodes, sums, strict=True):
+            own, errors = cells, all_errors
             if path:
-                rows = np.flatnonzero(_reaches(path, cells, reached))
-                own = cells.take(rows, axis=1), log_odds.take(rows)
-            totals = _cell_totals(offsets, unit, *advanced(trees, own))
-            counts += totals.imag.astype(np.int64)
-            errors += totals.real.astype(np.int64)
+                rows = _rows_reaching(path, cells)
+                own = cells.take(rows, axis=1)
+                errors = all_errors[rows] if () in nodes else _errors(unit, trees, (own, log_odds[rows]))
+            _add_to_cells(totals, offsets, own, errors)
     return enumerate(sums)
 
 
-def _cell_totals(offsets: np.ndarray, unit: float, cells: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """Errors as real parts and counts as imaginary ones, so that one pass per feature sums both."""
+def _errors(unit: float, trees: Sequence[Leaves], block: Block) -> np.ndarray:
+    cells, log_odds = advanced(trees, block)
     with np.errstate(over="ignore"):
-        amounts = np.rint(1 / unit / (1 + np.exp(log_odds * (2.0 * (cells[0] & 1) - 1)))) + 1j
-    totals = np.zeros(offsets[-1], complex)
-    for start, own in zip(offsets[:-1], cells, strict=True):
-        np.add.at(totals[start:], own, amounts)
-    return totals
-
-
-def _reaches(path: Path, cells: np.ndarray, known: dict[Path, np.ndarray]) -> np.ndarray:
-    """Which rows take `path`. Trees tend to share their top, so short paths are remembered in `known`."""
-    if path in known:
-        return known[path]
-    (feature, first, last), is_left = path[-1]
+        return np.rint(1 / unit / (1 + np.exp(log_odds * (2.0 * (cells[0] & 1) - 1))))
+
+
+def _add_to_cells(totals: np.ndarray, offsets: np.ndarray, cells: np.ndarray, errors: np.ndarray) -> None:
+    amounts = (None, errors)[-len(totals) :]
+    for start, end, own in zip(offsets[:-1], offsets[1:], cells, strict=True):
+        places = own.astype(np.intp)
+        for total, weights in zip(totals, amounts, strict=True):
+            total[start:end] += np.bincount(places, weights, end - start).astype(np.int64)
+
+
+def _rows_reaching(path: Path, cells: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.all([_goes_left(cut, cells) == is_left for cut, is_left in path], axis=0))
+
+
+def _leaf_reached(leaves: Sequence[tuple[Path, np.integer]], cells: np.ndarray) -> np.ndarray:
+    """Each row's leaf in a tree, whose leaves come with their numbers."""
+    path, number = leaves[0]
+    if not path:
+        return number
+    cut, _ = path[0]
+    left, right = (
+        _leaf_reached([(way[1:], leaf) for way, leaf in leaves if way[0] == (cut, is_left)], cells)
+        for is_left in (True, False)
+    )
+    # This is `np.where` without its unpredictable branch per row.
+    return right ^ (_goes_left(cut, cells).view(np.uint8) * (left ^ right))
+
+
+def _goes_left(cut: Cut, cells: np.ndarray) -> np.ndarray:
+    feature, first, last = cut
     # Cells are unsigned, so those below the first wrap around to the top.
-    goes_left = cells[feature] - 2 * first < 2 * (last - first + 1)
-    rows = _reaches(path[:-1], cells, known) & (goes_left if is_left else ~goes_left)
-    if len(path) <= 4:
-        known[path] = rows
-    return rows
+    return cells[feature] - 2 * first < 2 * (last - first + 1)
 
 
 def _cell_type(offsets: np.ndarray) -> np.dtype:

@@ -4,10 +4,14 @@ MLlib keeps several objects per row, makes two of them anew for every tree, and
 at each level. Here the rows are cached as columns of bin numbers. Per level, tasks sum the rows of the
 smaller child of each split into histograms, and a shuffle adds those up by node. The driver picks the splits
 from one histogram per node, whose size doesn't depend on the rows or tasks.
+
+Successive trees often share nodes. So the pass for a root also sums the nodes that recur, and a level that
+needs no others takes no pass. A known node's rows aren't counted again either. Neither changes a tree.
 """
 
 import math
 import operator
+from collections import Counter, OrderedDict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
@@ -27,6 +31,11 @@ _MAX_TASK_ROWS = 2_000_000
 # Tasks add the newest trees on the fly. After this many, the cache takes them in.
 _TREES_PER_CACHE = 10
 _TREES_PER_CHECKPOINT = 100
+_NODES_PER_TASK = 4
+# A node that came twice in this many trees is expected in the next.
+_RECENT_TREES = 5
+# For so many of the nodes that were summed last, the rows per cell are remembered.
+_MAX_KEPT_COUNTS = 128
 
 
 class Candidates(NamedTuple):
@@ -137,17 +146,23 @@ class _BinnedRows:
         self._sum_nodes = partial(histograms.node_histograms, search.offsets, search.unit)
         self._newest: list[Leaves] = []
         self._n_trees = 0
+        self._counts: OrderedDict[Path, np.ndarray] = OrderedDict()
+        self._summed: dict[Path, np.ndarray] = {}
+        self._asked: list[Path] = []
+        self._asked_before: deque[list[Path]] = deque(maxlen=_RECENT_TREES)
 
     def histograms(self, nodes: Sequence[Path]) -> list[np.ndarray]:
-        """The histogram of each node of the next tree, from one pass over the rows."""
-        partial_sums = self._caches[-1].mapPartitions(partial(self._sum_nodes, self._newest, nodes))
-        sums = partial_sums.reduceByKey(operator.add, len(nodes)).collectAsMap()
-        while len(self._caches) > 1:
-            self._caches.pop(0).unpersist()
-        return [sums[number] for number in range(len(nodes))]
+        """The histogram of each node of the next tree, from one pass over the rows at most."""
+        wanted = nodes if self._asked else [*nodes, *self._recurring()]
+        self._asked += nodes
+        if lacking := [path for path in wanted if path not in self._summed]:
+            self._sum(lacking)
+        return [self._summed.pop(path) for path in nodes]
 
     def add(self, leaves: Leaves) -> None:
         """Count one more tree in every row's log-odds."""
+        self._asked_before.append(self._asked)
+        self._asked, self._summed = [], {}
         self._newest.append(leaves)
         self._n_trees += 1
         if self._n_trees % _TREES_PER_CACHE == 0:
@@ -162,6 +177,22 @@ class _BinnedRows:
         for blocks in self._caches:
             blocks.unpersist()
 
+    def _recurring(self) -> list[Path]:
+        uses = Counter(path for asked in self._asked_before for path in asked)
+        return [path for path, n_uses in uses.items() if n_uses > 1]
+
+    def _sum(self, paths: Sequence[Path]) -> None:
+        nodes = {path: path not in self._counts for path in paths}
+        partial_sums = self._caches[-1].mapPartitions(partial(self._sum_nodes, self._newest, nodes))
+        sums = partial_sums.reduceByKey(operator.add, math.ceil(len(nodes) / _NODES_PER_TASK)).collectAsMap()
+        while len(self._caches) > 1:
+            self._caches.pop(0).unpersist()
+        for number, (path, with_counts) in enumerate(nodes.items()):
+            self._counts[path] = sums[number][0].copy() if with_counts else self._counts.pop(path)
+            self._summed[path] = np.stack([self._counts[path], sums[number][-1]])
+        while len(self._counts) > _MAX_KEPT_COUNTS:
+            self._counts.popitem(last=False)
+
 
 def boost(rows: DataFrame, search: SplitSearch, n_trees: int, depth: int, learning_rate: float) -> pa.Table:
     """The node table of trees that are fitted on all `rows`, which hold the label and then the features."""

@@ -1,10 +1,11 @@
 """Large tables are fitted from histograms, and get the trees that MLlib would give them."""
 
 import pytest
+from pyspark import RDD
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
-from flybyte.ml import training
+from flybyte.ml import boosting, training
 from flybyte.ml.splits import part
 from flybyte.ml.training import BoostingParams, fit
 from flybyte.plans.training import train_model
@@ -34,6 +35,20 @@ def assert_same_trees(found, expected):
         assert node == wanted | sums
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Has any table fitted from histograms, and lists the sums that each pass over its rows brings back."""
+    fetched, collect = [], RDD.collectAsMap
+
+    def record(sums):
+        fetched.append(collect(sums))
+        return fetched[-1]
+
+    monkeypatch.setattr(training, "_MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(RDD, "collectAsMap", record)
+    return fetched
+
+
 def test_a_large_table_gets_the_trees_of_mllib_without_its_passes(spark, monkeypatch):
     rows, params = noisy_rows(spark, 150_000), BoostingParams(n_estimators=3, max_depth=2, learning_rate=0.3)
     with monkeypatch.context() as patched:
@@ -75,6 +90,18 @@ def test_tasks_and_renewed_caches_change_no_bit_of_the_trees_and_leave_no_cache(
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_recurring_nodes_save_passes_and_change_no_bit_of_the_trees(spark, passes, monkeypatch):
+    rows, params = noisy_rows(spark, 5_000), BoostingParams(n_estimators=12, learning_rate=0.005)
+    found = fit(rows, params, NAMES).ensemble
+    assert len(passes) <= 2 * 12
+
+    passes.clear()
+    monkeypatch.setattr(boosting, "_RECENT_TREES", 0)
+    monkeypatch.setattr(boosting, "_MAX_KEPT_COUNTS", 0)
+    assert fit(rows, params, NAMES).ensemble == found
+    assert len(passes) == 3 * 12
+
+
 def test_a_model_from_histograms_is_promoted_and_loaded_back_unchanged(store, registry, monkeypatch):
     monkeypatch.setattr(training, "_MAX_MLLIB_ROWS", 0)
     store.add_features(features(*population(600)))
