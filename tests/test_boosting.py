@@ -102,6 +102,11 @@ def test_recurring_nodes_save_passes_and_change_no_bit_of_the_trees(spark, passe
     assert len(passes) == 3 * 12
 
 
+def test_the_rows_of_a_node_are_counted_once_for_all_trees(spark, passes):
+    fit(noisy_rows(spark, 1_000), BoostingParams(n_estimators=3, max_depth=1), NAMES)
+    assert [len(sums[0]) for sums in passes] == [2, 1, 1]
+
+
 def test_a_model_from_histograms_is_promoted_and_loaded_back_unchanged(store, registry, monkeypatch):
     monkeypatch.setattr(training, "_MAX_MLLIB_ROWS", 0)
     store.add_features(features(*population(600)))
