Rank the values of feature_correlation within ordered bins

Symptom: feature_correlation shuffled about eleven times the size of the history that it read.
Evidence: On 439,572 history rows, 165 of 259 MB went into counting and sorting every distinct value and joining those ranks back to every cell.
Fix: Count the values in about 500 ordered bins per variable at most, broadcast only those counts, and rank each value inside its bin. A frequent value has a bin to itself and is not sorted. The ranks are exactly the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 543 s, shuffle 2.45 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 453 -> 235 MB; at 6 GB of input CPU 2268 -> 2012 s, shuffle 14.87 -> 8.84 GB, spill 0.45 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 948 -> 370 MB; with hot keys, at 1 GB of input CPU 516 -> 522 s, shuffle 2.45 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 453 -> 235 MB.

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flybyte.functions.values import nan_to_null
+from flybyte.operators.bins import bin_counts, binned_values
 from flybyte.operators.keyed import look_up
-from flybyte.operators.ordered import with_running_totals
 from flybyte.sources.scratch import materialize, small_table
 
 
@@ -43,15 +43,21 @@ def rank_correlations(rows: DataFrame, key: str, variables: Sequence[str]) -> Da
 
 
 def _ranks(rows: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """One row per value. Ranks run on from one variable to the next, a shift that no correlation notices."""
+    """One row per value. Ranks run on from one variable to the next, a shift that no correlation notices.
+
+    A rank is the count of all earlier bins plus the rank in its own. A bin of equal values, such as that of a
+    flag, needs no sorting, so its rows never gather in one task.
+    """
     values = F.array(*(nan_to_null(F.col(name).cast("double")) for name in variables))
-    cells = (
-        materialize(rows.select(key, values.alias("values")))
-        .select(key, F.posexplode("values").alias("variable", "value"))
-        .where(F.col("value").isNotNull())
-        .select(key, F.struct("variable", "value").alias("cell"))
+    cells = binned_values(materialize(rows.select(key, values.alias("values"))), len(variables), [key])
+    bins = F.broadcast(materialize(bin_counts(cells)))
+    is_tied = F.col("least") == F.col("greatest")
+    tied = look_up(cells, bins.where(is_tied), "bin", "inner")
+    mixed = look_up(cells, bins.where(~is_tied), "bin", "left_semi")
+    # The default frame of an ordered window takes in equal values, so its count is their last rank.
+    so_far = Window.partitionBy("bin").orderBy("value")
+    in_bin = tied.select(key, "bin", ((1 + F.col("count")) / 2).alias("rank")).union(
+        mixed.select(key, "bin", (F.rank().over(so_far) + F.count("*").over(so_far)) / 2)
     )
-    ties = with_running_totals(cells.groupBy("cell").count(), F.col("cell"), ["count"])
-    mean_rank = F.col("count_before") + (F.col("count") + 1) / 2
-    ranked = look_up(cells, ties.select("cell", mean_rank.alias("rank")), "cell", "inner")
-    return ranked.select(key, "cell.variable", "rank")
+    ranked = look_up(in_bin, bins, "bin", "inner")
+    return ranked.select(key, "variable", (F.col("count_before") + F.col("rank")).alias("rank"))
