@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from flybyte.functions.objects import OBJECT
 from flybyte.operators.entries import ENTRY, at_every_approach, well_formed
 from flybyte.operators.features import storable_rows, with_derived_features
-from flybyte.operators.keyed import keep_last
+from flybyte.operators.keyed import hot_keys, keep_last
 from flybyte.operators.orbits import attach_orbits
 from flybyte.operators.responses import DAMAGE, DAMAGE_COLUMNS, body_field, with_checked_documents
 from flybyte.schema import APPROACH_KEY, FEATURE_COLUMNS, FLAT_COLUMNS, OBJECT_ID, ORBIT_COLUMNS, STRING
@@ -56,8 +56,8 @@ def listed_approaches(scans: Mapping[str, DataFrame]) -> DataFrame:
 def standing_rows(listed: DataFrame) -> DataFrame:
     """Per approach, the feature row of its last storable copy, its `origin`, `response_id` and `n_copies`.
 
-    A feed object takes the orbit of its newest usable lookup. All its copies get the same one, so they are
-    reduced to one per approach before the join.
+    A feed object takes the orbit of its newest usable lookup. Copies are shuffled by object: the name, size
+    and orbit that its approaches repeat then lie side by side, where they compress well.
     """
     origin = F.col("origin")
     looked_up = listed.where((origin == LOOKUP) & F.isnull(DAMAGE) & (F.zeroifnull("approach_position") == 0))
@@ -65,12 +65,22 @@ def standing_rows(listed: DataFrame) -> DataFrame:
     orbits = keep_last(blocks, [OBJECT_ID], ["response_id"]).drop("response_id")
 
     copies = well_formed(listed).select(*ARCHIVE_POSITION, *FLAT_COLUMNS, F.lit(1).alias("n_copies"))
-    fed = _last_copies(storable_rows(copies.where(origin == FEED).drop(*ORBIT_COLUMNS)))
-    complete = map(storable_rows, (copies.where(origin != FEED), attach_orbits(fed, orbits, "inner")))
-    standing = _last_copies(DataFrame.unionByName(*complete))
+    is_hot = F.col(OBJECT_ID).isin(hot_keys(copies.dropna(subset=OBJECT_ID), OBJECT_ID))
+    with_own_orbit = _candidates(copies.where(origin != FEED), is_hot)
+    # All feed copies of an object get the same orbit, so they can be reduced before the join.
+    fed = _candidates(copies.where(origin == FEED).drop(*ORBIT_COLUMNS), is_hot)
+    # Spark can't estimate the size of files that tasks read, and would broadcast a side however large.
+    with_looked_up_orbit = storable_rows(attach_orbits(fed, orbits.hint("merge"), "inner"))
+    standing = _last_copies(with_own_orbit.unionByName(with_looked_up_orbit).repartition(OBJECT_ID))
     return with_derived_features(standing).select(*FEATURE_COLUMNS, "origin", "response_id", "n_copies")
 
 
+def _candidates(copies: DataFrame, is_hot: Column) -> DataFrame:
+    """The storable copies. A hot object keeps one per approach, so that it can't flood a task."""
+    of_hot, of_others = map(storable_rows, (copies.where(is_hot), copies.where(~is_hot)))
+    return of_others.unionByName(_last_copies(of_hot))
+
+
 def _last_copies(copies: DataFrame) -> DataFrame:
     kept = keep_last(copies, APPROACH_KEY, ARCHIVE_POSITION, total=F.sum("n_copies"))
     return kept.drop("n_copies").withColumnRenamed("total", "n_copies")

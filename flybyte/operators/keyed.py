@@ -5,8 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flybyte.sources.scratch import materialize_counting
+
 MAX_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 48
+MAX_HOT_KEYS = 2_000
 
 
 def keep_last(
@@ -37,6 +40,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return hashed_rows.join(hashed_table, ["_hash", key], how).drop("_hash")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold over one in `MAX_HOT_KEYS` of the rows. There are fewer than that at any size."""
+    counts, n_rows = materialize_counting(rows.groupBy(key).count(), F.sum("count"))
+    return [row[key] for row in counts.where(F.col("count") > n_rows / MAX_HOT_KEYS).collect()]
+
+
 def broadcast_bytes(columns: Sequence[str]) -> Column:
     """An aggregate: about how much memory these columns would take as a broadcast table."""
     return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES))

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import json
 import os
+import re
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -11,16 +12,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flybyte.dates import single_day
+from flybyte.operators.archive import listed_approaches, standing_rows
 from flybyte.operators.catalog import flatten_catalog
 from flybyte.operators.feed import flatten_feed
 from flybyte.operators.orbits import newest_orbits
-from flybyte.plans.archive import rebuild_store, write_archive
+from flybyte.plans.archive import ORIGINS, rebuild_store, write_archive
 from flybyte.plans.ingest import ingest_day
 from flybyte.plans.rejects import DAMAGED_INPUT, damage_report, inspect_feed, set_aside_damage
 from flybyte.queries.streams import stream_orbit_table
 from flybyte.schema import FEED_RESPONSES
 from flybyte.sources import landing
 from flybyte.sources.documents import land_documents
+from flybyte.sources.scratch import materialize
 from flybyte.sources.tables import CATALOG, FEED, LOOKUPS, InputTables
 from flybyte.streaming.ingest import stream_feed
 from tests.builders import (
@@ -152,6 +155,43 @@ def test_a_rebuild_recovers_every_approach_and_sets_damaged_files_aside(store, a
     assert (values(store.history.read()), values(store.latest.read())) == tables
 
 
+@pytest.fixture
+def listed(archived):
+    """One object that is listed again and again, a few that aren't, and some that can't be stored."""
+    busy = neo("busy", close_approach_data=[approach("2025-06-29"), approach()])
+    odd = neo(None), neo("undated", close_approach_data=[approach("soon")]), neo("nameless", name=None)
+    _, files = archived(
+        {
+            FEED: [feed_response(1, *[busy] * 5, neo("rare"), *odd), feed_response(2, busy)],
+            LOOKUPS: [
+                lookup_response(3, neo("busy", orbital_data=orbit(0.1))),
+                lookup_response(4, neo("rare", orbital_data=orbit(ABSENT))),
+            ],
+            CATALOG: [catalog_response(5, 0, busy, busy, neo("rare"), *odd), catalog_response(6, 1)],
+        }
+    )
+    return materialize(listed_approaches({origin: files.scan(table) for origin, table in ORIGINS.items()}))
+
+
+def test_the_same_copies_stand_whether_no_one_or_every_object_counts_as_hot(listed, monkeypatch):
+    columns = "asteroid_id", "close_approach_date", "name", "moid_au", "origin", "response_id", "n_copies"
+    for max_hot_keys in (1, 3, 1_000):
+        monkeypatch.setattr("flybyte.operators.keyed.MAX_HOT_KEYS", max_hot_keys, raising=False)
+        assert values(standing_rows(listed), *columns) == [
+            ("busy", day(-1), "Pebble", 0.1, "feed", 2, 8),
+            ("busy", TODAY, "Pebble", 0.1, "lookup", 3, 9),
+            ("nameless", TODAY, None, 0.04, "catalog", 5, 1),
+            ("rare", TODAY, "Pebble", 0.04, "catalog", 5, 1),
+        ]
+    assert values(standing_rows(listed.limit(0))) == []
+
+
+def test_copies_are_shuffled_by_object_and_never_broadcast(listed, plan):
+    text = plan(standing_rows(listed))
+    assert re.search(r"hashpartitioning\(asteroid_id#\d+, \d+\), REPARTITION_BY_COL", text)
+    assert "Broadcast" not in text
+
+
 def test_documents_are_listed_and_read_by_tasks_whose_number_follows_the_size(spark, archive, monkeypatch):
     monkeypatch.setattr("flybyte.sources.documents._TASK_BYTES", 20_000, raising=False)
     cores = spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flybyte.operators import catalog, feed, orbits
 from flybyte.operators.bloom import BloomFilter
-from flybyte.operators.keyed import keep_last, look_up, narrowed
+from flybyte.operators.keyed import hot_keys, keep_last, look_up, narrowed
 from flybyte.operators.ordered import SLICE, sliced
 from flybyte.queries import features, models, performance, reports, responses
 from flybyte.sources.scratch import checkpoint_folder
@@ -96,6 +96,11 @@ def test_a_lookup_join_splits_a_hot_key(spark, plan, configure):
     assert "skew=true" in plan(joined)
 
 
+def test_only_keys_with_a_large_share_of_the_rows_are_hot(spark):
+    key = F.when(F.col("id") % 5 > 0, F.col("id") % 5_000).otherwise(0)
+    assert hot_keys(spark.range(50_000).withColumn("key", key), "key") == [0]
+
+
 @pytest.mark.parametrize(("n_keys", "n_kept"), [(10, 10), (1_000_000, 200)])
 def test_keys_are_broadcast_only_if_they_measure_small(spark, plan, n_keys, n_kept):
     kept = narrowed(spark.range(-100, 100), spark.range(n_keys))
