Find the band limits of champion_weak_segments from bin counts

Symptom: champion_weak_segments shuffled about four times the size of the history that it read.
Evidence: On 439,572 history rows, 54 of 98 MB went into counting and sorting all 1.2 million distinct feature values, to find three band limits per feature.
Fix: Count the values in ordered bins first, then shuffle and sort only those of the bins in which a band ends. At most three bins per feature are broadcast, and the limits are still exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 363 s, shuffle 0.85 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 1183 -> 1020 s, shuffle 5.08 -> 2.56 GB, spill 0.37 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 461 -> 352 s, shuffle 0.85 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flybyte.functions.values import nan_to_null
-from flybyte.operators.ordered import with_running_totals
+from flybyte.operators.bins import bin_counts, binned_values
+from flybyte.operators.ordered import rows_before
 from flybyte.schema import LABEL, MODEL_FEATURES, PREDICTED
 from flybyte.sources.scratch import materialize_observing
 
@@ -60,11 +61,12 @@ def weak_segments(
 
 
 def _band_cuts(objects: DataFrame, n_values: Sequence[int], n_bands: int) -> list[list[float]]:
-    """Per feature, the exact greatest value of each band but the last."""
-    cells = objects.select(F.posexplode("values").alias("feature", "value")).dropna()
-    ranked = with_running_totals(cells.groupBy(*cells.columns).count(), F.struct(*cells.columns), ["count"])
+    """Per feature, the exact greatest value of each band but the last.
+
+    The counts per bin tell in which few bins a band ends, and only their values are shuffled and sorted.
+    """
     earlier, own = (
-        F.get(F.lit(counts).cast("array<long>"), "feature")
+        F.get(F.lit(counts).cast("array<long>"), "variable")
         for counts in ([sum(n_values[:at]) for at in range(len(n_values))], list(n_values))
     )
     n_smaller = F.col("count_before") - earlier
@@ -73,8 +75,17 @@ def _band_cuts(objects: DataFrame, n_values: Sequence[int], n_bands: int) -> lis
         return F.least(F.call_function("div", count * n_bands, own), F.lit(n_bands - 1))
 
     closed = bands_filled(n_smaller + F.col("count")) - bands_filled(n_smaller)
+    cells = binned_values(objects, len(n_values))
+    closing = bin_counts(cells).where(closed > 0).select("bin", F.col("count_before").alias("before_bin"))
+    in_bin = F.zeroifnull(F.sum("count").over(rows_before(["bin"], ["value"])))
+    ranked = (
+        cells.join(F.broadcast(closing), "bin")
+        .groupBy("variable", "bin", "before_bin", "value")
+        .count()
+        .withColumn("count_before", F.col("before_bin") + in_bin)
+    )
     cuts = [[] for _ in n_values]
-    for feature, value, n_closed in ranked.where(closed > 0).select("feature", "value", closed).collect():
+    for feature, value, n_closed in ranked.where(closed > 0).select("variable", "value", closed).collect():
         cuts[feature] += [value] * n_closed
     return cuts
 

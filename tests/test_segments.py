@@ -1,11 +1,14 @@
+import math
 import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
 import pytest
+from pyspark.sql import functions as F
 
 from flybyte.ml.segments import weak_segments
+from flybyte.operators import ordered
 from flybyte.schema import LABEL, PREDICTED
 from tests.builders import NAN, table, values
 
@@ -42,3 +45,28 @@ def test_segments_equal_those_of_counting_smaller_values(n_rows):
         for n in range(n_rows)
     ]
     assert values(weak_segments(table(rows, COLUMNS), FEATURES)) == brute_force(rows)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_repeated_rows_and_infinite_values_count_like_any_others():
+    chance = random.Random(0)
+    extremes = [-math.inf, -1e308, None, 1e308, math.inf]
+    rows = [
+        (chance.gauss(), chance.choice(extremes), float(n % 40), None, *chance.choices([0, 1], k=2))
+        for n in range(150)
+    ] * 2
+    assert values(weak_segments(table(rows, COLUMNS), FEATURES)) == brute_force(rows)
+
+
+def test_exact_bands_are_found_without_sorting_all_values(spark, monkeypatch):
+    n_sorted, sliced = [], ordered.sliced
+
+    def counting(rows, by, order):
+        n_sorted.append(rows.count())
+        return sliced(rows, by, order)
+
+    monkeypatch.setattr(ordered, "sliced", counting)
+    scored = spark.range(20_000).withColumns({"smooth": F.sin("id"), PREDICTED: F.lit(1), LABEL: F.lit(0)})
+    segments = weak_segments(scored, ["smooth"])
+    assert values(segments, "band_a", "n_objects") == [(band, 5_000) for band in (1, 2, 3, 4)]
+    assert sum(n_sorted) < 1_000
